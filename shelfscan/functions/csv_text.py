@@ -39,5 +39,6 @@ def split_fields(record: Column) -> Column:
 
 def field_value(field: Column) -> Column:
     """The text that a field stands for; null if it is empty."""
-    unquoted = F.replace(F.regexp_replace(field, f'^"({_QUOTED_TEXT})"?', "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
+    inside, stray_rest = (F.regexp_extract(field, f'(?s)^"({_QUOTED_TEXT})"?(.*)', part) for part in (1, 2))
+    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), stray_rest)
+    return F.when(field.isin("", '"', '""'), None).when(field.startswith('"'), unquoted).otherwise(field)

@@ -8,7 +8,7 @@ from shelfscan.settings import DEFAULT_RULES, CleaningRules
 
 def parse_price(text: Column) -> Column:
     """The first run of digits and dots as a double: ``£1,234.50`` gives 1, ``1.2.3`` and ``Free`` fail."""
-    return F.regexp_substr(text, F.lit("[0-9.]+")).try_cast("double")
+    return F.regexp_extract(text, "[0-9.]+", 0).try_cast("double")
 
 
 def has_digits_after_price(text: Column) -> Column:

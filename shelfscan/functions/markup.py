@@ -10,7 +10,7 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Callable
 from html import unescape
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -23,16 +23,16 @@ from shelfscan.settings import DEFAULT_LAYOUT, SiteLayout
 # The elements that HTML defines as having no content and no end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])))*+"""
+_ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+'|(?!["']))[^>=]*+)*+"""
 _MARKUP = re.compile(
-    rf"""<(?: script(?=[\s>]){_ATTRIBUTES}(?<!/)>.*?(?:</script\s*>|\Z)
-            | style(?=[\s>]){_ATTRIBUTES}(?<!/)>.*?(?:</style\s*>|\Z)
-            | (/?[a-z][^\s/>]*+)({_ATTRIBUTES})>    # a start or end tag: name and attributes
-            | !--.*?(?:-->|\Z)                      # a comment
-            | [!?/][^>]*+>?                         # a doctype or other declaration
-            | [a-z].*                               # a tag that the end of the page cuts off
+    rf"""<(?: (/[a-zA-Z][^\s/>]*+ | (?!(?i:script|style)[\s/>])[a-zA-Z][^\s/>]*+) (|{_ATTRIBUTES}) >
+            | (?i: script{_ATTRIBUTES} (?: (?<=/)> | >.*?(?:</script\s*>|\Z) ))
+            | (?i: style{_ATTRIBUTES} (?: (?<=/)> | >.*?(?:</style\s*>|\Z) ))
+            | !--.*?(?:-->|\Z)    # a comment
+            | [!?/][^>]*+>?       # a doctype or other declaration
+            | [a-zA-Z].*          # a tag that the end of the page cuts off
         )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _UNQUOTED_LAST_VALUE = re.compile(r"""=\s*[^\s"'=]+\Z""")
@@ -48,39 +48,44 @@ class _Page:
 
     def __init__(self, html: str | None):
         pieces = _MARKUP.split(html or "")
-        self._texts, names, self._attributes = pieces[0::3], pieces[1::3], pieces[2::3]
+        names, attributes = pieces[1::3], pieces[2::3]
+        self._texts, self._attributes, self._classes = pieces[0::3], attributes, {}
         self._by_tag = by_tag = defaultdict(list)
         self._ends = ends = [len(names)] * len(names)
-        self._classes = {}
-        unclosed, depth = [], defaultdict(int)
+        unclosed, awaited = [], defaultdict(int)
         for position, name in enumerate(names):
             if name is None:
                 continue
             name = name.lower()
-            if name[0] != "/":
+            if awaited.get(name):
+                end_tag = None
+                while end_tag != name:
+                    end_tag, element = unclosed.pop()
+                    awaited[end_tag] -= 1
+                    ends[element] = position
+            elif name[0] != "/":
                 by_tag[name].append(position)
-                rest = self._attributes[position]
-                if name in _VOID_TAGS or (rest[-1:] == "/" and not _UNQUOTED_LAST_VALUE.search(rest)):
+                rest = attributes[position]
+                if name in _VOID_TAGS or (rest.endswith("/") and not _UNQUOTED_LAST_VALUE.search(rest)):
                     ends[position] = position
                 else:
-                    unclosed.append((name, position))
-                    depth[name] += 1
-            elif depth[name := name[1:]]:
-                closed = None
-                while closed != name:
-                    closed, element = unclosed.pop()
-                    depth[closed] -= 1
-                    ends[element] = position
+                    end_tag = "/" + name
+                    unclosed.append((end_tag, position))
+                    awaited[end_tag] += 1
 
     def select(self, selector: _Selector) -> list[int]:
         """The matching elements, in document order."""
-        found = None
+        found, sources = None, self._attributes
         for tag, classes in selector:
-            matches = self._by_tag[tag] if tag else sorted(e for same in self._by_tag.values() for e in same)
+            matches = self._by_tag[tag] if tag else sorted(chain(*self._by_tag.values()))
             if found is not None:
-                reach = [0, *accumulate((self._ends[parent] for parent in found), max)]
+                reach = [0, *accumulate([self._ends[parent] for parent in found], max)]
                 matches = [element for element in matches if element < reach[bisect_left(found, element)]]
-            found = [e for e in matches if classes.issubset(self.classes(e))] if classes else matches
+            if classes:
+                examples = {sources[element]: element for element in matches}
+                fitting = {text for text, element in examples.items() if classes.issubset(self.classes(element))}
+                matches = [element for element in matches if sources[element] in fitting]
+            found = matches
         return found
 
     def first_inside(self, parent: int | None, elements: list[int]) -> int | None:

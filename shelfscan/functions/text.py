@@ -23,6 +23,5 @@ def readable(text: Column) -> Column:
 
 
 def words(text: Column) -> Column:
-    """The distinct lower-case words of the repaired text; none for null."""
-    found = F.regexp_extract_all(F.lower(F.coalesce(readable(text), F.lit(""))), F.lit(r"[\p{L}\p{M}]+"), 0)
-    return F.array_distinct(found)
+    """The runs of letters in the text."""
+    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), 0)

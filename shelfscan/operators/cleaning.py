@@ -15,9 +15,11 @@ from shelfscan.functions.fields import parse_availability, parse_price, parse_ra
 from shelfscan.functions.money import convert_currency
 from shelfscan.functions.text import has_text
 from shelfscan.operators.lookup import Lookup
-from shelfscan.operators.medians import exact_medians
+from shelfscan.operators.medians import exact_medians, medians_of_many_groups
 from shelfscan.settings import DEFAULT_RULES, CleaningRules
 
+_MEDIAN_OF = {"price_gbp": "median_price", "rating": "median_rating"}
+
 
 @dataclass(frozen=True)
 class FillValues:
@@ -64,7 +66,8 @@ def invalid_rows(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFr
 
 def median_fill_values(typed: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> FillValues:
     """The medians of ``price_gbp`` and ``rating`` over parsed rows or stored books."""
-    return FillValues(*_medians(typed).select(*_fill_columns(rules)).first())
+    medians = exact_medians(typed, list(_MEDIAN_OF)).withColumnsRenamed(_MEDIAN_OF)
+    return FillValues(*medians.select(*_fill_columns(rules)).first())
 
 
 def impute(parsed: DataFrame, fills: FillValues) -> DataFrame:
@@ -84,15 +87,12 @@ def clean_items(
 def clean_each_group(raw: DataFrame, by: Sequence[str], rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Cleans every group as if it were the only one, with its own medians. Rows need a ``row_id``."""
     parsed = parse_fields(raw, rules)
-    with_medians = Lookup(_medians(parsed, by), by).join_to(drop_invalid_rows(parsed), ["row_id"], "left")
-    filled = _impute(with_medians, *_fill_columns(rules)).drop("median_price", "median_rating")
+    medians = medians_of_many_groups(parsed, list(_MEDIAN_OF), by).withColumnsRenamed(_MEDIAN_OF)
+    with_medians = Lookup(medians, by).join_to(drop_invalid_rows(parsed), ["row_id"], "left")
+    filled = _impute(with_medians, *_fill_columns(rules)).drop(*_MEDIAN_OF.values())
     return _with_rupees(filled, rules)
 
 
-def _medians(typed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return exact_medians(typed, ["price_gbp", "rating"], by).toDF(*by, "median_price", "median_rating")
-
-
 def _fill_columns(rules: CleaningRules) -> tuple[Column, Column]:
     """A median rating between two ratings goes to the even one."""
     return (

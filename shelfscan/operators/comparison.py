@@ -1,57 +1,73 @@
-"""Exact comparison of results: as multisets of rows, and as ordered lists. Null equals null."""
+"""Exact comparison of results: as multisets of rows, and as ordered lists. Null equals null.
+
+The rows of one side get the sign 1 and those of the other -1, so that equal rows cancel in a sum. That sum
+starts before the shuffle, and no group of copies ever meets in one task.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscan.operators.history import scrape_calendar
 from shelfscan.operators.lookup import Lookup
-from shelfscan.operators.numbering import number_rows
+from shelfscan.operators.numbering import number_within
 from shelfscan.schemas import RAW_FIELDS, SCRAPE_KEY
 
 
-def compare_results(left: DataFrame, right: DataFrame, position: Sequence[str] = ()) -> DataFrame:
-    """One row: ``only_left``, ``only_right`` and ``identical``.
+def compare_results(left: DataFrame, right: DataFrame) -> DataFrame:
+    """One row: how many rows are ``only_left`` and ``only_right``, and whether the results are ``identical``.
 
-    The counts are the rows left over when equal rows cancel one for one, wherever they stand. ``identical``
-    also asks for the same column types, and for every row to have the same ``position`` on both sides.
+    Rows of results with other column names or types never cancel. To compare the order of the rows as well,
+    give both sides a column with each row's place.
     """
-    values = [name for name in left.columns if name not in position]
     if left.dtypes != right.dtypes:
         counts = left.agg(F.count("*").alias("only_left"))
         return counts.withColumns({"only_right": right.agg(F.count("*")).scalar(), "identical": F.lit(False)})
     signed = left.withColumn("_sign", F.lit(1)).union(right.withColumn("_sign", F.lit(-1)))
-    return _balance(signed, (), values, position)
+    return _left_over(signed, ()).withColumn("identical", F.expr("only_left + only_right = 0"))
 
 
 def compare_consecutive_scrapes(raw: DataFrame) -> DataFrame:
-    """Compares the raw rows of each scrape, in ``row_id`` order, with those of the shop's previous scrape."""
-    order = (*SCRAPE_KEY, "row_id")
-    numbered = number_rows(raw.select(*order, *RAW_FIELDS), order, "number")
-    calendar = Lookup(scrape_calendar(numbered, F.min("number").alias("first_number")), SCRAPE_KEY)
-    # Each row takes part twice: as the earlier side of the next scrape, and as the later side of its own.
-    sides = "inline(array(struct(next_no AS no, 1 AS sign), struct(nvl2(previous_no, scrape_no, NULL) AS no, -1 AS sign)))"
-    signed = (
-        calendar.join_to(numbered, ["number"])
-        .selectExpr("shop_id", "number - first_number AS position", *RAW_FIELDS, sides)
-        .withColumnsRenamed({"no": "scrape_no", "sign": "_sign"})
-        .where("scrape_no IS NOT NULL")
-    )
-    verdicts = _balance(signed, SCRAPE_KEY, RAW_FIELDS, ["position"]).join(calendar.table, list(SCRAPE_KEY))
-    return verdicts.selectExpr(
-        *SCRAPE_KEY, "previous_no", "only_left AS only_previous", "only_right AS only_current", "identical"
-    )
+    """Compares the raw rows of each scrape, in ``row_id`` order, with those of the shop's previous scrape.
 
+    Only scrapes of equal length can be identical, so only their rows are numbered and compared by place.
+    """
+    in_turn = Window.partitionBy("shop_id").orderBy("scrape_no")
+    lengths = {
+        "as_long_as_previous": F.lag("n_rows").over(in_turn) == F.col("n_rows"),
+        "as_long_as_next": F.lead("n_rows").over(in_turn) == F.col("n_rows"),
+    }
+    calendar = Lookup(scrape_calendar(raw).withColumns(lengths), SCRAPE_KEY)
+    rows = calendar.join_to(raw, ["row_id"])
+    placed = number_within(rows.where("as_long_as_previous OR as_long_as_next"), SCRAPE_KEY, ["row_id"], "place")
 
-def _balance(signed: DataFrame, by: Sequence[str], values: Sequence[str], position: Sequence[str]) -> DataFrame:
-    """Sums the signs of equal rows, first at each position and then across positions."""
-    misplaced = signed.groupBy(*by, *values, *position).agg(F.sum("_sign").alias("_sign"))
-    per_value = misplaced.groupBy(*by, *values).agg(
-        F.sum("_sign").alias("_surplus"), F.expr("bool_and(_sign = 0)").alias("_in_place")
+    by_value = _left_over(_on_both_sides(rows, RAW_FIELDS), SCRAPE_KEY)
+    by_place = _left_over(_on_both_sides(placed, ["place", *RAW_FIELDS]), SCRAPE_KEY)
+    return (
+        calendar.table.join(by_value, list(SCRAPE_KEY))
+        .join(by_place.selectExpr(*SCRAPE_KEY, "only_left AS misplaced"), list(SCRAPE_KEY), "left")
+        .selectExpr(
+            *SCRAPE_KEY,
+            "previous_no",
+            "only_left AS only_previous",
+            "only_right AS only_current",
+            "as_long_as_previous AND misplaced = 0 AS identical",
+        )
     )
-    return per_value.groupBy(*by).agg(
+
+
+def _on_both_sides(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each row as the left side of the shop's next scrape, and as the right side of its own."""
+    sides = """inline(array(
+        named_struct('scrape_no', next_no, '_sign', 1),
+        named_struct('scrape_no', if(previous_no IS NULL, NULL, scrape_no), '_sign', -1)))"""
+    return rows.selectExpr("shop_id", *columns, sides).where("scrape_no IS NOT NULL")
+
+
+def _left_over(signed: DataFrame, by: Sequence[str]) -> DataFrame:
+    surplus = signed.groupBy(*signed.drop("_sign").columns).agg(F.sum("_sign").alias("_surplus"))
+    return surplus.groupBy(*by).agg(
         F.expr("zeroifnull(sum(greatest(_surplus, 0)))").alias("only_left"),
         F.expr("zeroifnull(sum(greatest(-_surplus, 0)))").alias("only_right"),
-        F.expr("count_if(NOT _in_place) = 0").alias("identical"),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscan.functions.markup import cards_in
-from shelfscan.operators.extraction import is_listing, was_served, with_index_url
+from shelfscan.operators.extraction import is_listing, link_graph, was_served, with_index_url
 from shelfscan.operators.lookup import Lookup
 from shelfscan.schemas import CHAIN_KEY, PAGE_KEY
 from shelfscan.settings import DEFAULT_LAYOUT, SiteLayout
@@ -48,12 +48,11 @@ def unreachable_pages(
 
 
 def refetch_frontier(
-    crawls: DataFrame, links: DataFrame, pages: DataFrame, fetches: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT
+    crawls: DataFrame, pages: DataFrame, fetches: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT
 ) -> DataFrame:
     """The index, category and next pages that a crawl wants and was not served at its last attempt."""
     known = Lookup(with_index_url(crawls, layout).select(*PAGE_KEY), ["crawl_id"])
-    next_pages = pages.where(is_listing()).where("next_url IS NOT NULL").selectExpr("crawl_id", "next_url AS url")
-    wanted = known.table.union(links.select(*PAGE_KEY)).union(next_pages).where("url IS NOT NULL").distinct()
+    wanted = known.table.union(link_graph(crawls, pages, layout).select("crawl_id", "target_url")).distinct()
     attempts = (
         fetches.select(*PAGE_KEY, "fetch_id", "status")
         .distinct()

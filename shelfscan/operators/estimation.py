@@ -1,6 +1,5 @@
-"""Models learned from the stored catalogue, to repair a scraped row better than a median or a drop does."""
+"""Prices and ratings learned from the stored catalogue, to fill a failed field better than one median does."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.feature import HashingTF
@@ -8,23 +7,17 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscan.functions.text import has_text, words
+from shelfscan.functions.text import readable, words
 from shelfscan.operators.lookup import Lookup
 from shelfscan.settings import DEFAULT_RULES, CleaningRules
 from shelfscan.sources.catalogue import Catalogue
-from shelfscan.sources.scratch import materialize
+from shelfscan.sources.scratch import materialize, scratch_scope
 
-# Words are hashed, so a regression has this many weights however large the catalogue is.
+# Words are hashed, so a model has this many weights however large the catalogue is.
 N_WEIGHTS = 2**16
 # Each weight is held back as if this many more books with its word had been average ones.
 PRIOR_BOOKS = 2.0
-MAX_ITERATIONS = 15
-# The price estimate, in pounds, of a model that had no book to learn from.
-UNTRAINED_PRICE = 1.0
-# A word only speaks for a category that has this share of its titles, so for at most 1 / share categories.
-MIN_WORD_SHARE = 0.05
-# How many titles' worth of trust the overall category shares get against the counts of one word.
-PRIOR_TITLES = 10.0
+MAX_ITERATIONS = 10
 
 
 @dataclass(frozen=True)
@@ -37,72 +30,40 @@ class TextRegression:
 
     @classmethod
     def fit(cls, books: DataFrame, label: Column, untrained: float) -> "TextRegression":
-        """Learns the label. Without books, or with one label only, the estimate is a constant."""
-        examples = materialize(books.select("title", "category", label.cast("double").alias("label")))
-        count, low, high = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
-        if count == 0:
-            return cls(None, untrained, untrained)
-        if low == high:
-            return cls(None, low, high)
-        ridge = LinearRegression(
-            solver="l-bfgs", regParam=PRIOR_BOOKS / count, standardization=False, maxIter=MAX_ITERATIONS
-        )
-        return cls(ridge.fit(_with_features(examples)), low, high)
-
-    def apply(self, rows: DataFrame, to_estimate: Callable[[Column], Column]) -> DataFrame:
-        """Adds ``estimate``: the predicted label, passed through ``to_estimate``. Needs no shuffle."""
+        """Learns the label. With one label only that is the prediction, and without books ``untrained`` is."""
+        with scratch_scope(books.sparkSession):
+            examples = materialize(_with_features(books).select("features", label.cast("double").alias("label")))
+            count, low, high = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
+            if count == 0:
+                return cls(None, untrained, untrained)
+            ridge = LinearRegression(
+                solver="l-bfgs", regParam=PRIOR_BOOKS / count, standardization=False, maxIter=MAX_ITERATIONS
+            )
+            return cls(ridge.fit(examples) if low < high else None, low, high)
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Adds the predicted label as ``estimate``, without a shuffle."""
         if self.model is None:
-            return rows.withColumn("estimate", to_estimate(F.lit(self.low)))
+            return rows.withColumn("estimate", F.lit(self.low))
         bounded = F.greatest(F.lit(self.low), F.least(F.lit(self.high), F.col("prediction")))
-        predicted = self.model.transform(_with_features(rows))
-        return predicted.select(*rows.columns, to_estimate(bounded).alias("estimate"))
+        return self.model.transform(_with_features(rows)).select(*rows.columns, bounded.alias("estimate"))
 
 
 def estimate_prices(catalogue: Catalogue, rows: DataFrame) -> DataFrame:
-    """Adds a price ``estimate`` from title and category alone. Words act as factors, so logarithms are fitted."""
+    """Adds a price ``estimate`` above 0 from title and category alone; 1 if there is nothing to learn from.
+
+    A word such as "collectible" multiplies a price, so the model is fitted to logarithms.
+    """
     price = F.col("price_gbp")
     priced = _with_category(catalogue).where((price > 0) & (price < float("inf")))
-    return TextRegression.fit(priced, F.ln(price / UNTRAINED_PRICE), 0.0).apply(rows, lambda log: F.exp(log) * UNTRAINED_PRICE)
+    return TextRegression.fit(priced, F.ln(price), 0.0).predict(rows).withColumn("estimate", F.exp("estimate"))
 
 
 def estimate_ratings(catalogue: Catalogue, rows: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Adds a whole rating ``estimate`` from title and category alone."""
     rated = _with_category(catalogue).where(F.col("rating").between(1, len(rules.rating_words)))
     regression = TextRegression.fit(rated, F.col("rating"), float(rules.default_rating))
-    return regression.apply(rows, lambda rating: F.rint(rating).cast("int"))
-
-
-def suggest_categories(catalogue: Catalogue, rows: DataFrame) -> DataFrame:
-    """The likeliest stored category for each distinct title, by naive Bayes over its words.
-
-    The model is a table of word and category pairs, so the vocabulary may grow with the catalogue. A title
-    that no word speaks for gets the commonest category. Without books to learn from, the suggestion is null.
-    """
-    names = Lookup(catalogue.categories.where("category_name IS NOT NULL"), ["category_id"])
-    labelled = names.join_to(catalogue.books.where(has_text("title")), ["book_id"], "left_semi")
-    sizes = labelled.groupBy("category_id").count()
-    shares = Lookup(sizes.select("category_id", (sizes["count"] / sizes.agg(F.sum("count")).scalar()).alias("share")), ["category_id"])
-    evidence = Lookup(_word_evidence(labelled, shares), ["word"])
-
-    titles = rows.where(has_text("title")).select("title").distinct()
-    votes = evidence.join_to(titles.select("title", F.explode_outer(words(titles["title"])).alias("word")), ["title"], "left")
-    scores = votes.groupBy("title", "category_id").agg((F.ln(F.max("share")) + F.sum("weight")).alias("score"))
-    commonest = shares.table.agg(F.max_by("category_id", F.struct("share", "category_id"))).scalar()
-    best = scores.groupBy("title").agg(F.max_by("category_id", F.struct("score", "category_id")).alias("best"))
-    suggested = best.select("title", F.coalesce("best", commonest).alias("category_id"))
-    return names.join_to(suggested, ["title"], "left").select("title", "category_id", "category_name")
-
-
-def _word_evidence(labelled: DataFrame, shares: Lookup) -> DataFrame:
-    """How much each word raises the log odds of a category. Decimals add up alike in any order."""
-    occurrences = labelled.select("category_id", F.explode(words(labelled["title"])).alias("word"))
-    pairs = occurrences.groupBy("word", "category_id").count()
-    telling = pairs.withColumn("total", F.expr("sum(count) OVER (PARTITION BY word)")).where(
-        F.col("count") >= MIN_WORD_SHARE * F.col("total")
-    )
-    lift = (F.col("count") / F.col("share") + PRIOR_TITLES) / (F.col("total") + PRIOR_TITLES)
-    weighted = shares.join_to(telling, ["word"]).withColumn("weight", F.ln(lift).cast("decimal(8, 5)"))
-    return weighted.where("weight > 0").select("word", "category_id", "share", "weight")
+    return regression.predict(rows).withColumn("estimate", F.rint("estimate").cast("int"))
 
 
 def _with_category(catalogue: Catalogue) -> DataFrame:
@@ -111,6 +72,7 @@ def _with_category(catalogue: Catalogue) -> DataFrame:
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    category_words = F.transform(words(rows["category"]), lambda word: F.concat(F.lit("in "), word))
-    with_terms = rows.withColumn("terms", F.concat(words(rows["title"]), category_words))
-    return HashingTF(inputCol="terms", outputCol="features", numFeatures=N_WEIGHTS).transform(with_terms)
+    """Title words are put in lower case and category words in upper case, which gives them separate weights."""
+    text = F.concat_ws(" ", F.lower(readable(rows["title"])), F.upper(readable(rows["category"])))
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=N_WEIGHTS, binary=True)
+    return hashing.transform(rows.withColumn("words", words(text)))

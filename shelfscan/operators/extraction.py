@@ -116,3 +116,16 @@ def extract_category_links(crawls: DataFrame, pages: DataFrame, layout: SiteLayo
     links = one_row_each(sidebars.select("crawl_id", "base_url", "sidebar"), "sidebar", "category_pos")
     url = category_url(links["base_url"], links["href"], layout)
     return links.select("crawl_id", "category_pos", links["text"].alias("category"), url.alias("url"))
+
+
+def link_graph(crawls: DataFrame, pages: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Every link that a scrape could follow, with its absolute ``target_url``.
+
+    These are the ``category`` links of the index pages and the ``next`` links of the listing pages.
+    """
+    sidebars = pages.select(*PAGE_KEY, "sidebar").join(with_index_url(crawls, layout), list(PAGE_KEY))
+    hrefs = sidebars.select(*PAGE_KEY, "base_url", F.explode("sidebar.href").alias("href"))
+    target = category_url(hrefs["base_url"], hrefs["href"], layout)
+    categories = hrefs.select(*PAGE_KEY, F.lit("category").alias("link_kind"), target.alias("target_url"))
+    onwards = pages.where(is_listing()).select(*PAGE_KEY, F.lit("next"), "next_url")
+    return categories.union(onwards).where("target_url IS NOT NULL")

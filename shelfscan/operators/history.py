@@ -16,10 +16,10 @@ LISTING_KEY = ("shop_id", "title")
 _PARSED = ("price_gbp", "rating", "in_stock")
 
 
-def scrape_calendar(rows: DataFrame, *figures: Column) -> DataFrame:
-    """One row per scrape: ``n_rows``, the given aggregates, and the shop's ``previous_no`` and ``next_no``."""
+def scrape_calendar(rows: DataFrame) -> DataFrame:
+    """One row per scrape: its ``n_rows``, and the shop's ``previous_no`` and ``next_no``."""
     in_turn = Window.partitionBy("shop_id").orderBy("scrape_no")
-    scrapes = rows.groupBy(*SCRAPE_KEY).agg(F.count("*").alias("n_rows"), *figures)
+    scrapes = rows.groupBy(*SCRAPE_KEY).agg(F.count("*").alias("n_rows"))
     return scrapes.withColumns(
         {"previous_no": F.lag("scrape_no").over(in_turn), "next_no": F.lead("scrape_no").over(in_turn)}
     )

@@ -32,6 +32,21 @@ class Lookup:
         return _salted_join(rows, self.table, self.keys, spread_by, how)
 
 
+def split_by_size(
+    rows: DataFrame, keys: Sequence[str], limit: int, size: Column | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that fit one task, and those of the other groups, or None if there are none.
+
+    A group fits if its ``size``, an aggregate that is by default its number of rows, is within the limit.
+    """
+    sizes = rows.groupBy(*keys).agg((F.count("*") if size is None else size).alias("size"))
+    too_large = sizes.where(F.col("size") > limit)
+    if too_large.isEmpty():
+        return rows, None
+    large = Lookup(too_large, keys)
+    return large.join_to(rows, rows.columns, "left_anti"), large.join_to(rows, rows.columns, "left_semi")
+
+
 def _row_bytes(table: DataFrame) -> Column:
     """The size of a flat row in memory: a word for each column and one more, plus the text."""
     texts = (field.name for field in table.schema if isinstance(field.dataType, StringType))
@@ -54,7 +69,8 @@ def _salted_join(
     of them and the number of copies made of the table's rows.
     """
     most_slices = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*keys)
+    # Equal numbers of different types hash differently, so both sides hash their keys in the same types.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     counts = rows.groupBy(key_hash.alias("_hash")).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     hot = materialize(counts.select("_hash", F.ceil(share * most_slices).alias("_slices")).where("_slices > 1"))

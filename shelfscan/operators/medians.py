@@ -1,54 +1,78 @@
-"""Exact medians of whole tables or of groups of any size."""
+"""Exact medians of whole tables or of groups of any size.
+
+Spark's own ``median`` holds all distinct values of a group in the memory of one task. Here only a group that
+is counted as small is sorted in one piece. For all others the values are counted, the counts are summed into
+narrow bands, and just the band in the middle is sorted.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfscan.operators.lookup import split_by_size
+
+MAX_SORTED_ROWS = 20_000
+
 # On a logarithmic scale, so a band spans about 0.4 % of its values and all doubles fit in 400,000 bands.
-_BANDS_PER_LOG_UNIT = 256
+_BAND = "zeroifnull(floor(256 * signum(value) * log1p(abs(value))))"
+# Whether the ``n`` values that end at rank ``up_to`` include one of the middle ranks of ``total``.
+_HOLDS_MIDDLE = "2 * (up_to - n) <= total AND total <= 2 * up_to"
 
 
 def exact_medians(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The median of each column's non-null values, under the column's name, in one row per group.
 
     Two middle values give half their sum. Groups with a null key or without any value are left out.
-
-    Spark's own ``median`` holds all distinct values of a group in the memory of one task. Here the values
-    are counted first, the counts are summed into narrow bands, and only the band in the middle is sorted.
     """
     series = [*by, "field"]
-    value = F.col("value")
     counted = (
         rows.select(*by, F.posexplode(F.array(*columns).cast("array<double>")).alias("field", "value"))
-        .where(" AND ".join(f"`{name}` IS NOT NULL" for name in (*by, "value")))
+        .where(_all_present(*by, "value"))
         .groupBy(*series, "value")
-        .agg(F.count("*").alias("n"))
-        .withColumn("band", F.zeroifnull(F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)))
+        .agg(F.count("*").alias("n"), F.expr(_BAND).alias("band"))
     )
     whole = Window.partitionBy(*series)
     middle_bands = (
         counted.groupBy(*series, "band")
         .agg(F.sum("n").alias("n"))
         .withColumns({"total": F.sum("n").over(whole), "up_to": F.sum("n").over(whole.orderBy("band"))})
-        .where(_holds_middle())
-        .select(*series, "band", "total", F.expr("up_to - n").alias("below_band"))
+        .where(_HOLDS_MIDDLE)
+        .selectExpr(*series, "band", "total", "up_to - n AS below_band")
     )
     in_band = Window.partitionBy(*series, "band").orderBy("value")
     middle_values = (
         counted.join(middle_bands, [*series, "band"])
         .withColumn("up_to", F.col("below_band") + F.sum("n").over(in_band))
-        .where(_holds_middle())
+        .where(_HOLDS_MIDDLE)
     )
-    medians = (_midpoint(F.when(F.col("field") == field, value)).alias(name) for field, name in enumerate(columns))
-    return middle_values.groupBy(*by).agg(*medians)
+
+    def median(field: int) -> Column:
+        value = F.expr(f"if(field = {field}, value, NULL)")
+        return _midpoint(F.min(value), F.max(value))
+
+    return middle_values.groupBy(*by).agg(*(median(field).alias(name) for field, name in enumerate(columns)))
+
+
+def medians_of_many_groups(
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str], max_sorted_rows: int = MAX_SORTED_ROWS
+) -> DataFrame:
+    """The result of :func:`exact_medians`, faster where most groups are too small for counting to shrink them."""
+    small, large = split_by_size(rows.where(_all_present(*by)), by, max_sorted_rows)
+    lists = small.groupBy(*by).agg(
+        *(F.sort_array(F.collect_list(F.col(name).cast("double"))).alias(name) for name in columns)
+    )
+
+    def median(name: str) -> Column:
+        return _midpoint(*(F.get(name, F.shiftright(F.size(name) - back, 1)) for back in (1, 0))).alias(name)
+
+    medians = lists.where(F.size(F.concat(*columns)) > 0).select(*by, *map(median, columns))
+    return medians if large is None else medians.unionByName(exact_medians(large, columns, by))
 
 
-def _holds_middle() -> Column:
-    """Whether the ``n`` values that end at rank ``up_to`` include one of the middle ranks of ``total``."""
-    return F.expr("2 * (up_to - n) <= total AND total <= 2 * up_to")
+def _all_present(*names: str) -> str:
+    return " AND ".join(f"`{name}` IS NOT NULL" for name in names)
 
 
-def _midpoint(value: Column) -> Column:
-    low, high = F.min(value), F.max(value)
+def _midpoint(low: Column, high: Column) -> Column:
     return F.when(low == high, low).otherwise((low + high) / 2)

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscan.operators.lookup import Lookup
+from shelfscan.operators.lookup import Lookup, split_by_size
 from shelfscan.sources.scratch import materialize
 
 # monotonically_increasing_id keeps a row's place in its partition in the low bits, the partition above.
@@ -32,20 +32,27 @@ def number_sorted_rows(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
     return ranged.select((first + F.col("_id") % 2**_PLACE_BITS).alias(name), "*").drop("_id")
 
 
-def number_within(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
-    """Like :func:`number_rows`, but counting from 1 in each group, however large the group is."""
-    numbered = number_rows(rows, [*by, *order], name).withColumn("_group", F.to_json(F.struct(*by)))
-    firsts = Lookup(numbered.groupBy("_group").agg(F.min(name).alias("_first")), ["_group"])
-    shifted = firsts.join_to(numbered, [name]).withColumn(name, F.col(name) - F.col("_first") + 1)
-    return shifted.drop("_group", "_first")
+def number_within(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str, max_window_rows: int = 100_000
+) -> DataFrame:
+    """Adds a column that counts from 1 in each group: by a window if the group is small, else by ranges."""
+    small, large = split_by_size(rows, by, max_window_rows)
+    windowed = small.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("bigint"))
+    if large is not None:
+        numbered = number_rows(large, [*by, *order], name)
+        firsts = Lookup(numbered.groupBy(*by).agg(F.min(name).alias("_first")), by)
+        shifted = firsts.join_to(numbered, [name]).withColumn(name, F.col(name) - F.col("_first") + 1)
+        windowed = windowed.unionByName(shifted.drop("_first"))
+    return windowed.select(*rows.columns, name)
 
 
 def top_n(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
-    """The first ``n`` rows of each group, with their ``place``.
+    """The first ``n`` rows of each group, with their ``place``. Rows with a null key are in no group.
 
     Spark cuts every group down to ``n`` rows in each task before the shuffle, so a hot group does no harm.
     It only does so for a small ``n``; a larger one is counted by ranges.
     """
+    rows = rows.where(" AND ".join(f"`{key}` IS NOT NULL" for key in by))
     if n < int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         placed = rows.withColumn("place", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     else:

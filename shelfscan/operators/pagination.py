@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfscan.operators.extraction import is_listing
-from shelfscan.operators.lookup import Lookup
+from shelfscan.operators.lookup import Lookup, split_by_size
 from shelfscan.schemas import CHAIN_KEY, PAGE_KEY
 from shelfscan.sources.scratch import materialize
 
@@ -43,12 +43,9 @@ def follow_pagination(links: DataFrame, pages: DataFrame, max_walk_steps: int =
     edges = pages.where(is_listing()).select(*PAGE_KEY, "next_url", "n_items")
     graph = links.unionByName(edges, allowMissingColumns=True)
     steps = (F.count("category_pos") + 1) * (F.count("n_items") + 1)
-    too_large = graph.groupBy("crawl_id").agg(steps.alias("steps")).where(F.col("steps") > max_walk_steps)
-    if too_large.isEmpty():
-        return _follow_by_walking(graph)
-    large = Lookup(too_large, ["crawl_id"])
-    walked = _follow_by_walking(large.join_to(graph, ["url"], "left_anti"))
-    return walked.unionByName(_follow_by_doubling(materialize(large.join_to(graph, ["url"], "left_semi"))))
+    small, large = split_by_size(graph, ["crawl_id"], max_walk_steps, steps)
+    walked = _follow_by_walking(small)
+    return walked if large is None else walked.unionByName(_follow_by_doubling(materialize(large)))
 
 
 def _follow_by_walking(graph: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscan.sources.folders import is_same_folder
+from shelfscan.sources.folders import complete_folders, overlap
 from shelfscan.sources.scratch import scratch_folder
 from shelfscan.sources.tables import save_table, table_path
 
@@ -20,8 +20,8 @@ class Outputs:
         """The outputs of a job that reads ``data_dir``: at ``out_dir``, or else in a new scratch folder."""
         if out_dir is None:
             return cls(scratch_folder(spark))
-        if is_same_folder(spark, data_dir, out_dir):
-            raise ValueError(f"the output folder must not be the input folder: {out_dir}")
+        if overlap(spark, data_dir, out_dir):
+            raise ValueError(f"the output folder {out_dir} must lie apart from the input {data_dir}")
         return cls(out_dir)
 
     @property
@@ -43,3 +43,8 @@ class Outputs:
     def save_report(self, name: str, rows: DataFrame) -> DataFrame:
         """Replaces the named report and reads it back."""
         return self.save_table(f"reports/{name}", rows)
+
+    def reports(self, spark: SparkSession) -> dict[str, DataFrame]:
+        """The saved reports by name."""
+        names = complete_folders(spark, f"{self.folder}/reports")
+        return {name.removesuffix(".parquet"): spark.read.parquet(f"{self.folder}/reports/{name}") for name in names}

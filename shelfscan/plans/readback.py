@@ -40,7 +40,7 @@ class CrossCheck:
 def cross_check(catalogue: Catalogue, sql_ranking: DataFrame, outputs: Outputs) -> CrossCheck:
     """Computes the ranking again without SQL, and saves it with the verdict of the comparison."""
     frame_ranking = outputs.save_report("frame_ranking", top_n_per_category(catalogue))
-    verdict = outputs.save_report("cross_check", compare_results(sql_ranking, frame_ranking, ["place"]))
+    verdict = outputs.save_report("cross_check", compare_results(sql_ranking, frame_ranking))
     return CrossCheck(sql_ranking, frame_ranking, verdict.first()["identical"])
 
 

@@ -1,9 +1,10 @@
 """Restarts the scrape shop by shop: saved raw rows are reused, and only the other shops' pages are parsed.
 
-A shop's raw rows come from one of three origins: ``saved``, its newest accepted raw file; ``staged``, what an
-earlier run of this job scraped; or ``scraped``, its newest crawl. Each run writes the shops that it scrapes to
-a new numbered CSV folder, which only counts once it is complete. A run without reuse starts a new generation
-of those folders, and so replaces all earlier ones in a single step.
+A shop's raw rows come from what was saved for it last: an accepted raw file (origin ``saved``) or the stage of
+an earlier run of this job (``staged``). A shop with neither is ``scraped`` from its newest crawl.
+
+Each run writes the shops that it scrapes to a new numbered CSV folder, which only counts once it is complete.
+A run without reuse starts a new generation of those folders, and so replaces all earlier ones in one step.
 """
 
 from dataclasses import dataclass
@@ -18,10 +19,10 @@ from shelfscan.plans.scrape import Scrape
 from shelfscan.schemas import RAW_FIELDS, RAW_SCHEMA
 from shelfscan.settings import DEFAULT_LAYOUT, DEFAULT_QUOTA, Quota, SiteLayout
 from shelfscan.sources.csv_stage import read_stage, save_stage
-from shelfscan.sources.folders import complete_numbers
+from shelfscan.sources.folders import complete_folders, numbers_after
 from shelfscan.sources.raw_files import is_accepted, scan_records
 
-_STAGE_SCHEMA = f"shop_id bigint, row_no bigint, origin_id bigint, {RAW_SCHEMA}"
+_STAGE_SCHEMA = f"shop_id bigint, row_no bigint, origin_id bigint, {RAW_SCHEMA}, saved_at timestamp"
 
 
 @dataclass(frozen=True)
@@ -33,15 +34,18 @@ class ShopStages:
 
     def read(self) -> DataFrame:
         """The rows in the complete folders of the newest generation."""
-        full = complete_numbers(self.spark, self.folder, "full-")[-1:]
-        more = [n for n in complete_numbers(self.spark, self.folder, "more-") if n > max(full, default=0)]
+        names = complete_folders(self.spark, self.folder)
+        full = numbers_after("full-", names)[-1:]
+        more = [n for n in numbers_after("more-", names) if n > max(full, default=0)]
         paths = [f"{self.folder}/full-{n}" for n in full] + [f"{self.folder}/more-{n}" for n in more]
         return read_stage(self.spark, paths, _STAGE_SCHEMA)
 
     def save(self, rows: DataFrame, replace: bool) -> DataFrame:
         """Writes the next folder, over anything that a stopped run left there, and reads it back."""
-        used = (n for prefix in ("full-", "more-") for n in complete_numbers(self.spark, self.folder, prefix))
-        return save_stage(rows, f"{self.folder}/{'full' if replace else 'more'}-{max(used, default=0) + 1}")
+        names = complete_folders(self.spark, self.folder)
+        number = max(numbers_after("full-", names) + numbers_after("more-", names), default=0) + 1
+        path = f"{self.folder}/{'full' if replace else 'more'}-{number}"
+        return save_stage(rows.withColumn("saved_at", F.current_timestamp()), path)
 
 
 def resume_raw_stage(
@@ -60,15 +64,16 @@ def resume_raw_stage(
         return _from(stages.save(_scrape(newest_crawls, fetches, quota, layout), replace=True), "scraped")
 
     staged = stages.read()
-    staged_shops = staged.select("shop_id").distinct()
-    accepted = files.where(is_accepted()).select("shop_id", "saved_at", "file_id")
-    newest_files = top_n(accepted, ["shop_id"], [F.desc("saved_at"), F.desc("file_id")], 1)
-    chosen = Lookup(newest_files.join(staged_shops, "shop_id", "left_anti").select("shop_id", "file_id"), ["file_id"])
-    pending = newest_crawls.join(staged_shops.union(chosen.table.select("shop_id")), "shop_id", "left_anti")
+    accepted = files.where(is_accepted()).selectExpr("shop_id", "saved_at", "file_id AS chosen_file")
+    saves = accepted.unionByName(staged.select("shop_id", "saved_at").distinct(), allowMissingColumns=True)
+    last_saves = top_n(saves, ["shop_id"], [F.desc("saved_at"), F.desc("chosen_file")], 1)
+    chosen = Lookup(last_saves.select("shop_id", "chosen_file"), ["shop_id"])
 
+    pending = chosen.join_to(newest_crawls, ["crawl_id"], "left_anti")
     scraped = stages.save(_scrape(pending, fetches, quota, layout), replace=False)
-    saved = _file_rows(chosen.join_to(files, ["file_id"], "left_semi"))
-    return _from(saved, "saved").union(_from(staged, "staged")).union(_from(scraped, "scraped"))
+    from_files = _file_rows(chosen.join_to(files, ["file_id"]).where("file_id = chosen_file"))
+    from_stages = chosen.join_to(staged, ["row_no"]).where("chosen_file IS NULL")
+    return _from(from_files, "saved").union(_from(from_stages, "staged")).union(_from(scraped, "scraped"))
 
 
 def _scrape(crawls: DataFrame, fetches: DataFrame, quota: Quota, layout: SiteLayout) -> DataFrame:

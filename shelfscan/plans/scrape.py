@@ -48,7 +48,7 @@ class Scrape:
     @cached_property
     def links(self) -> DataFrame:
         """The sidebar links of each crawl."""
-        return extract_category_links(self.crawls, self.pages, self.layout)
+        return materialize(extract_category_links(self.crawls, self.pages, self.layout))
 
     @cached_property
     def chains(self) -> DataFrame:

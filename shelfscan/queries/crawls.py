@@ -33,6 +33,12 @@ def resolve_next_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.resolve_next_links(_fetches(spark, data_dir))
 
 
+def resolve_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each crawl's link graph: the category and next links of its current pages, made absolute."""
+    scrape = Scrape.read(spark, data_dir)
+    return extraction.link_graph(scrape.crawls, scrape.pages)
+
+
 def follow_pagination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered pages that each sidebar link leads through."""
     return Scrape.read(spark, data_dir).chains.drop("items_before")
@@ -69,7 +75,7 @@ def refetch_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses that a stopped or faulty crawl still has to fetch."""
     scrape = Scrape.read(spark, data_dir)
     fetches = read_table(spark, data_dir, "fetched_pages")
-    return crawl_audit.refetch_frontier(scrape.crawls, scrape.links, scrape.pages, fetches)
+    return crawl_audit.refetch_frontier(scrape.crawls, scrape.pages, fetches)
 
 
 def card_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

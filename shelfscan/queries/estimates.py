@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscan.operators import estimation, sketches, titles
+from shelfscan.operators import categorizing, estimation, sketches, titles
 from shelfscan.operators.cleaning import parse_fields
 from shelfscan.sources.catalogue import Catalogue
 from shelfscan.sources.tables import read_table, spread
@@ -40,7 +40,7 @@ def estimate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored category for each scraped title, so that rows without a category need not be lost."""
-    return estimation.suggest_categories(Catalogue.read(spark, data_dir), read_table(spark, data_dir, "raw_items"))
+    return categorizing.suggest_categories(Catalogue.read(spark, data_dir), read_table(spark, data_dir, "raw_items"))
 
 
 def match_title_variants(spark: SparkSession, data_dir: str) -> DataFrame:

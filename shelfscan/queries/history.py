@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscan.operators import comparison, history
+from shelfscan.operators import comparison, history, titles
 from shelfscan.operators.analytics import LIST_LENGTH
 from shelfscan.plans.outputs import Outputs
 from shelfscan.sources.tables import read_table
@@ -32,3 +32,9 @@ def top_n_per_shop_category(spark: SparkSession, data_dir: str, n: int = LIST_LE
 def cheapest_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cheapest in-stock offer for each title across the shops' newest scrapes."""
     return history.cheapest_offers(history.current_offers(read_table(spark, data_dir, "raw_items")))
+
+
+def cheapest_offers_across_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cheapest in-stock offer for each book, under whichever spelling or edition a shop lists it."""
+    offers = history.current_offers(read_table(spark, data_dir, "raw_items"))
+    return history.cheapest_offers(offers.withColumn("title_key", titles.title_key(offers["title"])), "title_key")

@@ -7,7 +7,7 @@ from shelfscan.operators import analytics
 from shelfscan.plans import etl, query_set, readback, resume
 from shelfscan.plans.outputs import Outputs
 from shelfscan.plans.scrape import Scrape, save_raw_stage
-from shelfscan.settings import DEFAULT_QUOTA, DEFAULT_RULES, CleaningRules, Quota
+from shelfscan.settings import DEFAULT_LAYOUT, DEFAULT_QUOTA, DEFAULT_RULES, CleaningRules, Quota, SiteLayout
 from shelfscan.sources.catalogue import Catalogue
 from shelfscan.sources.tables import read_table, spread
 
@@ -18,10 +18,11 @@ def run_etl(
     out_dir: str | None = None,
     quota: Quota = DEFAULT_QUOTA,
     rules: CleaningRules = DEFAULT_RULES,
+    layout: SiteLayout = DEFAULT_LAYOUT,
     reuse: bool = False,
 ) -> DataFrame:
     """Scrapes, cleans, loads, queries and cross-checks; gives each category's best books with the verdict."""
-    check = etl.run_etl(spark, data_dir, out_dir, quota, rules, reuse=reuse).check
+    check = etl.run_etl(spark, data_dir, out_dir, quota, rules, layout, reuse).check
     return check.sql_ranking.withColumn("identical", F.lit(check.identical))
 
 
@@ -33,15 +34,24 @@ def run_etl_from_saved_raw(
 
 
 def scrape_catalogue(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, quota: Quota = DEFAULT_QUOTA
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    quota: Quota = DEFAULT_QUOTA,
+    layout: SiteLayout = DEFAULT_LAYOUT,
 ) -> DataFrame:
     """Turns each crawl's pages into ordered raw rows, and saves them with a report of the failed crawls."""
     outputs = Outputs.of(spark, data_dir, out_dir)
-    return save_raw_stage(Scrape.read(spark, data_dir, quota), outputs)
+    return save_raw_stage(Scrape.read(spark, data_dir, quota, layout), outputs)
 
 
 def resume_raw_stage(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, quota: Quota = DEFAULT_QUOTA, reuse: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    quota: Quota = DEFAULT_QUOTA,
+    layout: SiteLayout = DEFAULT_LAYOUT,
+    reuse: bool = True,
 ) -> DataFrame:
     """Gives every shop's raw rows, scraping and saving only the shops that have none saved."""
     return resume.resume_raw_stage(
@@ -51,6 +61,7 @@ def resume_raw_stage(
         Outputs.of(spark, data_dir, out_dir),
         reuse,
         quota,
+        layout,
     )
 
 

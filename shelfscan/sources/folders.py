@@ -1,5 +1,7 @@
 """Questions about folders on any file system that Spark can read."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -20,14 +22,19 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
-def complete_numbers(spark: SparkSession, parent: str, prefix: str) -> list[int]:
-    """The numbers ``n``, ascending, of the completely written folders ``<parent>/<prefix><n>``."""
-    file_system, pattern = locate(spark, f"{parent}/{prefix}*/_SUCCESS")
-    names = (marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or ())
-    return sorted(int(number) for name in names if (number := name.removeprefix(prefix)).isdecimal())
+def complete_folders(spark: SparkSession, parent: str) -> list[str]:
+    """The names, in order, of the completely written folders right below the parent."""
+    file_system, pattern = locate(spark, f"{parent}/*/_SUCCESS")
+    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or ())
+
+
+def numbers_after(prefix: str, names: list[str]) -> list[int]:
+    """The numbers ``n``, ascending, of the names that read ``<prefix><n>``."""
+    return sorted(int(match[1]) for name in names if (match := re.fullmatch(rf"{prefix}(\d+)", name)))
 
 
-def is_same_folder(spark: SparkSession, first: str, second: str) -> bool:
-    """Whether two paths, however they are spelled, name one folder."""
-    (first_system, first_path), (second_system, second_path) = locate(spark, first), locate(spark, second)
-    return first_system.makeQualified(first_path).equals(second_system.makeQualified(second_path))
+def overlap(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two paths, however they are spelled, are the same or one lies inside the other."""
+    located = (locate(spark, path) for path in (first, second))
+    outer, inner = sorted(system.makeQualified(path).toString().rstrip("/") + "/" for system, path in located)
+    return inner.startswith(outer)

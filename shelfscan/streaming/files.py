@@ -32,4 +32,5 @@ class IngestRawFiles(StreamJob):
         self.log.append(file_log(files), batch_id)
 
     def result(self) -> DataFrame:
-        return self.log.read(self.SCHEMA)
+        log = self.log.read()
+        return self.spark.createDataFrame([], self.SCHEMA) if log is None else log

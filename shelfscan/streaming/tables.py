@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscan.operators.lookup import Lookup
-from shelfscan.sources.folders import complete_numbers
+from shelfscan.sources.folders import complete_folders, numbers_after
 from shelfscan.sources.scratch import materialize
 from shelfscan.sources.tables import save_table
 
@@ -28,10 +28,10 @@ class AppendedTable:
         """Saves the rows of one batch."""
         save_table(rows, f"{self.folder}/batch-{batch_id}")
 
-    def read(self, schema_if_empty: str) -> DataFrame:
-        """The rows of all batches."""
-        paths = [f"{self.folder}/batch-{n}" for n in complete_numbers(self.spark, self.folder, "batch-")]
-        return (self.spark.read if paths else self.spark.read.schema(schema_if_empty)).parquet(*paths)
+    def read(self) -> DataFrame | None:
+        """The rows of all batches, or None before the first one."""
+        paths = [f"{self.folder}/{name}" for name in complete_folders(self.spark, self.folder)]
+        return self.spark.read.parquet(*paths) if paths else None
 
 
 @dataclass(frozen=True)
@@ -73,9 +73,10 @@ class KeyedTable:
 
     def _folders(self, before: float = math.inf) -> list[str]:
         """The newest snapshot and the batches since, oldest first."""
-        snapshot = [n for n in complete_numbers(self.spark, self.folder, "before-") if n <= before][-1:]
+        names = complete_folders(self.spark, self.folder)
+        snapshot = [n for n in numbers_after("before-", names) if n <= before][-1:]
         first = max(snapshot, default=0)
-        batches = [n for n in complete_numbers(self.spark, self.folder, "batch-") if first <= n < before]
+        batches = [n for n in numbers_after("batch-", names) if first <= n < before]
         return [f"{self.folder}/before-{n}" for n in snapshot] + [f"{self.folder}/batch-{n}" for n in batches]
 
     def _current(self, folders: list[str], only: Lookup | None = None) -> DataFrame:

@@ -73,6 +73,8 @@ class _TreeBuilder(HTMLParser):
     def handle_comment(self, data):
         self.current.children.append("")
 
+    handle_decl = handle_pi = handle_comment
+
     def handle_data(self, data):
         children = self.current.children
         children.append((children.pop() if children and isinstance(children[-1], str) else "") + data)
