@@ -164,14 +164,18 @@ def cards_in(html: Column, layout: SiteLayout = DEFAULT_LAYOUT) -> Column:
     return _per_page(_card_reader(layout), _CARDS, html)
 
 
-def content_of(html: Column, with_sidebar: Column, layout: SiteLayout = DEFAULT_LAYOUT) -> Column:
-    """All that a scrape needs from a page, in one parse: ``cards``, ``next_links`` and ``sidebar``."""
-    cards = _card_reader(layout)
-    next_links = _link_reader(layout.next_link)
-    sidebar = _link_reader(layout.category_link)
-
-    def read(page: _Page, wanted: bool) -> tuple:
-        return cards(page), next_links(page), sidebar(page) if wanted else None
-
-    result = pa.struct({"cards": _CARDS, "next_links": _LINKS, "sidebar": _LINKS})
+def content_of(html: Column, with_sidebar: Column, with_cards: bool, layout: SiteLayout = DEFAULT_LAYOUT) -> Column:
+    """All that a scrape needs of a page, from one parse: ``n_items``, ``next_links``, ``sidebar`` and ``cards``."""
+    card, cards = _selector(layout.card), _card_reader(layout)
+    next_links, sidebar = _link_reader(layout.next_link), _link_reader(layout.category_link)
+
+    def read(page: _Page, sidebar_wanted: bool) -> dict:
+        return {
+            "n_items": len(page.select(card)),
+            "next_links": next_links(page),
+            "sidebar": sidebar(page) if sidebar_wanted else None,
+            "cards": cards(page) if with_cards else None,
+        }
+
+    result = pa.struct({"n_items": pa.int32(), "next_links": _LINKS, "sidebar": _LINKS, "cards": _CARDS})
     return _per_page(read, result, html, with_sidebar)

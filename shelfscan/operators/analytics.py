@@ -24,6 +24,7 @@ def top_priced_in_stock(books: DataFrame, k: int = LIST_LENGTH, min_rating: int
     """The ``k`` dearest books that are in stock and rated at least ``min_rating``."""
     order = (F.desc("price_gbp"), "book_id")
     dearest = books.where((books["rating"] >= min_rating) & (books["in_stock"] == 1)).orderBy(*order).limit(k)
+    # The k rows share their in_stock value, so this window holds exactly them.
     place = F.row_number().over(Window.partitionBy("in_stock").orderBy(*order)).cast("bigint")
     return dearest.select(place.alias("place"), "book_id", "title", "rating", "price_gbp", "price_inr")
 

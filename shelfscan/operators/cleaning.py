@@ -75,13 +75,15 @@ def impute(parsed: DataFrame, fills: FillValues) -> DataFrame:
     return _impute(parsed, F.lit(float(fills.price)), F.lit(fills.rating))
 
 
-def clean_items(
-    raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, fills: FillValues | None = None
-) -> DataFrame:
-    """Cleans the rows with their own medians, or with the given fill values, which a stream needs."""
+def clean_items(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Cleans the raw rows with their own medians."""
     parsed = parse_fields(raw, rules)
-    filled = impute(drop_invalid_rows(parsed), fills or median_fill_values(parsed, rules))
-    return _with_rupees(filled, rules)
+    return clean_parsed(parsed, median_fill_values(parsed, rules), rules)
+
+
+def clean_parsed(parsed: DataFrame, fills: FillValues, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Cleans parsed rows with the given fill values. Each row stands alone, so this also works on a stream."""
+    return _with_rupees(impute(drop_invalid_rows(parsed), fills), rules)
 
 
 def clean_each_group(raw: DataFrame, by: Sequence[str], rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

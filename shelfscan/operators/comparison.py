@@ -38,7 +38,7 @@ def compare_consecutive_scrapes(raw: DataFrame) -> DataFrame:
         "as_long_as_previous": F.lag("n_rows").over(in_turn) == F.col("n_rows"),
         "as_long_as_next": F.lead("n_rows").over(in_turn) == F.col("n_rows"),
     }
-    calendar = Lookup(scrape_calendar(raw).withColumns(lengths), SCRAPE_KEY)
+    calendar = Lookup(scrape_calendar(raw).withColumns(lengths), SCRAPE_KEY, weight="n_rows")
     rows = calendar.join_to(raw, ["row_id"])
     placed = number_within(rows.where("as_long_as_previous OR as_long_as_next"), SCRAPE_KEY, ["row_id"], "place")
 

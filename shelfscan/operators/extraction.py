@@ -70,20 +70,21 @@ def resolve_next_links(fetches: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT)
     )
 
 
-def parse_pages(fetches: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
+def parse_pages(fetches: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT, with_cards: bool = True) -> DataFrame:
     """Every fetch row with its content in place of its HTML.
 
     ``has_next`` says whether there is a next link, which may still lack an href. ``sidebar`` is only read
-    from pages that could be an index page, and error pages are not parsed at all.
+    from pages that could be an index page, and error pages are not parsed at all. Without ``with_cards``,
+    the cards are only counted.
     """
     html = F.when(F.col("status") < FIRST_ERROR_STATUS, F.col("html"))
-    content = content_of(html, F.col("url").endswith(layout.index_page), layout)
+    content = content_of(html, F.col("url").endswith(layout.index_page), with_cards, layout)
     next_link = F.get("content.next_links", 0)
     return fetches.select(*PAGE_KEY, "fetch_id", "status", content.alias("content")).select(
         *PAGE_KEY,
         "fetch_id",
         "status",
-        F.size("content.cards").alias("n_items"),
+        "content.n_items",
         next_link.isNotNull().alias("has_next"),
         next_page_url(F.col("url"), next_link["href"]).alias("next_url"),
         "content.cards",
@@ -107,7 +108,8 @@ def parse_index_pages(crawls: DataFrame, fetches: DataFrame, layout: SiteLayout
     """Parses just each crawl's current index page, for callers that need no listing page."""
     candidates = fetches.where(F.col("url").endswith(layout.index_page))
     current = last_attempts(candidates.select(*PAGE_KEY, "fetch_id", "status", "html"))
-    return parse_pages(current.join(with_index_url(crawls, layout), list(PAGE_KEY), "left_semi"), layout)
+    index_pages = current.join(with_index_url(crawls, layout), list(PAGE_KEY), "left_semi")
+    return parse_pages(index_pages, layout, with_cards=False)
 
 
 def extract_category_links(crawls: DataFrame, pages: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:

@@ -8,8 +8,9 @@ from shelfscan.operators.analytics import LIST_LENGTH, best_first
 from shelfscan.operators.cleaning import clean_each_group, parse_fields
 from shelfscan.operators.lookup import Lookup
 from shelfscan.operators.numbering import top_n
-from shelfscan.schemas import SCRAPE_KEY
+from shelfscan.schemas import RAW_FIELDS, SCRAPE_KEY
 from shelfscan.settings import DEFAULT_RULES, CleaningRules
+from shelfscan.sources.scratch import materialize
 
 LISTING_KEY = ("shop_id", "title")
 
@@ -27,8 +28,8 @@ def scrape_calendar(rows: DataFrame) -> DataFrame:
 
 def newest_scrapes(raw: DataFrame) -> DataFrame:
     """The rows of each shop's highest ``scrape_no``."""
-    newest = Lookup(raw.groupBy("shop_id").agg(F.max("scrape_no").alias("scrape_no")), SCRAPE_KEY)
-    return newest.join_to(raw, ["row_id"], "left_semi")
+    newest = raw.groupBy("shop_id").agg(F.max("scrape_no").alias("scrape_no"))
+    return Lookup(newest, SCRAPE_KEY).join_to(raw, ["row_id"], "left_semi")
 
 
 def scrape_changes(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -36,7 +37,7 @@ def scrape_changes(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Data
 
     A listing has at most one row per scrape when it reaches the window, however often it was repeated.
     """
-    calendar = Lookup(scrape_calendar(raw).drop("n_rows"), SCRAPE_KEY)
+    calendar = Lookup(scrape_calendar(raw), SCRAPE_KEY, weight="n_rows")
     sightings = _first_sightings(parse_fields(raw, rules).where(has_text("title")), _PARSED)
     in_turn = Window.partitionBy(*LISTING_KEY).orderBy("scrape_no")
     values = F.struct(*_PARSED)
@@ -88,7 +89,8 @@ def listing_history(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Dat
 
 def top_n_per_shop_category(raw: DataFrame, n: int = LIST_LENGTH, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The best books per category of each shop's newest scrape; ``imputed`` marks a filled price or rating."""
-    clean = clean_each_group(newest_scrapes(raw), ["shop_id"], rules)
+    newest = materialize(newest_scrapes(raw).select("row_id", "shop_id", *RAW_FIELDS))
+    clean = clean_each_group(newest, ["shop_id"], rules)
     best = top_n(clean, ["shop_id", "category"], best_first("row_id"), n)
     columns = ("shop_id", "category", "place", "row_id", "title", "rating", "price_gbp")
     return best.selectExpr(*columns, "price_imputed OR rating_imputed AS imputed")

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from shelfscan.sources.scratch import materialize
 
@@ -14,13 +13,14 @@ class Lookup:
     """A table with one row or a few per key, computed once and measured, to be joined to a much larger one.
 
     It is broadcast if its uncompressed size is within ``spark.sql.autoBroadcastJoinThreshold``. Beyond
-    that, both sides are shuffled and the rows of each hot key are dealt out over several tasks.
+    that, both sides are shuffled and the rows of each hot key are dealt out over several tasks. Finding the
+    hot keys takes a pass over the larger side, unless the table has their row counts in a ``weight`` column.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], weight: str | None = None):
         measured = Observation()
-        self.keys = list(keys)
-        self.table = materialize(table.observe(measured, F.sum(_row_bytes(table)).alias("size")))
+        self.keys, self.weight = list(keys), weight
+        self.table = materialize(table.observe(measured, _size_in_bytes(table).alias("size")))
         self.size_in_bytes = measured.get["size"] or 0
 
     def join_to(self, rows: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
@@ -29,7 +29,22 @@ class Lookup:
             raise ValueError(f"a lookup cannot be joined as {how!r}")
         if self.size_in_bytes <= _broadcast_limit(rows.sparkSession):
             return rows.join(F.broadcast(self.table), self.keys, how)
-        return _salted_join(rows, self.table, self.keys, spread_by, how)
+        return self._salted_join(rows, spread_by, how)
+
+    def _salted_join(self, rows: DataFrame, spread_by: Sequence[str], how: str) -> DataFrame:
+        # Equal numbers of different types hash differently, so both sides hash their keys in the same types.
+        key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in self.keys))
+        weighed, weight = (self.table, F.col(self.weight)) if self.weight else (rows, F.lit(1))
+        hot = _hot_keys(weighed.groupBy(key_hash.alias("_hash")).agg(F.sum(weight).alias("n_rows")))
+
+        def with_slice(side: DataFrame, slice_no: Column) -> DataFrame:
+            marked = side.join(F.broadcast(hot), key_hash == F.col("_hash"), "left")
+            return marked.withColumn("_slice", slice_no).drop("_hash", "_slices")
+
+        slices = F.coalesce("_slices", F.lit(1))
+        sliced = with_slice(rows, F.pmod(F.xxhash64(*spread_by), slices))
+        copied = with_slice(self.table, F.explode(F.sequence(F.lit(0), slices - 1)))
+        return sliced.join(copied.hint("merge"), [*self.keys, "_slice"], how).drop("_slice")
 
 
 def split_by_size(
@@ -47,11 +62,10 @@ def split_by_size(
     return large.join_to(rows, rows.columns, "left_anti"), large.join_to(rows, rows.columns, "left_semi")
 
 
-def _row_bytes(table: DataFrame) -> Column:
-    """The size of a flat row in memory: a word for each column and one more, plus the text."""
-    texts = (field.name for field in table.schema if isinstance(field.dataType, StringType))
-    fixed = F.lit(8 * (len(table.columns) + 1)).cast("bigint")
-    return sum((F.zeroifnull(F.octet_length(name)) for name in texts), start=fixed)
+def _size_in_bytes(table: DataFrame) -> Column:
+    """An aggregate for the size of flat rows in memory: a word for each column and one more, plus the text."""
+    texts = [f"zeroifnull(octet_length(`{name}`))" for name, kind in table.dtypes if kind == "string"]
+    return F.sum(F.expr(" + ".join([f"{8 * (len(table.columns) + 1)}L", *texts])))
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -60,26 +74,12 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
-def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], spread_by: Sequence[str], how: str
-) -> DataFrame:
-    """Cuts each key's rows into slices of at most a quarter of an even partition.
+def _hot_keys(counts: DataFrame) -> DataFrame:
+    """The keys that have to be cut into ``_slices`` for none to exceed a quarter of an even partition.
 
-    Fewer than four keys per partition can need more than one slice, which bounds both the broadcast list
-    of them and the number of copies made of the table's rows.
+    There can only be four such keys per partition, which bounds both this list, so that it is safe to
+    broadcast, and the number of copies that are made of the table's rows.
     """
-    most_slices = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Equal numbers of different types hash differently, so both sides hash their keys in the same types.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    counts = rows.groupBy(key_hash.alias("_hash")).count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    hot = materialize(counts.select("_hash", F.ceil(share * most_slices).alias("_slices")).where("_slices > 1"))
-
-    def with_slice(side: DataFrame, slice_no: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot), key_hash == F.col("_hash"), "left")
-        return marked.withColumn("_slice", slice_no).drop("_hash", "_slices")
-
-    slices = F.coalesce("_slices", F.lit(1))
-    sliced = with_slice(rows, F.pmod(F.xxhash64(*spread_by), slices))
-    copied = with_slice(table, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return sliced.join(copied, [*keys, "_slice"], how).drop("_slice")
+    most_slices = 4 * int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.col("n_rows") / counts.agg(F.sum("n_rows")).scalar()
+    return materialize(counts.select("_hash", F.ceil(share * most_slices).alias("_slices")).where("_slices > 1"))

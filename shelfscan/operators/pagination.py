@@ -6,6 +6,7 @@ their stride at each pass, so a chain of a million pages takes twenty passes and
 """
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -14,13 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from shelfscan.concurrency import concurrently
 from shelfscan.operators.extraction import is_listing
 from shelfscan.operators.lookup import Lookup, split_by_size
 from shelfscan.schemas import CHAIN_KEY, PAGE_KEY
 from shelfscan.sources.scratch import materialize
 
 # Links times pages: a bound on both the rows that the walk of one crawl holds and the rows that it gives.
-MAX_WALK_STEPS = 500_000
+MAX_WALK_STEPS = 50_000
 
 _CHAIN_PAGE = pa.schema(
     {
@@ -72,39 +74,45 @@ def _walk(crawl: Iterable[dict]) -> Iterator[dict]:
 
 
 def _follow_by_doubling(graph: DataFrame) -> DataFrame:
-    """Before each pass, ``reached`` holds the first ``stride`` addresses of every chain, and ``jumps`` leads
-    from each page to the address ``stride`` links on. An address met again keeps its first number."""
+    """Doubles the known part of every chain until no chain grows.
+
+    After k passes, ``reached`` holds the first 2^k addresses of each chain, and ``jumps`` leads from each page
+    to the address 2^k links on. An address that is met again keeps its first number, which ends a cycle.
+    """
     edges = graph.where("category_pos IS NULL")
     first_pages = graph.where("category_pos IS NOT NULL AND url IS NOT NULL")
     reached = first_pages.selectExpr(*CHAIN_KEY, "category", "url", "1L AS page_no", "0L AS items_before")
-    hops = edges.selectExpr(*PAGE_KEY, "next_url AS target", "bigint(n_items) AS passed")
-    stride, n_reached = 1, reached.count()
-    while True:
-        jumps = Lookup(hops.where("target IS NOT NULL"), PAGE_KEY)
-        reached = materialize(_advance(reached, jumps, stride))
-        n_before, n_reached = n_reached, reached.count()
-        if n_reached == n_before:
-            break
-        hops, stride = _double(jumps), 2 * stride
-    sizes = Lookup(edges.select(*PAGE_KEY, "n_items"), PAGE_KEY)
-    taken = sizes.join_to(reached, ["category_pos"])
+    hops = edges.selectExpr(*PAGE_KEY, "next_url AS target", "1L AS pages_passed", "bigint(n_items) AS items_passed")
+    jumps = Lookup(hops.where("target IS NOT NULL"), PAGE_KEY)
+    n_before = 0
+    while (n_reached := reached.count()) > n_before:
+        n_before = n_reached
+        reached, jumps = concurrently(partial(_advance, reached, jumps), partial(_double, jumps))
+    taken = Lookup(edges.select(*PAGE_KEY, "n_items"), PAGE_KEY).join_to(reached, ["category_pos"])
     return taken.withColumn("page_no", F.col("page_no").cast("int")).select(_CHAIN_PAGE.names)
 
 
-def _advance(reached: DataFrame, jumps: Lookup, stride: int) -> DataFrame:
+def _advance(reached: DataFrame, jumps: Lookup) -> DataFrame:
     further = jumps.join_to(reached, ["category_pos"]).selectExpr(
         *CHAIN_KEY,
         "category",
         "target AS url",
-        f"page_no + {stride} AS page_no",
-        "items_before + passed AS items_before",
+        "page_no + pages_passed AS page_no",
+        "items_before + items_passed AS items_before",
     )
     visits = reached.unionByName(further).groupBy(*CHAIN_KEY, "category", "url")
-    return visits.agg(F.min("page_no").alias("page_no"), F.min("items_before").alias("items_before"))
+    return materialize(visits.agg(F.min("page_no").alias("page_no"), F.min("items_before").alias("items_before")))
 
 
-def _double(jumps: Lookup) -> DataFrame:
-    halfway = jumps.table.selectExpr("crawl_id", "url AS origin", "target AS url", "passed AS passed_first")
-    return jumps.join_to(halfway, ["origin"]).selectExpr(
-        "crawl_id", "origin AS url", "target", "passed_first + passed AS passed"
+def _double(jumps: Lookup) -> Lookup:
+    halfway = jumps.table.selectExpr(
+        "crawl_id", "url AS origin", "target AS url", "pages_passed AS first_pages", "items_passed AS first_items"
+    )
+    doubled = jumps.join_to(halfway, ["origin"]).selectExpr(
+        "crawl_id",
+        "origin AS url",
+        "target",
+        "first_pages + pages_passed AS pages_passed",
+        "first_items + items_passed AS items_passed",
     )
+    return Lookup(doubled, PAGE_KEY)

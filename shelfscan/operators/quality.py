@@ -109,7 +109,7 @@ def misdecoded_values(raw: DataFrame) -> DataFrame:
 
 
 def validate_tables(catalogue: Catalogue) -> DataFrame:
-    """Counts the rows that break each key, reference and value range that a load guarantees."""
+    """Counts the rows that break each primary key, foreign key and value range that a load guarantees."""
     books, categories = catalogue.books, catalogue.categories
 
     def is_price(name: str) -> Column:

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from shelfscan.concurrency import concurrently
-from shelfscan.operators.cleaning import clean_items
-from shelfscan.operators.quality import cleaning_summary
+from shelfscan.operators.cleaning import clean_parsed, median_fill_values, parse_fields
+from shelfscan.operators.quality import failure_counts
 from shelfscan.plans.outputs import Outputs
 from shelfscan.schemas import CLEAN_FIELDS
 from shelfscan.settings import DEFAULT_RULES, CleaningRules
@@ -16,9 +16,13 @@ from shelfscan.sources.csv_stage import save_stage
 def save_clean_stage(
     raw: DataFrame, outputs: Outputs, rules: CleaningRules = DEFAULT_RULES, order: Sequence[str] = ("row_id",)
 ) -> DataFrame:
-    """Saves the clean rows with the columns that give their ``order``, and reads them back."""
-    clean, _ = concurrently(
-        lambda: save_stage(clean_items(raw, rules).select(*order, *CLEAN_FIELDS), outputs.clean_stage),
-        lambda: outputs.save_report("cleaning_summary", cleaning_summary(raw, rules)),
-    )
-    return clean
+    """Saves the clean rows with the columns that give their ``order``, and reads them back.
+
+    The raw rows are read twice: once for the medians, and once for the write, which also counts the failures.
+    """
+    parsed, failures = parse_fields(raw, rules), Observation()
+    clean = clean_parsed(parsed.observe(failures, *failure_counts()), median_fill_values(parsed, rules), rules)
+    saved = save_stage(clean.select(*order, *CLEAN_FIELDS), outputs.clean_stage)
+    counts = (F.lit(count).cast("bigint").alias(name) for name, count in failures.get.items())
+    outputs.save_report("cleaning_summary", raw.sparkSession.range(1, numPartitions=1).select(*counts))
+    return saved

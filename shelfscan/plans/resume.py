@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfscan.operators.lookup import Lookup
 from shelfscan.operators.numbering import top_n
 from shelfscan.plans.outputs import Outputs
-from shelfscan.plans.scrape import Scrape
+from shelfscan.plans.scrape import Scrape, current_pages
 from shelfscan.schemas import RAW_FIELDS, RAW_SCHEMA
 from shelfscan.settings import DEFAULT_LAYOUT, DEFAULT_QUOTA, Quota, SiteLayout
 from shelfscan.sources.csv_stage import read_stage, save_stage
@@ -79,7 +79,7 @@ def resume_raw_stage(
 def _scrape(crawls: DataFrame, fetches: DataFrame, quota: Quota, layout: SiteLayout) -> DataFrame:
     wanted = Lookup(crawls, ["crawl_id"])
     their_fetches = wanted.join_to(fetches, ["fetch_id"], "left_semi")
-    rows = Scrape.of_fetches(wanted.table, their_fetches, quota, layout).rows()
+    rows = Scrape(wanted.table, current_pages(their_fetches, layout), quota, layout).rows()
     return wanted.join_to(rows, ["row_no"]).selectExpr("shop_id", "row_no", "crawl_id AS origin_id", *RAW_FIELDS)
 
 

@@ -21,6 +21,11 @@ from shelfscan.sources.tables import read_table, spread
 RAW_STAGE_SCHEMA = f"row_id bigint, crawl_id bigint, {RAW_SCHEMA}"
 
 
+def current_pages(fetches: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT, with_cards: bool = True) -> DataFrame:
+    """The parsed last attempt at each url, as a scratch table. This is a scrape's only pass over the HTML."""
+    return materialize(last_attempts(parse_pages(fetches, layout, with_cards)))
+
+
 @dataclass
 class Scrape:
     """The steps of a scrape over parsed ``pages``, one row per url. Each runs when first needed, and once."""
@@ -30,20 +35,18 @@ class Scrape:
     quota: Quota = DEFAULT_QUOTA
     layout: SiteLayout = DEFAULT_LAYOUT
 
-    @classmethod
-    def of_fetches(
-        cls, crawls: DataFrame, fetches: DataFrame, quota: Quota = DEFAULT_QUOTA, layout: SiteLayout = DEFAULT_LAYOUT
-    ) -> "Scrape":
-        """Parses the fetches. This is the only pass over their HTML."""
-        return cls(crawls, materialize(last_attempts(parse_pages(fetches, layout))), quota, layout)
-
     @classmethod
     def read(
-        cls, spark: SparkSession, data_dir: str, quota: Quota = DEFAULT_QUOTA, layout: SiteLayout = DEFAULT_LAYOUT
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        quota: Quota = DEFAULT_QUOTA,
+        layout: SiteLayout = DEFAULT_LAYOUT,
+        with_cards: bool = True,
     ) -> "Scrape":
-        """The scrape of all crawls in a data folder."""
-        fetches = spread(read_table(spark, data_dir, "fetched_pages"))
-        return cls.of_fetches(read_table(spark, data_dir, "crawls"), fetches, quota, layout)
+        """The scrape of all crawls in a data folder. Only :meth:`rows` needs the cards."""
+        pages = current_pages(spread(read_table(spark, data_dir, "fetched_pages")), layout, with_cards)
+        return cls(read_table(spark, data_dir, "crawls"), pages, quota, layout)
 
     @cached_property
     def links(self) -> DataFrame:

@@ -71,5 +71,5 @@ def price_band_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Checks the stored tables against the keys, references and value ranges that a load guarantees."""
+    """Checks the stored tables against the primary keys, foreign keys and value ranges that a load guarantees."""
     return quality.validate_tables(Catalogue.read(spark, data_dir))

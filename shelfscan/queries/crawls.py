@@ -35,13 +35,13 @@ def resolve_next_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each crawl's link graph: the category and next links of its current pages, made absolute."""
-    scrape = Scrape.read(spark, data_dir)
+    scrape = _scrape(spark, data_dir)
     return extraction.link_graph(scrape.crawls, scrape.pages)
 
 
 def follow_pagination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered pages that each sidebar link leads through."""
-    return Scrape.read(spark, data_dir).chains.drop("items_before")
+    return _scrape(spark, data_dir).chains.drop("items_before")
 
 
 def take_until_quota(
@@ -49,31 +49,31 @@ def take_until_quota(
 ) -> DataFrame:
     """Which categories each crawl takes to meet the quota; saves a report of the crawls that miss it."""
     outputs = Outputs.of(spark, data_dir, out_dir)
-    scrape = Scrape.read(spark, data_dir, quota)
+    scrape = _scrape(spark, data_dir, quota)
     outputs.save_report("failed_crawls", scrape.failures())
     return scrape.marked_links
 
 
 def crawl_outcomes(spark: SparkSession, data_dir: str, quota: Quota = DEFAULT_QUOTA) -> DataFrame:
     """Whether each crawl's scrape succeeds, and with how many categories and rows."""
-    return Scrape.read(spark, data_dir, quota).outcomes()
+    return _scrape(spark, data_dir, quota).outcomes()
 
 
 def chain_stop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each category's pagination ended, which exposes the categories that were cut short."""
-    scrape = Scrape.read(spark, data_dir)
+    scrape = _scrape(spark, data_dir)
     return crawl_audit.chain_stop_reasons(scrape.links, scrape.chains, scrape.pages)
 
 
 def unreachable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetched listing pages whose books the scrape misses, because no chain reaches them."""
-    scrape = Scrape.read(spark, data_dir)
+    scrape = _scrape(spark, data_dir)
     return crawl_audit.unreachable_pages(scrape.crawls, scrape.chains, scrape.pages)
 
 
 def refetch_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses that a stopped or faulty crawl still has to fetch."""
-    scrape = Scrape.read(spark, data_dir)
+    scrape = _scrape(spark, data_dir)
     fetches = read_table(spark, data_dir, "fetched_pages")
     return crawl_audit.refetch_frontier(scrape.crawls, scrape.pages, fetches)
 
@@ -83,5 +83,9 @@ def card_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl_audit.card_field_coverage(_fetches(spark, data_dir))
 
 
+def _scrape(spark: SparkSession, data_dir: str, quota: Quota = DEFAULT_QUOTA) -> Scrape:
+    return Scrape.read(spark, data_dir, quota, with_cards=False)
+
+
 def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "fetched_pages"))

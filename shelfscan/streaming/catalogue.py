@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfscan.operators.analytics import LIST_LENGTH, best_first
-from shelfscan.operators.cleaning import FillValues, clean_each_group, clean_items, drop_invalid_rows, parse_fields
+from shelfscan.operators.cleaning import FillValues, clean_each_group, clean_parsed, drop_invalid_rows, parse_fields
 from shelfscan.operators.history import LISTING_KEY, newest_scrapes
 from shelfscan.operators.numbering import top_n
 from shelfscan.schemas import CLEAN_FIELDS, CLEAN_SCHEMA, RAW_FIELDS, RAW_SCHEMA, SCRAPE_KEY
@@ -25,7 +25,7 @@ class CleanItems(StreamJob):
         self.path = f"{out_dir}/clean"
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        clean = clean_items(arrivals, self.rules, self.fills).select("row_id", *CLEAN_FIELDS)
+        clean = clean_parsed(parse_fields(arrivals, self.rules), self.fills, self.rules).select("row_id", *CLEAN_FIELDS)
         return clean.writeStream.format("parquet").option("path", self.path)
 
     def result(self) -> DataFrame:
@@ -78,7 +78,8 @@ class UpsertListings(StreamJob):
             drop_invalid_rows(parse_fields(arrivals, self.rules))
             .groupBy(*LISTING_KEY)
             .agg(F.max(F.struct("scraped_at", *values)).alias("newest"), F.min("scraped_at").alias("first_seen"))
-            .selectExpr(*LISTING_KEY, *(f"newest.{name}" for name in values), "first_seen", "newest.scraped_at AS last_seen")
+            .selectExpr(*LISTING_KEY, "newest.*", "first_seen", "newest.scraped_at AS last_seen")
+            .drop("scraped_at")
         )
         return for_each_batch(changed, self.listings.replace)
 

@@ -63,23 +63,22 @@ class QuotaProgress(StreamJob):
 
 
 def quota_progress(tally: DataFrame, quota: Quota) -> DataFrame:
-    """Each scrape's totals and ``met_at``, from its number ``n`` of rows per category and time."""
-    categories = tally.groupBy(*SCRAPE_KEY, "category").agg(F.min("scraped_at").alias("scraped_at"), F.sum("n").alias("n"))
-    totals = categories.groupBy(*SCRAPE_KEY).agg(F.sum("n").alias("n_rows"), F.count("category").alias("n_categories"))
-    first_sightings = categories.withColumn("n", F.isnotnull("category").cast("int"))
-    return (
-        totals.join(_time_of_total(tally, quota.min_rows, "rows_at"), list(SCRAPE_KEY))
-        .join(_time_of_total(first_sightings, quota.min_categories, "categories_at"), list(SCRAPE_KEY))
-        .withColumn("met_at", F.expr("CASE WHEN rows_at > categories_at THEN rows_at WHEN rows_at <= categories_at THEN categories_at END"))
-        .drop("rows_at", "categories_at")
-    )
+    """Each scrape's totals and ``met_at``, from its number ``n`` of rows per category and time.
 
+    Only a scrape's earliest entries and categories can decide when it met the quota, so the window holds no more
+    rows than the two minimums together.
+    """
+    by_category = tally.groupBy(*SCRAPE_KEY, "category")
+    categories = by_category.agg(F.min("scraped_at").alias("scraped_at"), F.sum("n").alias("n"))
+    totals = categories.groupBy(*SCRAPE_KEY).agg(F.sum("n").alias("n_rows"), F.count("category").alias("n_categories"))
 
-def _time_of_total(entries: DataFrame, total: int, name: str) -> DataFrame:
-    """When each scrape's running sum of ``n`` reaches ``total``; null if it never does.
+    def earliest(entries: DataFrame, count: int, new_rows: str, new_categories: str) -> DataFrame:
+        first = top_n(entries, SCRAPE_KEY, ["scraped_at"], max(count, 1))
+        return first.selectExpr(*SCRAPE_KEY, "scraped_at", f"{new_rows} AS rows", f"{new_categories} AS categories")
 
-    At most one entry of a scrape has an ``n`` of 0, so the first ``total + 1`` entries decide.
-    """
-    earliest = top_n(entries, SCRAPE_KEY, ["scraped_at"], max(total, 0) + 1)
-    summed = earliest.withColumn("so_far", F.sum("n").over(Window.partitionBy(*SCRAPE_KEY).orderBy("place")))
-    return summed.groupBy(*SCRAPE_KEY).agg(F.min(F.when(F.col("so_far") >= total, F.col("scraped_at"))).alias(name))
+    named = categories.where("category IS NOT NULL")
+    gains = earliest(tally, quota.min_rows, "n", "0").union(earliest(named, quota.min_categories, "0", "1"))
+    so_far = Window.partitionBy(*SCRAPE_KEY).orderBy("scraped_at")
+    is_met = (F.sum("rows").over(so_far) >= quota.min_rows) & (F.sum("categories").over(so_far) >= quota.min_categories)
+    times = gains.select(*SCRAPE_KEY, F.when(is_met, F.col("scraped_at")).alias("met_at"))
+    return totals.join(times.groupBy(*SCRAPE_KEY).agg(F.min("met_at").alias("met_at")), list(SCRAPE_KEY))

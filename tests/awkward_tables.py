@@ -88,7 +88,8 @@ def _raw_files(rng):
         writer.writerows((*_fields(rng), "", "x")[: rng.choice([5] * 8 + [0, 2, 6, 7])] for _ in range(25))
         texts.append(header + ending + body.getvalue().removesuffix(rng.choice(["", ending])))
     shops = [3, 4, 80, 81, 82, 83]
-    files = [(2**34 + 3 * n, rng.choice(shops), at(rng.randrange(3)), text) for n, text in enumerate(texts + texts[-2:])]
+    texts += texts[-2:]
+    files = [(2**34 + 3 * n, rng.choice(shops), at(rng.randrange(3)), text) for n, text in enumerate(texts)]
     return [*files, (1, 5, at(0), header), (2, 6, at(0), "no header")]
 
 
@@ -112,16 +113,20 @@ def _crawls(rng):
 
 def _site(rng, base, crawl_id):
     shelves = range(rng.randrange(3, 8))
-    links = [(rng.choice(CATEGORIES) or "", f"{rng.choice(['', '../../', 'catalogue/'])}s{n}/index.html") for n in shelves]
-    links.insert(rng.randrange(3), rng.choice([("No href", None), ("Again", links[0][1]), ("Away", "http://far.example/")]))
+    prefixes = ["", "../../", "catalogue/"]
+    links = [(rng.choice(CATEGORIES) or "", f"{rng.choice(prefixes)}s{n}/index.html") for n in shelves]
+    odd_links = [("No href", None), ("Again", links[0][1]), ("Away", "http://far.example/")]
+    links.insert(rng.randrange(3), rng.choice(odd_links))
+    index_html = None if crawl_id == 5 else sidebar(*links) + card("Shown") + next_link("p.html")
     index_status = {1: 404, 2: None, 3: 203}.get(crawl_id, 200)
     if crawl_id != 4:
-        yield base + "index.html", index_status, None if crawl_id == 5 else sidebar(*links) + card("Shown") + next_link("p.html")
+        yield base + "index.html", index_status, index_html
     for shelf in shelves:
         is_long = crawl_id == 2**45 and shelf == 0
         names = ["index.html", *(f"page-{n}.html?a=1&b=2" for n in range(2, 140 if is_long else rng.randrange(2, 6)))]
         last = rng.choice(["", "", next_link(None), next_link("missing.html"), next_link(rng.choice(names))])
-        for name, ending in zip([*names, "orphan.html"], [*map(next_link, names[1:]), last, next_link("lost.html")], strict=True):
+        endings = [*map(next_link, names[1:]), last, next_link("lost.html")]
+        for name, ending in zip([*names, "orphan.html"], endings, strict=True):
             url = f"{base}catalogue/s{shelf}/{name}"
             n_cards = 1 if is_long else rng.choice([0] + [9, 14, 20] * 5)
             cards = "".join(card(*((text or "")[:40] for text in _fields(rng)[:4])) for _ in range(n_cards))

@@ -12,6 +12,7 @@ from operator import itemgetter
 from tests.support import read_dicts
 
 HEADER = "title,price,star_rating,availability,category"
+CARD_PARTS = ["h3", "p.price_color", "p.star-rating", "p.instock.availability"]
 
 
 @dataclass(eq=False)
@@ -96,7 +97,7 @@ def links(html, selector):
 def cards(html):
     found = []
     for card in tree(html).all("article.product_pod"):
-        heading, price, stars, stock = map(card.first, ["h3", "p.price_color", "p.star-rating", "p.instock.availability"])
+        heading, price, stars, stock = map(card.first, CARD_PARTS)
         anchor = heading and heading.first("a")
         title = anchor and anchor.attributes.get("title")
         words = [word for word in (stars.classes if stars else []) if word != "star-rating"] or [None]

@@ -69,7 +69,8 @@ def test_medians_are_exact(spark, rows):
         columns = ([value for value in column if value is not None] for column in zip(*group, strict=True))
         return tuple(statistics.median(column) if column else None for column in columns)
 
-    expected = [(key, *medians(group)) for key, group in groups.items() if key is not None and medians(group) != (None, None)]
+    groups.pop(None, None)
+    expected = [(key, *medians(group)) for key, group in groups.items() if medians(group) != (None, None)]
     frame = spark.createDataFrame(rows, "key int, a double, b int")
     assert_rows(exact_medians(frame, ["a", "b"]), [medians([row[1:] for row in rows])])
     assert_rows(medians_of_many_groups(frame, ["a", "b"], ["key"], max_sorted_rows=8), expected)
@@ -97,7 +98,7 @@ def test_a_lookup_is_broadcast_by_its_size_in_memory_not_on_disk(spark, skewed,
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
         for length, is_broadcast in ((10, True), (10_000, False)):
             names = Lookup(spark.range(97).selectExpr("id AS key", f"repeat('x', {length}) AS name"), ["key"])
-            assert ("_slice" not in final_plan(names.join_to(skewed.limit(10), ["id"]), capsys)) == is_broadcast
+            assert ("SortMergeJoin" not in final_plan(names.join_to(skewed.limit(10), ["id"]), capsys)) == is_broadcast
 
 
 def test_groups_are_split_by_size(skewed):

@@ -54,7 +54,8 @@ def test_the_scan_agrees_with_the_csv_module_and_sets_the_rest_aside(spark, data
 
     rejected = [(file_id, None, "bad_header") for file_id, text in texts.items() if csv_records(text) is None]
     for file_id, text in texts.items():
-        rejected += [(file_id, n, "too_many_fields") for n, record in enumerate(csv_records(text) or [], 1) if record[5:]]
+        records = enumerate(csv_records(text) or [], 1)
+        rejected += [(file_id, n, "too_many_fields") for n, record in records if len(record) > 5]
     assert_rows(spark.read.parquet(f"{tmp_path}/rejected_input.parquet").drop("text"), rejected)
 
 
@@ -62,7 +63,8 @@ def test_the_ingest_log_counts_each_file(spark, data_dir):
     expected = []
     for file in read_dicts(data_dir, "raw_files"):
         records, n_loaded = csv_records(file["csv_text"]), len(csv_rows(file["csv_text"]))
-        expected.append((file["file_id"], file["shop_id"], records is not None, n_loaded, len(records or []) - n_loaded))
+        n_rejected = len(records or []) - n_loaded
+        expected.append((file["file_id"], file["shop_id"], records is not None, n_loaded, n_rejected))
     assert_rows(streams.stream_ingest_raw_files(spark, data_dir), expected)
 
 
@@ -89,5 +91,6 @@ def test_a_folder_of_files_is_scanned_like_a_table_of_them(spark, tmp_path):
 
     records = files.csv_scan(spark, str(tmp_path))
     named = records.selectExpr("substring_index(file_id, '/', -1)", "record_no", "title", "price", "star_rating")
-    assert_rows(named, [("a.csv", 1, "A,\r\nB", "£1", None), ("a.csv", 2, "C", None, None), ("b.csv.gz", 1, "D", None, "One")])
+    expected = [("a.csv", 1, "A,\r\nB", "£1", None), ("a.csv", 2, "C", None, None), ("b.csv.gz", 1, "D", None, "One")]
+    assert_rows(named, expected)
     assert_rows(read_raw_files(spark, str(tmp_path)).select("shop_id"), [(7,), (None,), (None,)])

@@ -65,7 +65,8 @@ def held_out(spark, sample_dir):
     stored = Catalogue.read(spark, sample_dir)
     is_held_out = F.pmod(F.xxhash64("title"), 4) == 0
     unseen = stored.books.where(is_held_out).join(stored.categories, "category_id")
-    return Catalogue(stored.books.where(~is_held_out), stored.categories), unseen.withColumnRenamed("category_name", "category")
+    training = Catalogue(stored.books.where(~is_held_out), stored.categories)
+    return training, unseen.withColumnRenamed("category_name", "category")
 
 
 def test_prices_of_unseen_titles_beat_the_median(held_out):

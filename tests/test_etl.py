@@ -27,7 +27,8 @@ SAVED_RESULTS = {
 def load_by_sql(folder, raw_fields):
     """A data folder with the raw rows as a CSV stage gives them, and the tables that SQL makes of them."""
     raw = [(n, 1, 1, at(0), *(text or None for text in fields)) for n, fields in enumerate(raw_fields)]
-    books, categories = (tuples(run_sql(sql, raw_items=raw)) for sql in (loading_sql.BUILD_FACT, loading_sql.BUILD_DIMENSION))
+    books = tuples(run_sql(loading_sql.BUILD_FACT, raw_items=raw))
+    categories = tuples(run_sql(loading_sql.BUILD_DIMENSION, raw_items=raw))
     return write_tables(folder, raw_items=raw, books=books, categories=categories)
 
 
@@ -42,8 +43,8 @@ def assert_saved_results(spark, out_dir, tables_dir):
 
 
 def assert_outputs(spark, out_dir, expected_dir):
-    for name in ("books", "categories"):
-        assert_same_table(spark.read.parquet(f"{out_dir}/{name}.parquet"), pq.read_table(f"{expected_dir}/{name}.parquet"))
+    for name in ("books.parquet", "categories.parquet"):
+        assert_same_table(spark.read.parquet(f"{out_dir}/{name}"), pq.read_table(f"{expected_dir}/{name}"))
     assert_saved_results(spark, out_dir, expected_dir)
     reports = Outputs(out_dir).reports(spark)
     assert_same_table(reports["stage_counts"], run_sql(quality_sql.STAGE_COUNTS, expected_dir))
@@ -107,7 +108,8 @@ def test_a_query_set_of_ones_own_replaces_its_last_results(spark, awkward_dir, t
     stored, outputs = Catalogue.read(spark, awkward_dir), Outputs(str(tmp_path))
     run_query_set(stored, outputs, {"mine": NamedQuery("SELECT * FROM books")})
     sql = "SELECT category_id FROM categories WHERE category_id < 4 ORDER BY category_id DESC"
-    assert_rows(run_query_set(stored, outputs, {"mine": NamedQuery(sql, True)}), [("mine", sql, "place,category_id", 3)])
+    manifest = run_query_set(stored, outputs, {"mine": NamedQuery(sql, numbered=True)})
+    assert_rows(manifest, [("mine", sql, "place,category_id", 3)])
     assert_rows(spark.read.parquet(f"{tmp_path}/results/mine.parquet"), [(1, 3), (2, 2), (3, 1)])
     with pytest.raises(ValueError, match="name each"):
         run_query_set(stored, outputs, {"../books": NamedQuery(sql)})

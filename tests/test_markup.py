@@ -13,11 +13,12 @@ from tests.shop_pages import card
 FRAGMENTS = [
     *('<article class="product_pod">', "<ARTICLE CLASS=product_pod>", "<article class='ad product_pod_ad'>"),
     *("</article>", "<h3>", "</H3>", '<a title=" A &amp; B > C " href=x/>', "<a data-title='no' href>", "</a>"),
-    *('<a title="first" TITLE = \'last\'>', '<a href="closed"/>', '<p class="price_color">', "</p>", "<div>", "</div >"),
+    *('<a title="first" TITLE = \'last\'>', '<a href="closed"/>', '<p class="price_color">', "</p>", "<div>"),
     *('<p class="Two star-rating\tbig">', '<p class=" star-rating">', '<p class="availability  instock">'),
     *('<p class="availability">', "<br>", "<img src=a>", "</br>", "<b>", "</b>", " text ", "&nbsp;&#163;5\n", "1 < 2"),
     *('<!-- <article class="product_pod"> -->', "<script>'<h3><a title=x></p>'</SCRIPT>", "<style>a>b{}</style>"),
-    *("<!DOCTYPE html>", "<?xml?>", '<script src="x"/>', "<scripted>", "<ul>", "<li class=next>", "</ul>", "<a title=it's>"),
+    *("<!DOCTYPE html>", "<?xml?>", '<script src="x"/>', "<scripted>", "<ul>", "<li class=next>"),
+    *("</ul>", "</div >", "<a title=it's>"),
 ]
 
 
@@ -48,7 +49,7 @@ def test_links_in_tag_soup_agree_with_a_tree_from_the_standard_parser(spark, tag
 
 def test_card_fields(spark):
     pages = {
-        card("\xa0 Hills & Rivers ", "£12.50", "Four", "In <b>stock</b>"): [("Hills & Rivers", "£12.50", "Four", "Instock")],
+        card("\xa0 A & B ", "£12.50", "Four", "In <b>stock</b>"): [("A & B", "£12.50", "Four", "Instock")],
         '<article class="product_pod"><h3></h3><h3><a title="second">': [(None, None, None, None)],
         '<li><article class="product_pod"></li><p class="price_color">outside': [(None, None, None, None)],
         '<article class="product_pod"><p class="price_color">£1<a title="cut > off': [(None, "£1", None, None)],

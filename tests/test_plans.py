@@ -36,7 +36,8 @@ def test_work_on_single_rows_stays_in_the_jvm_and_needs_no_shuffle(spark, sample
 
 
 def test_only_the_needed_columns_are_read(spark, sample_dir, capsys):
-    assert "ReadSchema: struct<row_id:bigint,price:string>" in final_plan(cleaning.parse_price(spark, sample_dir), capsys)
+    plan = final_plan(cleaning.parse_price(spark, sample_dir), capsys)
+    assert "ReadSchema: struct<row_id:bigint,price:string>" in plan
 
 
 @pytest.mark.parametrize(

@@ -79,7 +79,8 @@ def test_late_pages_complete_a_crawl_and_a_retry_withdraws_it(spark, tmp_path):
         ([("catalogue/2", 503, None)], []),
     ]
     for step, (pages, expected) in enumerate(arrivals):
-        fetches = [(2 * step + n, 1, 1, BASE_URL + path, status, at(0), html) for n, (path, status, html) in enumerate(pages)]
+        numbered = enumerate(pages, start=2 * step)
+        fetches = [(n, 1, 1, BASE_URL + path, status, at(0), html) for n, (path, status, html) in numbered]
         deliver(data_dir, "fetched_pages", fetches)
         assert_rows(job.catch_up(stream_fetches(spark, data_dir)).select("row_no", "title"), expected)
 
