@@ -9,8 +9,9 @@ import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Callable
+from functools import cache
 from html import unescape
-from itertools import accumulate, chain
+from itertools import accumulate, chain, starmap
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -98,7 +99,7 @@ class _Page:
         if element is not None:
             for key, double, single, bare in reversed(_ATTRIBUTE.findall(self._attributes[element])):
                 if key.lower() == name:
-                    return unescape(double or single or bare)
+                    return _decoded(double or single or bare)
         return None
 
     def classes(self, element: int | None) -> list[str]:
@@ -111,7 +112,15 @@ class _Page:
         """The element's pieces of text, each trimmed, joined with nothing between."""
         if element is None:
             return None
-        return "".join([unescape(piece).strip() for piece in self._texts[element + 1 : self._ends[element] + 1]])
+        return "".join([_decoded(piece).strip() for piece in self._texts[element + 1 : self._ends[element] + 1]])
+
+
+def _decoded(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # Python refuses to read a number of thousands of digits, and no character has such a number.
+        return unescape(re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", text))
 
 
 def _selector(text: str) -> _Selector:
@@ -147,11 +156,13 @@ def _card_reader(layout: SiteLayout) -> Callable[[_Page], list[tuple]]:
 
 def _per_page(read: Callable, result: pa.DataType, html: Column, *arguments: Column) -> Column:
     def read_pages(*arrays: pa.Array) -> pa.Array:
+        read_copies_once = cache(lambda text, *rest: read(_Page(text), *rest))
         rows = zip(*(array.to_pylist() for array in arrays), strict=True)
-        return pa.array([read(_Page(text), *rest) for text, *rest in rows], result)
+        return pa.array(starmap(read_copies_once, rows), result)
 
     # The marking stops Spark from copying the call into later filters, which would parse each page twice.
-    return F.arrow_udf(read_pages, from_arrow_type(result)).asNondeterministic()(html, *arguments)
+    parse = F.arrow_udf(read_pages, from_arrow_type(result)).asNondeterministic()
+    return parse(F.make_valid_utf8(html), *arguments)
 
 
 def links_in(html: Column, selector: str) -> Column:

@@ -105,7 +105,10 @@ def with_index_url(crawls: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) -> Da
 
 
 def parse_index_pages(crawls: DataFrame, fetches: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Parses just each crawl's current index page, for callers that need no listing page."""
+    """Parses just each crawl's current index page, for callers that need no listing page.
+
+    The candidates are shuffled with their HTML here, which costs far less than parsing all of them would.
+    """
     candidates = fetches.where(F.col("url").endswith(layout.index_page))
     current = last_attempts(candidates.select(*PAGE_KEY, "fetch_id", "status", "html"))
     index_pages = current.join(with_index_url(crawls, layout), list(PAGE_KEY), "left_semi")

@@ -64,7 +64,9 @@ def split_by_size(
 
 def _size_in_bytes(table: DataFrame) -> Column:
     """An aggregate for the size of flat rows in memory: a word for each column and one more, plus the text."""
-    texts = [f"zeroifnull(octet_length(`{name}`))" for name, kind in table.dtypes if kind == "string"]
+    if nested := [name for name, kind in table.dtypes if "<" in kind]:
+        raise TypeError(f"the size of nested columns cannot be measured: {nested}")
+    texts = [f"zeroifnull(octet_length(`{name}`))" for name, kind in table.dtypes if kind in ("string", "binary")]
     return F.sum(F.expr(" + ".join([f"{8 * (len(table.columns) + 1)}L", *texts])))
 
 

@@ -1,9 +1,10 @@
 """Decides how much of each crawl is kept, and lays the kept cards out as ordered raw rows."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscan.operators.extraction import FIRST_ERROR_STATUS, one_row_each, with_index_url
+from shelfscan.operators.lookup import Lookup
 from shelfscan.schemas import CHAIN_KEY, PAGE_KEY, RAW_FIELDS
 from shelfscan.settings import DEFAULT_LAYOUT, DEFAULT_QUOTA, Quota, SiteLayout
 
@@ -32,7 +33,7 @@ def crawl_outcomes(
     """Every crawl as ``ok`` with what it keeps, ``quota_missed`` with all that it found, or ``no_index``."""
     index_pages = pages.where(F.col("url").endswith(layout.index_page)).select(*PAGE_KEY, "status")
 
-    def at_cut_or_end(name: str):
+    def at_cut_or_end(name: str) -> Column:
         return F.coalesce(F.max(F.when(F.col("taken"), F.col(name))), F.max(name)).cast("bigint")
 
     totals = marked_links.groupBy("crawl_id").agg(
@@ -58,7 +59,8 @@ def taken_rows(pages: DataFrame, chains: DataFrame, marked_links: DataFrame) ->
     """
     taken = marked_links.where("taken").selectExpr(*CHAIN_KEY, "rows_so_far - n_rows AS rows_before")
     kept_pages = (
-        chains.join(taken, list(CHAIN_KEY))
+        Lookup(taken, CHAIN_KEY)
+        .join_to(chains, ["page_no"])
         .join(pages.select(*PAGE_KEY, "cards"), list(PAGE_KEY))
         .selectExpr("crawl_id", "category", "rows_before + items_before AS rows_before", "cards")
     )

@@ -1,48 +1,68 @@
-"""Estimates from mergeable sketches of bounded size: one pass, and a shuffle of sketches rather than rows."""
+"""Estimates from mergeable sketches of bounded size: one pass, and a shuffle of sketches rather than rows.
 
-from pyspark.sql import Column, DataFrame
+Every task makes a sketch for each large category. These are merged in two steps, so that no single task has to
+take in the sketches of all the others.
+"""
+
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfscan.functions.fields import parse_price
 from shelfscan.functions.text import has_text
 from shelfscan.settings import DEFAULT_RULES, CleaningRules
 
-# A quantile's rank is off by at most one part in this many.
-RANK_ACCURACY = 10_000
-# 2^15 registers give distinct counts with a standard error of about 0.6 %.
+# The sizes of KLL sketches whose ranks are, 99 times in 100, off by less than 0.02 % and 0.15 %.
+MEDIAN_SKETCH_SIZE = 16_000
+QUANTILE_SKETCH_SIZE = 2_000
+# HyperLogLog sketches with 2^15 registers count with a standard error of about 0.6 %.
 LOG_REGISTERS = 15
+FIRST_STEP_MERGES = 256
 
 _QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
 
 def approx_impute_median(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Adds ``price_gbp``, with an approximate median where the price fails, and ``price_imputed``."""
+    median = F.when(F.col("n_prices") > 0, _quantile(0.5)).otherwise(float(rules.default_price))
+    fill = _price_sketches(raw, [], MEDIAN_SKETCH_SIZE).select(median).first()[0]
     parsed = raw.withColumn("price_gbp", parse_price(raw["price"]))
-    median = parsed.agg(F.percentile_approx("price_gbp", 0.5, RANK_ACCURACY)).first()[0]
-    marked = parsed.withColumn("price_imputed", F.isnull("price_gbp"))
-    return marked.fillna(rules.default_price if median is None else median, ["price_gbp"])
+    return parsed.withColumn("price_imputed", F.isnull("price_gbp")).fillna(fill, ["price_gbp"])
 
 
-def approx_category_counts(raw: DataFrame) -> DataFrame:
-    """Per category: its exact number of rows, and estimates of its distinct titles and shops."""
+def approx_price_quantiles(raw: DataFrame) -> DataFrame:
+    """Per category: its exact number of parsed prices, and estimates of their quartiles and upper tail."""
+    sketches = _price_sketches(raw.where(has_text("category")), ["category"], QUANTILE_SKETCH_SIZE)
+    quantiles = (_quantile(rank).alias(name) for name, rank in _QUANTILES.items())
+    return sketches.where("n_prices > 0").select("category", "n_prices", *quantiles)
 
-    def distinct(value: Column) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(value, LOG_REGISTERS))
 
-    by_category = raw.where(has_text("category")).groupBy("category")
-    return by_category.agg(
+def approx_category_counts(raw: DataFrame) -> DataFrame:
+    """Per category: its exact number of rows, and estimates of its distinct titles and shops."""
+    counted = {"approx_titles": F.when(has_text("title"), raw["title"]), "approx_shops": raw["shop_id"]}
+    partial = _first_step(raw.where(has_text("category")), ["category"]).agg(
         F.count("*").alias("n_rows"),
-        distinct(F.when(has_text("title"), raw["title"])).alias("approx_titles"),
-        distinct(raw["shop_id"]).alias("approx_shops"),
+        *(F.hll_sketch_agg(value, LOG_REGISTERS).alias(name) for name, value in counted.items()),
+    )
+    return partial.groupBy("category").agg(
+        F.sum("n_rows").alias("n_rows"),
+        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
     )
 
 
-def approx_price_quantiles(raw: DataFrame) -> DataFrame:
-    """Per category: its exact number of parsed prices, and estimates of their quartiles and upper tail."""
-    prices = raw.where(has_text("category")).select("category", parse_price(raw["price"]).alias("price"))
-    sketched = prices.groupBy("category").agg(
-        F.count("price").alias("n_prices"),
-        F.percentile_approx("price", list(_QUANTILES.values()), RANK_ACCURACY).alias("quantiles"),
+def _price_sketches(raw: DataFrame, by: list[str], size: int) -> DataFrame:
+    prices = raw.select(*by, parse_price(raw["price"]).alias("price"))
+    partial = _first_step(prices, by).agg(
+        F.count("price").alias("n_prices"), F.kll_sketch_agg_double("price", size).alias("sketch")
     )
-    quantiles = (F.get("quantiles", position).alias(name) for position, name in enumerate(_QUANTILES))
-    return sketched.where("n_prices > 0").select("category", "n_prices", *quantiles)
+    return partial.groupBy(*by).agg(
+        F.sum("n_prices").alias("n_prices"), F.kll_merge_agg_double("sketch", size).alias("sketch")
+    )
+
+
+def _quantile(rank: float) -> Column:
+    return F.kll_sketch_get_quantile_double("sketch", F.lit(rank))
+
+
+def _first_step(rows: DataFrame, by: list[str]) -> GroupedData:
+    """The salt is the same for all rows of a task, so it adds no sketches."""
+    return rows.withColumn("salt", F.spark_partition_id() % FIRST_STEP_MERGES).groupBy(*by, "salt")

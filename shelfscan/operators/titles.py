@@ -22,12 +22,12 @@ EDITION_WORDS = (
     "unabridged",
 )
 
-_EDITION_WORD = rf"\b(?:{'|'.join(EDITION_WORDS)})\b"
+_EDITION_WORD = rf"\b(?:{'|'.join(map(re.escape, EDITION_WORDS))})\b"
 _NOTE = re.compile(
-    rf"""  [(\[<] (?=[^()\[\]]*?{_EDITION_WORD.replace(" ", r"\s+")}) [^()\[\]]* [)\]>]    # (pocket edition)
-         | \\?" {_EDITION_WORD.replace(" ", r"\s+")} \\?" \s* \Z                           # "signed"
-         | ;\s+with\s.*                                                                    # ; with a new preface
-         | \A\s*\#1\s                                                                      # a best-seller badge
+    rf"""  [(\[<] (?=[^()\[\]<]*?{_EDITION_WORD}) [^()\[\]<]* [)\]>]    # (pocket edition)
+         | \\?" {_EDITION_WORD} \\?" \s* \Z                             # "signed"
+         | ;\s+with\s.*                                                 # ; with a new preface
+         | \A\s*\#1\s                                                   # a best-seller badge
     """,
     re.DOTALL | re.VERBOSE,
 )
@@ -50,7 +50,7 @@ def title_key(title: Column) -> Column:
     def keys(titles: pa.Array) -> pa.Array:
         return pa.array([text and _key(text) for text in titles.to_pylist()], pa.string())
 
-    return F.arrow_udf(keys, "string")(readable(title))
+    return F.arrow_udf(keys, "string")(F.make_valid_utf8(readable(title)))
 
 
 def match_title_variants(raw: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row's price, with failures filled by a model learned from the stored catalogue."""
-    estimated = estimation.estimate_prices(Catalogue.read(spark, data_dir), _parsed(spark, data_dir))
+    estimated = estimation.estimate_prices(*_training_and_raw(spark, data_dir))
     return estimated.selectExpr(
         "row_id", "price_gbp AS parsed_price", "estimate", "coalesce(price_gbp, estimate) AS price_gbp"
     )
@@ -34,7 +34,7 @@ def estimate_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row's rating, with failures filled by a model learned from the stored catalogue."""
-    estimated = estimation.estimate_ratings(Catalogue.read(spark, data_dir), _parsed(spark, data_dir))
+    estimated = estimation.estimate_ratings(*_training_and_raw(spark, data_dir))
     return estimated.selectExpr("row_id", "rating AS parsed_rating", "estimate", "coalesce(rating, estimate) AS rating")
 
 
@@ -48,5 +48,6 @@ def match_title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return titles.match_title_variants(read_table(spark, data_dir, "raw_items"))
 
 
-def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_fields(spread(read_table(spark, data_dir, "raw_items")))
+def _training_and_raw(spark: SparkSession, data_dir: str) -> tuple[Catalogue, DataFrame]:
+    books, raw = (spread(read_table(spark, data_dir, name)) for name in ("books", "raw_items"))
+    return Catalogue(books, read_table(spark, data_dir, "categories")), parse_fields(raw)

@@ -14,7 +14,10 @@ from shelfscan.sources.tables import read_table
 def load_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Replaces the category and book tables with those of the cleaned raw rows; gives the stored books."""
+    """Replaces the category and book tables with those of the cleaned raw rows; gives the stored books.
+
+    Keys and category names are unique, and every book's category exists, by the way the tables are built.
+    """
     outputs = Outputs.of(spark, data_dir, out_dir)
     with scratch_scope(spark):
         return modeling.normalize(_clean(spark, data_dir, rules)).save(outputs.folder).books

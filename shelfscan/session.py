@@ -7,6 +7,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Noting the Python call site of every column costs more than planning a short query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A whole job compiles several hundred classes, and a stream needs the same ones in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

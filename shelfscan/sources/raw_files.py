@@ -25,7 +25,10 @@ def read_raw_files(spark: SparkSession, location: str) -> DataFrame:
     """One row per file: from the location's ``raw_files`` table, or else from the CSV files at or below it."""
     if holds_file_table(spark, location):
         return read_table(spark, location, "raw_files")
-    return as_file_rows(spark.read.format("text").options(**CSV_FOLDER_OPTIONS).load(location))
+    files = as_file_rows(spark.read.format("text").options(**CSV_FOLDER_OPTIONS).load(location))
+    if files.isEmpty():
+        raise FileNotFoundError(f"there is neither a raw_files table nor a CSV file at {location}")
+    return files
 
 
 def as_file_rows(texts: DataFrame) -> DataFrame:

@@ -6,17 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from shelfscan.schemas import TABLE_SCHEMAS
+from shelfscan.sources.folders import exists
 from shelfscan.sources.raw_files import CSV_FOLDER_OPTIONS, as_file_rows, holds_file_table
 from shelfscan.sources.tables import has_few_splits, read_table, table_path
 
 # A backlog is worked off in batches of this much input per core, each of which is saved on its own.
 BATCH_BYTES_PER_CORE = 512 * 1024**2
+# By default Spark passes over a file that was written a week before the newest one it has seen.
+_ANY_AGE = "36500d"
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The files of the named table, with its declared schema, as they arrive."""
+    path = table_path(data_dir, name)
+    if not exists(spark, path):
+        raise FileNotFoundError(f"there is no table at {path}")
     # A stream only takes a single file for a table if its path is a pattern.
-    pattern = re.sub("[^/]+$", r"{\g<0>}", table_path(data_dir, name))
+    pattern = re.sub("[^/]+$", r"{\g<0>}", path)
     return _reader(spark, files_per_batch).schema(TABLE_SCHEMAS[name]).parquet(pattern)
 
 
@@ -36,6 +42,7 @@ def stream_raw_files(spark: SparkSession, location: str, files_per_batch: int |
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
     if files_per_batch is not None:
-        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)

@@ -59,6 +59,16 @@ def test_distinct_counts_hold_when_the_sketches_are_full(spark):
     assert sketches.approx_category_counts(raw).first()[2:] == pytest.approx((1_000_000, 300_000), rel=0.03)
 
 
+def test_ranks_hold_when_the_sketches_are_full(spark):
+    count = 2_000_000
+    price = f"if(id = {count}, 'Free', string(id * 7919 % {count})) AS price"
+    raw = spark.range(count + 1, numPartitions=40).selectExpr("'all' AS category", price)
+    fill = sketches.approx_impute_median(raw).where("price_imputed").first()["price_gbp"]
+    assert fill / count == pytest.approx(0.5, abs=0.001)
+    ranks = [value / count for value in sketches.approx_price_quantiles(raw).first()[2:]]
+    assert ranks == pytest.approx([0.25, 0.5, 0.75, 0.95], abs=0.01)
+
+
 @pytest.fixture(scope="module")
 def held_out(spark, sample_dir):
     """A catalogue to learn from, and its other books, none of whose titles it has."""

@@ -80,6 +80,13 @@ def test_a_single_csv_file_is_loaded_and_left_unchanged(spark, tmp_path):
     assert (tmp_path / "raw.csv").read_text(encoding="utf-8") == text
 
 
+def test_a_folder_without_raw_files_is_an_error_and_replaces_nothing(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    with pytest.raises(FileNotFoundError):
+        jobs.run_etl_from_saved_raw(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()
+
+
 def test_a_rerun_after_a_stop_reuses_only_a_complete_raw_stage(spark, awkward_dir, tmp_path, monkeypatch):
     out_dir, quota = str(tmp_path / "out"), Quota(1, 20)
     Path(out_dir, "raw").mkdir(parents=True)

@@ -72,6 +72,12 @@ def test_a_hostile_page_is_read_to_its_end(spark):
     assert extract(spark, cards_in, [page]) == [[("Last", "£10.00", "Three", "In stock")]]
 
 
+def test_endless_character_numbers_and_invalid_bytes_do_not_stop_the_job(spark):
+    page = f"<a>&#{'1' * 5000};&#{'0' * 5000}65;"
+    found = extract(spark, lambda html: links_in(F.concat(html, F.expr("string(X'FF')")), "a"), [page])
+    assert found == [[("\N{REPLACEMENT CHARACTER}A\N{REPLACEMENT CHARACTER}", None)]]
+
+
 @pytest.mark.parametrize("selector", ["", "ul > li", "a[href]", "#menu a", "a,b", "p."])
 def test_a_selector_that_would_be_misread_is_refused(spark, selector):
     with pytest.raises(ValueError, match="tags, classes and descendants"):

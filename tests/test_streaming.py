@@ -1,5 +1,6 @@
 """Streaming results depend neither on batch boundaries, nor on arrival order, nor on restarts."""
 
+import os
 import random
 from pathlib import Path
 
@@ -106,18 +107,24 @@ def test_late_rows_move_the_time_of_the_quota_back(spark, tmp_path):
         assert_rows(streams.stream_quota_progress(spark, data_dir, out_dir, Quota(2, 3)).select("met_at"), [(met_at,)])
 
 
-def test_csv_files_are_picked_up_from_a_folder_once(spark, tmp_path):
+def test_csv_files_are_picked_up_from_a_folder_once_however_old_they_are(spark, tmp_path):
     inbox, out_dir = tmp_path / "inbox", str(tmp_path / "out")
     inbox.mkdir()
     assert_rows(streams.stream_ingest_raw_files(spark, str(inbox), out_dir), [])
     (inbox / "a.csv").write_text(f"{HEADER}\nA\n1,2,3,4,5,6\n")
     streams.stream_ingest_raw_files(spark, str(inbox), out_dir)
     (inbox / "b.csv").write_text("B\n")
+    os.utime(inbox / "b.csv", (at(0).timestamp(), at(0).timestamp()))
     log = streams.stream_ingest_raw_files(spark, str(inbox), out_dir)
     assert_rows(log.select("accepted", "n_loaded", "n_rejected"), [(True, 1, 1), (False, 0, 0)])
     assert_rows(IngestRawFiles(spark, out_dir).rejected.read().select("text"), [("1,2,3,4,5,6",), ("B\n",)])
 
 
+def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        streams.stream_cleaning_summary(spark, str(tmp_path))
+
+
 def test_a_running_job_takes_in_new_files_and_leaves_the_session_as_it_was(spark, tmp_path):
     data_dir, settings = str(tmp_path / "in"), spark.conf.getAll
     job = HourlyCleaningSummary(spark, str(tmp_path / "out"))
