@@ -1,8 +1,8 @@
 """Records and fields out of a column that holds whole CSV files.
 
 Spark's CSV reader cannot number a file's records, reject one file for its header or tell a short record
-from a long one, so files of unknown quality are split with these expressions instead. All quantifiers are
-possessive, which keeps the work linear and off the JVM's stack however long a field is.
+from a long one, so files of unknown quality are split with these expressions instead. No repetition can
+backtrack, which keeps the work linear and off the JVM's stack however long a field is.
 """
 
 import re
@@ -11,9 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED_TEXT = '(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_QUOTED_TEXT = '(?:[^"]+|"")*+'
+# A quote only opens a quoted field at the start of a field. Anywhere else it is an ordinary character.
+_STRAY_QUOTE = r'(?<=[^,\n])"'
+_RECORD = rf'(?:[^"\r\n]+|{_STRAY_QUOTE}|"{_QUOTED_TEXT}"?+|\r(?!\n))++'
+_FIELD = f'(?:"{_QUOTED_TEXT}"?+)?+(?>[^,]*)'
 
 
 def has_header(text: Column, names: Sequence[str]) -> Column:
@@ -26,9 +28,15 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether the text breaks off within a quoted field."""
+    return text.rlike(f'^(?:[^"]+|{_STRAY_QUOTE}|"{_QUOTED_TEXT}")*+"')
+
+
 def has_more_fields_than(record: Column, count: int) -> Column:
     """Whether the record has more than ``count`` fields, empty ones included."""
-    return record.rlike(f"^(?:{_FIELD},){{{count}}}")
+    has_enough_commas = F.substring_index(record, ",", count) != record
+    return has_enough_commas & record.rlike(f"^(?:{_FIELD},){{{count}}}")
 
 
 def split_fields(record: Column) -> Column:

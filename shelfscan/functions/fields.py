@@ -13,7 +13,7 @@ def parse_price(text: Column) -> Column:
 
 def has_digits_after_price(text: Column) -> Column:
     """Whether digits follow the run that :func:`parse_price` reads, as in ``1,234.50``."""
-    return text.rlike("^[^0-9.]*+[0-9.]++[^0-9]*+[0-9]")
+    return text.rlike("^(?>[^0-9.]*[0-9.]+[^0-9]*)[0-9]")
 
 
 def has_minus_before_price(text: Column) -> Column:

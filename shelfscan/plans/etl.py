@@ -18,11 +18,12 @@ from shelfscan.plans.outputs import Outputs
 from shelfscan.plans.query_set import STANDARD_QUERIES, save_manifest, save_results
 from shelfscan.plans.readback import RANKING_QUERY, CrossCheck, cross_check
 from shelfscan.plans.scrape import RAW_STAGE_SCHEMA, Scrape, save_raw_stage
+from shelfscan.schemas import RECORD_KEY
 from shelfscan.settings import DEFAULT_LAYOUT, DEFAULT_QUOTA, DEFAULT_RULES, CleaningRules, Quota, SiteLayout
 from shelfscan.sources.catalogue import Catalogue
 from shelfscan.sources.csv_stage import read_stage
 from shelfscan.sources.folders import is_complete
-from shelfscan.sources.raw_files import RECORD_KEY, read_raw_files, rejected_input, scan_records
+from shelfscan.sources.raw_files import RawFiles
 from shelfscan.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -67,12 +68,12 @@ def run_etl_from_saved_raw(
 ) -> EtlResult:
     """Runs the job over saved raw CSV files, which stay as they are. What cannot be read is set aside."""
     outputs = Outputs.of(spark, location, out_dir)
-    files = read_raw_files(spark, location).select("file_id", "csv_text")
     log.info("reading the raw files in %s", location)
     with scratch_scope(spark):
+        files = RawFiles.read(spark, location)
         raw, _ = concurrently(
-            lambda: materialize(scan_records(files)),
-            lambda: outputs.save_table("rejected_input", rejected_input(files)),
+            lambda: materialize(files.rows()),
+            lambda: outputs.save_table("rejected_input", files.rejected()),
         )
         return _clean_load_and_query(raw, RECORD_KEY, outputs, rules)
 

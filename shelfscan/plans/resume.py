@@ -20,7 +20,7 @@ from shelfscan.schemas import RAW_FIELDS, RAW_SCHEMA
 from shelfscan.settings import DEFAULT_LAYOUT, DEFAULT_QUOTA, Quota, SiteLayout
 from shelfscan.sources.csv_stage import read_stage, save_stage
 from shelfscan.sources.folders import complete_folders, numbers_after
-from shelfscan.sources.raw_files import is_accepted, scan_records
+from shelfscan.sources.raw_files import RawFiles, is_accepted
 
 _STAGE_SCHEMA = f"shop_id bigint, row_no bigint, origin_id bigint, {RAW_SCHEMA}, saved_at timestamp"
 
@@ -85,8 +85,8 @@ def _scrape(crawls: DataFrame, fetches: DataFrame, quota: Quota, layout: SiteLay
 
 def _file_rows(files: DataFrame) -> DataFrame:
     """The window closes the gaps that rejected records leave. It holds the records of one file."""
-    row_no = F.row_number().over(Window.partitionBy("origin_id").orderBy("record_no")).cast("bigint")
-    return scan_records(files.selectExpr("shop_id", "file_id AS origin_id", "csv_text")).withColumn("row_no", row_no)
+    row_no = F.row_number().over(Window.partitionBy("file_id").orderBy("record_no")).cast("bigint")
+    return RawFiles.of_texts(files, "shop_id").rows().withColumns({"row_no": row_no, "origin_id": F.col("file_id")})
 
 
 def _from(rows: DataFrame, origin: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfscan.plans.outputs import Outputs
 from shelfscan.schemas import RAW_FIELDS
 from shelfscan.sources.csv_stage import save_stage
-from shelfscan.sources.raw_files import read_raw_files, rejected_input, scan_records
+from shelfscan.sources.raw_files import RawFiles
 from shelfscan.sources.tables import read_table
 
 
@@ -14,9 +14,9 @@ def csv_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
     ``data_dir`` is a folder of CSV files, or a data folder whose ``raw_files`` table holds their text.
     """
-    files = read_raw_files(spark, data_dir).select("file_id", "csv_text")
-    Outputs.of(spark, data_dir, out_dir).save_table("rejected_input", rejected_input(files))
-    return scan_records(files)
+    files = RawFiles.read(spark, data_dir)
+    Outputs.of(spark, data_dir, out_dir).save_table("rejected_input", files.rejected())
+    return files.rows()
 
 
 def csv_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

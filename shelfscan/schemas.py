@@ -5,10 +5,12 @@ RAW_FIELDS = (*CARD_FIELDS, "category")
 CLEAN_FIELDS = ("title", "category", "price_gbp", "rating", "in_stock", "price_inr")
 BOOK_COLUMNS = ("book_id", "title", "price_gbp", "price_inr", "rating", "in_stock", "category_id")
 
-# The columns that identify one scrape of a shop, one page of a crawl and one sidebar link with its chain.
+# The columns that identify one scrape of a shop, one page of a crawl, one sidebar link with its chain,
+# and one record of a saved file.
 SCRAPE_KEY = ("shop_id", "scrape_no")
 PAGE_KEY = ("crawl_id", "url")
 CHAIN_KEY = ("crawl_id", "category_pos")
+RECORD_KEY = ("file_id", "record_no")
 
 CARD_SCHEMA = "title string, price string, star_rating string, availability string"
 RAW_SCHEMA = f"{CARD_SCHEMA}, category string"

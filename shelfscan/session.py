@@ -1,4 +1,6 @@
-"""A Spark session for the command line. The library works in any session and changes no setting of it."""
+"""A Spark session for the command line. The library works in any session and leaves its settings as they were."""
+
+import re
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +18,18 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """A session on the given master, or on the one that ``spark-submit`` names."""
     builder = SparkSession.builder.appName("shelfscan").config(map=_SETTINGS | (settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if spark.sparkContext.master.startswith("local") and not spark.conf.get("spark.sql.shuffle.partitions", None):
-        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    for key, value in missing_settings(spark, {}).items():
+        spark.conf.set(key, value)
     return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def missing_settings(spark: SparkSession, wanted: dict[str, str]) -> dict[str, str]:
+    """The wanted settings that the user has not made. One machine also wants just a partition per core."""
+    if is_local(spark):
+        wanted = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} | wanted
+    return {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}

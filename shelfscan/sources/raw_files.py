@@ -1,19 +1,68 @@
 """Saved raw CSV files of unknown quality, from a folder or from a table that holds one file per row.
 
-Each file is split by the task that reads it, so the work is spread by files and needs no shuffle.
+Their declared schema is the five raw text fields. A file is accepted if its header names exactly those, and a
+record if it has no more than those. A file of ordinary size is split by the task that reads it, with no shuffle.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscan.functions.csv_text import field_value, has_header, has_more_fields_than, split_fields, split_records
-from shelfscan.schemas import RAW_FIELDS
+from shelfscan.schemas import RAW_FIELDS, RECORD_KEY
 from shelfscan.sources.folders import exists
+from shelfscan.sources.large_files import split_large_files
 from shelfscan.sources.tables import read_table, table_path
 
-RECORD_KEY = ("file_id", "record_no")
-
-CSV_FOLDER_OPTIONS = {"wholetext": True, "pathGlobFilter": "*.{csv,csv.gz}", "recursiveFileLookup": True}
+CSV_FOLDER_OPTIONS = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
+MAX_WHOLE_FILE_BYTES = 32 * 1024**2
+
+
+@dataclass(frozen=True)
+class RawFiles:
+    """The numbered ``records`` of the accepted files, as text, and the ``refused`` files."""
+
+    records: DataFrame
+    refused: DataFrame
+
+    @classmethod
+    def read(cls, spark: SparkSession, location: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES) -> "RawFiles":
+        """The files of the location's ``raw_files`` table, or else the CSV files at or below the location."""
+        if holds_file_table(spark, location):
+            return cls.of_texts(read_table(spark, location, "raw_files"))
+        texts = as_file_rows(spark.read.text(location, wholetext=True, **CSV_FOLDER_OPTIONS))
+        lines = spark.read.text(location, lineSep="\n", **CSV_FOLDER_OPTIONS)
+        if lines.isEmpty():
+            raise FileNotFoundError(f"there is neither a raw_files table nor a CSV file at {location}")
+        small = cls.of_texts(texts.where(F.col("n_bytes") <= max_whole_bytes))
+        large = lines.where(F.col("_metadata.file_size") > max_whole_bytes)
+        if large.isEmpty():
+            return small
+        records, refused = split_large_files(large)
+        return cls(small.records.union(records), small.refused.unionByName(refused, allowMissingColumns=True))
+
+    @classmethod
+    def of_texts(cls, files: DataFrame, *kept: str) -> "RawFiles":
+        """From one row per file, with ``file_id`` and ``csv_text``. The ``kept`` columns stay on each record."""
+        exploded = files.select("file_id", *kept, F.posexplode(_body()).alias("position", "record"))
+        records = exploded.selectExpr("file_id", *kept, "position + 1L AS record_no", "record")
+        return cls(records, files.where(~is_accepted()).select("file_id", "csv_text"))
+
+    def rows(self) -> DataFrame:
+        """The five fields of each record, null if missing or empty. An over-long record leaves a gap."""
+        fitting = self.records.where(~_is_over_long(F.col("record")))
+        split = fitting.withColumn("fields", split_fields(F.col("record")))
+        values = {name: field_value(F.get("fields", position)) for position, name in enumerate(RAW_FIELDS)}
+        return split.withColumns(values).drop("record", "fields")
+
+    def rejected(self) -> DataFrame:
+        """What :meth:`rows` passes over, and why. The text of a large refused file is not copied."""
+        bad_files = self.refused.selectExpr(
+            "file_id", "bigint(NULL) AS record_no", "'bad_header' AS reason", "csv_text AS text"
+        )
+        bad_records = self.records.where(_is_over_long(F.col("record")))
+        return bad_files.union(bad_records.selectExpr(*RECORD_KEY, "'too_many_fields'", "record"))
 
 
 def holds_file_table(spark: SparkSession, location: str) -> bool:
@@ -21,23 +70,13 @@ def holds_file_table(spark: SparkSession, location: str) -> bool:
     return exists(spark, table_path(location, "raw_files"))
 
 
-def read_raw_files(spark: SparkSession, location: str) -> DataFrame:
-    """One row per file: from the location's ``raw_files`` table, or else from the CSV files at or below it."""
-    if holds_file_table(spark, location):
-        return read_table(spark, location, "raw_files")
-    files = as_file_rows(spark.read.format("text").options(**CSV_FOLDER_OPTIONS).load(location))
-    if files.isEmpty():
-        raise FileNotFoundError(f"there is neither a raw_files table nor a CSV file at {location}")
-    return files
-
-
 def as_file_rows(texts: DataFrame) -> DataFrame:
     """Whole text files as rows. The path is the ``file_id``, and a ``shop_id=<n>`` folder in it the shop."""
     path = F.col("_metadata.file_path")
     return texts.select(
         path.alias("file_id"),
         F.regexp_extract(path, r"/shop_id=(\d+)/", 1).try_cast("bigint").alias("shop_id"),
-        F.col("_metadata.file_modification_time").alias("saved_at"),
+        F.col("_metadata.file_size").alias("n_bytes"),
         F.col("value").alias("csv_text"),
     )
 
@@ -47,26 +86,6 @@ def is_accepted() -> Column:
     return has_header(F.col("csv_text"), RAW_FIELDS)
 
 
-def scan_records(files: DataFrame) -> DataFrame:
-    """The five text fields of each record of the accepted files, with the files' other columns.
-
-    Missing and empty fields are null. An over-long record uses up its ``record_no`` but gives no row.
-    """
-    records = _records(files).where(~_is_over_long(F.col("record")))
-    split = records.withColumn("fields", split_fields(records["record"]))
-    values = {name: field_value(F.get("fields", position)) for position, name in enumerate(RAW_FIELDS)}
-    return split.withColumns(values).drop("record", "fields")
-
-
-def rejected_input(files: DataFrame) -> DataFrame:
-    """All that :func:`scan_records` passes over, with its text: ``bad_header`` files, ``too_many_fields`` records."""
-    bad_files = files.where(~is_accepted()).selectExpr(
-        "file_id", "bigint(NULL) AS record_no", "'bad_header' AS reason", "csv_text AS text"
-    )
-    bad_records = _records(files).where(_is_over_long(F.col("record")))
-    return bad_files.union(bad_records.selectExpr(*RECORD_KEY, "'too_many_fields'", "record"))
-
-
 def file_log(files: DataFrame) -> DataFrame:
     """Per file: whether it is accepted, and how many of its records are loaded and rejected."""
     verdicts = files.select(
@@ -86,11 +105,5 @@ def _body() -> Column:
     return split_records(after_header.otherwise(""))
 
 
-def _records(files: DataFrame) -> DataFrame:
-    others = files.drop("csv_text").columns
-    exploded = files.select(*others, F.posexplode(_body()).alias("position", "record"))
-    return exploded.select(*others, F.expr("position + 1L").alias("record_no"), "record")
-
-
 def _is_over_long(record: Column) -> Column:
     return has_more_fields_than(record, len(RAW_FIELDS))

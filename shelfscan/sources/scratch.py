@@ -4,7 +4,6 @@ A scratch table outlives any executor, is read by column and gives Spark its tru
 folder with a random name, and those folders are all that this library ever deletes.
 """
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,6 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfscan.session import is_local
 from shelfscan.sources.folders import locate
 from shelfscan.sources.tables import save_table
 
@@ -24,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shelfscan-"))
     return spark.sparkContext.getCheckpointDir()

@@ -38,7 +38,7 @@ def stream_raw_files(spark: SparkSession, location: str, files_per_batch: int |
     """One row per arriving raw file: from the location's ``raw_files`` table, or else its CSV files."""
     if holds_file_table(spark, location):
         return stream_table(spark, location, "raw_files", files_per_batch)
-    return as_file_rows(_reader(spark, files_per_batch).format("text").options(**CSV_FOLDER_OPTIONS).load(location))
+    return as_file_rows(_reader(spark, files_per_batch).text(location, wholetext=True, **CSV_FOLDER_OPTIONS))
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

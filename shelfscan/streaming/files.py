@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfscan.concurrency import concurrently
-from shelfscan.sources.raw_files import file_log, rejected_input, scan_records
+from shelfscan.sources.raw_files import RawFiles, file_log
 from shelfscan.streaming.job import StreamJob, for_each_batch
 from shelfscan.streaming.tables import AppendedTable
 
@@ -25,9 +25,10 @@ class IngestRawFiles(StreamJob):
 
     def _ingest(self, files: DataFrame, batch_id: int) -> None:
         """The log comes last, so it never names a file whose records are not stored."""
+        split = RawFiles.of_texts(files)
         concurrently(
-            lambda: self.raw.append(scan_records(files.select("file_id", "csv_text")), batch_id),
-            lambda: self.rejected.append(rejected_input(files), batch_id),
+            lambda: self.raw.append(split.rows(), batch_id),
+            lambda: self.rejected.append(split.rejected(), batch_id),
         )
         self.log.append(file_log(files), batch_id)
 

@@ -7,6 +7,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shelfscan.session import missing_settings
 from shelfscan.sources.scratch import scratch_scope
 
 # State never expires, so it is kept on disk rather than on the heap, unless the session says otherwise.
@@ -41,13 +42,13 @@ class StreamJob(ABC):
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         # A query copies the session's settings as it starts, so the caller's session is left as it was.
         with _starting:
-            unset = [key for key in _STATE_SETTINGS if self.spark.conf.get(key, None) is None]
+            added = missing_settings(self.spark, _STATE_SETTINGS)
             try:
-                for key in unset:
-                    self.spark.conf.set(key, _STATE_SETTINGS[key])
+                for key, value in added.items():
+                    self.spark.conf.set(key, value)
                 return writer.start()
             finally:
-                for key in unset:
+                for key in added:
                     self.spark.conf.unset(key)
 
     def catch_up(self, arrivals: DataFrame) -> DataFrame:

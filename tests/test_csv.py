@@ -1,8 +1,8 @@
 """CSV stages and saved raw files. The malformed files are made up for the tests."""
 
 import csv
-import gzip
 import itertools
+import random
 
 import pytest
 from hypothesis import given
@@ -10,9 +10,10 @@ from hypothesis import strategies as st
 
 from shelfscan.queries import files, streams
 from shelfscan.sources.csv_stage import read_stage, save_stage
-from shelfscan.sources.raw_files import read_raw_files, scan_records
+from shelfscan.sources.large_files import split_large_files
+from shelfscan.sources.raw_files import RawFiles
 from tests.brute_force import HEADER, csv_records, csv_rows
-from tests.support import assert_rows, at, read_dicts, table
+from tests.support import assert_rows, at, read_dicts, rows_of, session_settings, table
 
 SCHEMA = "n bigint, first string, last string"
 SPECIAL = ['"', ",", "\\", "\n", "\r", " ", "#", "a", "\0", "\N{BYTE ORDER MARK}"]
@@ -71,26 +72,54 @@ def test_the_ingest_log_counts_each_file(spark, data_dir):
 def test_stray_and_unclosed_quotes_are_read_as_the_csv_module_reads_them(spark):
     bodies = ["".join(run) for run in itertools.product(['"', ",", "\n", "\r\n", "a"], repeat=6)]
     texts = [f"{HEADER}\n{body}" for body in bodies]
-    scanned = scan_records(table(spark, "raw_files", [(n, 1, at(0), text) for n, text in enumerate(texts)]))
+    scanned = RawFiles.of_texts(table(spark, "raw_files", [(n, 1, at(0), text) for n, text in enumerate(texts)]))
     expected = [(n, *row) for n, text in enumerate(texts) for row in csv_rows(text)]
-    assert_rows(scanned.drop("shop_id", "saved_at"), expected)
+    assert_rows(scanned.rows(), expected)
 
 
 def test_a_huge_field_is_read_whole(spark):
     text = f'{HEADER}\n"' + 'a""\n' * 500_000 + '",' + "b\r" * 500_000 + ",c"
-    scanned = scan_records(table(spark, "raw_files", [(1, 1, at(0), text)]))
+    scanned = RawFiles.of_texts(table(spark, "raw_files", [(1, 1, at(0), text)])).rows()
     assert_rows(scanned.selectExpr("length(title)", "length(price)", "star_rating"), [(1_500_000, 1_000_000, "c")])
 
 
 def test_a_folder_of_files_is_scanned_like_a_table_of_them(spark, tmp_path):
     (tmp_path / "shop_id=7").mkdir()
     (tmp_path / "shop_id=7/a.csv").write_bytes(f'\N{BYTE ORDER MARK}{HEADER}\r\n"A,\r\nB",£1\r\n\r\nC'.encode())
-    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(f"{HEADER}\nD,,One".encode()))
+    (tmp_path / "b.csv").write_text(f"{HEADER}\nD,,One")
     (tmp_path / "c.csv").write_text("no header\n")
     (tmp_path / "notes.txt").write_text(f"{HEADER}\nnot a raw file")
 
     records = files.csv_scan(spark, str(tmp_path))
     named = records.selectExpr("substring_index(file_id, '/', -1)", "record_no", "title", "price", "star_rating")
-    expected = [("a.csv", 1, "A,\r\nB", "£1", None), ("a.csv", 2, "C", None, None), ("b.csv.gz", 1, "D", None, "One")]
+    expected = [("a.csv", 1, "A,\r\nB", "£1", None), ("a.csv", 2, "C", None, None), ("b.csv", 1, "D", None, "One")]
     assert_rows(named, expected)
-    assert_rows(read_raw_files(spark, str(tmp_path)).select("shop_id"), [(7,), (None,), (None,)])
+    assert_rows(streams.stream_ingest_raw_files(spark, str(tmp_path)).select("shop_id"), [(7,), (None,), (None,)])
+
+
+@pytest.fixture(scope="module")
+def messy_folder(tmp_path_factory, awkward_dir):
+    """Well-formed files, and files in which quotes and line breaks fall at random."""
+    folder, rng = tmp_path_factory.mktemp("messy"), random.Random(4)
+    texts = [file["csv_text"][:3000] for file in read_dicts(awkward_dir, "raw_files") if file["csv_text"]]
+    for quotes in range(1, 30):
+        body = rng.choices(['"', ",", "\n", "\r\n", "é"], [quotes, 10, 15, 5, 20], k=600)
+        texts.append(f"{HEADER}\n{''.join(body)}")
+    for n, text in enumerate(texts):
+        (folder / f"{n}.csv").write_bytes(f"{text}\n".encode())
+    return str(folder)
+
+
+def test_files_that_are_spread_over_tasks_give_what_they_give_whole(spark, messy_folder):
+    whole = RawFiles.read(spark, messy_folder)
+    small_splits = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}
+    with session_settings(spark, small_splits):
+        spread = RawFiles.read(spark, messy_folder, max_whole_bytes=48)
+    assert_rows(spread.rows(), rows_of(whole.rows()))
+    assert_rows(spread.rejected().drop("text"), rows_of(whole.rejected().drop("text")))
+
+
+@pytest.mark.parametrize("lines_per_chunk", [1, 3])
+def test_records_may_span_any_number_of_chunks(spark, messy_folder, lines_per_chunk):
+    records, _ = split_large_files(spark.read.text(messy_folder, lineSep="\n"), lines_per_chunk)
+    assert_rows(records, rows_of(RawFiles.read(spark, messy_folder).records))
