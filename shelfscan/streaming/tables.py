@@ -19,14 +19,14 @@ from shelfscan.sources.tables import save_table
 
 @dataclass(frozen=True)
 class AppendedTable:
-    """A table to which each batch adds rows."""
+    """A plain Parquet table to which each batch adds a partition."""
 
     spark: SparkSession
     folder: str
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Saves the rows of one batch."""
-        save_table(rows, f"{self.folder}/batch-{batch_id}")
+        save_table(rows, f"{self.folder}/batch={batch_id}")
 
     def read(self) -> DataFrame | None:
         """The rows of all batches, or None before the first one."""

@@ -13,7 +13,7 @@ from shelfscan.plans.readback import cross_check
 from shelfscan.queries import catalogue, catalogue_sql, jobs, loading_sql, quality_sql
 from shelfscan.sources.catalogue import Catalogue
 from tests import brute_force
-from tests.support import assert_rows, assert_same_table, at, read_dicts, rows_of, run_sql, tuples, write_tables
+from tests.support import assert_rows, assert_same_table, at, read_dicts, run_sql, tuples, write_tables
 
 SAVED_RESULTS = {
     "top_priced_in_stock": catalogue_sql.TOP_PRICED_IN_STOCK,
