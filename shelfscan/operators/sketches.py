@@ -64,5 +64,5 @@ def _quantile(rank: float) -> Column:
 
 
 def _first_step(rows: DataFrame, by: list[str]) -> GroupedData:
-    """The salt is the same for all rows of a task, so it adds no sketches."""
+    """The salt is the same for all rows of a task and for every attempt at it, so it adds no sketches."""
     return rows.withColumn("salt", F.spark_partition_id() % FIRST_STEP_MERGES).groupBy(*by, "salt")
