@@ -48,7 +48,8 @@ def title_key(title: Column) -> Column:
     """
 
     def keys(titles: pa.Array) -> pa.Array:
-        return pa.array([text and _key(text) for text in titles.to_pylist()], pa.string())
+        distinct = titles.dictionary_encode()
+        return pa.array(map(_key, distinct.dictionary.to_pylist()), pa.string()).take(distinct.indices)
 
     return F.arrow_udf(keys, "string")(F.make_valid_utf8(readable(title)))
 

@@ -1,5 +1,6 @@
 """The cross-check: the ranking that SQL saved must equal the one that the DataFrame API computes."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from shelfscan.plans.outputs import Outputs
 from shelfscan.plans.query_set import STANDARD_QUERIES, save_results
 from shelfscan.sources.catalogue import Catalogue
 
+log = logging.getLogger(__name__)
+
 RANKING_QUERY = "top_n_per_category"
 
 _READ_BACK_QUERIES = ("top_priced_in_stock", "price_range", RANKING_QUERY)
@@ -41,7 +44,10 @@ def cross_check(catalogue: Catalogue, sql_ranking: DataFrame, outputs: Outputs)
     """Computes the ranking again without SQL, and saves it with the verdict of the comparison."""
     frame_ranking = outputs.save_report("frame_ranking", top_n_per_category(catalogue))
     verdict = outputs.save_report("cross_check", compare_results(sql_ranking, frame_ranking))
-    return CrossCheck(sql_ranking, frame_ranking, verdict.first()["identical"])
+    only_sql, only_frame, identical = verdict.first()
+    if not identical:
+        log.error("the rankings differ: %d rows come only from SQL, %d only from the DataFrame", only_sql, only_frame)
+    return CrossCheck(sql_ranking, frame_ranking, identical)
 
 
 def readback_and_compare(catalogue: Catalogue, outputs: Outputs) -> CrossCheck:

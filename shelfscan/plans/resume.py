@@ -38,6 +38,8 @@ class ShopStages:
         full = numbers_after("full-", names)[-1:]
         more = [n for n in numbers_after("more-", names) if n > max(full, default=0)]
         paths = [f"{self.folder}/full-{n}" for n in full] + [f"{self.folder}/more-{n}" for n in more]
+        if not paths:
+            return self.spark.createDataFrame([], _STAGE_SCHEMA).limit(0)
         return read_stage(self.spark, paths, _STAGE_SCHEMA)
 
     def save(self, rows: DataFrame, replace: bool) -> DataFrame:

@@ -8,7 +8,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscan.operators.lookup import Lookup
@@ -16,6 +16,8 @@ from shelfscan.sources.folders import complete_folders, numbers_after
 from shelfscan.sources.scratch import materialize
 from shelfscan.sources.tables import save_table
 
+MAX_LISTED_KEY_BYTES = 64 * 1024
+
 
 @dataclass(frozen=True)
 class AppendedTable:
@@ -39,7 +41,8 @@ class KeyedTable:
     """A table in which each batch replaces all rows of the keys that it touches. Keys are never null.
 
     A batch writes just those rows. Every ``snapshot_every`` batches, the current rows are copied into a
-    snapshot, which stands for all earlier folders.
+    snapshot, which stands for all earlier folders. It is sorted by key, so that a batch can skip most of it, and
+    then by a hash of the row, so that a hot key is spread over several files.
     """
 
     spark: SparkSession
@@ -56,7 +59,9 @@ class KeyedTable:
         """Saves the rows in place of those with their keys or with the ``cleared`` keys, and reads them back."""
         earlier = self._folders(before=batch_id)
         if len(earlier) > self.snapshot_every:
-            save_table(_stamped(self._current(earlier), batch_id - 1), f"{self.folder}/before-{batch_id}")
+            current = self._current(earlier)
+            by_key = current.orderBy(*self.keys, F.xxhash64(*current.columns))
+            save_table(_stamped(by_key, batch_id - 1), f"{self.folder}/before-{batch_id}")
         entries = _stamped(rows, batch_id)
         if cleared is not None:
             markers = _stamped(cleared.select(*self.keys).distinct(), batch_id, is_row=False)
@@ -83,9 +88,7 @@ class KeyedTable:
         entries = self._entries(folders)
         rows = entries.where("_is_row")
         if only is not None:
-            # The range lets Parquet skip the files and row groups that hold none of the wanted keys.
-            low, high = only.table.agg(F.min(self.keys[0]), F.max(self.keys[0])).first()
-            rows = only.join_to(rows.where(F.col(self.keys[0]).between(low, high)), rows.columns, "left_semi")
+            rows = only.join_to(rows.where(_scan_filter(only)), rows.columns, "left_semi")
         if len(folders) > 1:
             changes = self._entries(folders[1:]).groupBy(*self.keys).agg(F.max("_batch").alias("_last"))
             rows = Lookup(changes, self.keys).join_to(rows, rows.columns, "left")
@@ -96,5 +99,13 @@ class KeyedTable:
         return self.spark.read.schema(f"{self.schema}, _batch bigint, _is_row boolean").parquet(*folders)
 
 
+def _scan_filter(wanted: Lookup) -> Column:
+    """Lets Parquet skip the row groups without a wanted key: a list of the keys if it is short, else their range."""
+    key = F.col(wanted.keys[0])
+    if wanted.size_in_bytes <= MAX_LISTED_KEY_BYTES:
+        return key.isin({value for (value,) in wanted.table.select(key).collect()})
+    return key.between(*wanted.table.agg(F.min(key), F.max(key)).first())
+
+
 def _stamped(rows: DataFrame, batch_id: int, is_row: bool = True) -> DataFrame:
     return rows.withColumns({"_batch": F.lit(batch_id).cast("bigint"), "_is_row": F.lit(is_row)})

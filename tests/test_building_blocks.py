@@ -92,6 +92,8 @@ def test_a_salted_join_spreads_a_hot_key(spark, skewed, as_if_large):
     names = spark.range(97).selectExpr("id AS key", "string(id) AS name")
     assert largest_partition_share(skewed.join(names, "key")) > 0.5
     assert largest_partition_share(Lookup(names, ["key"]).join_to(skewed, ["id"])) < 0.25
+    counted = Lookup(skewed.groupBy("key").count(), ["key"], weight="count")
+    assert largest_partition_share(counted.join_to(skewed, ["id"])) < 0.25
 
 
 def test_a_lookup_is_broadcast_by_its_size_in_memory_not_on_disk(spark, skewed, capsys):
@@ -101,6 +103,13 @@ def test_a_lookup_is_broadcast_by_its_size_in_memory_not_on_disk(spark, skewed,
             assert ("SortMergeJoin" not in final_plan(names.join_to(skewed.limit(10), ["id"]), capsys)) == is_broadcast
 
 
+def test_a_lookup_refuses_what_it_cannot_measure_or_salt(spark, skewed):
+    with pytest.raises(TypeError, match="nested"):
+        Lookup(spark.range(1).selectExpr("id AS key", "array(id) AS ids"), ["key"])
+    with pytest.raises(ValueError, match="full"):
+        Lookup(spark.range(1).toDF("key"), ["key"]).join_to(skewed, ["id"], "full")
+
+
 def test_groups_are_split_by_size(skewed):
     small, large = split_by_size(skewed, ["key"], 1000)
     assert_rows(large.select("key").distinct(), [(0,)])

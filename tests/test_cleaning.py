@@ -57,6 +57,12 @@ def test_the_clean_stage_is_saved_with_its_summary_at_the_given_rate(spark, tmp_
     assert_rows(Outputs(out_dir).reports(spark)["cleaning_summary"], [(3, 3, 1, 3)])
 
 
+def test_extreme_prices_survive_the_clean_stage(spark, tmp_path):
+    prices = ["9" * 400, "1" + "0" * 30, "0." + "0" * 30 + "1", "0.30000000000000004"]
+    data_dir = write_tables(tmp_path, raw_items=raw_rows(("T", price, "One", "In stock", "C") for price in prices))
+    assert_rows(cleaning.clean_items(spark, data_dir).select("price_gbp"), [(float(price),) for price in prices])
+
+
 def test_every_row_is_either_clean_or_invalid(spark, awkward_dir):
     raw = spark.read.parquet(f"{awkward_dir}/raw_items.parquet")
     both = clean_items(raw).select("row_id").union(invalid_rows(raw).select("row_id"))

@@ -148,3 +148,12 @@ def test_a_keyed_table_keeps_its_rows_through_snapshots_and_repeated_batches(spa
     totals.replace(spark.sql("SELECT 0L AS key, 9L AS n"), 5, cleared=spark.sql("SELECT 3L AS key"))
     assert (tmp_path / "before-5").exists()
     assert_rows(totals.read(), [(0, 9), (1, 2), (2, 3), (4, 3), (5, 2), (6, 1)])
+
+
+@pytest.mark.parametrize("n_touched", [0, 20, 6000])
+def test_a_merge_finds_the_old_rows_of_few_or_many_keys(spark, tmp_path, n_touched):
+    stored = KeyedTable(spark, str(tmp_path), "key bigint", ["key"])
+    stored.replace(spark.range(20_000).toDF("key"), 0)
+    merged = stored.merge(spark.range(0, 3 * n_touched, 3).toDF("key"), 1, lambda both: both)
+    assert_rows(merged, [(3 * n,) for n in range(n_touched)] * 2)
+    assert stored.read().count() == 20_000 + n_touched
