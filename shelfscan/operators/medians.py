@@ -14,8 +14,8 @@ from shelfscan.operators.lookup import split_by_size
 
 MAX_SORTED_ROWS = 20_000
 
-# On a logarithmic scale, so a band spans about 0.4 % of its values and all doubles fit in 400,000 bands.
-_BAND = "zeroifnull(floor(256 * signum(value) * log1p(abs(value))))"
+# On a logarithmic scale, so a band spans about 0.025 % of its values and all doubles fit in 6 million bands.
+_BAND = "zeroifnull(floor(4096 * signum(value) * log1p(abs(value))))"
 # Whether the ``n`` values that end at rank ``up_to`` include one of the middle ranks of ``total``.
 _HOLDS_MIDDLE = "2 * (up_to - n) <= total AND total <= 2 * up_to"
 
