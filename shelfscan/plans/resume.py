@@ -79,9 +79,10 @@ def resume_raw_stage(
 
 
 def _scrape(crawls: DataFrame, fetches: DataFrame, quota: Quota, layout: SiteLayout) -> DataFrame:
-    wanted = Lookup(crawls, ["crawl_id"])
+    """The lookup holds ids only, so that it can be broadcast, and no page is shuffled, for many shops."""
+    wanted = Lookup(crawls.select("crawl_id", "shop_id"), ["crawl_id"])
     their_fetches = wanted.join_to(fetches, ["fetch_id"], "left_semi")
-    rows = Scrape(wanted.table, current_pages(their_fetches, layout), quota, layout).rows()
+    rows = Scrape(crawls, current_pages(their_fetches, layout), quota, layout).rows()
     return wanted.join_to(rows, ["row_no"]).selectExpr("shop_id", "row_no", "crawl_id AS origin_id", *RAW_FIELDS)
 
 

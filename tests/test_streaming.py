@@ -6,10 +6,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from shelfscan import Quota
 from shelfscan.queries import files, streams
+from shelfscan.streaming import monitors
 from shelfscan.streaming.arrivals import stream_fetches, stream_table
 from shelfscan.streaming.files import IngestRawFiles
 from shelfscan.streaming.monitors import HourlyCleaningSummary
@@ -71,6 +73,22 @@ def test_shuffled_batches_with_restarts_give_what_one_batch_gives(spark, awkward
         assert_rows(IngestRawFiles(spark, out_dir).raw.read(), rows_of(files.csv_scan(spark, awkward_dir)))
 
 
+def test_a_stop_between_the_two_writes_of_a_batch_loses_and_doubles_nothing(spark, awkward_dir, tmp_path, monkeypatch):
+    data_dir, out_dir = str(tmp_path / "in"), str(tmp_path / "out")
+    rows = build_awkward_tables()["raw_items"]
+    deliver(data_dir, "raw_items", rows[::2])
+    streams.stream_quota_progress(spark, data_dir, out_dir)
+
+    deliver(data_dir, "raw_items", rows[1::2])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(monitors, "quota_progress", lambda *_: 1 / 0)
+        streams.stream_quota_progress(spark, data_dir, out_dir)
+    assert Path(out_dir, "tally/batch-1/_SUCCESS").exists()
+
+    expected = rows_of(streams.stream_quota_progress(spark, awkward_dir))
+    assert_rows(streams.stream_quota_progress(spark, data_dir, out_dir), expected)
+
+
 def test_late_pages_complete_a_crawl_and_a_retry_withdraws_it(spark, tmp_path):
     data_dir = str(tmp_path / "in")
     job = ScrapeCatalogue(spark, str(tmp_path / "out"), table(spark, "crawls", [(1, 1, BASE_URL, at(0))]), Quota(1, 2))
