@@ -57,17 +57,19 @@ def annotate(
 
     ``start`` is called once in each task, and gives the function that computes the columns of a piece.
     """
-    fields = StructType.fromDDL(added).fields
+    names, fields = rows.columns, StructType.fromDDL(added).fields
     replaced = {field.name.lower() for field in fields}
-    kept = [place for place, name in enumerate(rows.columns) if name.lower() not in replaced]
+    kept = [place for place, name in enumerate(names) if name.lower() not in replaced]
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         compute = None
-        for piece in pieces(batches, by=by):
+        for piece in pieces((batch.rename_columns(names) for batch in batches), by=by):
             compute = compute or start()
             yield [*(piece.column(place) for place in kept), *compute(piece)]
 
-    return map_batches(rows, step, StructType([*(rows.schema[place] for place in kept), *fields]))
+    # Spark hands columns to Python by name, which fails for names with dots or names that occur twice.
+    numbered = rows.toDF(*(f"c{place}" for place in range(len(names))))
+    return map_batches(numbered, step, StructType([*(rows.schema[place] for place in kept), *fields]))
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
