@@ -15,19 +15,24 @@ from shelfscan.functions.text import has_text, readable
 from shelfscan.operators.lookup import Lookup
 from shelfscan.sources.scratch import materialize
 
-# Words that make a bracketed or quoted remark a note on the edition, in lower case and without accents.
-EDITION_WORDS = (
-    "abridged", "ages", "ausgabe", "box set", "boxed set", "edition", "hardback", "hardcover",
-    "illustrated", "large print", "paperback", "reedition", "reissue", "reprint", "revised", "signed",
-    "unabridged",
+# Words that name a printing on their own, in lower case and without accents.
+FORMAT_WORDS = (
+    "abridged", "box set", "boxed set", "hardback", "hardcover", "illustrated", "large print", "paperback",
+    "reedition", "reissue", "reprint", "revised", "signed", "unabridged",
 )
+# Words that number a book within a set, and so are never part of a note.
+VOLUME_WORDS = ("band", "book", "part", "tome", "vol", "volume")
 
-_EDITION_WORD = rf"\b(?:{'|'.join(map(re.escape, EDITION_WORDS))})\b"
+_FORMAT = f"(?:{'|'.join(FORMAT_WORDS)})".replace(" ", r"\s+")
+_QUALIFIER = rf"(?!(?:{'|'.join(VOLUME_WORDS)})\b)(?:[^\W\d]+(?:['’]s)?|\d+(?:st|nd|rd|th))"
 _NOTE = re.compile(
-    rf"""  [(\[<] (?=[^()\[\]<]*?{_EDITION_WORD}) [^()\[\]<]* [)\]>]    # (pocket edition)
-         | \\?" {_EDITION_WORD} \\?" \s* \Z                             # "signed"
-         | ;\s+with\s.*                                                 # ; with a new preface
-         | \A\s*\#1\s                                                   # a best-seller badge
+    rf"""  (?: (?<=[(\[<,:;"–—]) | (?<=\s-) | (?<=\d\s) ) \s*+               # set off from what comes before,
+           (?: (?:{_QUALIFIER}\s+){{0,4}} (?:edition|ausgabe)                # 2nd revised edition
+             | {_FORMAT} (?:\s+(?:and\s+)?{_FORMAT})*                        # signed hardcover
+             | ages\s+\d+ (?:\s*(?:->|-|–|to)\s*\d+|\+)?                     # ages 8-12
+           ) (?=\s*+(?:[()\[\]<>,:;"\\–—-]|\Z))                              # and from what follows
+         | ;\s+with\s.*                                                      # ; with a new preface
+         | \A\s*\#1\s                                                        # a best-seller badge
     """,
     re.DOTALL | re.VERBOSE,
 )

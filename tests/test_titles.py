@@ -26,6 +26,12 @@ BOOKS = [
     ["The Café’s Cat (Alley Cycle #1)"],
     ["The Café’s Cat (Alley Cycle #2)"],
     ["The Café’s Cats"],
+    ["Swords (The Dark Ages #1)"],
+    ["Swords (The Dark Ages #2)"],
+    ["Atlas (Vol. 1, Revised Edition)", "Atlas, Vol. 1", "Atlas (Vol. 1 Second Edition)"],
+    ["Atlas (Vol. 2, Revised Edition)"],
+    ["Tides", "Tides, 2nd Edition", "Tides: Revised Edition", "Tides - Paperback"],
+    ["Tides: An Illustrated History"],
     ["Straße & Platz", "STRASSE and PLATZ"],
     ["(Boxed Set)", "(BOXED SET)"],
     ["(Pocket Edition)"],
@@ -62,3 +68,9 @@ def test_offers_are_compared_across_spellings(spark, tmp_path):
     offers = [("Tides", "£5"), ("TIDES (Pocket Edition)", "£3"), ("tides", "Free"), ("Tides, Vol. 2", "£1")]
     cheapest = history.cheapest_offers_across_variants(spark, write_tables(tmp_path, raw_items=raw_rows(offers)))
     assert_rows(cheapest, [("tides", 1, 1, 3.0, 2, 5.0), ("tides vol 2", 3, 3, 1.0, 1, 1.0)])
+
+
+def test_no_volume_is_quoted_at_the_price_of_another(spark, tmp_path):
+    offers = [("Atlas (Vol. 1, Revised Edition)", "£1"), ("Atlas (Vol. 2, Revised Edition)", "£9")]
+    cheapest = history.cheapest_offers_across_variants(spark, write_tables(tmp_path, raw_items=raw_rows(offers)))
+    assert_rows(cheapest.select("title_key", "price_gbp"), [("atlas vol 1", 1.0), ("atlas vol 2", 9.0)])
