@@ -2,12 +2,15 @@
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscan.sources.scratch import materialize
 
+MAX_FILTER_WORDS = 2**22
+
 
 class Lookup:
     """A table with one row or a few per key, computed once and measured, to be joined to a much larger one.
@@ -15,12 +18,15 @@ class Lookup:
     It is broadcast if its uncompressed size is within ``spark.sql.autoBroadcastJoinThreshold``. Beyond
     that, both sides are shuffled and the rows of each hot key are dealt out over several tasks. Finding the
     hot keys takes a pass over the larger side, unless the table has their row counts in a ``weight`` column.
+    A table with nested columns must state the size of a row as ``row_bytes``.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], weight: str | None = None):
-        measured = Observation()
+    def __init__(
+        self, table: DataFrame, keys: Sequence[str], weight: str | None = None, row_bytes: Column | None = None
+    ):
+        measured, size = Observation(), _size_in_bytes(table) if row_bytes is None else F.sum(row_bytes)
         self.keys, self.weight = list(keys), weight
-        self.table = materialize(table.observe(measured, _size_in_bytes(table).alias("size")))
+        self.table = materialize(table.observe(measured, size.alias("size")))
         self.size_in_bytes = measured.get["size"] or 0
 
     def join_to(self, rows: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
@@ -31,9 +37,31 @@ class Lookup:
             return rows.join(F.broadcast(self.table), self.keys, how)
         return self._salted_join(rows, spread_by, how)
 
+    def pick_from(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """The rows whose key is in the table, where these are wide and most are not wanted.
+
+        If the table cannot be broadcast, a Bloom filter of its keys drops nearly all others before the shuffle.
+        """
+        if self.size_in_bytes > _broadcast_limit(rows.sparkSession):
+            rows = self._probably_wanted(rows)
+        return self.join_to(rows, spread_by, "left_semi")
+
+    def _key_hash(self, rows: DataFrame) -> Column:
+        """Equal numbers of different types hash differently, so both sides hash their keys in the rows' types."""
+        return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in self.keys))
+
+    def _probably_wanted(self, rows: DataFrame) -> DataFrame:
+        """Each key sets four bits in one word of the filter. The number of words bounds what is broadcast."""
+        key_hash, n_words = self._key_hash(rows), min(self.size_in_bytes // 64 + 1, MAX_FILTER_WORDS)
+        bits = (F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52, 58))
+        ones = (F.call_function("shiftleft", F.lit(1).cast("long"), bit) for bit in bits)
+        mask = reduce(lambda some, one: some.bitwiseOR(one), ones)
+        words = self.table.groupBy(F.pmod(key_hash, n_words).alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+        is_set = (F.pmod(key_hash, n_words) == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+        return rows.join(F.broadcast(words), is_set, "left_semi")
+
     def _salted_join(self, rows: DataFrame, spread_by: Sequence[str], how: str) -> DataFrame:
-        # Equal numbers of different types hash differently, so both sides hash their keys in the same types.
-        key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in self.keys))
+        key_hash = self._key_hash(rows)
         weighed, weight = (self.table, F.col(self.weight)) if self.weight else (rows, F.lit(1))
         hot = _hot_keys(weighed.groupBy(key_hash.alias("_hash")).agg(F.sum(weight).alias("n_rows")))
 

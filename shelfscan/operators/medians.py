@@ -20,17 +20,20 @@ _BAND = "zeroifnull(floor(4096 * signum(value) * log1p(abs(value))))"
 _HOLDS_MIDDLE = "2 * (up_to - n) <= total AND total <= 2 * up_to"
 
 
-def exact_medians(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def exact_medians(
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), copies: str | None = None
+) -> DataFrame:
     """The median of each column's non-null values, under the column's name, in one row per group.
 
     Two middle values give half their sum. Groups with a null key or without any value are left out.
+    Rows that are counted already name the column with their number of ``copies``.
     """
-    series = [*by, "field"]
+    series, n = [*by, "field"], (F.col(copies) if copies else F.lit(1)).alias("n")
     counted = (
-        rows.select(*by, F.posexplode(F.array(*columns).cast("array<double>")).alias("field", "value"))
+        rows.select(*by, n, F.posexplode(F.array(*columns).cast("array<double>")).alias("field", "value"))
         .where(_all_present(*by, "value"))
         .groupBy(*series, "value")
-        .agg(F.count("*").alias("n"), F.expr(_BAND).alias("band"))
+        .agg(F.sum("n").alias("n"), F.expr(_BAND).alias("band"))
     )
     whole = Window.partitionBy(*series)
     middle_bands = (

@@ -26,12 +26,38 @@ def number_sorted_rows(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
     """
     ranged = materialize(rows.withColumn("_id", F.monotonically_increasing_id()))
     range_no = F.shiftright("_id", _PLACE_BITS).cast("int")
-    sizes = dict(ranged.groupBy(range_no).count().collect())
-    firsts = accumulate((sizes.get(earlier, 0) for earlier in range(max(sizes, default=0))), initial=start)
-    first = F.get(F.expr(f"array({', '.join(f'{number}L' for number in firsts)})"), range_no)
+    first = _range_offset(ranged, range_no, F.lit(1), start)
     return ranged.select((first + F.col("_id") % 2**_PLACE_BITS).alias(name), "*").drop("_id")
 
 
+def sums_before(rows: DataFrame, order: Sequence[str], size: str, name: str) -> DataFrame:
+    """Adds the sum of ``size`` over all earlier rows. Each range of the order, which has no ties, sums its own."""
+    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    in_range = F.sum(size).over(Window.partitionBy("_range").orderBy(*order)) - F.col(size)
+    return ranged.withColumn(name, _range_offset(ranged, F.col("_range"), F.col(size), 0) + in_range).drop("_range")
+
+
+def number_by_ids(rows: DataFrame, ids: Sequence[str], name: str) -> DataFrame:
+    """Like :func:`number_rows`, for rows that can be read twice and are ordered by unique integer ids.
+
+    The rows are neither sorted nor copied. Each bucket of 64 ids notes as bits which of them occur, so a row's
+    number is the count of earlier buckets plus that of the bits up to its own.
+    """
+    *leading, last = ids
+    bucket, bit = [*leading, "_bucket"], f"int(`{last}` & 63)"
+    in_buckets = rows.withColumn("_bucket", F.shiftright(last, 6))
+    present = in_buckets.groupBy(*bucket).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS _bits"), F.count("*").alias("_n"))
+    counted = Lookup(sums_before(present, bucket, "_n", "_before"), bucket, weight="_n").join_to(in_buckets, [last])
+    return counted.select(F.expr(f"_before + bit_count(shiftleft(_bits, 63 - {bit}))").alias(name), *rows.columns)
+
+
+def _range_offset(ranged: DataFrame, range_no: Column, size: Column, start: int) -> Column:
+    """``start`` plus the sizes of all earlier ranges. One number per range is collected."""
+    sizes = dict(ranged.groupBy(range_no).agg(F.sum(size)).collect())
+    firsts = accumulate((sizes.get(earlier, 0) for earlier in range(max(sizes, default=0))), initial=start)
+    return F.get(F.expr(f"array({', '.join(f'{number}L' for number in firsts)})"), range_no)
+
+
 def number_within(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str, max_window_rows: int = 100_000
 ) -> DataFrame:

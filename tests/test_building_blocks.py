@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfscan.operators.comparison import compare_results
 from shelfscan.operators.lookup import Lookup, split_by_size
 from shelfscan.operators.medians import exact_medians, medians_of_many_groups
-from shelfscan.operators.numbering import number_rows, number_within, top_n
+from shelfscan.operators.numbering import number_by_ids, number_rows, number_within, top_n
 from tests.support import assert_rows, final_plan, rows_of, session_settings
 
 
@@ -34,6 +34,11 @@ def test_rows_are_numbered_without_gaps_across_ranges(skewed, as_if_large):
     assert len(numbered.inputFiles()) == 8
 
 
+def test_rows_are_numbered_by_dense_sparse_and_negative_ids(skewed, as_if_large):
+    rows = skewed.selectExpr("key", "if(value = 0, id * id * id + 10000, id - 10000) AS id")
+    assert_rows(number_by_ids(rows, ["key", "id"], "n"), [(n, *row) for n, row in enumerate(sorted(rows_of(rows)), 1)])
+
+
 def test_numbers_are_the_same_when_tasks_fail_and_are_run_again(skewed, as_if_large):
     def fail_once(batches):
         yield from batches
@@ -88,6 +93,12 @@ def test_a_salted_join_gives_what_a_plain_one_gives(spark, skewed, as_if_large,
     assert_rows(Lookup(names, ["key"]).join_to(rows, ["id"], how), rows_of(rows.join(names, "key", how)))
 
 
+def test_the_bloom_filter_keeps_every_wanted_row_and_few_others(spark, skewed, as_if_large):
+    wanted = Lookup(spark.range(0, 20_000, 20).selectExpr("int(id) AS id"), ["id"])
+    assert 1000 <= wanted._probably_wanted(skewed).count() < 1300
+    assert_rows(wanted.pick_from(skewed, ["id"]).select("id"), [(n,) for n in range(0, 20_000, 20)])
+
+
 def test_a_salted_join_spreads_a_hot_key(spark, skewed, as_if_large):
     names = spark.range(97).selectExpr("id AS key", "string(id) AS name")
     assert largest_partition_share(skewed.join(names, "key")) > 0.5
