@@ -1,18 +1,16 @@
 """Categories learned from the stored titles, so that a scraped row without one need not be lost.
 
-The model is naive Bayes over the words of a title. It is kept as a table of word and category pairs and
+The model is naive Bayes over the words of a title. It is kept as a table with one row of weights per word and
 applied by a join, so both the vocabulary and the set of categories may grow with the catalogue.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscan.functions.text import has_text, readable, words
 from shelfscan.operators.lookup import Lookup
 from shelfscan.sources.catalogue import Catalogue
 
-# A word is evidence for the categories that hold this share of its titles; elsewhere it is noise.
-MIN_WORD_SHARE = 0.05
 # Against the counts of one word, the overall shares of the categories weigh as much as this many titles.
 PRIOR_TITLES = 10.0
 
@@ -24,35 +22,44 @@ def suggest_categories(catalogue: Catalogue, rows: DataFrame) -> DataFrame:
     """
     books = catalogue.books.where(has_text("title"))
     classes = Lookup(_classes(books, catalogue.categories), ["category_id"])
-    evidence = Lookup(_evidence(books, classes), ["word"])
+    evidence = Lookup(_evidence(books, classes), ["word"], row_bytes=F.octet_length("word") + 48 * F.size("weights") + 64)
 
     titles = rows.where(has_text("title")).select("title").distinct()
     votes = evidence.join_to(titles.select("title", F.explode_outer(_title_words()).alias("word")), ["title"], "left")
-    scores = votes.groupBy("title", "category_id").agg((F.ln(F.max("share")) + F.sum("weight")).alias("score"))
-    best = scores.groupBy("title").agg(F.max_by("category_id", F.struct("score", "category_id")).alias("best"))
-    commonest = classes.table.agg(F.max_by("category_id", F.struct("share", "category_id"))).scalar()
-    suggested = best.select("title", F.coalesce("best", commonest).alias("category_id"))
+    # Of the categories that have none of a title's words, only the commonest can win.
+    commonest = classes.table.orderBy(F.desc("share"), F.desc("category_id")).limit(1)
+    start = commonest.agg(F.map_from_entries(F.collect_list(F.struct("category_id", "prior")))).scalar()
+
+    def add(scores: Column, weights: Column) -> Column:
+        return F.map_zip_with(
+            scores, weights, lambda _, score, word: F.coalesce(score, word["prior"]) + F.coalesce(word["weight"], F.lit(0))
+        )
+
+    by_title = votes.groupBy("title").agg(F.collect_list("weights").alias("weights")).withColumn("start", start)
+    scores = F.map_entries(F.aggregate("weights", F.col("start").cast("map<bigint, bigint>"), add))
+    best = F.array_max(F.transform(scores, lambda entry: F.struct(entry["value"], entry["key"].alias("category_id"))))
+    suggested = by_title.select("title", best["category_id"].alias("category_id"))
     return classes.join_to(suggested, ["title"], "left").select("title", "category_id", "category_name")
 
 
 def _classes(books: DataFrame, categories: DataFrame) -> DataFrame:
-    """The named categories that have books, each with its ``share`` of those books."""
+    """The named categories that have books, each with its ``share`` of those books and its log as ``prior``."""
     sizes = books.groupBy("category_id").count().join(categories.where("category_name IS NOT NULL"), "category_id")
     share = F.col("count") / sizes.agg(F.sum("count")).scalar()
-    return sizes.select("category_id", "category_name", share.alias("share"))
+    return sizes.select("category_id", "category_name", share.alias("share"), _log_score(share).alias("prior"))
 
 
 def _evidence(books: DataFrame, classes: Lookup) -> DataFrame:
-    """How much each word raises the log odds of a category, as decimals, which add up alike in any order."""
+    """For each word, how much it raises the log odds of every category that has it above those that do not."""
     pairs = books.select("category_id", F.explode(_title_words()).alias("word")).groupBy("word", "category_id").count()
-    count, total = F.col("count"), F.col("total")
-    lift = (count / F.col("share") + PRIOR_TITLES) / (total + PRIOR_TITLES)
-    return (
-        classes.join_to(pairs, ["word"])
-        .withColumn("total", F.sum(count).over(Window.partitionBy("word")))
-        .where((count >= MIN_WORD_SHARE * total) & (lift > 1))
-        .select("word", "category_id", "share", F.ln(lift).cast("decimal(8, 5)").alias("weight"))
-    )
+    weight = _log_score(1 + F.col("count") / (PRIOR_TITLES * F.col("share"))).alias("weight")
+    weights = F.map_from_entries(F.collect_list(F.struct("category_id", F.struct("prior", weight))))
+    return classes.join_to(pairs, ["word"]).groupBy("word").agg(weights.alias("weights"))
+
+
+def _log_score(odds: Column) -> Column:
+    """A logarithm in millionths. Whole numbers add up alike in any order."""
+    return F.rint(F.ln(odds) * 1e6).cast("bigint")
 
 
 def _title_words() -> Column:

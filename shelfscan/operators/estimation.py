@@ -13,11 +13,13 @@ from shelfscan.settings import DEFAULT_RULES, CleaningRules
 from shelfscan.sources.catalogue import Catalogue
 from shelfscan.sources.scratch import materialize, scratch_scope
 
-# Words are hashed, so a model has this many weights however large the catalogue is.
-N_WEIGHTS = 2**16
+# Words are hashed to this many weights for each word of the catalogue, so few of them share one at any size.
+WEIGHTS_PER_WORD = 32
 # Each weight is held back as if this many more books with its word had been average ones.
 PRIOR_BOOKS = 2.0
-MAX_ITERATIONS = 10
+# Training ends when the loss or its gradient no longer changes by this share, and at no count of iterations.
+TOLERANCE = 1e-6
+_NO_LIMIT = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -32,21 +34,26 @@ class TextRegression:
     def fit(cls, books: DataFrame, label: Column, untrained: float) -> "TextRegression":
         """Learns the label. With one label only that is the prediction, and without books ``untrained`` is."""
         with scratch_scope(books.sparkSession):
-            examples = materialize(_with_features(books).select("features", label.cast("double").alias("label")))
-            count, low, high = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
+            texts = materialize(books.select(_words(books).alias("words"), label.cast("double").alias("label")))
+            count, low, high = texts.agg(F.count("*"), F.min("label"), F.max("label")).first()
             if count == 0:
                 return cls(None, untrained, untrained)
+            if low == high:
+                return cls(None, low, high)
+            n_words = texts.select(F.explode("words")).distinct().count()
+            examples = _hashing(2 ** (WEIGHTS_PER_WORD * n_words).bit_length()).transform(texts)
             ridge = LinearRegression(
-                solver="l-bfgs", regParam=PRIOR_BOOKS / count, standardization=False, maxIter=MAX_ITERATIONS
+                solver="l-bfgs", regParam=PRIOR_BOOKS / count, standardization=False, tol=TOLERANCE, maxIter=_NO_LIMIT
             )
-            return cls(ridge.fit(examples) if low < high else None, low, high)
+            return cls(ridge.fit(examples), low, high)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Adds the predicted label as ``estimate``, without a shuffle."""
         if self.model is None:
             return rows.withColumn("estimate", F.lit(self.low))
         bounded = F.greatest(F.lit(self.low), F.least(F.lit(self.high), F.col("prediction")))
-        return self.model.transform(_with_features(rows)).select(*rows.columns, bounded.alias("estimate"))
+        examples = _hashing(self.model.numFeatures).transform(rows.withColumn("words", _words(rows)))
+        return self.model.transform(examples).select(*rows.columns, bounded.alias("estimate"))
 
 
 def estimate_prices(catalogue: Catalogue, rows: DataFrame) -> DataFrame:
@@ -71,8 +78,10 @@ def _with_category(catalogue: Catalogue) -> DataFrame:
     return names.join_to(catalogue.books, ["book_id"], "left")
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
+def _words(rows: DataFrame) -> Column:
     """Title words are put in lower case and category words in upper case, which gives them separate weights."""
-    text = F.concat_ws(" ", F.lower(readable(rows["title"])), F.upper(readable(rows["category"])))
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=N_WEIGHTS, binary=True)
-    return hashing.transform(rows.withColumn("words", words(text)))
+    return words(F.concat_ws(" ", F.lower(readable(rows["title"])), F.upper(readable(rows["category"]))))
+
+
+def _hashing(n_weights: int) -> HashingTF:
+    return HashingTF(inputCol="words", outputCol="features", numFeatures=n_weights, binary=True)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfscan.operators import categorizing, estimation, sketches
+from shelfscan.operators.lookup import Lookup
 from shelfscan.queries import estimates
 from shelfscan.queries.cleaning_sql import PARSED
 from shelfscan.sources.catalogue import Catalogue
@@ -91,6 +92,21 @@ def test_ratings_of_unseen_titles_beat_the_median(held_out):
     assert np.mean(abs(estimate - truth)) < 0.9 * np.mean(abs(np.median(truth) - truth))
 
 
+@pytest.mark.parametrize("label", ["ln(price_gbp)", "rating"])
+def test_training_runs_until_the_loss_stops_falling(held_out, label):
+    books = held_out[1].where("price_gbp > 0 AND rating IS NOT NULL")
+    losses = estimation.TextRegression.fit(books, F.expr(label), 0.0).model.summary.objectiveHistory
+    assert losses[-2] - losses[-1] < 1e-5 * losses[0]
+
+
+def test_a_word_speaks_for_a_category_however_small_its_share(spark):
+    titles = [("sea", 1)] * 96 + [("land", 1)] * 900 + [("sea salt", 2)] * 4 + [("salt", 3)] * 96 + [("land", 3)] * 900
+    books = table(spark, "books", [(n, title, 1.0, 1.0, 1, 1, key) for n, (title, key) in enumerate(titles)])
+    classes = Lookup(categorizing._classes(books, table(spark, "categories", enumerate("ABC", 1))), ["category_id"])
+    weights = dict(categorizing._evidence(books, classes).collect())["sea"]
+    assert set(weights) == {1, 2} and weights[2].weight > weights[1].weight
+
+
 def test_categories_of_unseen_titles_beat_the_commonest(held_out):
     training, unseen = held_out
     suggested = dict(rows_of(categorizing.suggest_categories(training, unseen).select("title", "category_id")))
