@@ -1,17 +1,13 @@
 """The stored catalogue: the ``books`` fact table and its ``categories`` dimension."""
 
 from dataclasses import dataclass
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfscan.concurrency import concurrently
 from shelfscan.schemas import TABLE_SCHEMAS
-from shelfscan.sources.tables import read_table, save_table, table_path
-
-# View names belong to the whole session, so naming the tables and resolving a statement is one step.
-_naming_tables = Lock()
+from shelfscan.sources.tables import loading, read_table, save_table, table_path
 
 
 @dataclass(frozen=True)
@@ -26,19 +22,19 @@ class Catalogue:
         """The tables stored in a data folder."""
         return cls(read_table(spark, data_dir, "books"), read_table(spark, data_dir, "categories"))
 
-    def save(self, data_dir: str) -> "Catalogue":
-        """Replaces both tables in a data folder, with just their declared columns, and reads them back."""
+    def save(self, data_dir: str, declared_only: bool = True) -> "Catalogue":
+        """Replaces both tables in a data folder and reads them back. Other readers get both or neither."""
 
         def save_as(name: str, rows: DataFrame) -> DataFrame:
-            return save_table(rows.to(StructType.fromDDL(TABLE_SCHEMAS[name])), table_path(data_dir, name))
-
-        return Catalogue(
-            *concurrently(lambda: save_as("books", self.books), lambda: save_as("categories", self.categories))
-        )
-
-    def sql(self, statement: str) -> DataFrame:
-        """The result of a statement that knows the tables as ``books`` and ``categories``."""
-        with _naming_tables:
-            self.books.createOrReplaceTempView("books")
-            self.categories.createOrReplaceTempView("categories")
-            return self.books.sparkSession.sql(statement)
+            rows = rows.to(StructType.fromDDL(TABLE_SCHEMAS[name])) if declared_only else rows
+            return save_table(rows, table_path(data_dir, name))
+
+        with loading(self.books.sparkSession, data_dir):
+            saved = concurrently(lambda: save_as("books", self.books), lambda: save_as("categories", self.categories))
+        return Catalogue(*saved)
+
+    def sql(self, query: str) -> DataFrame:
+        """The result of a query that knows the tables as ``books`` and ``categories``. No view is left or replaced."""
+        body = query.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+        tables = "WITH books AS (SELECT * FROM {books}), categories AS (SELECT * FROM {categories})"
+        return self.books.sparkSession.sql(f"{tables} ({body}\n)", books=self.books, categories=self.categories)

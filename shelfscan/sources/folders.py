@@ -1,6 +1,7 @@
 """Questions about folders on any file system that Spark can read."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Writes a small text file in place of any earlier one."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.writeBytes(text)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to this folder ran to its end. A stopped write leaves no marker."""
     return exists(spark, f"{path}/_SUCCESS")

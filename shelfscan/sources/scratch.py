@@ -8,6 +8,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +27,13 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shelfscan-"))
-    return spark.sparkContext.getCheckpointDir()
+    return f"file:{_process_folder().name}"
+
+
+@cache
+def _process_folder() -> tempfile.TemporaryDirectory:
+    """Stands in for the setting on one machine, and is removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="shelfscan-", ignore_cleanup_errors=True)
 
 
 def scratch_folder(spark: SparkSession) -> str:

@@ -1,8 +1,14 @@
 """Parquet tables. A data folder holds each table as ``<name>.parquet``, one file or a folder of parts."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscan.schemas import TABLE_SCHEMAS
+from shelfscan.sources.folders import exists, size_in_bytes, write_note
+
+_LOAD_MARKER = "_LOAD"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -11,10 +17,21 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The named table, with its declared schema."""
+    """The named table, with its declared schema. The tables of a load that has not ended are refused."""
+    marker = f"{data_dir}/{_LOAD_MARKER}"
+    if name in ("books", "categories") and exists(spark, marker) and size_in_bytes(spark, marker):
+        raise RuntimeError(f"the last load into {data_dir} has not ended; wait for it or run it again")
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+@contextmanager
+def loading(spark: SparkSession, data_dir: str) -> Iterator[None]:
+    """Marks the folder's books and categories as unfinished. The marker is emptied only if the block succeeds."""
+    write_note(spark, f"{data_dir}/{_LOAD_MARKER}", "unfinished")
+    yield
+    write_note(spark, f"{data_dir}/{_LOAD_MARKER}", "")
+
+
 def has_few_splits(scan: DataFrame) -> bool:
     """Whether a file scan would leave half of the cores or more without work."""
     return 2 * scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
