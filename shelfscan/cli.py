@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from shelfscan.plans.outputs import Outputs
 from shelfscan.queries import catalogue, cleaning, crawls, estimates, files, history, jobs, loading, quality, streams
 from shelfscan.session import build_session
+from shelfscan.sources.scratch import scratch_scope
 
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
     name: function
@@ -29,14 +30,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     query = COMMANDS[arguments.command]
     options = {name: _value(name, default, arguments) for name, default in _defaults(query).items()}
 
-    result = query(spark, arguments.data_dir, **options)
-    if arguments.save:
-        result.write.parquet(arguments.save)
-        result = spark.read.parquet(arguments.save)
-    reports = Outputs(options["out_dir"]).reports(spark) if options.get("out_dir") else {}
-    for name, table in (reports | {"result": result}).items():
-        print(name)
-        _in_place_order(table).show(arguments.show, truncate=40)
+    with scratch_scope(spark):
+        result = query(spark, arguments.data_dir, **options)
+        if arguments.save:
+            result.write.parquet(arguments.save)
+            result = spark.read.parquet(arguments.save)
+        reports = Outputs(options["out_dir"]).reports(spark) if options.get("out_dir") else {}
+        for name, table in (reports | {"result": result}).items():
+            print(name)
+            _in_place_order(table).show(arguments.show, truncate=40)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -50,8 +52,11 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--save", metavar="PATH", help="a new folder for the whole result, as Parquet")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print of each table")
         for parameter, default in _defaults(query).items():
-            for option, value in (asdict(default) if is_dataclass(default) else {parameter: default}).items():
-                _add_option(command, option, value)
+            if is_dataclass(default):
+                for field, value in asdict(default).items():
+                    _add_option(command, _option_name(parameter, field), value)
+            else:
+                _add_option(command, parameter, default)
     return parser
 
 
@@ -60,11 +65,16 @@ def _defaults(query: Callable) -> dict[str, object]:
     return {parameter.name: parameter.default for parameter in list(inspect.signature(query).parameters.values())[2:]}
 
 
+def _option_name(parameter: str, field: str) -> str:
+    """A field of ``rules`` goes by its own name, and one of ``old_rules`` by ``old_`` and its name."""
+    return "_".join([*parameter.split("_")[:-1], field])
+
+
 def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
     if isinstance(default, bool):
         kind = {"action": argparse.BooleanOptionalAction}
     elif isinstance(default, tuple):
-        kind = {"nargs": "+", "type": type(default[0])}
+        kind = {"nargs": "*", "type": type(default[0]) if default else str}
     else:
         kind = {"type": str if default is None else type(default)}
     command.add_argument("--" + name.replace("_", "-"), default=default, help="default: %(default)s", **kind)
@@ -72,7 +82,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
 
 def _value(name: str, default: object, arguments: argparse.Namespace) -> object:
     if is_dataclass(default):
-        return replace(default, **{field: getattr(arguments, field) for field in asdict(default)})
+        return replace(default, **{field: getattr(arguments, _option_name(name, field)) for field in asdict(default)})
     return getattr(arguments, name)
 
 

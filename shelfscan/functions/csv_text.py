@@ -50,3 +50,18 @@ def field_value(field: Column) -> Column:
     inside, stray_rest = (F.regexp_extract(field, f'(?s)^"({_QUOTED_TEXT})"?(.*)', part) for part in (1, 2))
     unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), stray_rest)
     return F.when(field.isin("", '"', '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
+
+
+def pieces_of(text: Column, offset: Column, size: int) -> Column:
+    """A text that stands at ``offset`` in a longer one, cut where that one's pieces of ``size`` characters end.
+
+    Each part has its piece's ``piece_no``, from 1, and its ``text``. A null or empty text is one part.
+    """
+    end = offset + F.greatest(F.length(text), F.lit(1))
+
+    def part(number: Column) -> Column:
+        start, stop = F.greatest(number * size, offset), (number + 1) * size
+        cut = F.substr(text, (start - offset + 1).cast("int"), (stop - start).cast("int"))
+        return F.struct((number + 1).alias("piece_no"), cut.alias("text"))
+
+    return F.transform(F.sequence(F.floor(offset / size), F.floor((end - 1) / size)), part)

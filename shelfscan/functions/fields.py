@@ -23,13 +23,12 @@ def has_minus_before_price(text: Column) -> Column:
 
 def parse_rating(word: Column, rules: CleaningRules = DEFAULT_RULES) -> Column:
     """The rating that the word names. Case and white space matter."""
-    ratings = enumerate(rules.rating_words, start=1)
+    ratings = [*enumerate(rules.rating_words, start=1), *enumerate(rules.more_rating_words, start=1)]
     return F.coalesce(*(F.when(word == name, rating) for rating, name in ratings))
 
 
 def parse_availability(text: Column, rules: CleaningRules = DEFAULT_RULES) -> Column:
-    """True if the text holds the in-stock phrase in any case, else false if it holds the other phrase."""
-    lowered = F.lower(text)
-    in_stock = lowered.contains(rules.in_stock_phrase.lower())
-    out_of_stock = lowered.contains(rules.out_of_stock_phrase.lower())
-    return F.when(in_stock, True).when(out_of_stock, False)
+    """True if the text holds an in-stock phrase in any case, else false if it holds an out-of-stock phrase."""
+    meanings = [(phrase, True) for phrase in (rules.in_stock_phrase, *rules.more_in_stock_phrases)]
+    meanings += [(phrase, False) for phrase in (rules.out_of_stock_phrase, *rules.more_out_of_stock_phrases)]
+    return F.coalesce(*(F.when(F.lower(text).contains(phrase.lower()), meaning) for phrase, meaning in meanings))

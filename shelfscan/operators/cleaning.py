@@ -89,10 +89,16 @@ def clean_parsed(parsed: DataFrame, fills: FillValues, rules: CleaningRules = DE
 def clean_each_group(raw: DataFrame, by: Sequence[str], rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Cleans every group as if it were the only one, with its own medians. Rows need a ``row_id``."""
     parsed = parse_fields(raw, rules)
-    medians = medians_of_many_groups(parsed, list(_MEDIAN_OF), by).withColumnsRenamed(_MEDIAN_OF)
-    with_medians = Lookup(medians, by).join_to(drop_invalid_rows(parsed), ["row_id"], "left")
-    filled = _impute(with_medians, *_fill_columns(rules)).drop(*_MEDIAN_OF.values())
-    return _with_rupees(filled, rules)
+    return clean_with_medians(parsed, medians_of_many_groups(parsed, list(_MEDIAN_OF), by), by, rules)
+
+
+def clean_with_medians(
+    parsed: DataFrame, medians: DataFrame, by: Sequence[str], rules: CleaningRules = DEFAULT_RULES, how: str = "left"
+) -> DataFrame:
+    """Cleans parsed rows with their group's median ``price_gbp`` and ``rating``, which they are joined to ``how``."""
+    by_group = Lookup(medians.withColumnsRenamed(_MEDIAN_OF), by)
+    with_medians = by_group.join_to(drop_invalid_rows(parsed), ["row_id"], how)
+    return _with_rupees(_impute(with_medians, *_fill_columns(rules)).drop(*_MEDIAN_OF.values()), rules)
 
 
 def _fill_columns(rules: CleaningRules) -> tuple[Column, Column]:

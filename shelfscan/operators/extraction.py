@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfscan.functions.links import category_url, index_url, next_page_url
 from shelfscan.functions.markup import cards_in, content_of, links_in
+from shelfscan.operators.lookup import Lookup
 from shelfscan.schemas import CARD_SCHEMA, PAGE_KEY
 from shelfscan.settings import DEFAULT_LAYOUT, SiteLayout
 
@@ -107,12 +108,13 @@ def with_index_url(crawls: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) -> Da
 def parse_index_pages(crawls: DataFrame, fetches: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Parses just each crawl's current index page, for callers that need no listing page.
 
-    The candidates are shuffled with their HTML here, which costs far less than parsing all of them would.
+    Their fetches are chosen without reading any HTML, and all other pages are dropped where they are read.
     """
     candidates = fetches.where(F.col("url").endswith(layout.index_page))
-    current = last_attempts(candidates.select(*PAGE_KEY, "fetch_id", "status", "html"))
-    index_pages = current.join(with_index_url(crawls, layout), list(PAGE_KEY), "left_semi")
-    return parse_pages(index_pages, layout, with_cards=False)
+    current = candidates.groupBy(*PAGE_KEY).agg(F.max("fetch_id").alias("fetch_id"))
+    wanted = current.join(with_index_url(crawls, layout), list(PAGE_KEY), "left_semi").select("fetch_id")
+    index_pages = Lookup(wanted, ["fetch_id"]).pick_from(candidates, ["fetch_id"])
+    return parse_pages(index_pages.dropDuplicates(["fetch_id"]), layout, with_cards=False)
 
 
 def extract_category_links(crawls: DataFrame, pages: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:

@@ -87,6 +87,25 @@ def listing_history(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Dat
     )
 
 
+def category_price_index(raw: DataFrame) -> DataFrame:
+    """Each category's like-for-like price level by scrape number, chained from 100.
+
+    ``price_ratio`` is the geometric mean of the price changes of the listings that the same shop also priced, in
+    that category, under the number before. So books and shops that come or go do not move the index.
+    """
+    listing, price = [*LISTING_KEY, "category"], F.col("price_gbp")
+    priced = parse_fields(raw).where(has_text("title") & has_text("category") & (price > 0) & (price < float("inf")))
+    prices = priced.groupBy(*listing, "scrape_no").agg(F.ln(F.min_by(price, "row_id")).alias("log_price"))
+    in_turn = Window.partitionBy(*listing).orderBy("scrape_no")
+    is_matched = F.lag("scrape_no").over(in_turn) + 1 == F.col("scrape_no")
+    changes = prices.withColumn("change", F.when(is_matched, F.col("log_price") - F.lag("log_price").over(in_turn)))
+    means = changes.groupBy("category", "scrape_no").agg(
+        F.count("*").alias("n_listings"), F.count("change").alias("n_matched"), F.avg("change").alias("change")
+    )
+    so_far = F.coalesce(F.sum("change").over(Window.partitionBy("category").orderBy("scrape_no")), F.lit(0.0))
+    return means.withColumns({"price_ratio": F.exp("change"), "price_index": 100 * F.exp(so_far)}).drop("change")
+
+
 def top_n_per_shop_category(raw: DataFrame, n: int = LIST_LENGTH, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The best books per category of each shop's newest scrape; ``imputed`` marks a filled price or rating."""
     newest = materialize(newest_scrapes(raw).select("row_id", "shop_id", *RAW_FIELDS))

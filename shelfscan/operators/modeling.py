@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscan.concurrency import concurrently
 from shelfscan.operators.lookup import Lookup
-from shelfscan.operators.numbering import number_rows
+from shelfscan.operators.numbering import number_by_ids, number_rows
 from shelfscan.schemas import BOOK_COLUMNS, CLEAN_FIELDS
 from shelfscan.sources.catalogue import Catalogue
-from shelfscan.sources.scratch import materialize
 
 _UPDATED_COLUMNS = ("price_gbp", "price_inr", "rating", "in_stock")
+_MIN_HOT_BOOKS = 1000
 
 
 def build_dimension(clean: DataFrame) -> DataFrame:
@@ -20,12 +21,18 @@ def build_dimension(clean: DataFrame) -> DataFrame:
 
 
 def normalize(clean: DataFrame, order: Sequence[str] = ("row_id",)) -> Catalogue:
-    """The dimension, and one book per clean row, keyed from 1 in the order of the given columns.
+    """The dimension, and one book per clean row, keyed from 1 in the order of the given unique integer ids.
 
-    Both tables come from one stored copy of the rows, so their keys cannot disagree.
+    The keys come from a pass over the ids and one over the categories, so the rows must be the same at each read.
     """
-    keyed = number_rows(clean.select(*order, *CLEAN_FIELDS), order, "book_id")
-    dimension = build_dimension(keyed)
+    keyed, dimension = concurrently(
+        lambda: number_by_ids(clean.select(*order, *CLEAN_FIELDS), order, "book_id"), lambda: build_dimension(clean)
+    )
+    return as_catalogue(keyed, dimension)
+
+
+def as_catalogue(keyed: DataFrame, dimension: DataFrame) -> Catalogue:
+    """The tables for clean rows that have their ``book_id``."""
     return Catalogue(_as_books(keyed, dimension).select(*BOOK_COLUMNS), dimension)
 
 
@@ -42,18 +49,22 @@ def merge_into(stored: Catalogue, clean: DataFrame) -> Catalogue:
 
     The books say in ``merge_action`` whether they were ``updated``, ``inserted`` or ``kept``.
     """
-    newest = F.max(F.struct("scraped_at", "row_id", *_UPDATED_COLUMNS)).alias("newest")
-    latest = materialize(clean.groupBy("title", "category").agg(newest).select("title", "category", "newest.*"))
-    dimension = extend_dimension(stored.categories, latest)
+    dimension = extend_dimension(stored.categories, clean)
     identity = ["title", "category_id"]
     new_values = (F.col(name).alias(f"new_{name}") for name in _UPDATED_COLUMNS)
-    updates = Lookup(_as_books(latest, dimension).select(*identity, "row_id", *new_values), identity)
+    newest = F.max(F.struct("scraped_at", "row_id", *new_values)).alias("newest")
+    latest = clean.groupBy("title", "category").agg(newest).select("title", "category", "newest.*")
+    # One count of the stored keys tells both which updates are new and which keys are hot, with an update or not.
+    stored_keys = stored.books.groupBy(*identity).agg(F.count("*").alias("n_stored"))
+    counted = _as_books(latest, dimension, "new_in_stock").join(stored_keys, identity, "full")
+    relevant = counted.where(F.isnotnull("row_id") | (F.col("n_stored") >= _MIN_HOT_BOOKS))
+    updates = Lookup(relevant.drop("category", "scraped_at"), identity, weight="n_stored")
 
     existing = updates.join_to(stored.books.select(*BOOK_COLUMNS), ["book_id"], "left").withColumns(
         {name: F.coalesce(f"new_{name}", name) for name in _UPDATED_COLUMNS}
         | {"merge_action": F.when(F.isnull("row_id"), "kept").otherwise("updated")}
     )
-    unmatched = updates.table.join(stored.books.select(*identity).distinct(), identity, "left_anti")
+    unmatched = updates.table.where("n_stored IS NULL")
     inserted = number_rows(unmatched, ["row_id"], "book_id", _next_key(stored.books, "book_id")).withColumns(
         {name: F.col(f"new_{name}") for name in _UPDATED_COLUMNS} | {"merge_action": F.lit("inserted")}
     )
@@ -64,11 +75,11 @@ def _category_names(clean: DataFrame) -> DataFrame:
     return clean.select(F.col("category").alias("category_name")).distinct()
 
 
-def _as_books(clean: DataFrame, dimension: DataFrame) -> DataFrame:
+def _as_books(clean: DataFrame, dimension: DataFrame, flag: str = "in_stock") -> DataFrame:
     """Adds the category's key, the lowest if its name is stored twice, and turns the stock flag into 1 or 0."""
     keys = dimension.groupBy(F.col("category_name").alias("category")).agg(F.min("category_id").alias("category_id"))
     with_keys = Lookup(keys, ["category"]).join_to(clean, clean.columns)
-    return with_keys.withColumn("in_stock", F.col("in_stock").cast("int"))
+    return with_keys.withColumn(flag, F.col(flag).cast("int"))
 
 
 def _next_key(table: DataFrame, key: str) -> int:

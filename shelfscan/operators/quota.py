@@ -52,17 +52,20 @@ def crawl_outcomes(
     )
 
 
-def taken_rows(pages: DataFrame, chains: DataFrame, marked_links: DataFrame) -> DataFrame:
-    """The cards of the taken chains, under their link's category, numbered by ``row_no`` within the crawl.
+def taken_rows(pages: DataFrame, cards: DataFrame, chains: DataFrame, marked_links: DataFrame) -> DataFrame:
+    """The cards of the taken chains, under their link's category, numbered by ``row_no`` as ``rows_so_far`` counts.
 
-    A card's number is the sum of three counts that are already known, so the cards are never sorted.
+    ``cards`` has those of each fetch, and is only looked into for the kept pages. A card's number is the sum of
+    three counts that are already known, so the cards are never sorted.
     """
     taken = marked_links.where("taken").selectExpr(*CHAIN_KEY, "rows_so_far - n_rows AS rows_before")
     kept_pages = (
         Lookup(taken, CHAIN_KEY)
         .join_to(chains, ["page_no"])
-        .join(pages.select(*PAGE_KEY, "cards"), list(PAGE_KEY))
-        .selectExpr("crawl_id", "category", "rows_before + items_before AS rows_before", "cards")
+        .join(pages.select(*PAGE_KEY, "fetch_id"), list(PAGE_KEY))
+        .selectExpr("fetch_id", "crawl_id", "category", "rows_before + items_before AS rows_before")
     )
-    cards = one_row_each(kept_pages, "cards", "item_pos")
-    return cards.selectExpr("crawl_id", "rows_before + item_pos AS row_no", *RAW_FIELDS)
+    kept = Lookup(kept_pages, ["fetch_id"])
+    kept_cards = kept.pick_from(cards.select("fetch_id", "cards"), ["fetch_id"]).dropDuplicates(["fetch_id"])
+    rows = one_row_each(kept_cards.join(kept.table, "fetch_id"), "cards", "item_pos")
+    return rows.selectExpr("crawl_id", "rows_before + item_pos AS row_no", *RAW_FIELDS, "fetch_id", "item_pos")

@@ -1,6 +1,7 @@
 """The cleaning job: from raw rows to a saved clean stage and its summary."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -13,16 +14,32 @@ from shelfscan.settings import DEFAULT_RULES, CleaningRules
 from shelfscan.sources.csv_stage import save_stage
 
 
+@dataclass(frozen=True)
+class CleanStage:
+    """The clean ``rows`` as they are computed from the raw ones, the same as ``saved``, and how many went in and out."""
+
+    rows: DataFrame
+    saved: DataFrame
+    n_raw: int
+    n_clean: int
+
+
 def save_clean_stage(
     raw: DataFrame, outputs: Outputs, rules: CleaningRules = DEFAULT_RULES, order: Sequence[str] = ("row_id",)
-) -> DataFrame:
-    """Saves the clean rows with the columns that give their ``order``, and reads them back.
+) -> CleanStage:
+    """Saves the clean rows with the columns that give their ``order``.
 
-    The raw rows are read twice: once for the medians, and once for the write, which also counts the failures.
+    The raw rows are read twice: once for the medians, and once for the write, which also does all the counting.
     """
-    parsed, failures = parse_fields(raw, rules), Observation()
-    clean = clean_parsed(parsed.observe(failures, *failure_counts()), median_fill_values(parsed, rules), rules)
-    saved = save_stage(clean.select(*order, *CLEAN_FIELDS), outputs.clean_stage)
-    counts = (F.lit(count).cast("bigint").alias(name) for name, count in failures.get.items())
-    outputs.save_report("cleaning_summary", raw.sparkSession.range(1, numPartitions=1).select(*counts))
-    return saved
+    parsed, observed = parse_fields(raw, rules), Observation()
+    fills = median_fill_values(parsed, rules)
+
+    def clean(rows: DataFrame) -> DataFrame:
+        return clean_parsed(rows, fills, rules).select(*order, *CLEAN_FIELDS)
+
+    counting = parsed.observe(observed, F.count("*").alias("n_raw"), *failure_counts())
+    saved = save_stage(clean(counting), outputs.clean_stage)
+    failures = dict(observed.get)
+    n_raw = failures.pop("n_raw")
+    outputs.save_counts(raw.sparkSession, "cleaning_summary", failures)
+    return CleanStage(clean(parsed), saved, n_raw, n_raw - failures["dropped_rows"])

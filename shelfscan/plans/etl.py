@@ -1,7 +1,7 @@
 """The whole job: raw stage, clean stage, normalized tables, query results and the cross-check.
 
-Each stage reads what the one before it saved and replaces its own output, so the way to recover from a stop
-at any point is to run the job again.
+Each stage replaces its own output, so the way to recover from a stop at any point is to run the job again.
+The CSV stages are for people and later runs; a run itself works from one Parquet copy of the raw rows.
 """
 
 import logging
@@ -9,22 +9,22 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfscan.concurrency import concurrently
 from shelfscan.operators.modeling import normalize
-from shelfscan.operators.quality import stage_counts
 from shelfscan.plans.clean import save_clean_stage
 from shelfscan.plans.outputs import Outputs
 from shelfscan.plans.query_set import STANDARD_QUERIES, save_manifest, save_results
 from shelfscan.plans.readback import RANKING_QUERY, CrossCheck, cross_check
-from shelfscan.plans.scrape import RAW_STAGE_SCHEMA, Scrape, save_raw_stage
+from shelfscan.plans.scrape import Scrape, read_raw_stage, save_raw_stage
 from shelfscan.schemas import RECORD_KEY
 from shelfscan.settings import DEFAULT_LAYOUT, DEFAULT_QUOTA, DEFAULT_RULES, CleaningRules, Quota, SiteLayout
 from shelfscan.sources.catalogue import Catalogue
-from shelfscan.sources.csv_stage import read_stage
 from shelfscan.sources.folders import is_complete
 from shelfscan.sources.raw_files import RawFiles
 from shelfscan.sources.scratch import materialize, scratch_scope
+from shelfscan.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
@@ -47,20 +47,25 @@ def run_etl(
     rules: CleaningRules = DEFAULT_RULES,
     layout: SiteLayout = DEFAULT_LAYOUT,
     reuse: bool = False,
+    raw_stage: str | None = None,
 ) -> EtlResult:
     """Runs the job over the crawls of a data folder.
 
-    With ``reuse``, no page is read if an earlier run has left a complete raw stage in ``out_dir``.
+    No page is read if ``raw_stage`` names the ``raw`` folder of any earlier run, nor with ``reuse`` if an earlier
+    run has left a complete one in ``out_dir``.
     """
     outputs = Outputs.of(spark, data_dir, out_dir)
-    if reuse and is_complete(spark, outputs.raw_stage):
-        log.info("reusing the raw stage in %s", outputs.raw_stage)
-    else:
-        log.info("scraping the crawls in %s", data_dir)
-        with scratch_scope(spark):
-            save_raw_stage(Scrape.read(spark, data_dir, quota, layout), outputs)
+    if raw_stage is None and reuse and is_complete(spark, outputs.raw_stage):
+        raw_stage = outputs.raw_stage
     with scratch_scope(spark):
-        return _clean_load_and_query(read_stage(spark, outputs.raw_stage, RAW_STAGE_SCHEMA), ["row_id"], outputs, rules)
+        if raw_stage is None:
+            log.info("scraping the crawls in %s", data_dir)
+            raw = save_raw_stage(Scrape.read(spark, data_dir, quota, layout), outputs)
+        else:
+            log.info("reusing the raw stage in %s", raw_stage)
+            raw = read_raw_stage(spark, raw_stage)
+        n_categories = _scraped_categories(spark, raw_stage or outputs.raw_stage)
+        return _clean_load_and_query(raw, ["row_id"], outputs, rules, n_categories)
 
 
 def run_etl_from_saved_raw(
@@ -71,21 +76,41 @@ def run_etl_from_saved_raw(
     log.info("reading the raw files in %s", location)
     with scratch_scope(spark):
         files = RawFiles.read(spark, location)
-        raw, _ = concurrently(
-            lambda: materialize(files.rows()),
-            lambda: outputs.save_table("rejected_input", files.rejected()),
-        )
+        raw, _ = concurrently(lambda: materialize(files.rows()), lambda: save_input_reports(files, outputs))
+        if raw.isEmpty():
+            log.warning("no file in %s gave a row; see rejected_input. A saved raw stage goes to run_etl", location)
         return _clean_load_and_query(raw, RECORD_KEY, outputs, rules)
 
 
-def _clean_load_and_query(raw: DataFrame, order: Sequence[str], outputs: Outputs, rules: CleaningRules) -> EtlResult:
-    log.info("cleaning into %s", outputs.clean_stage)
-    clean, _ = concurrently(
-        lambda: save_clean_stage(raw, outputs, rules, order),
-        lambda: outputs.save_report("stage_counts", stage_counts(raw, rules)),
+def save_input_reports(files: RawFiles, outputs: Outputs) -> None:
+    """Saves which file has which id, and all input that was set aside."""
+    concurrently(
+        lambda: outputs.save_table("input_files", files.listing),
+        lambda: outputs.save_table("rejected_input", files.rejected()),
     )
+
+
+def _scraped_categories(spark: SparkSession, raw_stage: str) -> int | None:
+    """The scrape's own count, if its report lies beside the stage. CSV cannot tell a nameless category from none."""
+    report = table_path(f"{raw_stage.rstrip('/')}/../reports", "scrape_counts")
+    if not is_complete(spark, report):
+        return None
+    return spark.read.schema("raw_categories bigint").parquet(report).first()[0]
+
+
+def _clean_load_and_query(
+    raw: DataFrame, order: Sequence[str], outputs: Outputs, rules: CleaningRules, n_categories: int | None = None
+) -> EtlResult:
+    log.info("cleaning into %s", outputs.clean_stage)
+    clean = save_clean_stage(raw, outputs, rules, order)
+
+    def report_counts() -> None:
+        distinct = raw.agg(F.count_distinct("category")).first()[0] if n_categories is None else n_categories
+        counts = {"raw_rows": clean.n_raw, "raw_categories": distinct, "clean_rows": clean.n_clean}
+        outputs.save_counts(raw.sparkSession, "stage_counts", counts)
+
     log.info("loading the tables in %s", outputs.folder)
-    catalogue = normalize(clean, order).save(outputs.folder)
+    catalogue, _ = concurrently(lambda: normalize(clean.rows, order).save(outputs.folder), report_counts)
     log.info("running %d queries and the cross-check", len(STANDARD_QUERIES))
     results = save_results(catalogue, outputs, STANDARD_QUERIES)
     manifest, check = concurrently(

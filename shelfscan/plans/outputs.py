@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfscan.sources.folders import complete_folders, overlap
 from shelfscan.sources.scratch import scratch_folder
@@ -44,6 +45,11 @@ class Outputs:
         """Replaces the named report and reads it back."""
         return self.save_table(f"reports/{name}", rows)
 
+    def save_counts(self, spark: SparkSession, name: str, counts: dict[str, int]) -> DataFrame:
+        """Replaces the named report by one row of known figures."""
+        columns = (F.lit(count).cast("bigint").alias(column) for column, count in counts.items())
+        return self.save_report(name, spark.range(1, numPartitions=1).select(*columns))
+
     def reports(self, spark: SparkSession) -> dict[str, DataFrame]:
         """The saved reports by name."""
         names = complete_folders(spark, f"{self.folder}/reports")

@@ -4,6 +4,7 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import batched
 from textwrap import dedent
 
 from pyspark.sql import DataFrame
@@ -72,6 +73,15 @@ STANDARD_QUERIES: Mapping[str, NamedQuery] = {
 }
 
 
+def parse_queries(text: str) -> dict[str, NamedQuery]:
+    """The queries of a file in which each follows a line ``-- name: <name>`` or ``-- name: <name> numbered``."""
+    _, *parts = re.split(r"(?m)^-- name: *(\S+)( +numbered)? *$", text)
+    queries = {name: NamedQuery(sql.strip(), bool(numbered)) for name, numbered, sql in batched(parts, 3)}
+    if 3 * len(queries) < len(parts):
+        raise ValueError("two queries have the same name")
+    return queries
+
+
 def save_results(catalogue: Catalogue, outputs: Outputs, queries: Mapping[str, NamedQuery]) -> dict[str, DataFrame]:
     """Runs the queries side by side, saves each result in place of the last one and reads it back."""
     if not queries or not all(re.fullmatch(r"[^\W_][\w-]*", name) for name in queries):

@@ -1,6 +1,6 @@
 """Restarts the scrape shop by shop: saved raw rows are reused, and only the other shops' pages are parsed.
 
-A shop's raw rows come from what was saved for it last: an accepted raw file (origin ``saved``) or the stage of
+A shop's raw rows come from its newest accepted raw file (origin ``saved``), or if it has none from the stage of
 an earlier run of this job (``staged``). A shop with neither is ``scraped`` from its newest crawl.
 
 Each run writes the shops that it scrapes to a new numbered CSV folder, which only counts once it is complete.
@@ -12,17 +12,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfscan.operators.extraction import parse_pages
 from shelfscan.operators.lookup import Lookup
 from shelfscan.operators.numbering import top_n
 from shelfscan.plans.outputs import Outputs
-from shelfscan.plans.scrape import Scrape, current_pages
+from shelfscan.plans.scrape import Scrape
 from shelfscan.schemas import RAW_FIELDS, RAW_SCHEMA
 from shelfscan.settings import DEFAULT_LAYOUT, DEFAULT_QUOTA, Quota, SiteLayout
 from shelfscan.sources.csv_stage import read_stage, save_stage
 from shelfscan.sources.folders import complete_folders, numbers_after
 from shelfscan.sources.raw_files import RawFiles, is_accepted
+from shelfscan.sources.scratch import materialize
 
-_STAGE_SCHEMA = f"shop_id bigint, row_no bigint, origin_id bigint, {RAW_SCHEMA}, saved_at timestamp"
+_STAGE_SCHEMA = f"shop_id bigint, row_no bigint, origin_id bigint, {RAW_SCHEMA}"
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,7 @@ class ShopStages:
         names = complete_folders(self.spark, self.folder)
         number = max(numbers_after("full-", names) + numbers_after("more-", names), default=0) + 1
         path = f"{self.folder}/{'full' if replace else 'more'}-{number}"
-        return save_stage(rows.withColumn("saved_at", F.current_timestamp()), path)
+        return save_stage(rows, path)
 
 
 def resume_raw_stage(
@@ -67,8 +69,8 @@ def resume_raw_stage(
 
     staged = stages.read()
     accepted = files.where(is_accepted()).selectExpr("shop_id", "saved_at", "file_id AS chosen_file")
-    saves = accepted.unionByName(staged.select("shop_id", "saved_at").distinct(), allowMissingColumns=True)
-    last_saves = top_n(saves, ["shop_id"], [F.desc("saved_at"), F.desc("chosen_file")], 1)
+    saves = accepted.unionByName(staged.select("shop_id").distinct(), allowMissingColumns=True)
+    last_saves = top_n(saves, ["shop_id"], [F.desc_nulls_last("saved_at"), F.desc("chosen_file")], 1)
     chosen = Lookup(last_saves.select("shop_id", "chosen_file"), ["shop_id"])
 
     pending = chosen.join_to(newest_crawls, ["crawl_id"], "left_anti")
@@ -79,10 +81,10 @@ def resume_raw_stage(
 
 
 def _scrape(crawls: DataFrame, fetches: DataFrame, quota: Quota, layout: SiteLayout) -> DataFrame:
-    """The lookup holds ids only, so that it can be broadcast, and no page is shuffled, for many shops."""
+    """The pages of all other crawls are dropped where they are read."""
     wanted = Lookup(crawls.select("crawl_id", "shop_id"), ["crawl_id"])
-    their_fetches = wanted.join_to(fetches, ["fetch_id"], "left_semi")
-    rows = Scrape(crawls, current_pages(their_fetches, layout), quota, layout).rows()
+    their_fetches = wanted.pick_from(fetches, ["fetch_id"])
+    rows = Scrape(crawls, materialize(parse_pages(their_fetches, layout)), quota, layout).rows()
     return wanted.join_to(rows, ["row_no"]).selectExpr("shop_id", "row_no", "crawl_id AS origin_id", *RAW_FIELDS)
 
 

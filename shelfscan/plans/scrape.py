@@ -8,30 +8,26 @@ from pyspark.sql import functions as F
 
 from shelfscan.concurrency import concurrently
 from shelfscan.operators.extraction import extract_category_links, last_attempts, parse_pages
-from shelfscan.operators.numbering import number_rows
+from shelfscan.operators.numbering import sums_before
 from shelfscan.operators.pagination import follow_pagination
 from shelfscan.operators.quota import crawl_outcomes, take_until_quota, taken_rows
 from shelfscan.plans.outputs import Outputs
 from shelfscan.schemas import RAW_FIELDS, RAW_SCHEMA
 from shelfscan.settings import DEFAULT_LAYOUT, DEFAULT_QUOTA, Quota, SiteLayout
-from shelfscan.sources.csv_stage import save_stage
+from shelfscan.sources.csv_stage import read_stage, save_stage
+from shelfscan.sources.folders import is_complete
 from shelfscan.sources.scratch import materialize
 from shelfscan.sources.tables import read_table, spread
 
 RAW_STAGE_SCHEMA = f"row_id bigint, crawl_id bigint, {RAW_SCHEMA}"
 
 
-def current_pages(fetches: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT, with_cards: bool = True) -> DataFrame:
-    """The parsed last attempt at each url, as a scratch table. This is a scrape's only pass over the HTML."""
-    return materialize(last_attempts(parse_pages(fetches, layout, with_cards)))
-
-
 @dataclass
 class Scrape:
-    """The steps of a scrape over parsed ``pages``, one row per url. Each runs when first needed, and once."""
+    """The steps of a scrape over stored, ``parsed`` fetches. Each runs when first needed, and once."""
 
     crawls: DataFrame
-    pages: DataFrame
+    parsed: DataFrame
     quota: Quota = DEFAULT_QUOTA
     layout: SiteLayout = DEFAULT_LAYOUT
 
@@ -44,9 +40,14 @@ class Scrape:
         layout: SiteLayout = DEFAULT_LAYOUT,
         with_cards: bool = True,
     ) -> "Scrape":
-        """The scrape of all crawls in a data folder. Only :meth:`rows` needs the cards."""
-        pages = current_pages(spread(read_table(spark, data_dir, "fetched_pages")), layout, with_cards)
-        return cls(read_table(spark, data_dir, "crawls"), pages, quota, layout)
+        """The scrape of all crawls in a data folder, with one pass over the HTML. Only the rows need the cards."""
+        parsed = parse_pages(spread(read_table(spark, data_dir, "fetched_pages")), layout, with_cards)
+        return cls(read_table(spark, data_dir, "crawls"), materialize(parsed), quota, layout)
+
+    @cached_property
+    def pages(self) -> DataFrame:
+        """The last attempt at each url, without its cards."""
+        return materialize(last_attempts(self.parsed.drop("cards")))
 
     @cached_property
     def links(self) -> DataFrame:
@@ -73,7 +74,15 @@ class Scrape:
 
     def rows(self) -> DataFrame:
         """The raw rows, numbered by ``row_no`` within each crawl."""
-        return taken_rows(self.pages, self.chains, self.marked_links)
+        return taken_rows(self.pages, self.parsed, self.chains, self.marked_links).drop("fetch_id", "item_pos")
+
+    def traced_rows(self) -> DataFrame:
+        """The raw rows, numbered by ``row_id`` across all crawls, with their card's ``fetch_id`` and ``item_pos``."""
+        taken = self.marked_links.where("taken")
+        totals = taken.groupBy("crawl_id").agg(F.sum("n_rows").alias("total"))
+        shifted = taken.join(sums_before(totals, ["crawl_id"], "total", "earlier"), "crawl_id")
+        links = shifted.withColumn("rows_so_far", F.col("earlier") + F.col("rows_so_far"))
+        return taken_rows(self.pages, self.parsed, self.chains, links).withColumnRenamed("row_no", "row_id")
 
     def counts(self) -> DataFrame:
         """One row: the number of raw rows and of their distinct categories."""
@@ -87,11 +96,18 @@ def save_raw_stage(scrape: Scrape, outputs: Outputs) -> DataFrame:
 
     The stage is written after its reports, so a complete stage stands for a complete scrape.
     """
-    rows, failures, counts = scrape.rows(), scrape.failures(), scrape.counts()
+    failures, counts = scrape.failures(), scrape.counts()
     numbered, _, _ = concurrently(
-        lambda: number_rows(rows, ["crawl_id", "row_no"], "row_id").select("row_id", "crawl_id", *RAW_FIELDS),
+        lambda: materialize(scrape.traced_rows().select("row_id", "crawl_id", *RAW_FIELDS)),
         lambda: outputs.save_report("failed_crawls", failures),
         lambda: outputs.save_report("scrape_counts", counts),
     )
     save_stage(numbered, outputs.raw_stage)
     return numbered
+
+
+def read_raw_stage(spark: SparkSession, path: str) -> DataFrame:
+    """A completely saved raw stage, parsed once into a scratch table."""
+    if not is_complete(spark, path):
+        raise FileNotFoundError(f"there is no complete raw stage at {path}")
+    return materialize(read_stage(spark, path, RAW_STAGE_SCHEMA))

@@ -14,7 +14,8 @@ def clean_items(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
     """Parses, fills, drops and converts the raw rows, and saves the clean stage with its summary."""
-    return save_clean_stage(read_table(spark, data_dir, "raw_items"), Outputs.of(spark, data_dir, out_dir), rules)
+    raw = read_table(spark, data_dir, "raw_items")
+    return save_clean_stage(raw, Outputs.of(spark, data_dir, out_dir), rules).saved
 
 
 def clean_each_scrape(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -23,9 +24,9 @@ def clean_each_scrape(spark: SparkSession, data_dir: str, rules: CleaningRules =
     return clean.select("row_id", *SCRAPE_KEY, *CLEAN_FIELDS)
 
 
-def parse_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_fields(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Price, rating and stock of every raw row as typed values, null where they fail."""
-    return _parsed(spark, data_dir).select("row_id", "price_gbp", "rating", "in_stock")
+    return _parsed(spark, data_dir, rules).select("row_id", "price_gbp", "rating", "in_stock")
 
 
 def parse_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,33 +34,35 @@ def parse_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return _parsed(spark, data_dir).select("row_id", "price", "price_gbp")
 
 
-def parse_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_rating(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Every raw rating word next to the rating that it names."""
-    return _parsed(spark, data_dir).select("row_id", "star_rating", "rating")
+    return _parsed(spark, data_dir, rules).select("row_id", "star_rating", "rating")
 
 
-def parse_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_availability(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Every raw availability text next to the stock flag that is read from it."""
-    return _parsed(spark, data_dir).select("row_id", "availability", "in_stock")
+    return _parsed(spark, data_dir, rules).select("row_id", "availability", "in_stock")
 
 
-def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_median(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Price and rating of every raw row, with failures filled by the exact medians and marked."""
-    parsed = _parsed(spark, data_dir)
-    filled = cleaning.impute(parsed, cleaning.median_fill_values(parsed))
+    parsed = _parsed(spark, data_dir, rules)
+    filled = cleaning.impute(parsed, cleaning.median_fill_values(parsed, rules))
     return filled.select("row_id", "price_gbp", "rating", "price_imputed", "rating_imputed")
 
 
-def drop_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_invalid_rows(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The raw rows, unchanged, that have a known availability, a title and a category."""
-    return cleaning.drop_invalid_rows(_parsed(spark, data_dir)).select("row_id", *RAW_FIELDS)
+    return cleaning.drop_invalid_rows(_parsed(spark, data_dir, rules)).select("row_id", *RAW_FIELDS)
 
 
-def quarantine_invalid_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def quarantine_invalid_rows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
     """Saves the raw rows that cleaning drops, with every reason that applies."""
     raw = read_table(spark, data_dir, "raw_items").select("row_id", "shop_id", *RAW_FIELDS)
-    return Outputs.of(spark, data_dir, out_dir).save_table("quarantine", cleaning.invalid_rows(raw))
+    return Outputs.of(spark, data_dir, out_dir).save_table("quarantine", cleaning.invalid_rows(raw, rules))
 
 
-def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+def _parsed(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     return cleaning.parse_fields(read_table(spark, data_dir, "raw_items"))

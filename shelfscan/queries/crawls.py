@@ -6,20 +6,20 @@ from shelfscan.operators import crawl_audit, extraction
 from shelfscan.plans.outputs import Outputs
 from shelfscan.plans.scrape import Scrape
 from shelfscan.schemas import CARD_FIELDS, PAGE_KEY
-from shelfscan.settings import DEFAULT_QUOTA, Quota
+from shelfscan.settings import DEFAULT_LAYOUT, DEFAULT_QUOTA, Quota, SiteLayout
 from shelfscan.sources.tables import read_table, spread
 
 
-def extract_category_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_category_links(spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Each crawl's sidebar categories in order, with the addresses of their first pages."""
     crawls = read_table(spark, data_dir, "crawls")
-    index_pages = extraction.parse_index_pages(crawls, read_table(spark, data_dir, "fetched_pages"))
-    return extraction.extract_category_links(crawls, index_pages)
+    index_pages = extraction.parse_index_pages(crawls, read_table(spark, data_dir, "fetched_pages"), layout)
+    return extraction.extract_category_links(crawls, index_pages, layout)
 
 
-def extract_listing_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_listing_items(spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
     """The title, price, rating word and availability of every product card on the served pages."""
-    cards = extraction.extract_listing_items(_fetches(spark, data_dir))
+    cards = extraction.extract_listing_items(_fetches(spark, data_dir), layout)
     return cards.select("fetch_id", "item_pos", *PAGE_KEY, *CARD_FIELDS)
 
 
@@ -28,63 +28,69 @@ def extract_links_by_selector(spark: SparkSession, data_dir: str, selector: str
     return extraction.extract_links(spread(read_table(spark, data_dir, "pages").drop("url")), selector)
 
 
-def resolve_next_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_next_links(spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
     """The edges from page to page: each served page's next link, made absolute."""
-    return extraction.resolve_next_links(_fetches(spark, data_dir))
+    return extraction.resolve_next_links(_fetches(spark, data_dir), layout)
 
 
-def resolve_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_links(spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Each crawl's link graph: the category and next links of its current pages, made absolute."""
-    scrape = _scrape(spark, data_dir)
-    return extraction.link_graph(scrape.crawls, scrape.pages)
+    scrape = _scrape(spark, data_dir, layout)
+    return extraction.link_graph(scrape.crawls, scrape.pages, layout)
 
 
-def follow_pagination(spark: SparkSession, data_dir: str) -> DataFrame:
+def follow_pagination(spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
     """The numbered pages that each sidebar link leads through."""
-    return _scrape(spark, data_dir).chains.drop("items_before")
+    return _scrape(spark, data_dir, layout).chains.drop("items_before")
 
 
 def take_until_quota(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, quota: Quota = DEFAULT_QUOTA
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    quota: Quota = DEFAULT_QUOTA,
+    layout: SiteLayout = DEFAULT_LAYOUT,
 ) -> DataFrame:
     """Which categories each crawl takes to meet the quota; saves a report of the crawls that miss it."""
     outputs = Outputs.of(spark, data_dir, out_dir)
-    scrape = _scrape(spark, data_dir, quota)
+    scrape = _scrape(spark, data_dir, layout, quota)
     outputs.save_report("failed_crawls", scrape.failures())
     return scrape.marked_links
 
 
-def crawl_outcomes(spark: SparkSession, data_dir: str, quota: Quota = DEFAULT_QUOTA) -> DataFrame:
+def crawl_outcomes(
+    spark: SparkSession, data_dir: str, quota: Quota = DEFAULT_QUOTA, layout: SiteLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Whether each crawl's scrape succeeds, and with how many categories and rows."""
-    return _scrape(spark, data_dir, quota).outcomes()
+    return _scrape(spark, data_dir, layout, quota).outcomes()
 
 
-def chain_stop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def chain_stop_reasons(spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Why each category's pagination ended, which exposes the categories that were cut short."""
-    scrape = _scrape(spark, data_dir)
+    scrape = _scrape(spark, data_dir, layout)
     return crawl_audit.chain_stop_reasons(scrape.links, scrape.chains, scrape.pages)
 
 
-def unreachable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def unreachable_pages(spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Fetched listing pages whose books the scrape misses, because no chain reaches them."""
-    scrape = _scrape(spark, data_dir)
-    return crawl_audit.unreachable_pages(scrape.crawls, scrape.chains, scrape.pages)
+    scrape = _scrape(spark, data_dir, layout)
+    return crawl_audit.unreachable_pages(scrape.crawls, scrape.chains, scrape.pages, layout)
 
 
-def refetch_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+def refetch_frontier(spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
     """The addresses that a stopped or faulty crawl still has to fetch."""
-    scrape = _scrape(spark, data_dir)
+    scrape = _scrape(spark, data_dir, layout)
     fetches = read_table(spark, data_dir, "fetched_pages")
-    return crawl_audit.refetch_frontier(scrape.crawls, scrape.pages, fetches)
+    return crawl_audit.refetch_frontier(scrape.crawls, scrape.pages, fetches, layout)
 
 
-def card_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_field_coverage(spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
     """How often each card field is missing per shop, which shows where the markup has changed."""
-    return crawl_audit.card_field_coverage(_fetches(spark, data_dir))
+    return crawl_audit.card_field_coverage(_fetches(spark, data_dir), layout)
 
 
-def _scrape(spark: SparkSession, data_dir: str, quota: Quota = DEFAULT_QUOTA) -> Scrape:
-    return Scrape.read(spark, data_dir, quota, with_cards=False)
+def _scrape(spark: SparkSession, data_dir: str, layout: SiteLayout, quota: Quota = DEFAULT_QUOTA) -> Scrape:
+    return Scrape.read(spark, data_dir, quota, layout, with_cards=False)
 
 
 def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:

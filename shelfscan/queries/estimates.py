@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscan.operators import categorizing, estimation, sketches, titles
 from shelfscan.operators.cleaning import parse_fields
+from shelfscan.settings import DEFAULT_RULES, CleaningRules
 from shelfscan.sources.catalogue import Catalogue
 from shelfscan.sources.tables import read_table, spread
 
@@ -26,15 +27,15 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row's price, with failures filled by a model learned from the stored catalogue."""
-    estimated = estimation.estimate_prices(*_training_and_raw(spark, data_dir))
+    estimated = estimation.estimate_prices(*_training_and_raw(spark, data_dir, DEFAULT_RULES))
     return estimated.selectExpr(
         "row_id", "price_gbp AS parsed_price", "estimate", "coalesce(price_gbp, estimate) AS price_gbp"
     )
 
 
-def estimate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_ratings(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Every raw row's rating, with failures filled by a model learned from the stored catalogue."""
-    estimated = estimation.estimate_ratings(*_training_and_raw(spark, data_dir))
+    estimated = estimation.estimate_ratings(*_training_and_raw(spark, data_dir, rules), rules)
     return estimated.selectExpr("row_id", "rating AS parsed_rating", "estimate", "coalesce(rating, estimate) AS rating")
 
 
@@ -48,6 +49,6 @@ def match_title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return titles.match_title_variants(read_table(spark, data_dir, "raw_items"))
 
 
-def _training_and_raw(spark: SparkSession, data_dir: str) -> tuple[Catalogue, DataFrame]:
+def _training_and_raw(spark: SparkSession, data_dir: str, rules: CleaningRules) -> tuple[Catalogue, DataFrame]:
     books, raw = (spread(read_table(spark, data_dir, name)) for name in ("books", "raw_items"))
-    return Catalogue(books, read_table(spark, data_dir, "categories")), parse_fields(raw)
+    return Catalogue(books, read_table(spark, data_dir, "categories")), parse_fields(raw, rules)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfscan.plans.etl import save_input_reports
 from shelfscan.plans.outputs import Outputs
 from shelfscan.schemas import RAW_FIELDS
 from shelfscan.sources.csv_stage import save_stage
@@ -15,7 +16,7 @@ def csv_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     ``data_dir`` is a folder of CSV files, or a data folder whose ``raw_files`` table holds their text.
     """
     files = RawFiles.read(spark, data_dir)
-    Outputs.of(spark, data_dir, out_dir).save_table("rejected_input", files.rejected())
+    save_input_reports(files, Outputs.of(spark, data_dir, out_dir))
     return files.rows()
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfscan.operators import comparison, history, titles
 from shelfscan.operators.analytics import LIST_LENGTH
 from shelfscan.plans.outputs import Outputs
+from shelfscan.settings import DEFAULT_RULES, CleaningRules
 from shelfscan.sources.tables import read_table
 
 
@@ -13,28 +14,39 @@ def compare_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.compare_consecutive_scrapes(read_table(spark, data_dir, "raw_items"))
 
 
-def scrape_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def scrape_changes(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The books added, removed or changed between each shop's consecutive scrapes."""
-    return history.scrape_changes(read_table(spark, data_dir, "raw_items"))
+    return history.scrape_changes(read_table(spark, data_dir, "raw_items"), rules)
 
 
-def listing_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def listing_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
     """Saves the periods of constant price and stock of each shop's books, which a full refresh loses."""
-    periods = history.listing_history(read_table(spark, data_dir, "raw_items"))
+    periods = history.listing_history(read_table(spark, data_dir, "raw_items"), rules)
     return Outputs.of(spark, data_dir, out_dir).save_table("listing_history", periods)
 
 
-def top_n_per_shop_category(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH) -> DataFrame:
+def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's like-for-like price level from one weekly scrape to the next, starting at 100."""
+    return history.category_price_index(read_table(spark, data_dir, "raw_items"))
+
+
+def top_n_per_shop_category(
+    spark: SparkSession, data_dir: str, n: int = LIST_LENGTH, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
     """The best books per category of each shop's newest scrape, marking places that rest on filled values."""
-    return history.top_n_per_shop_category(read_table(spark, data_dir, "raw_items"), n)
+    return history.top_n_per_shop_category(read_table(spark, data_dir, "raw_items"), n, rules)
 
 
-def cheapest_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+def cheapest_offers(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The cheapest in-stock offer for each title across the shops' newest scrapes."""
-    return history.cheapest_offers(history.current_offers(read_table(spark, data_dir, "raw_items")))
+    return history.cheapest_offers(history.current_offers(read_table(spark, data_dir, "raw_items"), rules))
 
 
-def cheapest_offers_across_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def cheapest_offers_across_variants(
+    spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
     """The cheapest in-stock offer for each book, under whichever spelling or edition a shop lists it."""
-    offers = history.current_offers(read_table(spark, data_dir, "raw_items"))
+    offers = history.current_offers(read_table(spark, data_dir, "raw_items"), rules)
     return history.cheapest_offers(offers.withColumn("title_key", titles.title_key(offers["title"])), "title_key")

@@ -87,3 +87,21 @@ SELECT title, shop_id, row_id, price_gbp, count(DISTINCT shop_id) OVER (PARTITIO
 FROM parsed WHERE {IN_NEWEST_SCRAPE} AND title <> '' AND price_gbp IS NOT NULL AND in_stock
 QUALIFY row_number() OVER (PARTITION BY title ORDER BY price_gbp, row_id) = 1
 """
+
+CATEGORY_PRICE_INDEX = f"""
+WITH {PARSED},
+prices AS (
+    SELECT shop_id, title, category, scrape_no, arg_min(price_gbp, row_id) AS price
+    FROM parsed WHERE title <> '' AND category <> '' AND price_gbp > 0 AND isfinite(price_gbp) GROUP BY ALL
+),
+ratios AS (
+    SELECT category, scrape_no, count(*) AS n_listings, count(earlier) AS n_matched,
+           geomean(price / earlier) AS price_ratio
+    FROM prices
+    LEFT JOIN (SELECT shop_id, title, category, scrape_no + 1 AS scrape_no, price AS earlier FROM prices)
+    USING (shop_id, title, category, scrape_no)
+    GROUP BY ALL
+)
+SELECT *, 100 * coalesce(product(price_ratio) OVER (PARTITION BY category ORDER BY scrape_no), 1) AS price_index
+FROM ratios
+"""

@@ -1,15 +1,32 @@
 """The jobs that run from end to end and save every stage."""
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscan.operators import analytics
-from shelfscan.plans import etl, query_set, readback, resume
+from shelfscan.plans import audit, etl, query_set, readback, reprocess, resume
 from shelfscan.plans.outputs import Outputs
-from shelfscan.plans.scrape import Scrape, save_raw_stage
+from shelfscan.plans.scrape import Scrape, read_raw_stage, save_raw_stage
 from shelfscan.settings import DEFAULT_LAYOUT, DEFAULT_QUOTA, DEFAULT_RULES, CleaningRules, Quota, SiteLayout
 from shelfscan.sources.catalogue import Catalogue
-from shelfscan.sources.tables import read_table, spread
+from shelfscan.sources.folders import exists
+from shelfscan.sources.scratch import scratch_scope
+from shelfscan.sources.tables import read_table, table_path
+
+# Unless told otherwise, an audit and a reload try settings that accept more than the standard ones do.
+_LOWER_CASE_RATINGS = ("one", "two", "three", "four", "five")
+AUDIT_QUOTA = Quota(min_categories=4, min_rows=80)
+AUDIT_LAYOUT = SiteLayout(card="article", availability="p.availability")
+AUDIT_RULES = CleaningRules(
+    more_rating_words=_LOWER_CASE_RATINGS, more_out_of_stock_phrases=("sold out", "ask at the till")
+)
+RELOAD_RULES = CleaningRules(
+    more_rating_words=_LOWER_CASE_RATINGS,
+    more_in_stock_phrases=("instock",),
+    more_out_of_stock_phrases=("sold out", "pre-order"),
+)
 
 
 def run_etl(
@@ -20,9 +37,10 @@ def run_etl(
     rules: CleaningRules = DEFAULT_RULES,
     layout: SiteLayout = DEFAULT_LAYOUT,
     reuse: bool = False,
+    raw_stage: str | None = None,
 ) -> DataFrame:
     """Scrapes, cleans, loads, queries and cross-checks; gives each category's best books with the verdict."""
-    check = etl.run_etl(spark, data_dir, out_dir, quota, rules, layout, reuse).check
+    check = etl.run_etl(spark, data_dir, out_dir, quota, rules, layout, reuse, raw_stage).check
     return check.sql_ranking.withColumn("identical", F.lit(check.identical))
 
 
@@ -33,6 +51,38 @@ def run_etl_from_saved_raw(
     return analytics.join_categories(etl.run_etl_from_saved_raw(spark, data_dir, out_dir, rules).catalogue)
 
 
+def audit_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    quota: Quota = AUDIT_QUOTA,
+    rules: CleaningRules = AUDIT_RULES,
+    layout: SiteLayout = AUDIT_LAYOUT,
+) -> DataFrame:
+    """Saves the fate of every fetched card in a run with these settings: its book, or the step that loses it."""
+    outputs = Outputs.of(spark, data_dir, out_dir)
+    with scratch_scope(spark):
+        return outputs.save_table("card_audit", audit.trace_cards(Scrape.read(spark, data_dir, quota, layout), rules))
+
+
+def reprocess_raw_stage(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rules: CleaningRules = RELOAD_RULES,
+    old_rules: CleaningRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Loads saved raw rows into a new folder under new words; gives the books that this gains, loses or changes.
+
+    ``data_dir`` is a data folder with a ``raw_items`` table, or the ``raw`` folder that an earlier run saved.
+    """
+    outputs = Outputs.of(spark, data_dir, out_dir)
+    with scratch_scope(spark):
+        is_table = exists(spark, table_path(data_dir, "raw_items"))
+        raw = read_table(spark, data_dir, "raw_items") if is_table else read_raw_stage(spark, data_dir)
+        return reprocess.reprocess(raw, outputs, old_rules, rules)
+
+
 def scrape_catalogue(
     spark: SparkSession,
     data_dir: str,
@@ -57,7 +107,7 @@ def resume_raw_stage(
     return resume.resume_raw_stage(
         read_table(spark, data_dir, "raw_files"),
         read_table(spark, data_dir, "crawls"),
-        spread(read_table(spark, data_dir, "fetched_pages")),
+        read_table(spark, data_dir, "fetched_pages"),
         Outputs.of(spark, data_dir, out_dir),
         reuse,
         quota,
@@ -65,12 +115,23 @@ def resume_raw_stage(
     )
 
 
-def run_query_set(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Saves the results of the five standard SQL queries over the stored tables; gives the manifest."""
-    return query_set.run_query_set(Catalogue.read(spark, data_dir), Outputs.of(spark, data_dir, out_dir))
+def run_query_set(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, query_file: str | None = None
+) -> DataFrame:
+    """Saves the results of the five standard SQL queries, or of those in a file; gives the manifest.
+
+    In the file, each query follows a line ``-- name: <name>``. End that line in ``numbered`` to keep its order.
+    """
+    queries = query_set.STANDARD_QUERIES
+    if query_file is not None:
+        queries = query_set.parse_queries(Path(query_file).read_text(encoding="utf-8"))
+    outputs = Outputs.of(spark, data_dir, out_dir)
+    with scratch_scope(spark):
+        return query_set.run_query_set(Catalogue.read(spark, data_dir), outputs, queries)
 
 
 def readback_and_compare(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ranks each category's books with and without SQL, and gives both rankings with the verdict."""
     outputs = Outputs.of(spark, data_dir, out_dir)
-    return readback.readback_and_compare(Catalogue.read(spark, data_dir), outputs).side_by_side()
+    with scratch_scope(spark):
+        return readback.readback_and_compare(Catalogue.read(spark, data_dir), outputs).side_by_side()

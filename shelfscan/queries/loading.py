@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscan.concurrency import concurrently
 from shelfscan.operators import cleaning, modeling
 from shelfscan.plans.outputs import Outputs
 from shelfscan.settings import DEFAULT_RULES, CleaningRules
@@ -23,9 +22,9 @@ def load_tables(
         return modeling.normalize(_clean(spark, data_dir, rules)).save(outputs.folder).books
 
 
-def build_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_dimension(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The distinct categories of the rows that survive cleaning, keyed in name order."""
-    return modeling.build_dimension(_survivors(spark, data_dir))
+    return modeling.build_dimension(_survivors(spark, data_dir, rules))
 
 
 def build_fact(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -33,12 +32,15 @@ def build_fact(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAUL
     return modeling.normalize(_clean(spark, data_dir, rules)).books
 
 
-def extend_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def extend_dimension(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
     """Saves the stored categories together with the newly scraped ones, changing no existing key."""
     outputs = Outputs.of(spark, data_dir, out_dir)
     with scratch_scope(spark):
         stored = read_table(spark, data_dir, "categories")
-        return outputs.save_table("categories", modeling.extend_dimension(stored, _survivors(spark, data_dir)))
+        extended = modeling.extend_dimension(stored, _survivors(spark, data_dir, rules))
+        return outputs.save_table("categories", extended)
 
 
 def upsert_books(
@@ -51,16 +53,12 @@ def upsert_books(
     outputs = Outputs.of(spark, data_dir, out_dir)
     with scratch_scope(spark):
         merged = modeling.merge_into(Catalogue.read(spark, data_dir), _clean(spark, data_dir, rules))
-        books, _ = concurrently(
-            lambda: outputs.save_table("books", merged.books),
-            lambda: outputs.save_table("categories", merged.categories),
-        )
-    return books
+        return merged.save(outputs.folder, declared_only=False).books
 
 
 def _clean(spark: SparkSession, data_dir: str, rules: CleaningRules) -> DataFrame:
     return cleaning.clean_items(read_table(spark, data_dir, "raw_items"), rules)
 
 
-def _survivors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.drop_invalid_rows(cleaning.parse_fields(read_table(spark, data_dir, "raw_items")))
+def _survivors(spark: SparkSession, data_dir: str, rules: CleaningRules) -> DataFrame:
+    return cleaning.drop_invalid_rows(cleaning.parse_fields(read_table(spark, data_dir, "raw_items"), rules))

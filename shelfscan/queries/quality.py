@@ -3,27 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscan.operators import quality
+from shelfscan.settings import DEFAULT_RULES, CleaningRules
 from shelfscan.sources.tables import read_table
 
 
-def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaning_summary(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The parse failures of each field and the number of rows that cleaning drops."""
-    return quality.cleaning_summary(read_table(spark, data_dir, "raw_items"))
+    return quality.cleaning_summary(read_table(spark, data_dir, "raw_items"), rules)
 
 
-def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_counts(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """How many rows and categories were scraped, and how many rows survive cleaning."""
-    return quality.stage_counts(read_table(spark, data_dir, "raw_items"))
+    return quality.stage_counts(read_table(spark, data_dir, "raw_items"), rules)
 
 
-def scrape_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def scrape_quality_trend(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Each scrape's cleaning summary, and how its share of faulty rows moved since the previous one."""
-    return quality.scrape_quality_trend(read_table(spark, data_dir, "raw_items"))
+    return quality.scrape_quality_trend(read_table(spark, data_dir, "raw_items"), rules)
 
 
-def parse_failure_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_failure_values(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The distinct texts that the parsers reject, with their reach, as a guide to new parsing rules."""
-    return quality.parse_failure_values(read_table(spark, data_dir, "raw_items"))
+    return quality.parse_failure_values(read_table(spark, data_dir, "raw_items"), rules)
 
 
 def suspect_prices(spark: SparkSession, data_dir: str) -> DataFrame:

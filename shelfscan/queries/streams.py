@@ -5,25 +5,33 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfscan.operators.analytics import LIST_LENGTH
 from shelfscan.operators.cleaning import median_fill_values
 from shelfscan.plans.outputs import Outputs
-from shelfscan.settings import DEFAULT_QUOTA, DEFAULT_RULES, CleaningRules, Quota
+from shelfscan.settings import DEFAULT_LAYOUT, DEFAULT_QUOTA, DEFAULT_RULES, CleaningRules, Quota, SiteLayout
+from shelfscan.sources.raw_files import holds_file_table
 from shelfscan.sources.tables import read_table
-from shelfscan.streaming.arrivals import stream_fetches, stream_raw_files, stream_table
+from shelfscan.streaming.arrivals import stream_csv_paths, stream_fetches, stream_table
 from shelfscan.streaming.catalogue import CleanItems, RefreshShops, TopTitles, UpsertListings
-from shelfscan.streaming.files import IngestRawFiles
+from shelfscan.streaming.files import IngestCsvFolder, IngestRawFiles
 from shelfscan.streaming.monitors import HourlyCleaningSummary, QuotaProgress
 from shelfscan.streaming.pages import ExtractItems, FetchHealth, ScrapeCatalogue
 
 
-def stream_extract_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_extract_items(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, layout: SiteLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Appends the cards of arriving pages to a table, each fetch exactly once."""
-    return ExtractItems(spark, _folder(spark, data_dir, out_dir)).catch_up(stream_fetches(spark, data_dir))
+    return ExtractItems(spark, _folder(spark, data_dir, out_dir), layout).catch_up(stream_fetches(spark, data_dir))
 
 
 def stream_scrape_catalogue(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, quota: Quota = DEFAULT_QUOTA
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    quota: Quota = DEFAULT_QUOTA,
+    layout: SiteLayout = DEFAULT_LAYOUT,
 ) -> DataFrame:
     """Keeps each crawl's raw rows up to date while its pages arrive late, twice or out of order."""
-    job = ScrapeCatalogue(spark, _folder(spark, data_dir, out_dir), read_table(spark, data_dir, "crawls"), quota)
+    crawls = read_table(spark, data_dir, "crawls")
+    job = ScrapeCatalogue(spark, _folder(spark, data_dir, out_dir), crawls, quota, layout)
     return job.catch_up(stream_fetches(spark, data_dir))
 
 
@@ -35,7 +43,10 @@ def stream_fetch_health(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def stream_ingest_raw_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Appends the records of arriving raw CSV files to the raw table once; gives the ingest log."""
-    return IngestRawFiles(spark, _folder(spark, data_dir, out_dir)).catch_up(stream_raw_files(spark, data_dir))
+    folder = _folder(spark, data_dir, out_dir)
+    if holds_file_table(spark, data_dir):
+        return IngestRawFiles(spark, folder).catch_up(stream_table(spark, data_dir, "raw_files"))
+    return IngestCsvFolder(spark, folder, data_dir).catch_up(stream_csv_paths(spark, data_dir))
 
 
 def stream_clean_items(
@@ -53,21 +64,29 @@ def stream_refresh_shops(
     return RefreshShops(spark, _folder(spark, data_dir, out_dir), rules).catch_up(_raw(spark, data_dir))
 
 
-def stream_upsert_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_upsert_listings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
     """Keeps the last known price, rating and stock of every listing."""
-    return UpsertListings(spark, _folder(spark, data_dir, out_dir)).catch_up(_raw(spark, data_dir))
+    return UpsertListings(spark, _folder(spark, data_dir, out_dir), rules).catch_up(_raw(spark, data_dir))
 
 
 def stream_top_n_per_category(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, n: int = LIST_LENGTH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    n: int = LIST_LENGTH,
+    rules: CleaningRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Keeps a running list of the best-rated titles seen in each category."""
-    return TopTitles(spark, _folder(spark, data_dir, out_dir), n).catch_up(_raw(spark, data_dir))
+    return TopTitles(spark, _folder(spark, data_dir, out_dir), n, rules).catch_up(_raw(spark, data_dir))
 
 
-def stream_cleaning_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_cleaning_summary(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
     """Counts parse failures and dropped rows per hour of scraping."""
-    return HourlyCleaningSummary(spark, _folder(spark, data_dir, out_dir)).catch_up(_raw(spark, data_dir))
+    return HourlyCleaningSummary(spark, _folder(spark, data_dir, out_dir), rules).catch_up(_raw(spark, data_dir))
 
 
 def stream_quota_progress(

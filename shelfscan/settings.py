@@ -30,8 +30,8 @@ class Quota:
 class CleaningRules:
     """How raw text becomes typed values.
 
-    ``rate`` is rupees per pound. ``rating_words`` name the ratings from 1 upwards. The defaults fill a
-    field for which no row at all parses, so that there is no median.
+    ``rate`` is rupees per pound. ``rating_words`` name the ratings from 1 upwards, and so do
+    ``more_rating_words``. The defaults fill a field for which no row at all parses, so that there is no median.
     """
 
     rate: float = 105.5
@@ -40,6 +40,9 @@ class CleaningRules:
     out_of_stock_phrase: str = "out of stock"
     default_price: float = 0.0
     default_rating: int = 3
+    more_rating_words: tuple[str, ...] = ()
+    more_in_stock_phrases: tuple[str, ...] = ()
+    more_out_of_stock_phrases: tuple[str, ...] = ()
 
 
 DEFAULT_LAYOUT = SiteLayout()

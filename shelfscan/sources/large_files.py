@@ -6,35 +6,73 @@ outside quotes, and as if it began inside. A window over these few figures per c
 right, and how many records come before. Only the records that span chunks are put together by a shuffle.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscan.functions.csv_text import ends_inside_quotes, has_header, split_records
+from shelfscan.functions.csv_text import ends_inside_quotes, has_header, pieces_of, split_records
+from shelfscan.operators.lookup import Lookup
 from shelfscan.schemas import RAW_FIELDS, RECORD_KEY
 from shelfscan.sources.scratch import materialize
 
-LINES_PER_CHUNK = 10_000
-
 _CHUNK_KEY = ["file_id", "chunk"]
 
 
-def split_large_files(lines: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> tuple[DataFrame, DataFrame]:
-    """From a text scan by line feeds: the numbered records of the accepted files, and the ids of the others."""
-    chunks = materialize(_chunks(lines, lines_per_chunk))
-    contexts = materialize(_contexts(chunks))
-    refused = contexts.where("NOT accepted").select("file_id").distinct()
-    return _records(chunks.join(contexts.where("accepted"), _CHUNK_KEY)), refused
+@dataclass(frozen=True)
+class CsvSizes:
+    """How much of a file is held at once. The first two only shape the plan.
+
+    A record of more than ``record_bytes``, which is what an unclosed quote makes of a large file, is set aside.
+    Text that is set aside is stored in pieces of ``piece_chars``.
+    """
+
+    whole_file_bytes: int = 2**25
+    chunk_lines: int = 10_000
+    record_bytes: int = 2**25
+    piece_chars: int = 2**20
+
+
+DEFAULT_SIZES = CsvSizes()
+
+
+def split_large_files(lines: DataFrame, sizes: CsvSizes = DEFAULT_SIZES) -> tuple[DataFrame, DataFrame]:
+    """From a folder's scan by line feeds: the numbered records, and the pieces of refused files and long records."""
+    chunks = _as_in_the_file(materialize(_chunks(lines, sizes.chunk_lines)))
+    known = chunks.join(materialize(_contexts(chunks)), _CHUNK_KEY)
+    is_complete = ~F.col("is_partial") & (F.octet_length("text") <= sizes.record_bytes)
+    within_chunks = _fragments(known.where("accepted")).where(is_complete).select(*RECORD_KEY, "text")
+
+    doubtful = known.where(f"accepted AND (starts_inside OR ends_inside OR octet_length(text) > {sizes.record_bytes})")
+    partial = _fragments(doubtful).where(~is_complete)
+    refused = known.where("NOT accepted").selectExpr(*_CHUNK_KEY, "0L AS record_no", "text")
+    measured = _with_offsets(partial.drop("is_partial").union(refused))
+    fits = (F.col("record_no") > 0) & (F.col("total_bytes") <= sizes.record_bytes)
+    spanning = measured.where(fits).groupBy(*RECORD_KEY).agg(_joined_text("chunk").alias("record"))
+    parts = F.inline(pieces_of(F.col("text"), F.col("offset"), sizes.piece_chars))
+    cut = measured.where(~fits).select(*_CHUNK_KEY, F.nullifzero("record_no").alias("record_no"), parts)
+    return spanning.union(within_chunks), cut.groupBy(*RECORD_KEY, "piece_no").agg(_joined_text("chunk").alias("text"))
 
 
 def _chunks(lines: DataFrame, lines_per_chunk: int) -> DataFrame:
-    numbered = lines.selectExpr(
-        "_metadata.file_path AS file_id",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS line_no",
-        "concat(value, '\\n') AS text",
-    )
+    numbered = lines.selectExpr("*", "monotonically_increasing_id() AS line_no", "concat(value, '\\n') AS text")
     chunk = F.expr(f"struct(block, line_no DIV {lines_per_chunk} AS part)").alias("chunk")
-    return numbered.groupBy("file_id", chunk).agg(_joined_text("line_no").alias("text"))
+    n_bytes = F.sum(F.octet_length("text")).alias("n_bytes")
+    return numbered.groupBy("file_id", "file_size", chunk).agg(_joined_text("line_no").alias("text"), n_bytes)
+
+
+def _as_in_the_file(chunks: DataFrame) -> DataFrame:
+    """A scan by lines hides a byte order mark, of 3 bytes, and a missing last line feed. The file's size tells both."""
+    ends = chunks.groupBy("file_id").agg(
+        F.min("chunk")["part"].alias("first_part"),
+        F.max("chunk")["block"].alias("last_block"),
+        F.max("chunk")["part"].alias("last_part"),
+        (F.max("file_size") - F.sum("n_bytes")).alias("unseen"),
+    )
+    had_mark = "unseen > 0 AND chunk.block = 0 AND chunk.part = first_part"
+    had_no_line_feed = "unseen IN (-1, 2) AND chunk.block = last_block AND chunk.part = last_part"
+    text = f"concat(if({had_mark}, '\\uFEFF', ''), if({had_no_line_feed}, left(text, length(text) - 1), text)) AS text"
+    return Lookup(ends, ["file_id"]).join_to(chunks, ["chunk"]).selectExpr(*_CHUNK_KEY, text)
 
 
 def _contexts(chunks: DataFrame) -> DataFrame:
@@ -64,13 +102,16 @@ def _contexts(chunks: DataFrame) -> DataFrame:
     )
 
 
-def _records(chunks: DataFrame) -> DataFrame:
-    partial = _pieces(chunks.where("starts_inside OR ends_inside")).where("is_partial")
-    spanning = partial.groupBy(*RECORD_KEY).agg(_joined_text("chunk").alias("record"))
-    return spanning.union(_pieces(chunks).where("NOT is_partial").select(*RECORD_KEY, "text"))
+def _with_offsets(fragments: DataFrame) -> DataFrame:
+    """Adds where each fragment stands in its record, and the record's size. The window sees only their lengths."""
+    stored = materialize(fragments.withColumns({"n_chars": F.length("text"), "n_bytes": F.octet_length("text")}))
+    in_record = Window.partitionBy(*RECORD_KEY)
+    offset = (F.sum("n_chars").over(in_record.orderBy("chunk")) - F.col("n_chars")).alias("offset")
+    places = stored.select(*RECORD_KEY, "chunk", offset, F.sum("n_bytes").over(in_record).alias("total_bytes"))
+    return stored.join(places, [*RECORD_KEY, "chunk"])
 
 
-def _pieces(chunks: DataFrame) -> DataFrame:
+def _fragments(chunks: DataFrame) -> DataFrame:
     """What each chunk holds of each record after the header."""
     text = F.when(chunks["starts_inside"], _continued(chunks["text"])).otherwise(chunks["text"])
     split = chunks.withColumn("pieces", split_records(text)).drop("text").withColumn("n", F.size("pieces"))

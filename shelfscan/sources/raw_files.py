@@ -9,60 +9,72 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscan.functions.csv_text import field_value, has_header, has_more_fields_than, split_fields, split_records
+from shelfscan.functions import csv_text
 from shelfscan.schemas import RAW_FIELDS, RECORD_KEY
+from shelfscan.sources.csv_folder import CsvFolder
 from shelfscan.sources.folders import exists
-from shelfscan.sources.large_files import split_large_files
+from shelfscan.sources.large_files import DEFAULT_SIZES, CsvSizes, split_large_files
 from shelfscan.sources.tables import read_table, table_path
 
-CSV_FOLDER_OPTIONS = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
-MAX_WHOLE_FILE_BYTES = 32 * 1024**2
-
 
 @dataclass(frozen=True)
 class RawFiles:
-    """The numbered ``records`` of the accepted files, as text, and the ``refused`` files."""
+    """A ``listing`` of files, the numbered ``records`` of the accepted ones, and the pieces of ``unreadable`` text."""
 
+    listing: DataFrame
     records: DataFrame
-    refused: DataFrame
+    unreadable: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, location: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES) -> "RawFiles":
+    def read(cls, spark: SparkSession, location: str, sizes: CsvSizes = DEFAULT_SIZES) -> "RawFiles":
         """The files of the location's ``raw_files`` table, or else the CSV files at or below the location."""
         if holds_file_table(spark, location):
-            return cls.of_texts(read_table(spark, location, "raw_files"))
-        texts = as_file_rows(spark.read.text(location, wholetext=True, **CSV_FOLDER_OPTIONS))
-        lines = spark.read.text(location, lineSep="\n", **CSV_FOLDER_OPTIONS)
-        if lines.isEmpty():
+            return cls.of_texts(read_table(spark, location, "raw_files"), sizes=sizes)
+        folder = CsvFolder(spark, location)
+        files = cls.of_folder(folder, sizes).with_empty_files(folder.empty_files())
+        n_files, n_ids = files.listing.agg(F.count("*"), F.count_distinct("file_id")).first()
+        if n_files == 0:
             raise FileNotFoundError(f"there is neither a raw_files table nor a CSV file at {location}")
-        small = cls.of_texts(texts.where(F.col("n_bytes") <= max_whole_bytes))
-        large = lines.where(F.col("_metadata.file_size") > max_whole_bytes)
-        if large.isEmpty():
-            return small
-        records, refused = split_large_files(large)
-        return cls(small.records.union(records), small.refused.unionByName(refused, allowMissingColumns=True))
+        if n_ids < n_files:
+            raise ValueError(f"the paths of two files in {location} give the same id; rename one")
+        return files
+
+    @classmethod
+    def of_folder(cls, folder: CsvFolder, sizes: CsvSizes = DEFAULT_SIZES) -> "RawFiles":
+        """A large file is spread over tasks, and gives the same records and rejects as it would whole."""
+        is_small = F.col("file_size") <= sizes.whole_file_bytes
+        texts = folder.scan(wholetext=True).where(is_small).withColumnRenamed("value", "csv_text")
+        records, unreadable = _split_whole_files(texts, (), sizes)
+        if not (lines := folder.scan(lineSep="\n").where(~is_small)).isEmpty():
+            more_records, more_unreadable = split_large_files(lines, sizes)
+            records, unreadable = records.union(more_records), unreadable.union(more_unreadable)
+        return cls(folder.listing(), records, unreadable)
 
     @classmethod
-    def of_texts(cls, files: DataFrame, *kept: str) -> "RawFiles":
-        """From one row per file, with ``file_id`` and ``csv_text``. The ``kept`` columns stay on each record."""
-        exploded = files.select("file_id", *kept, F.posexplode(_body()).alias("position", "record"))
-        records = exploded.selectExpr("file_id", *kept, "position + 1L AS record_no", "record")
-        return cls(records, files.where(~is_accepted()).select("file_id", "csv_text"))
+    def of_texts(cls, files: DataFrame, *kept: str, sizes: CsvSizes = DEFAULT_SIZES) -> "RawFiles":
+        """From rows with ``file_id``, ``shop_id`` and ``csv_text``. The ``kept`` columns stay on each record."""
+        listing = files.selectExpr("file_id", "shop_id", "string(NULL) AS path")
+        return cls(listing, *_split_whole_files(files, kept, sizes))
+
+    def with_empty_files(self, listing: DataFrame) -> "RawFiles":
+        """Adds files without a byte, which no scan sees, as refused ones."""
+        refused = RawFiles.of_texts(listing.withColumn("csv_text", F.lit(""))).unreadable
+        return RawFiles(self.listing.union(listing).distinct(), self.records, self.unreadable.union(refused))
 
     def rows(self) -> DataFrame:
-        """The five fields of each record, null if missing or empty. An over-long record leaves a gap."""
+        """The five fields of each record, null if missing or empty. A rejected record leaves a gap."""
         fitting = self.records.where(~_is_over_long(F.col("record")))
-        split = fitting.withColumn("fields", split_fields(F.col("record")))
-        values = {name: field_value(F.get("fields", position)) for position, name in enumerate(RAW_FIELDS)}
+        split = fitting.withColumn("fields", csv_text.split_fields(F.col("record")))
+        values = {name: csv_text.field_value(F.get("fields", position)) for position, name in enumerate(RAW_FIELDS)}
         return split.withColumns(values).drop("record", "fields")
 
     def rejected(self) -> DataFrame:
-        """What :meth:`rows` passes over, and why. The text of a large refused file is not copied."""
-        bad_files = self.refused.selectExpr(
-            "file_id", "bigint(NULL) AS record_no", "'bad_header' AS reason", "csv_text AS text"
-        )
+        """All that :meth:`rows` passes over, and why. A text is its pieces in order of ``piece_no``."""
+        reason = "if(record_no IS NULL, 'bad_header', 'too_long') AS reason"
         bad_records = self.records.where(_is_over_long(F.col("record")))
-        return bad_files.union(bad_records.selectExpr(*RECORD_KEY, "'too_many_fields'", "record"))
+        return self.unreadable.selectExpr(*RECORD_KEY, reason, "piece_no", "text").union(
+            bad_records.selectExpr(*RECORD_KEY, "'too_many_fields'", "1L", "record")
+        )
 
 
 def holds_file_table(spark: SparkSession, location: str) -> bool:
@@ -70,40 +82,30 @@ def holds_file_table(spark: SparkSession, location: str) -> bool:
     return exists(spark, table_path(location, "raw_files"))
 
 
-def as_file_rows(texts: DataFrame) -> DataFrame:
-    """Whole text files as rows. The path is the ``file_id``, and a ``shop_id=<n>`` folder in it the shop."""
-    path = F.col("_metadata.file_path")
-    return texts.select(
-        path.alias("file_id"),
-        F.regexp_extract(path, r"/shop_id=(\d+)/", 1).try_cast("bigint").alias("shop_id"),
-        F.col("_metadata.file_size").alias("n_bytes"),
-        F.col("value").alias("csv_text"),
-    )
-
-
 def is_accepted() -> Column:
     """Whether a file starts with the header of the five raw fields."""
-    return has_header(F.col("csv_text"), RAW_FIELDS)
+    return csv_text.has_header(F.col("csv_text"), RAW_FIELDS)
+
 
+def _split_whole_files(files: DataFrame, kept: tuple[str, ...], sizes: CsvSizes) -> tuple[DataFrame, DataFrame]:
+    def records_of(some: DataFrame) -> DataFrame:
+        exploded = some.select("file_id", *kept, F.posexplode(_body()).alias("position", "record"))
+        return exploded.selectExpr("file_id", *kept, "position + 1L AS record_no", "record")
 
-def file_log(files: DataFrame) -> DataFrame:
-    """Per file: whether it is accepted, and how many of its records are loaded and rejected."""
-    verdicts = files.select(
-        "file_id", "shop_id", is_accepted().alias("accepted"), F.transform(_body(), _is_over_long).alias("long")
-    )
-    return verdicts.selectExpr(
-        "* EXCEPT (long)",
-        "bigint(size(array_remove(long, true))) AS n_loaded",
-        "bigint(size(array_remove(long, false))) AS n_rejected",
-    )
+    is_too_long = F.octet_length("record") > sizes.record_bytes
+    too_long = records_of(files.where(F.octet_length("csv_text") > sizes.record_bytes)).where(is_too_long)
+    refused = files.where(~is_accepted()).selectExpr("file_id", "bigint(NULL) AS record_no", "csv_text AS record")
+    pieces = F.inline(csv_text.pieces_of(F.col("record"), F.lit(0), sizes.piece_chars))
+    unreadable = refused.union(too_long.select(refused.columns)).select(*RECORD_KEY, pieces)
+    return records_of(files).where(~is_too_long), unreadable
 
 
 def _body() -> Column:
     """The records after the header; none if the file is not accepted."""
     text = F.col("csv_text")
     after_header = F.when(is_accepted() & text.contains("\n"), F.substr(text, F.instr(text, "\n")))
-    return split_records(after_header.otherwise(""))
+    return csv_text.split_records(after_header.otherwise(""))
 
 
 def _is_over_long(record: Column) -> Column:
-    return has_more_fields_than(record, len(RAW_FIELDS))
+    return csv_text.has_more_fields_than(record, len(RAW_FIELDS))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from shelfscan.schemas import TABLE_SCHEMAS
+from shelfscan.sources.csv_folder import CSV_FOLDER_OPTIONS
 from shelfscan.sources.folders import exists
-from shelfscan.sources.raw_files import CSV_FOLDER_OPTIONS, as_file_rows, holds_file_table
 from shelfscan.sources.tables import has_few_splits, read_table, table_path
 
 # A backlog is worked off in batches of this much input per core, each of which is saved on its own.
@@ -34,11 +34,11 @@ def stream_fetches(spark: SparkSession, data_dir: str, files_per_batch: int | No
     return fetches
 
 
-def stream_raw_files(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
-    """One row per arriving raw file: from the location's ``raw_files`` table, or else its CSV files."""
-    if holds_file_table(spark, location):
-        return stream_table(spark, location, "raw_files", files_per_batch)
-    return as_file_rows(_reader(spark, files_per_batch).text(location, wholetext=True, **CSV_FOLDER_OPTIONS))
+def stream_csv_paths(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
+    """The ``path`` of each CSV file that arrives at or below the location. No content is read."""
+    reader = _reader(spark, files_per_batch).format("binaryFile")
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return reader.load(location, schema=schema, **CSV_FOLDER_OPTIONS).where("length > 0").select("path")
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

@@ -4,15 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from shelfscan.concurrency import concurrently
 from shelfscan.operators.analytics import LIST_LENGTH, best_first
-from shelfscan.operators.cleaning import FillValues, clean_each_group, clean_parsed, drop_invalid_rows, parse_fields
-from shelfscan.operators.history import LISTING_KEY, newest_scrapes
+from shelfscan.operators.cleaning import FillValues, clean_parsed, clean_with_medians, drop_invalid_rows, parse_fields
+from shelfscan.operators.history import LISTING_KEY
+from shelfscan.operators.lookup import Lookup
+from shelfscan.operators.medians import exact_medians
 from shelfscan.operators.numbering import top_n
-from shelfscan.schemas import CLEAN_FIELDS, CLEAN_SCHEMA, RAW_FIELDS, RAW_SCHEMA, SCRAPE_KEY
+from shelfscan.schemas import CLEAN_FIELDS, CLEAN_SCHEMA, SCRAPE_KEY
 from shelfscan.settings import DEFAULT_RULES, CleaningRules
+from shelfscan.sources.scratch import materialize
 from shelfscan.streaming.job import StreamJob, for_each_batch
 from shelfscan.streaming.tables import KeyedTable
 
+_FILLED = ("price_gbp", "rating")
+
 
 class CleanItems(StreamJob):
     """Appends clean rows to a table. A stream's medians are not known in advance, so the fills are given."""
@@ -35,28 +41,46 @@ class CleanItems(StreamJob):
 class RefreshShops(StreamJob):
     """Keeps the clean rows of each shop's newest scrape.
 
-    A late row moves its scrape's medians. So the newest scrapes are also stored raw, and the shops that a
-    batch touches are cleaned again from there.
+    A late row moves its scrape's medians. So rows are stored once, with their failed fields still empty, and are
+    filled as they are read. A batch appends its rows, and updates its shops' counts of each price and rating and
+    the medians of those. A row of an older scrape writes nothing.
     """
 
-    _IDS = "row_id bigint, shop_id bigint, scrape_no int"
-
     def __init__(self, spark: SparkSession, out_dir: str, rules: CleaningRules = DEFAULT_RULES):
         super().__init__(spark, out_dir)
         self.rules = rules
-        self.raw = KeyedTable(spark, f"{out_dir}/newest_scrapes", f"{self._IDS}, {RAW_SCHEMA}", ["shop_id"])
-        self.clean = KeyedTable(spark, f"{out_dir}/catalogue", f"{self._IDS}, {CLEAN_SCHEMA}", ["shop_id"])
+        values = "shop_id bigint, scrape_no int, price_gbp double"
+        rows = f"{values}, rating int, row_id bigint, title string, category string, in_stock boolean"
+        self.rows = KeyedTable(spark, f"{out_dir}/parsed_rows", rows, ["shop_id"])
+        self.tally = KeyedTable(spark, f"{out_dir}/value_counts", f"{values}, rating int, n bigint", ["shop_id"])
+        self.medians = KeyedTable(spark, f"{out_dir}/medians", f"{values}, rating double", ["shop_id"])
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return for_each_batch(arrivals.select("row_id", *SCRAPE_KEY, *RAW_FIELDS), self._refresh)
-
-    def _refresh(self, rows: DataFrame, batch_id: int) -> None:
-        newest = self.raw.merge(rows, batch_id, newest_scrapes)
-        clean = clean_each_group(newest, ["shop_id"], self.rules).select("row_id", *SCRAPE_KEY, *CLEAN_FIELDS)
-        self.clean.replace(clean, batch_id, cleared=newest)
+        parsed = parse_fields(arrivals, self.rules).select(*SCRAPE_KEY, *_FILLED, "row_id", "title", "category", "in_stock")
+        return for_each_batch(parsed, self._refresh)
+
+    def _refresh(self, parsed: DataFrame, batch_id: int) -> None:
+        parsed = materialize(parsed)
+        stored = self.medians.rows_of(parsed.select("shop_id"), batch_id).selectExpr("shop_id", "scrape_no AS stored_no")
+        newest = parsed.groupBy("shop_id").agg(F.max("scrape_no").alias("scrape_no")).join(stored, "shop_id", "left")
+        live = Lookup(newest.where("stored_no IS NULL OR stored_no <= scrape_no"), SCRAPE_KEY)
+        current = live.join_to(parsed, ["row_id"], "left_semi")
+        values = current.selectExpr(*SCRAPE_KEY, "stack(2, price_gbp, NULL, NULL, rating) AS (price_gbp, rating)")
+
+        def count_values(both: DataFrame) -> DataFrame:
+            counts = both.groupBy(*SCRAPE_KEY, *_FILLED).agg(F.sum("n").alias("n"))
+            return live.join_to(counts, _FILLED, "left_semi")
+
+        tally, _ = concurrently(
+            lambda: self.tally.merge(values.withColumn("n", F.lit(1)), batch_id, count_values),
+            lambda: self.rows.add(drop_invalid_rows(current), batch_id, live.table.where("stored_no < scrape_no")),
+        )
+        medians = exact_medians(tally, _FILLED, ["shop_id"], copies="n")
+        self.medians.replace(live.table.drop("stored_no").join(medians, "shop_id", "left"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.clean.read()
+        clean = clean_with_medians(self.rows.read(), self.medians.read(), SCRAPE_KEY, self.rules, "inner")
+        return clean.select("row_id", *SCRAPE_KEY, *CLEAN_FIELDS)
 
 
 class UpsertListings(StreamJob):

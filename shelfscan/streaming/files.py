@@ -1,16 +1,20 @@
-"""The job over the stream of saved raw CSV files."""
+"""The jobs over the stream of saved raw CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfscan.concurrency import concurrently
-from shelfscan.sources.raw_files import RawFiles, file_log
+from shelfscan.sources.csv_folder import CsvFolder
+from shelfscan.sources.large_files import DEFAULT_SIZES, CsvSizes
+from shelfscan.sources.raw_files import RawFiles
+from shelfscan.sources.scratch import materialize
 from shelfscan.streaming.job import StreamJob, for_each_batch
 from shelfscan.streaming.tables import AppendedTable
 
 
 class IngestRawFiles(StreamJob):
-    """Appends each file's records to the raw table once, sets the rejects aside and logs every file."""
+    """From rows that hold a file each: appends its records to the raw table once, sets rejects aside and logs it."""
 
     SCHEMA = "file_id bigint, shop_id bigint, accepted boolean, n_loaded bigint, n_rejected bigint"
 
@@ -23,15 +27,41 @@ class IngestRawFiles(StreamJob):
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         return for_each_batch(arrivals, self._ingest)
 
-    def _ingest(self, files: DataFrame, batch_id: int) -> None:
-        """The log comes last, so it never names a file whose records are not stored."""
-        split = RawFiles.of_texts(files)
-        concurrently(
-            lambda: self.raw.append(split.rows(), batch_id),
-            lambda: self.rejected.append(split.rejected(), batch_id),
+    def _files_of(self, arrivals: DataFrame, batch_id: int) -> RawFiles:
+        return RawFiles.of_texts(arrivals)
+
+    def _ingest(self, arrivals: DataFrame, batch_id: int) -> None:
+        """The log comes last and counts what was stored, so it never names a file whose records are missing."""
+        files = self._files_of(arrivals, batch_id)
+        loaded, rejected = concurrently(
+            lambda: self.raw.append(files.rows(), batch_id),
+            lambda: self.rejected.append(files.rejected(), batch_id),
+        )
+        fates = rejected.where("piece_no = 1").selectExpr("file_id", "if(record_no IS NULL, 'refused', 'rejected') AS fate")
+        counts = fates.union(loaded.selectExpr("file_id", "'loaded'")).groupBy("file_id").agg(
+            *(F.count_if(F.col("fate") == fate).alias(f"n_{fate}") for fate in ("refused", "loaded", "rejected"))
         )
-        self.log.append(file_log(files), batch_id)
+        entries = files.listing.join(counts, "file_id", "left").fillna(0, counts.columns[1:])
+        columns = "file_id", "shop_id", "n_refused = 0 AS accepted", "n_loaded", "n_rejected", "path"
+        self.log.append(entries.selectExpr(*columns), batch_id)
 
     def result(self) -> DataFrame:
         log = self.log.read()
-        return self.spark.createDataFrame([], self.SCHEMA) if log is None else log
+        return self.spark.createDataFrame([], self.SCHEMA) if log is None else log.drop("path")
+
+
+class IngestCsvFolder(IngestRawFiles):
+    """The same from the paths that arrive in a folder. They are read as in a batch job, large files by many tasks."""
+
+    def __init__(self, spark: SparkSession, out_dir: str, location: str, sizes: CsvSizes = DEFAULT_SIZES):
+        super().__init__(spark, out_dir)
+        self.location, self.sizes = location, sizes
+
+    def _files_of(self, arrivals: DataFrame, batch_id: int) -> RawFiles:
+        """An empty file starts a batch but is no row of it, so each batch also takes the empty ones not yet logged."""
+        spark = arrivals.sparkSession
+        empty = CsvFolder(spark, self.location).empty_files()
+        if (logged := self.log.read(before=batch_id)) is not None:
+            empty = empty.join(logged, "file_id", "left_anti")
+        arrived = CsvFolder(spark, self.location, [row.path for row in arrivals.collect()])
+        return RawFiles.of_folder(arrived, self.sizes).with_empty_files(materialize(empty))

@@ -17,8 +17,9 @@ from shelfscan.operators.extraction import (
     was_served,
 )
 from shelfscan.plans.scrape import Scrape
-from shelfscan.schemas import CARD_FIELDS, CARD_SCHEMA, RAW_SCHEMA
+from shelfscan.schemas import CARD_FIELDS, CARD_SCHEMA, PAGE_KEY, RAW_SCHEMA
 from shelfscan.settings import DEFAULT_LAYOUT, DEFAULT_QUOTA, Quota, SiteLayout
+from shelfscan.sources.scratch import materialize
 from shelfscan.streaming.job import StreamJob, for_each_batch
 from shelfscan.streaming.tables import KeyedTable
 
@@ -85,7 +86,7 @@ class ScrapeCatalogue(StreamJob):
     """Keeps each crawl's raw rows up to date.
 
     Any page can lengthen a chain, move the quota's cut or withdraw rows. So the parsed pages are stored, and
-    the crawls that a batch touches are scraped again from them. No page is parsed twice.
+    the crawls that get a new page or a later attempt are scraped again from them. A redelivery writes nothing.
     """
 
     SCHEMA = f"crawl_id bigint, row_no bigint, {RAW_SCHEMA}"
@@ -100,15 +101,21 @@ class ScrapeCatalogue(StreamJob):
     ):
         super().__init__(spark, out_dir)
         self.crawls, self.quota, self.layout = crawls, quota, layout
-        self.pages = KeyedTable(spark, f"{out_dir}/parsed_pages", PARSED_PAGE_SCHEMA, ["crawl_id"])
+        self.pages = KeyedTable(spark, f"{out_dir}/parsed_pages", PARSED_PAGE_SCHEMA, PAGE_KEY)
         self.rows = KeyedTable(spark, f"{out_dir}/raw", self.SCHEMA, ["crawl_id"])
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         return for_each_batch(parse_pages(arrivals, self.layout), self._scrape_again)
 
     def _scrape_again(self, parsed: DataFrame, batch_id: int) -> None:
-        pages = self.pages.merge(parsed, batch_id, last_attempts)
-        self.rows.replace(Scrape(self.crawls, pages, self.quota, self.layout).rows(), batch_id, cleared=pages)
+        arrived = materialize(last_attempts(parsed))
+        stored = self.pages.rows_of(arrived.select(*PAGE_KEY), batch_id).selectExpr(*PAGE_KEY, "fetch_id AS stored_id")
+        later = arrived.join(stored, list(PAGE_KEY), "left").where("stored_id IS NULL OR stored_id < fetch_id")
+        changed = self.pages.replace(later.drop("stored_id"), batch_id).select("crawl_id")
+        if changed.isEmpty():
+            return
+        pages = self.pages.rows_of(changed, batch_id + 1)
+        self.rows.replace(Scrape(self.crawls, pages, self.quota, self.layout).rows(), batch_id, cleared=changed)
 
     def result(self) -> DataFrame:
         return self.rows.read()

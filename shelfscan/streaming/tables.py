@@ -6,13 +6,13 @@ that is run again after a stop gives the same table, and readers never see a fol
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscan.operators.lookup import Lookup
-from shelfscan.sources.folders import complete_folders, numbers_after
+from shelfscan.sources.folders import complete_folders, locate, numbers_after, size_in_bytes
 from shelfscan.sources.scratch import materialize
 from shelfscan.sources.tables import save_table
 
@@ -26,23 +26,28 @@ class AppendedTable:
     spark: SparkSession
     folder: str
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Saves the rows of one batch."""
-        save_table(rows, f"{self.folder}/batch={batch_id}")
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Saves the rows of one batch, and reads them back."""
+        return save_table(rows, f"{self.folder}/batch={batch_id}")
 
-    def read(self) -> DataFrame | None:
-        """The rows of all batches, or None before the first one."""
-        paths = [f"{self.folder}/{name}" for name in complete_folders(self.spark, self.folder)]
+    def read(self, before: float = math.inf) -> DataFrame | None:
+        """The rows of all batches, or of those before one; None if there is no such batch."""
+        numbers = numbers_after("batch=", complete_folders(self.spark, self.folder))
+        paths = [f"{self.folder}/batch={number}" for number in numbers if number < before]
         return self.spark.read.parquet(*paths) if paths else None
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table in which each batch replaces all rows of the keys that it touches. Keys are never null.
+    """A table in which a batch replaces all rows of some keys, or adds rows to them. Keys are never null.
 
-    A batch writes just those rows. Every ``snapshot_every`` batches, the current rows are copied into a
-    snapshot, which stands for all earlier folders. It is sorted by key, so that a batch can skip most of it, and
-    then by a hash of the row, so that a hot key is spread over several files.
+    A batch writes just those rows. After ``snapshot_every`` batches that together have a quarter of the table's
+    size, or after the square of that many, the current rows are copied into a snapshot, which stands for all
+    earlier folders. It is sorted by key, so that a batch can skip most of it, and then by a hash of the row, so
+    that a hot key is spread over several files.
+
+    Folders that this object wrote are removed once two snapshots have superseded them, so a slow reader can
+    finish. Those of an earlier run are left alone; :meth:`superseded` lists them.
     """
 
     spark: SparkSession
@@ -50,31 +55,63 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     snapshot_every: int = 16
+    _written: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def read(self) -> DataFrame:
         """The current rows."""
         return self._current(self._folders())
 
+    def rows_of(self, keys: DataFrame, before: int) -> DataFrame:
+        """The rows that some keys had before a batch. ``keys`` has the first key columns, or all of them."""
+        if not (earlier := self._folders(before)):
+            return self._current([])
+        return self._current(earlier, Lookup(keys.distinct(), keys.columns))
+
     def replace(self, rows: DataFrame, batch_id: int, cleared: DataFrame | None = None) -> DataFrame:
         """Saves the rows in place of those with their keys or with the ``cleared`` keys, and reads them back."""
-        earlier = self._folders(before=batch_id)
-        if len(earlier) > self.snapshot_every:
+        return self._save(_stamped(rows, batch_id), batch_id, cleared).select(rows.columns)
+
+    def add(self, rows: DataFrame, batch_id: int, cleared: DataFrame | None = None) -> None:
+        """Saves the rows beside the stored ones, of which only those with the ``cleared`` keys go."""
+        self._save(_stamped(rows, batch_id, adds=True), batch_id, cleared)
+
+    def merge(self, arrivals: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replaces the rows of the arrivals' keys with what ``combine`` makes of old and new rows together."""
+        if self._folders(before=batch_id):
+            arrivals = materialize(arrivals)
+            arrivals = arrivals.unionByName(self.rows_of(arrivals.select(*self.keys), batch_id))
+        return self.replace(combine(arrivals), batch_id)
+
+    def superseded(self) -> list[str]:
+        """The folders from before the last snapshot but one. Neither a reader nor a repeated batch needs them."""
+        names = complete_folders(self.spark, self.folder)
+        limit = max(numbers_after("before-", names)[:-1], default=0)
+        kinds = ("before-", "batch-")
+        return [f"{self.folder}/{kind}{n}" for kind in kinds for n in numbers_after(kind, names) if n < limit]
+
+    def _save(self, entries: DataFrame, batch_id: int, cleared: DataFrame | None) -> DataFrame:
+        if self._needs_snapshot(earlier := self._folders(before=batch_id)):
             current = self._current(earlier)
             by_key = current.orderBy(*self.keys, F.xxhash64(*current.columns))
-            save_table(_stamped(by_key, batch_id - 1), f"{self.folder}/before-{batch_id}")
-        entries = _stamped(rows, batch_id)
+            self._write(_stamped(by_key, batch_id - 1), f"before-{batch_id}")
+            for path in self._written.intersection(self.superseded()):
+                file_system, location = locate(self.spark, path)
+                file_system.delete(location, True)
+                self._written.remove(path)
         if cleared is not None:
             markers = _stamped(cleared.select(*self.keys).distinct(), batch_id, is_row=False)
             entries = entries.unionByName(markers, allowMissingColumns=True)
-        return save_table(entries, f"{self.folder}/batch-{batch_id}").where("_is_row").select(rows.columns)
+        return self._write(entries, f"batch-{batch_id}").where("_is_row")
 
-    def merge(self, arrivals: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Replaces the rows of the arrivals' keys with what ``combine`` makes of old and new rows together."""
-        if earlier := self._folders(before=batch_id):
-            arrivals = materialize(arrivals)
-            touched = Lookup(arrivals.select(*self.keys).distinct(), self.keys)
-            arrivals = arrivals.unionByName(self._current(earlier, touched))
-        return self.replace(combine(arrivals), batch_id)
+    def _write(self, entries: DataFrame, name: str) -> DataFrame:
+        self._written.add(f"{self.folder}/{name}")
+        return save_table(entries, f"{self.folder}/{name}")
+
+    def _needs_snapshot(self, folders: list[str]) -> bool:
+        if len(folders) <= self.snapshot_every:
+            return False
+        base, *changes = (size_in_bytes(self.spark, folder) for folder in folders)
+        return 4 * sum(changes) >= base or len(changes) >= self.snapshot_every**2
 
     def _folders(self, before: float = math.inf) -> list[str]:
         """The newest snapshot and the batches since, oldest first."""
@@ -90,13 +127,15 @@ class KeyedTable:
         if only is not None:
             rows = only.join_to(rows.where(_scan_filter(only)), rows.columns, "left_semi")
         if len(folders) > 1:
-            changes = self._entries(folders[1:]).groupBy(*self.keys).agg(F.max("_batch").alias("_last"))
+            replacing = self._entries(folders[1:]).where("_adds IS NOT TRUE")
+            changes = replacing.groupBy(*self.keys).agg(F.max("_batch").alias("_last"))
             rows = Lookup(changes, self.keys).join_to(rows, rows.columns, "left")
-            rows = rows.where("_last IS NULL OR _last = _batch")
-        return rows.select(entries.drop("_batch", "_is_row").columns)
+            rows = rows.where("_last IS NULL OR _last <= _batch")
+        return rows.select(entries.drop("_batch", "_is_row", "_adds").columns)
 
     def _entries(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(f"{self.schema}, _batch bigint, _is_row boolean").parquet(*folders)
+        schema = f"{self.schema}, _batch bigint, _is_row boolean, _adds boolean"
+        return self.spark.read.schema(schema).parquet(*folders)
 
 
 def _scan_filter(wanted: Lookup) -> Column:
@@ -107,5 +146,5 @@ def _scan_filter(wanted: Lookup) -> Column:
     return key.between(*wanted.table.agg(F.min(key), F.max(key)).first())
 
 
-def _stamped(rows: DataFrame, batch_id: int, is_row: bool = True) -> DataFrame:
-    return rows.withColumns({"_batch": F.lit(batch_id).cast("bigint"), "_is_row": F.lit(is_row)})
+def _stamped(rows: DataFrame, batch_id: int, is_row: bool = True, adds: bool = False) -> DataFrame:
+    return rows.withColumns({"_batch": F.lit(batch_id).cast("bigint"), "_is_row": F.lit(is_row), "_adds": F.lit(adds)})

@@ -2,6 +2,8 @@
 
 from html import escape
 
+from tests.support import at
+
 BASE_URL = "http://shop.example/"
 
 
@@ -24,3 +26,16 @@ def next_link(href):
 def sidebar(*links):
     items = "".join(f"<li>{_anchor(escape(name), href)}</li>" for name, href in links)
     return f'<div class="side_categories"><ul><li><a href="all.html">All</a><ul>{items}</ul></li></ul></div>'
+
+
+def fetches_of(crawl_id, pages):
+    """Served fetches of ``(path, html)`` pairs, with ids from ten times the crawl's."""
+    numbered = enumerate(pages, start=10 * crawl_id)
+    return [(n, crawl_id, 1, BASE_URL + path, 200, at(0), html) for n, (path, html) in numbered]
+
+
+def one_crawl():
+    """Tables with a nameless category, and a category of two books, one in words that are not standard."""
+    maps = card("A") + card("B", "£30.00", "five", "Sold out")
+    pages = [("index.html", sidebar(("", "1"), ("Maps", "2"))), ("catalogue/1", card("N")), ("catalogue/2", maps)]
+    return {"crawls": [(1, 1, BASE_URL, at(0))], "fetched_pages": fetches_of(1, pages)}

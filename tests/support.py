@@ -100,7 +100,7 @@ def assert_same_table(frame, expected):
     """Equal names, types and rows. Only means may differ in their last digits, as sums have no fixed order."""
     actual = frame.toArrow()
     assert [(field.name, field.type) for field in actual.schema] == [(f.name, f.type) for f in expected.schema]
-    means = [name for name in actual.column_names if name.startswith("mean_")]
+    means = [name for name in actual.column_names if name.startswith(("mean_", "price_ratio", "price_index"))]
     order = [(name, "ascending") for name in actual.column_names if name not in means]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     assert actual.num_rows == expected.num_rows

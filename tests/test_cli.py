@@ -3,6 +3,7 @@
 import pytest
 
 from shelfscan.cli import COMMANDS, main
+from tests.shop_pages import one_crawl
 from tests.support import assert_rows, at, write_tables
 
 
@@ -18,3 +19,45 @@ def test_options_reach_the_job_and_its_reports_are_printed(spark, tmp_path, caps
     main(["clean_items", data_dir, *options, "--save", f"{tmp_path}/saved"])
     assert_rows(spark.read.parquet(f"{tmp_path}/saved"), [(1, "T", "C", 3.0, 2, True, 6.0)])
     assert "cleaning_summary" in capsys.readouterr().out
+
+
+def test_a_saved_stage_is_run_again_into_new_folders(spark, tmp_path, caplog):
+    data_dir, stage = write_tables(tmp_path / "in", **one_crawl()), f"{tmp_path}/first/raw"
+    main(["scrape_catalogue", data_dir, "--min-categories", "2", "--min-rows", "1", "--out-dir", f"{tmp_path}/first"])
+    main(["run_etl", f"{tmp_path}/no-pages", "--raw-stage", stage, "--out-dir", f"{tmp_path}/second"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/second/books.parquet").select("title"), [("A",)])
+
+    main(["reprocess_raw_stage", stage, "--in-stock-phrase", "on hand", "--out-dir", f"{tmp_path}/third"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/third/books.parquet"), [(1, "B", 30.0, 3165.0, 5, 0, 1)])
+    differences = [
+        (2, "lost", "A", "Maps", 10.0, 1, None, 3, None, 1, None),
+        (3, "gained", "B", "Maps", 30.0, None, 1, None, 5, None, 0),
+    ]
+    assert_rows(spark.read.parquet(f"{tmp_path}/third/differences.parquet"), differences)
+
+    main(["run_etl_from_saved_raw", stage])
+    assert "gave a row" in caplog.text
+
+
+def test_named_queries_come_from_a_file(spark, awkward_dir, tmp_path):
+    ordered = "SELECT category_id FROM categories WHERE category_id < 3\nORDER BY category_id DESC;"
+    (tmp_path / "mine.sql").write_text(f"-- name: one\nSELECT 1 AS n;\n\n-- name: ids numbered\n{ordered}\n")
+    main(["run_query_set", awkward_dir, "--query-file", f"{tmp_path}/mine.sql", "--out-dir", f"{tmp_path}/out"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/results/one.parquet"), [(1,)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/results/ids.parquet"), [(1, 2), (2, 1)])
+
+
+@pytest.mark.parametrize(
+    ("command", "options", "column", "values"),
+    [
+        ("card_field_coverage", ["--price", "p.cost"], "no_price", [3]),
+        ("stream_extract_items", ["--price", "h3"], "price", ["More"] * 3),
+        ("follow_pagination", ["--card", "p"], "n_items", [3, 6]),
+        ("cleaning_summary", ["--more-rating-words", "Un"], "rating_failures", [0]),
+    ],
+)
+def test_selectors_and_words_reach_single_steps(spark, tmp_path, command, options, column, values):
+    raw_items = [(1, 1, 1, at(0), "T", "£3", "Un", "In stock", "C")]
+    data_dir = write_tables(tmp_path / "in", raw_items=raw_items, **one_crawl())
+    main([command, data_dir, *options, "--save", f"{tmp_path}/saved"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/saved").select(column), [(value,) for value in values])

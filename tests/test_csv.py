@@ -3,6 +3,9 @@
 import csv
 import itertools
 import random
+from collections import defaultdict
+from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from hypothesis import given
@@ -10,8 +13,10 @@ from hypothesis import strategies as st
 
 from shelfscan.queries import files, streams
 from shelfscan.sources.csv_stage import read_stage, save_stage
-from shelfscan.sources.large_files import split_large_files
+from shelfscan.sources.large_files import CsvSizes
 from shelfscan.sources.raw_files import RawFiles
+from shelfscan.streaming.arrivals import stream_csv_paths
+from shelfscan.streaming.files import IngestCsvFolder
 from tests.brute_force import HEADER, csv_records, csv_rows
 from tests.support import assert_rows, at, read_dicts, rows_of, session_settings, table
 
@@ -57,7 +62,7 @@ def test_the_scan_agrees_with_the_csv_module_and_sets_the_rest_aside(spark, data
     for file_id, text in texts.items():
         records = enumerate(csv_records(text) or [], 1)
         rejected += [(file_id, n, "too_many_fields") for n, record in records if len(record) > 5]
-    assert_rows(spark.read.parquet(f"{tmp_path}/rejected_input.parquet").drop("text"), rejected)
+    assert_rows(spark.read.parquet(f"{tmp_path}/rejected_input.parquet").drop("piece_no", "text"), rejected)
 
 
 def test_the_ingest_log_counts_each_file(spark, data_dir):
@@ -84,42 +89,76 @@ def test_a_huge_field_is_read_whole(spark):
 
 
 def test_a_folder_of_files_is_scanned_like_a_table_of_them(spark, tmp_path):
-    (tmp_path / "shop_id=7").mkdir()
-    (tmp_path / "shop_id=7/a.csv").write_bytes(f'\N{BYTE ORDER MARK}{HEADER}\r\n"A,\r\nB",£1\r\n\r\nC'.encode())
-    (tmp_path / "b.csv").write_text(f"{HEADER}\nD,,One")
-    (tmp_path / "c.csv").write_text("no header\n")
-    (tmp_path / "notes.txt").write_text(f"{HEADER}\nnot a raw file")
+    inbox, out_dir = tmp_path / "in box", str(tmp_path / "out")
+    (inbox / "shop_id=7").mkdir(parents=True)
+    (inbox / "shop_id=7/a.csv").write_bytes(f'\N{BYTE ORDER MARK}{HEADER}\r\n"A,\r\nB",£1\r\n\r\nC'.encode())
+    (inbox / "b [1%] é.csv").write_text(f"{HEADER}\nD,,One")
+    (inbox / "c.csv").write_text("no header\n")
+    (inbox / "empty.csv").touch()
+    (inbox / "notes.txt").write_text(f"{HEADER}\nnot a raw file")
 
-    records = files.csv_scan(spark, str(tmp_path))
-    named = records.selectExpr("substring_index(file_id, '/', -1)", "record_no", "title", "price", "star_rating")
-    expected = [("a.csv", 1, "A,\r\nB", "£1", None), ("a.csv", 2, "C", None, None), ("b.csv", 1, "D", None, "One")]
-    assert_rows(named, expected)
-    assert_rows(streams.stream_ingest_raw_files(spark, str(tmp_path)).select("shop_id"), [(7,), (None,), (None,)])
+    records = files.csv_scan(spark, str(inbox), out_dir)
+    names = spark.read.parquet(f"{out_dir}/input_files.parquet").selectExpr("file_id", "left(path, 1) AS name")
+    named = records.join(names, "file_id").select("name", "record_no", "title", "price", "star_rating")
+    assert_rows(named, [("s", 1, "A,\r\nB", "£1", None), ("s", 2, "C", None, None), ("b", 1, "D", None, "One")])
+    rejected = spark.read.parquet(f"{out_dir}/rejected_input.parquet").join(names, "file_id")
+    assert_rows(rejected.select("name", "text"), [("c", "no header\n"), ("e", "")])
+
+    log = streams.stream_ingest_raw_files(spark, str(inbox))
+    logged = log.join(names, "file_id").select("name", "shop_id", "accepted")
+    assert_rows(logged, [("s", 7, True), ("b", None, True), ("c", None, False), ("e", None, False)])
+    assert records.dtypes[0] == log.dtypes[0] == ("file_id", "bigint")
+
+    before = rows_of(records)
+    (inbox / "0.csv").write_text(HEADER)
+    assert_rows(files.csv_scan(spark, str(inbox)), before)
+
+
+SMALL_PIECES = CsvSizes(record_bytes=200, piece_chars=70)
 
 
 @pytest.fixture(scope="module")
 def messy_folder(tmp_path_factory, awkward_dir):
-    """Well-formed files, and files in which quotes and line breaks fall at random."""
-    folder, rng = tmp_path_factory.mktemp("messy"), random.Random(4)
+    """Well-formed files, files with odd beginnings and ends, and files with quotes and line breaks at random."""
+    folder, rng, mark = tmp_path_factory.mktemp("messy"), random.Random(4), "\N{BYTE ORDER MARK}"
     texts = [file["csv_text"][:3000] for file in read_dicts(awkward_dir, "raw_files") if file["csv_text"]]
     for quotes in range(1, 30):
-        body = rng.choices(['"', ",", "\n", "\r\n", "é"], [quotes, 10, 15, 5, 20], k=600)
+        body = rng.choices(['"', ",", "\n", "\r\n", "\r", "é"], [quotes, 10, 15, 5, 1, 20], k=600)
         texts.append(f"{HEADER}\n{''.join(body)}")
+    ends = ["", "\n", "\r", "\r\n", "\n\r", ',"open', ',"open\n', ',"never closed' + "\né,b" * 300]
+    texts += [f"{mark * n}{HEADER}\nA,£1,One,In stock,Maps\nB{end}" for n in range(3) for end in ends]
+    texts += [f"{mark}{HEADER}\r", "no header\n" * 50, ""]
     for n, text in enumerate(texts):
-        (folder / f"{n}.csv").write_bytes(f"{text}\n".encode())
+        (folder / f"{n}.csv").write_bytes(text.encode())
     return str(folder)
 
 
-def test_files_that_are_spread_over_tasks_give_what_they_give_whole(spark, messy_folder):
-    whole = RawFiles.read(spark, messy_folder)
+@pytest.mark.parametrize("chunk_lines", [1, 3, 10_000])
+def test_files_that_are_spread_over_tasks_give_what_they_give_whole(spark, messy_folder, chunk_lines):
+    whole = RawFiles.read(spark, messy_folder, SMALL_PIECES)
     small_splits = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}
     with session_settings(spark, small_splits):
-        spread = RawFiles.read(spark, messy_folder, max_whole_bytes=48)
-    assert_rows(spread.rows(), rows_of(whole.rows()))
-    assert_rows(spread.rejected().drop("text"), rows_of(whole.rejected().drop("text")))
-
-
-@pytest.mark.parametrize("lines_per_chunk", [1, 3])
-def test_records_may_span_any_number_of_chunks(spark, messy_folder, lines_per_chunk):
-    records, _ = split_large_files(spark.read.text(messy_folder, lineSep="\n"), lines_per_chunk)
-    assert_rows(records, rows_of(RawFiles.read(spark, messy_folder).records))
+        spread = RawFiles.read(spark, messy_folder, replace(SMALL_PIECES, whole_file_bytes=9, chunk_lines=chunk_lines))
+    assert_rows(spread.records, rows_of(whole.records))
+    assert_rows(spread.rejected(), rows_of(whole.rejected()))
+
+
+def test_refused_files_and_unclosed_tails_are_kept_in_bounded_pieces(spark, messy_folder):
+    spread = RawFiles.read(spark, messy_folder, replace(SMALL_PIECES, whole_file_bytes=9, chunk_lines=5))
+    pieces = spread.unreadable.join(spread.listing, "file_id").orderBy("piece_no").collect()
+    texts = defaultdict(str)
+    for piece in pieces:
+        texts[piece.path, piece.record_no] += piece.text
+    assert max(len(piece.text) for piece in pieces) == 70
+    assert 'B,"never closed' + "\né,b" * 300 in texts.values()
+    refused = {path: text.encode() for (path, record_no), text in texts.items() if record_no is None}
+    assert len(refused) > 10 and refused == {path: Path(messy_folder, path).read_bytes() for path in refused}
+
+
+def test_the_stream_spreads_large_files_and_stores_what_the_scan_gives(spark, messy_folder, tmp_path):
+    job = IngestCsvFolder(spark, str(tmp_path), messy_folder, replace(SMALL_PIECES, whole_file_bytes=500, chunk_lines=9))
+    log = job.catch_up(stream_csv_paths(spark, messy_folder))
+    whole = RawFiles.read(spark, messy_folder, SMALL_PIECES)
+    assert_rows(job.raw.read(), rows_of(whole.rows()))
+    assert_rows(job.rejected.read(), rows_of(whole.rejected()))
+    assert_rows(log.select("file_id"), rows_of(whole.listing.select("file_id")))

@@ -11,8 +11,10 @@ from shelfscan.plans.outputs import Outputs
 from shelfscan.plans.query_set import NamedQuery, run_query_set
 from shelfscan.plans.readback import cross_check
 from shelfscan.queries import catalogue, catalogue_sql, jobs, loading_sql, quality_sql
+from shelfscan.sources import catalogue as stored_catalogue
 from shelfscan.sources.catalogue import Catalogue
 from tests import brute_force
+from tests.shop_pages import one_crawl
 from tests.support import assert_rows, assert_same_table, at, read_dicts, run_sql, tuples, write_tables
 
 SAVED_RESULTS = {
@@ -25,8 +27,8 @@ SAVED_RESULTS = {
 
 
 def load_by_sql(folder, raw_fields):
-    """A data folder with the raw rows as a CSV stage gives them, and the tables that SQL makes of them."""
-    raw = [(n, 1, 1, at(0), *(text or None for text in fields)) for n, fields in enumerate(raw_fields)]
+    """A data folder with the raw rows, and the tables that SQL makes of them."""
+    raw = [(n, 1, 1, at(0), *fields) for n, fields in enumerate(raw_fields)]
     books = tuples(run_sql(loading_sql.BUILD_FACT, raw_items=raw))
     categories = tuples(run_sql(loading_sql.BUILD_DIMENSION, raw_items=raw))
     return write_tables(folder, raw_items=raw, books=books, categories=categories)
@@ -127,3 +129,32 @@ def test_the_cross_check_notices_a_wrong_ranking(spark, awkward_dir, tmp_path):
     check = cross_check(Catalogue.read(spark, awkward_dir), shortened, Outputs(str(tmp_path)))
     gaps = check.side_by_side().where("sql_rating IS DISTINCT FROM frame_rating")
     assert_rows(gaps.select("category_id", "place", "category_name", "identical"), [(3, 10, "Maps", False)])
+
+
+def test_a_nameless_category_counts_in_both_reports_fresh_and_reused(spark, tmp_path):
+    data_dir, out_dir = write_tables(tmp_path / "in", **one_crawl()), str(tmp_path / "out")
+    for reuse in (False, True):
+        etl.run_etl(spark, data_dir, out_dir, Quota(2, 1), reuse=reuse)
+        reports = Outputs(out_dir).reports(spark)
+        assert_rows(reports["scrape_counts"], [(3, 2)])
+        assert_rows(reports["stage_counts"], [(3, 2, 1)])
+
+
+def test_a_load_that_stops_between_its_two_writes_is_not_read(spark, awkward_dir, tmp_path, monkeypatch):
+    tables, save = Catalogue.read(spark, awkward_dir), stored_catalogue.save_table
+    tables.save(str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(stored_catalogue, "save_table", lambda rows, path: save(rows, path) if "/books" in path else 1 / 0)
+        tables.save(str(tmp_path))
+    with pytest.raises(RuntimeError, match="has not ended"):
+        catalogue.price_range(spark, str(tmp_path))
+    tables.save(str(tmp_path))
+    assert catalogue.read_back(spark, str(tmp_path)).count() == tables.books.count()
+
+
+def test_a_query_leaves_the_callers_views_alone(spark, awkward_dir):
+    session = spark.newSession()
+    session.range(1).createOrReplaceTempView("books")
+    result = catalogue.read_back(session, awkward_dir, "SELECT DISTINCT '{x}' FROM books WHERE title != '' -- any;")
+    assert_rows(result, [("{x}",)])
+    assert session.table("books").columns == ["id"] and not session.catalog.dropTempView("categories")

@@ -6,7 +6,8 @@ import pytest
 
 from shelfscan.operators.cleaning import parse_fields
 from shelfscan.operators.medians import exact_medians
-from shelfscan.queries import catalogue, cleaning, crawls, files, history, loading, quality
+from shelfscan.queries import catalogue, cleaning, crawls, files, history, jobs, loading, quality
+from shelfscan.sources import scratch
 from shelfscan.sources.tables import read_table
 from tests.support import final_plan
 
@@ -66,5 +67,23 @@ def test_medians_scan_their_input_once(spark, sample_dir, as_if_large, capsys, b
     [catalogue.price_range, catalogue.rating_in, loading.build_fact, history.compare_results, history.scrape_changes],
     ids=name_of,
 )
-def test_rows_never_meet_in_one_partition_or_a_cross_join(spark, sample_dir, as_if_large, capsys, query):
-    assert not re.search("SinglePartition|Cartesian|NestedLoop", final_plan(query(spark, sample_dir), capsys))
+def test_rows_never_meet_in_one_partition_or_a_cross_join(spark, sample_dir, as_if_large, capsys, stored, query):
+    for frame in [query(spark, sample_dir), *stored]:
+        # A grand total does meet in one task, but as one row from each.
+        plan = re.sub(r"SinglePartition.*\n.*keys=\[\], functions=\[partial_", "", final_plan(frame, capsys))
+        assert not re.search("SinglePartition|Cartesian|NestedLoop", plan)
+
+
+@pytest.fixture
+def stored(monkeypatch):
+    """Every frame that is written to a scratch table."""
+    frames, save = [], scratch.save_table
+    monkeypatch.setattr(scratch, "save_table", lambda rows, path: frames.append(rows) or save(rows, path))
+    return frames
+
+
+@pytest.mark.parametrize("query", [crawls.extract_category_links, jobs.resume_raw_stage], ids=name_of)
+def test_unwanted_pages_are_dropped_before_html_is_shuffled(spark, sample_dir, as_if_large, capsys, stored, query):
+    plans = [final_plan(frame, capsys) for frame in [query(spark, sample_dir), *stored]]
+    (scan,) = [scan for plan in plans for scan in re.finditer(r"FileScan parquet \[[^]]*html", plan)]
+    assert re.search("BroadcastHashJoin .*_word.* LeftSemi", scan.string[: scan.start()].rpartition("Exchange")[2])

@@ -24,6 +24,7 @@ from tests.support import assert_same_table, run_sql
 
 STATEMENTS = {
     jobs.readback_and_compare: jobs_sql.READBACK_AND_COMPARE,
+    jobs.reprocess_raw_stage: jobs_sql.RELOAD_DIFFERENCES,
     files.csv_sink: files_sql.CSV_SINK,
     cleaning.clean_items: cleaning_sql.CLEAN_ITEMS,
     cleaning.clean_each_scrape: cleaning_sql.CLEAN_EACH_SCRAPE,
@@ -60,6 +61,7 @@ STATEMENTS = {
     history.compare_results: history_sql.COMPARE_RESULTS,
     history.scrape_changes: history_sql.SCRAPE_CHANGES,
     history.listing_history: history_sql.LISTING_HISTORY,
+    history.category_price_index: history_sql.CATEGORY_PRICE_INDEX,
     history.top_n_per_shop_category: history_sql.TOP_N_PER_SHOP_CATEGORY,
     history.cheapest_offers: history_sql.CHEAPEST_OFFERS,
     streams.stream_fetch_health: streams_sql.FETCH_HEALTH,

@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -19,7 +20,7 @@ from shelfscan.streaming.pages import ScrapeCatalogue
 from shelfscan.streaming.tables import KeyedTable
 from tests.awkward_tables import build_awkward_tables
 from tests.brute_force import HEADER
-from tests.shop_pages import BASE_URL, card, next_link, sidebar
+from tests.shop_pages import BASE_URL, card, next_link, one_crawl, sidebar
 from tests.support import arrow_table, assert_rows, at, rows_of, table
 
 SOURCES = {
@@ -117,6 +118,32 @@ def test_a_late_row_moves_the_median_and_a_scrape_without_survivors_empties_the_
         assert_rows(streams.stream_refresh_shops(spark, data_dir, out_dir).select("title", "price_gbp"), expected)
 
 
+def rows_written(out_dir, batch_id):
+    written = Counter()
+    for part in Path(out_dir).glob(f"*/batch-{batch_id}/*.parquet"):
+        written[part.parents[1].name] += pq.read_metadata(part).num_rows
+    return +written
+
+
+def test_a_stale_row_writes_nothing_and_a_late_one_rewrites_no_other(spark, tmp_path):
+    data_dir, out_dir = str(tmp_path / "in"), str(tmp_path / "out")
+    for ids, scrape_no in ((range(100), 2), ([100], 1), ([101], 2)):
+        deliver(data_dir, "raw_items", [(n, 1, scrape_no, at(0), "T", "£1", "One", "In stock", "C") for n in ids])
+        result = streams.stream_refresh_shops(spark, data_dir, out_dir)
+    assert result.count() == 101
+    assert rows_written(out_dir, 1) == {}
+    assert rows_written(out_dir, 2) == {"parsed_rows": 1, "value_counts": 2, "medians": 1}
+
+
+def test_a_redelivered_page_writes_nothing(spark, tmp_path):
+    data_dir, out_dir = str(tmp_path / "in"), str(tmp_path / "out")
+    deliver(data_dir, "crawls", one_crawl()["crawls"])
+    for _ in range(2):
+        deliver(data_dir, "fetched_pages", one_crawl()["fetched_pages"])
+        assert streams.stream_scrape_catalogue(spark, data_dir, out_dir, Quota(2, 1)).count() == 3
+    assert rows_written(out_dir, 0) and not rows_written(out_dir, 1)
+
+
 def test_late_rows_move_the_time_of_the_quota_back(spark, tmp_path):
     data_dir, out_dir = str(tmp_path / "in"), str(tmp_path / "out")
     arrivals = [([(50, "A"), (60, None), (70, "A")], None), ([(90, "")], at(90)), ([(10, "")], at(60))]
@@ -136,6 +163,10 @@ def test_csv_files_are_picked_up_from_a_folder_once_however_old_they_are(spark,
     log = streams.stream_ingest_raw_files(spark, str(inbox), out_dir)
     assert_rows(log.select("accepted", "n_loaded", "n_rejected"), [(True, 1, 1), (False, 0, 0)])
     assert_rows(IngestRawFiles(spark, out_dir).rejected.read().select("text"), [("1,2,3,4,5,6",), ("B\n",)])
+    for name in ("empty.csv", "also empty.csv"):
+        (inbox / name).touch()
+        log = streams.stream_ingest_raw_files(spark, str(inbox), out_dir)
+    assert_rows(log.select("accepted"), [(True,), (False,), (False,), (False,)])
 
 
 def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
@@ -175,3 +206,12 @@ def test_a_merge_finds_the_old_rows_of_few_or_many_keys(spark, tmp_path, n_touch
     merged = stored.merge(spark.range(0, 3 * n_touched, 3).toDF("key"), 1, lambda both: both)
     assert_rows(merged, [(3 * n,) for n in range(n_touched)] * 2)
     assert stored.read().count() == 20_000 + n_touched
+
+
+def test_a_keyed_table_expires_only_the_folders_that_it_wrote_itself(spark, tmp_path):
+    earlier, later = (KeyedTable(spark, str(tmp_path), "id bigint", ["id"], snapshot_every=1) for _ in range(2))
+    for batch_id, run in enumerate([earlier, later, later, later, later]):
+        run.add(spark.range(1), batch_id)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["batch-0", "batch-3", "batch-4", "before-3", "before-4"]
+    assert later.superseded() == [f"{tmp_path}/batch-0"]
+    assert later.read().count() == 5
