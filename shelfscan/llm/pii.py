@@ -37,12 +37,12 @@ class Detector:
 def fit_detector(examples: Iterable[tuple[str, Iterable[Span]]], min_precision: float = 0.95) -> Detector:
     """Fits the trees on two of every three examples, and the calibration and thresholds on the third.
 
-    An example is a text and its true spans. A candidate is right if it starts and ends where one of them does.
+    An example is a text and its true spans. A candidate is right if it equals one of them in kind, start and end.
     """
     rows = []
     for number, (text, spans) in enumerate(examples):
-        true = {(span.start, span.end) for span in spans}
-        rows += [(found, (s.start, s.end) in true, s.kind, number % 3 == 2) for s, found in candidates(text)]
+        true = {Span(span.kind, span.start, span.end) for span in spans}
+        rows += [(features, span in true, span.kind, number % 3 == 2) for span, features in candidates(text)]
     if len({(is_right, is_held) for _, is_right, _, is_held in rows}) < 4:
         raise ValueError("too few examples: both fitting and calibration need right and wrong candidates")
     features, labels, kinds, held = map(np.array, zip(*rows))

@@ -52,6 +52,7 @@ _GENERATORS = (
     ("account", r"(?<![0-9])(?:[0-9]{12,19}|[0-9]{4}(?:[ .-][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9])"),
     ("account", r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?!\w)"),
     ("telephone", r"(?<![\w+(./-])\+?\(?[0-9](?:[ ()./-]{0,2}[0-9]){6,14}(?!\w)"),
+    ("telephone", r"(?<![\w+(./-])\+?\(?[0-9](?:[ ()./-]{0,2}[0-9]){8,14}?(?= [0-9(])"),
     ("identity", r"(?<![0-9-])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![0-9-])"),
     ("secret", r"(?<![\w+/-])(?=[A-Za-z_+/-]{0,200}[0-9])[A-Za-z0-9_+/-]{16,}+={0,2}"),
 )

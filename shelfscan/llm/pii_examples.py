@@ -60,28 +60,32 @@ _HARMLESS = (
 )
 
 
-def made_up_examples(count: int = 6000, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
-    """Sentences of random words with one or two values each, and the spans of those values that are personal."""
+def made_up_examples(count: int = 5000, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
+    """Sentences of random words with values in them, and the spans of those values that are personal.
+
+    Every fourth is like a record: its values stand side by side, so that one runs into the next.
+    """
     draw = random.Random(seed)
-    for _ in range(count):
-        text, spans = "", []
-        for _ in range(draw.choice((1, 1, 2))):
-            kind, cue, value = _labelled_value(draw)
+    for number in range(count):
+        text, spans, is_record = "", [], number % 4 == 0
+        for _ in range(4 if is_record else 1):
+            kind, cue, value = _labelled_value(draw, may_have_cue=not is_record)
             opening, closing = draw.choice(((" ", ""), (": ", ""), (" no. ", ""), ("=", ""), (' = "', '"')))
-            text += "".join(f"{_word(draw)} " for _ in range(draw.randrange(6)))
+            text += "".join(f"{_word(draw)} " for _ in range(0 if text else draw.randrange(6)))
             text += draw.choice(CUES[cue]) + opening if cue else ""
             if kind:
                 spans.append(Span(kind, len(text), len(text) + len(value)))
-            text += value + (closing if cue else "") + draw.choice((" ", " ", ", ", ". ", "\n"))
+            text += value + (closing if cue else "") + (" " if is_record else draw.choice((" ", " ", ", ", ". ", "\n")))
         yield text + _word(draw), spans
 
 
-def _labelled_value(draw: random.Random) -> tuple[str | None, str | None, str]:
+def _labelled_value(draw: random.Random, may_have_cue: bool) -> tuple[str | None, str | None, str]:
     """A value's kind, or None if it is harmless; the cue before it, if any; and the value."""
     if draw.random() < 0.3:
-        return None, draw.choice((None, None, "harmless")), _fill(draw.choice(_HARMLESS), draw)
+        return None, "harmless" if may_have_cue and draw.random() < 0.3 else None, _fill(draw.choice(_HARMLESS), draw)
     kind, own_cue, telling, vague = draw.choice(_PERSONAL)
-    form, cue = draw.choice(telling + vague), draw.choice((own_cue, own_cue, None, None, "harmless"))
+    form = draw.choice(telling + vague)
+    cue = draw.choice((own_cue, own_cue, None, None, "harmless")) if may_have_cue else None
     value = _fill(form, draw)
     if form in _CARDS and draw.random() < 0.5:
         return kind, cue, next(card for last in string.digits if passes_luhn(digits_of(card := value[:-1] + last)))

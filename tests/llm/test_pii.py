@@ -34,6 +34,8 @@ REDACTIONS = {
     "From 192.0.2.17 paid with 4111 1111 1111 1111": "From [IP] paid with [CARD]",
     "Ask renée.7@example.org or bob [at] example [dot] com": "Ask [MAILBOX] or [MAILBOX]",
     "Ring (202) 555-0143 today": "Ring [TELEPHONE] today",
+    "Ann +1 (202) 555-0143 4111111111111111 paid": "Ann [TELEPHONE] [ACCOUNT] paid",
+    "Bob +1 (202) 555-0143 192.168.10.17 called": "Bob [TELEPHONE] [IP] called",
     "phone: 2025550143": "phone: [TELEPHONE]",
     "Their ssn 078-05-1120 leaked": "Their ssn [IDENTITY] leaked",
     "Seen at 2001:db8::8a2e:7334 twice": "Seen at [HOST] twice",
@@ -82,7 +84,7 @@ def test_format_and_context_decide(spark):
 def test_precision_and_recall_on_unseen_examples():
     detector, rows = default_detector(), []
     for text, spans in made_up_examples(3000, seed=1):
-        rows += [(features, span.kind, span[1:] in {true[1:] for true in spans}) for span, features in candidates(text)]
+        rows += [(features, span.kind, span in spans) for span, features in candidates(text)]
     features, kinds, labels = map(np.array, zip(*rows))
     chosen = detector.probabilities(features) >= [detector.thresholds[kind] for kind in kinds]
     assert labels[chosen].mean() > 0.95 and chosen[labels].mean() > 0.95
