@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, is_dataclass, replace
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,21 +14,29 @@ from shelfscan.queries import catalogue, cleaning, crawls, estimates, files, his
 from shelfscan.session import build_session
 from shelfscan.sources.scratch import scratch_scope
 
-COMMANDS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in (jobs, crawls, files, cleaning, loading, catalogue, quality, history, streams, estimates)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-}
+Commands = dict[str, Callable[..., DataFrame]]
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def commands_in(*modules: ModuleType) -> Commands:
+    """The public functions that the modules define, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+COMMANDS = commands_in(jobs, crawls, files, cleaning, loading, catalogue, quality, history, streams, estimates)
+
+
+def main(argv: Sequence[str] | None = None, commands: Commands = COMMANDS) -> None:
     """Runs one command, and prints the start of its result and of the reports in its output folder."""
-    arguments = _parser().parse_args(argv)
+    arguments = _parser(commands).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shelfscan").setLevel(logging.INFO)
     spark = build_session(arguments.master)
-    query = COMMANDS[arguments.command]
+    query = commands[arguments.command]
     options = {name: _value(name, default, arguments) for name, default in _defaults(query).items()}
 
     with scratch_scope(spark):
@@ -41,10 +50,10 @@ def main(argv: Sequence[str] | None = None) -> None:
             _in_place_order(table).show(arguments.show, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(queries: Commands) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("shelfscan", description="Turns crawled shop pages into catalogue tables.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, query in COMMANDS.items():
+    for name, query in queries.items():
         description = inspect.getdoc(query)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder that holds the input")
