@@ -88,10 +88,12 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
 
 def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Stores what ``compute`` returns as a scratch table, and frees the tables and shuffle files that led to it."""
-    folder, before = scratch_folder(spark), spark.conf.get(_FREE_SHUFFLES)
+    folder, before = scratch_folder(spark), spark.conf.get(_FREE_SHUFFLES, None)
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
         with scratch_scope(spark):
             return save_table(compute(), f"{folder}/rows")
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        spark.conf.unset(_FREE_SHUFFLES)
+        if before is not None:
+            spark.conf.set(_FREE_SHUFFLES, before)

@@ -11,6 +11,7 @@ from shelfscan.llm.ordered_packing import pack_in_order
 from shelfscan.llm.pii import redact_personal_data
 from shelfscan.llm.pii_candidates import CERTAIN_KINDS
 from shelfscan.llm.quality_rules import LINE_RULES, clean_lines
+from shelfscan.llm.quotations import build_conversations
 from shelfscan.llm.substring_dedup import remove_repeated_passages
 from shelfscan.llm.token_matrices import pack_best_fit, write_matrices
 from shelfscan.llm.tokenizing import ByteLevelTokenizer
@@ -97,6 +98,11 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message in reply order, without its quotes and formatted as a chat turn."""
+    return build_conversations(spark.read.parquet(table_path(data_dir, "conversations")))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality figures, the lines that each rule removes, and whether it is kept."""
     by_rule = {f"n_{rule}_lines": F.col("removed_lines")[rule] for rule in LINE_RULES}
