@@ -5,6 +5,8 @@ Each stage takes what the one before it kept. All but the last return the column
 are used whole, and a null ``lang`` or ``source`` is passed on.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from shelfscan.llm.pii import redact_personal_data
 from shelfscan.llm.quality_rules import clean_lines
 from shelfscan.llm.substring_dedup import remove_repeated_passages
 from shelfscan.llm.tokenizing import ByteLevelTokenizer
+from shelfscan.session import build_session
 from shelfscan.sources.scratch import scratch_folder, scratch_scope
 from shelfscan.sources.tables import save_table, spread, table_path
 
@@ -64,3 +67,11 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         with scratch_scope(spark):
             docs = save_table(stage(spark, spread(docs), sf_dir), table_path(out_dir, name))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("out_dir", help="the folder for the output of every stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir, arguments.out_dir)
