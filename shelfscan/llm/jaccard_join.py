@@ -79,21 +79,29 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _linkable_sets(shared: DataFrame, classes: DataFrame, ratio: Fraction) -> DataFrame:
-    """The distinct sets that share enough shingles to link. Any partner has one of their ``n_probes`` rarest."""
-    sets = shared.select(F.col("doc_id").alias("node"), "keys").join(classes.drop("fingerprint"), "node")
+    """The distinct sets that share enough shingles to link. Any partner has one of their ``n_probes`` rarest.
+
+    Similar sets tend to have one ``signature``: the least and greatest hash of their shingles. Those that are far
+    more frequent than the set's median are left out of it, or boilerplate would bring unrelated sets together.
+    """
+    median = F.get("counts", F.shiftright(F.size("counts"), 1)).cast("long")
+    typical = F.slice("keys", 1, F.size(F.filter("counts", lambda count: count <= 2 * median)))
+    signed = shared.withColumn("typical", typical).selectExpr(
+        "doc_id AS node", "keys", "size(keys) AS n_keys", "xxhash64(array_min(typical), array_max(typical)) AS signature"
+    )
     needed = F.expr(f"(size * {ratio.numerator} + {ratio.denominator - 1}) div {ratio.denominator}")
-    sized = sets.withColumns({"n_keys": F.size("keys"), "min_hash": F.array_min("keys")})
-    return sized.withColumn("n_probes", F.col("n_keys") - needed + 1).where("n_probes > 0")
+    sets = signed.join(classes.drop("fingerprint"), "node")
+    return sets.withColumn("n_probes", F.col("n_keys") - needed + 1).where("n_probes > 0")
 
 
 def _build_groups(sets: DataFrame, group_shingles: int) -> DataFrame:
-    """One row per group. Sets with the same smallest shingle go together; too many of them are dealt into parts."""
+    """One row per group. Sets with the same signature go together; too many of them are dealt into parts."""
     cost = F.sum(F.greatest("n_keys", F.lit(_MIN_MEMBER_COST)))
-    sizes = sets.groupBy("min_hash").agg(F.ceil(cost / group_shingles).alias("n_parts"), F.count("*").alias("n_sets"))
-    sized = Lookup(sizes.where("n_parts > 1"), ["min_hash"], "n_sets").join_to(sets, ["node"], "left")
+    sizes = sets.groupBy("signature").agg(F.ceil(cost / group_shingles).alias("n_parts"), F.count("*").alias("n_sets"))
+    sized = Lookup(sizes.where("n_parts > 1"), ["signature"], "n_sets").join_to(sets, ["node"], "left")
     part = F.pmod(F.xxhash64("node"), F.coalesce("n_parts", F.lit(1)))
     member = F.struct("node", "size", "weight", "n_keys", "n_probes", "keys")
-    gathered = sized.groupBy("min_hash", part).agg(F.collect_list(member).alias("m"))
+    gathered = sized.groupBy("signature", part).agg(F.collect_list(member).alias("m"))
     listed = gathered.selectExpr("m.node", "m.size", "m.weight", "m.n_keys", "m.n_probes", "flatten(m.keys) AS keys")
 
     def describe(group) -> tuple:
