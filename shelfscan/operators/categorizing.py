@@ -22,21 +22,16 @@ def suggest_categories(catalogue: Catalogue, rows: DataFrame) -> DataFrame:
     """
     books = catalogue.books.where(has_text("title"))
     classes = Lookup(_classes(books, catalogue.categories), ["category_id"])
-    evidence = Lookup(_evidence(books, classes), ["word"], row_bytes=F.octet_length("word") + 48 * F.size("weights") + 64)
+    row_bytes = F.octet_length("word") + 48 * F.size("weights") + 64
+    evidence = Lookup(_evidence(books, classes), ["word"], row_bytes=row_bytes)
 
     titles = rows.where(has_text("title")).select("title").distinct()
     votes = evidence.join_to(titles.select("title", F.explode_outer(_title_words()).alias("word")), ["title"], "left")
     # Of the categories that have none of a title's words, only the commonest can win.
     commonest = classes.table.orderBy(F.desc("share"), F.desc("category_id")).limit(1)
     start = commonest.agg(F.map_from_entries(F.collect_list(F.struct("category_id", "prior")))).scalar()
-
-    def add(scores: Column, weights: Column) -> Column:
-        return F.map_zip_with(
-            scores, weights, lambda _, score, word: F.coalesce(score, word["prior"]) + F.coalesce(word["weight"], F.lit(0))
-        )
-
     by_title = votes.groupBy("title").agg(F.collect_list("weights").alias("weights")).withColumn("start", start)
-    scores = F.map_entries(F.aggregate("weights", F.col("start").cast("map<bigint, bigint>"), add))
+    scores = F.map_entries(F.aggregate("weights", F.col("start").cast("map<bigint, bigint>"), _add_word))
     best = F.array_max(F.transform(scores, lambda entry: F.struct(entry["value"], entry["key"].alias("category_id"))))
     suggested = by_title.select("title", best["category_id"].alias("category_id"))
     return classes.join_to(suggested, ["title"], "left").select("title", "category_id", "category_name")
@@ -57,6 +52,15 @@ def _evidence(books: DataFrame, classes: Lookup) -> DataFrame:
     return classes.join_to(pairs, ["word"]).groupBy("word").agg(weights.alias("weights"))
 
 
+def _add_word(scores: Column, weights: Column) -> Column:
+    """Adds a word's weights to the scores by category. A category that has no score yet starts at its prior."""
+
+    def add(_: Column, score: Column, word: Column) -> Column:
+        return F.coalesce(score, word["prior"]) + F.coalesce(word["weight"], F.lit(0))
+
+    return F.map_zip_with(scores, weights, add)
+
+
 def _log_score(odds: Column) -> Column:
     """A logarithm in millionths. Whole numbers add up alike in any order."""
     return F.rint(F.ln(odds) * 1e6).cast("bigint")

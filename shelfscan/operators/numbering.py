@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from shelfscan.operators.lookup import Lookup, split_by_size
@@ -24,17 +24,17 @@ def number_sorted_rows(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
     Spark sorts into ranges, and each range counts its own rows. They are then written down, so that a lost
     executor cannot move a row to another range, and each range is shifted by the sizes of those before it.
     """
-    ranged = materialize(rows.withColumn("_id", F.monotonically_increasing_id()))
     range_no = F.shiftright("_id", _PLACE_BITS).cast("int")
-    first = _range_offset(ranged, range_no, F.lit(1), start)
+    ranged, first = _store_ranges(rows.withColumn("_id", F.monotonically_increasing_id()), range_no, F.lit(1), start)
     return ranged.select((first + F.col("_id") % 2**_PLACE_BITS).alias(name), "*").drop("_id")
 
 
 def sums_before(rows: DataFrame, order: Sequence[str], size: str, name: str) -> DataFrame:
     """Adds the sum of ``size`` over all earlier rows. Each range of the order, which has no ties, sums its own."""
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    in_ranges = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranged, earlier = _store_ranges(in_ranges, F.col("_range"), F.col(size), 0)
     in_range = F.sum(size).over(Window.partitionBy("_range").orderBy(*order)) - F.col(size)
-    return ranged.withColumn(name, _range_offset(ranged, F.col("_range"), F.col(size), 0) + in_range).drop("_range")
+    return ranged.withColumn(name, earlier + in_range).drop("_range")
 
 
 def number_by_ids(rows: DataFrame, ids: Sequence[str], name: str) -> DataFrame:
@@ -46,16 +46,19 @@ def number_by_ids(rows: DataFrame, ids: Sequence[str], name: str) -> DataFrame:
     *leading, last = ids
     bucket, bit = [*leading, "_bucket"], f"int(`{last}` & 63)"
     in_buckets = rows.withColumn("_bucket", F.shiftright(last, 6))
-    present = in_buckets.groupBy(*bucket).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS _bits"), F.count("*").alias("_n"))
+    bits = F.expr(f"bit_or(shiftleft(1L, {bit}))")
+    present = in_buckets.groupBy(*bucket).agg(bits.alias("_bits"), F.count("*").alias("_n"))
     counted = Lookup(sums_before(present, bucket, "_n", "_before"), bucket, weight="_n").join_to(in_buckets, [last])
     return counted.select(F.expr(f"_before + bit_count(shiftleft(_bits, 63 - {bit}))").alias(name), *rows.columns)
 
 
-def _range_offset(ranged: DataFrame, range_no: Column, size: Column, start: int) -> Column:
-    """``start`` plus the sizes of all earlier ranges. One number per range is collected."""
-    sizes = dict(ranged.groupBy(range_no).agg(F.sum(size)).collect())
+def _store_ranges(rows: DataFrame, range_no: Column, size: Column, start: int) -> tuple[DataFrame, Column]:
+    """The stored rows, and ``start`` plus the sizes of all earlier ranges. One number per range is collected."""
+    seen = Observation()
+    ranged = materialize(rows.observe(seen, F.max(range_no).alias("last")))
+    sizes = dict(ranged.groupBy(range_no).agg(F.sum(size)).collect()) if seen.get["last"] else {}
     firsts = accumulate((sizes.get(earlier, 0) for earlier in range(max(sizes, default=0))), initial=start)
-    return F.get(F.expr(f"array({', '.join(f'{number}L' for number in firsts)})"), range_no)
+    return ranged, F.get(F.expr(f"array({', '.join(f'{number}L' for number in firsts)})"), range_no)
 
 
 def number_within(

@@ -16,7 +16,7 @@ from shelfscan.sources.csv_stage import save_stage
 
 @dataclass(frozen=True)
 class CleanStage:
-    """The clean ``rows`` as they are computed from the raw ones, the same as ``saved``, and how many went in and out."""
+    """The clean ``rows`` as computed from the raw ones, the same as ``saved``, and how many went in and out."""
 
     rows: DataFrame
     saved: DataFrame

@@ -88,16 +88,16 @@ def is_accepted() -> Column:
 
 
 def _split_whole_files(files: DataFrame, kept: tuple[str, ...], sizes: CsvSizes) -> tuple[DataFrame, DataFrame]:
-    def records_of(some: DataFrame) -> DataFrame:
-        exploded = some.select("file_id", *kept, F.posexplode(_body()).alias("position", "record"))
-        return exploded.selectExpr("file_id", *kept, "position + 1L AS record_no", "record")
-
     is_too_long = F.octet_length("record") > sizes.record_bytes
-    too_long = records_of(files.where(F.octet_length("csv_text") > sizes.record_bytes)).where(is_too_long)
-    refused = files.where(~is_accepted()).selectExpr("file_id", "bigint(NULL) AS record_no", "csv_text AS record")
+    exploded = files.select("file_id", *kept, F.posexplode(_body()).alias("position", "record"))
+    records = exploded.where(~is_too_long).selectExpr("file_id", *kept, "position + 1L AS record_no", "record")
+
+    doubtful = files.where(~is_accepted() | (F.octet_length("csv_text") > sizes.record_bytes))
+    texts = F.when(is_accepted(), _body()).otherwise(F.array("csv_text"))
+    parts = doubtful.select("file_id", is_accepted().alias("accepted"), F.posexplode(texts).alias("position", "record"))
+    record_no = F.expr("if(accepted, position + 1L, NULL) AS record_no")
     pieces = F.inline(csv_text.pieces_of(F.col("record"), F.lit(0), sizes.piece_chars))
-    unreadable = refused.union(too_long.select(refused.columns)).select(*RECORD_KEY, pieces)
-    return records_of(files).where(~is_too_long), unreadable
+    return records, parts.where(~F.col("accepted") | is_too_long).select("file_id", record_no, pieces)
 
 
 def _body() -> Column:

@@ -56,12 +56,13 @@ class RefreshShops(StreamJob):
         self.medians = KeyedTable(spark, f"{out_dir}/medians", f"{values}, rating double", ["shop_id"])
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        parsed = parse_fields(arrivals, self.rules).select(*SCRAPE_KEY, *_FILLED, "row_id", "title", "category", "in_stock")
-        return for_each_batch(parsed, self._refresh)
+        columns = *SCRAPE_KEY, *_FILLED, "row_id", "title", "category", "in_stock"
+        return for_each_batch(parse_fields(arrivals, self.rules).select(*columns), self._refresh)
 
     def _refresh(self, parsed: DataFrame, batch_id: int) -> None:
         parsed = materialize(parsed)
-        stored = self.medians.rows_of(parsed.select("shop_id"), batch_id).selectExpr("shop_id", "scrape_no AS stored_no")
+        known = self.medians.rows_of(parsed.select("shop_id"), batch_id)
+        stored = known.selectExpr("shop_id", "scrape_no AS stored_no")
         newest = parsed.groupBy("shop_id").agg(F.max("scrape_no").alias("scrape_no")).join(stored, "shop_id", "left")
         live = Lookup(newest.where("stored_no IS NULL OR stored_no <= scrape_no"), SCRAPE_KEY)
         current = live.join_to(parsed, ["row_id"], "left_semi")

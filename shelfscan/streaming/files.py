@@ -37,7 +37,8 @@ class IngestRawFiles(StreamJob):
             lambda: self.raw.append(files.rows(), batch_id),
             lambda: self.rejected.append(files.rejected(), batch_id),
         )
-        fates = rejected.where("piece_no = 1").selectExpr("file_id", "if(record_no IS NULL, 'refused', 'rejected') AS fate")
+        set_aside = rejected.where("piece_no = 1")
+        fates = set_aside.selectExpr("file_id", "if(record_no IS NULL, 'refused', 'rejected') AS fate")
         counts = fates.union(loaded.selectExpr("file_id", "'loaded'")).groupBy("file_id").agg(
             *(F.count_if(F.col("fate") == fate).alias(f"n_{fate}") for fate in ("refused", "loaded", "rejected"))
         )
@@ -58,7 +59,10 @@ class IngestCsvFolder(IngestRawFiles):
         self.location, self.sizes = location, sizes
 
     def _files_of(self, arrivals: DataFrame, batch_id: int) -> RawFiles:
-        """An empty file starts a batch but is no row of it, so each batch also takes the empty ones not yet logged."""
+        """Collects the batch's paths, a list that the stream already holds in order to plan the batch.
+
+        An empty file starts a batch but is no row of it, so each batch also takes the empty ones not yet logged.
+        """
         spark = arrivals.sparkSession
         empty = CsvFolder(spark, self.location).empty_files()
         if (logged := self.log.read(before=batch_id)) is not None:

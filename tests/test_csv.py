@@ -156,7 +156,8 @@ def test_refused_files_and_unclosed_tails_are_kept_in_bounded_pieces(spark, mess
 
 
 def test_the_stream_spreads_large_files_and_stores_what_the_scan_gives(spark, messy_folder, tmp_path):
-    job = IngestCsvFolder(spark, str(tmp_path), messy_folder, replace(SMALL_PIECES, whole_file_bytes=500, chunk_lines=9))
+    sizes = replace(SMALL_PIECES, whole_file_bytes=500, chunk_lines=9)
+    job = IngestCsvFolder(spark, str(tmp_path), messy_folder, sizes)
     log = job.catch_up(stream_csv_paths(spark, messy_folder))
     whole = RawFiles.read(spark, messy_folder, SMALL_PIECES)
     assert_rows(job.raw.read(), rows_of(whole.rows()))

@@ -144,7 +144,7 @@ def test_a_load_that_stops_between_its_two_writes_is_not_read(spark, awkward_dir
     tables, save = Catalogue.read(spark, awkward_dir), stored_catalogue.save_table
     tables.save(str(tmp_path))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(stored_catalogue, "save_table", lambda rows, path: save(rows, path) if "/books" in path else 1 / 0)
+        patch.setattr(stored_catalogue, "save_table", lambda rows, to: save(rows, to) if "/books" in to else 1 / 0)
         tables.save(str(tmp_path))
     with pytest.raises(RuntimeError, match="has not ended"):
         catalogue.price_range(spark, str(tmp_path))
