@@ -32,7 +32,9 @@ class BoostedTrees:
         return total
 
 
-def fit_trees(rows: np.ndarray, labels: np.ndarray, n_trees: int = 60, depth: int = 5, rate: float = 0.3) -> BoostedTrees:
+def fit_trees(
+    rows: np.ndarray, labels: np.ndarray, n_trees: int = 60, depth: int = 5, rate: float = 0.3
+) -> BoostedTrees:
     """Newton boosting of the logistic loss. Trees grow level by level, from histograms of binned features."""
     n_rows, n_features = rows.shape
     edges = np.stack([np.quantile(np.unique(column), np.linspace(0, 1, _BINS)) for column in rows.T])

@@ -134,7 +134,8 @@ def _sort_into_blocks(vectors: DataFrame, grid: _Grid, block_vectors: int) -> Da
         members = block["node"].to_numpy(), block["weight"].to_numpy(), lengths, units.tobytes()
         return [[cell] for cell in (block["block"][0].as_py(), at.min(axis=0), at.max(axis=0), *members)]
 
-    ordered = number_rows(annotate(vectors, lambda: cells, "cell array<int>", "embedding"), ["cell", "node"], "place", 0)
+    in_cells = annotate(vectors, lambda: cells, "cell array<int>", by="embedding")
+    ordered = number_rows(in_cells, ["cell", "node"], "place", start=0)
     in_blocks = ordered.drop("cell").withColumn("block", F.expr(f"place div {block_vectors}"))
     return map_groups(in_blocks, "block", pack, _BLOCKS)
 

@@ -87,7 +87,10 @@ def _linkable_sets(shared: DataFrame, classes: DataFrame, ratio: Fraction) -> Da
     median = F.get("counts", F.shiftright(F.size("counts"), 1)).cast("long")
     typical = F.slice("keys", 1, F.size(F.filter("counts", lambda count: count <= 2 * median)))
     signed = shared.withColumn("typical", typical).selectExpr(
-        "doc_id AS node", "keys", "size(keys) AS n_keys", "xxhash64(array_min(typical), array_max(typical)) AS signature"
+        "doc_id AS node",
+        "keys",
+        "size(keys) AS n_keys",
+        "xxhash64(array_min(typical), array_max(typical)) AS signature",
     )
     needed = F.expr(f"(size * {ratio.numerator} + {ratio.denominator - 1}) div {ratio.denominator}")
     sets = signed.join(classes.drop("fingerprint"), "node")
@@ -145,7 +148,8 @@ def _bound_overlaps(batches: Iterator[pa.RecordBatch], ratio: Fraction) -> Itera
                 common = np.unpackbits((bits[hopeful] & in_union).view(np.uint8), axis=1, bitorder="little")
                 rows, columns = np.nonzero(common)
                 moved = _to_bits(len(common), len(group.shingles), rows, places[columns])
-                admitted.append((group.id, asking.nodes[hopeful], asking.sizes[hopeful], asking.weights[hopeful], moved))
+                visitors = asking.nodes[hopeful], asking.sizes[hopeful], asking.weights[hopeful]
+                admitted.append((group.id, *visitors, moved))
         if admitted:
             yield list(zip(*admitted))
 

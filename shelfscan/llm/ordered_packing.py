@@ -112,6 +112,7 @@ def _candidates(
     penalties[doc_bounds] = 0
     natural, stride = np.flatnonzero(penalties >= 0), min(costs.stride, window)
     n_inner = (np.diff(natural) - 1) // stride
-    penalties[np.repeat(natural[:-1], n_inner) + stride * ranges(np.ones_like(n_inner), n_inner)] = costs.within_sentence
+    inner = np.repeat(natural[:-1], n_inner) + stride * ranges(np.ones_like(n_inner), n_inner)
+    penalties[inner] = costs.within_sentence
     places = np.flatnonzero(penalties >= 0)
     return places.tolist(), penalties[places].tolist()

@@ -1,6 +1,5 @@
 """Depth-first order in reply trees of any size, by ranking the steps of a walk around each tree."""
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from shelfscan.sources.scratch import materialize
 
 STEPS_PER_TASK = 2**17
 _NO_STEP = -1
+_STEPS = "step long, before long, entered long, left long"
 
 
 def depth_first_places(tree: DataFrame, steps_per_task: int = STEPS_PER_TASK) -> DataFrame:
@@ -21,7 +21,7 @@ def depth_first_places(tree: DataFrame, steps_per_task: int = STEPS_PER_TASK) ->
     nodes entered and left since then; doubling these pointers carries the counts back to the root.
     """
     in_blocks = _walk(tree).withColumn("block", F.expr(f"step div {steps_per_task}"))
-    steps = materialize(map_groups(in_blocks, "block", _double_within, "step long, before long, entered long, left long"))
+    steps = materialize(map_groups(in_blocks, "block", _double_within, _STEPS))
     while not (open_steps := steps.where(F.col("before") != _NO_STEP)).isEmpty():
         earlier = steps.toDF("before", "earlier", "more_entered", "more_left")
         doubled = open_steps.join(earlier, "before").selectExpr(

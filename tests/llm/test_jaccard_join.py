@@ -59,4 +59,5 @@ def test_components_that_span_many_tasks(spark):
     nodes = random.Random(0).sample(range(10_000), 300)
     links = [*zip(nodes[:150], nodes[1:151]), *((node, nodes[151]) for node in nodes[152:])]
     found = connected_components(spark.createDataFrame(links, "node long, root long"), edges_per_task=60)
-    assert dict(found.collect()) == {node: root for node, (root, _) in components_of(nodes, links).items() if root < node}
+    expected = {node: root for node, (root, _) in components_of(nodes, links).items() if root < node}
+    assert dict(found.collect()) == expected

@@ -50,4 +50,5 @@ def test_odd_rows_ties_and_clashing_columns(spark):
 
 
 def test_nothing_learned(spark):
-    assert identify_languages(documents(spark, [(1, "abc")]), learn_filters(labelled(spark, []))).first().lang_pred == "und"
+    filters = learn_filters(labelled(spark, []))
+    assert identify_languages(documents(spark, [(1, "abc")]), filters).first().lang_pred == "und"

@@ -64,7 +64,8 @@ def test_pieces_of_the_sample_hold_every_id_once_and_in_order(spark, sample_dir,
     rows.sort(key=lambda row: (row.sequence_id, row.offset))
     filled, taken = Counter(), Counter()
     for row in rows:
-        assert (row.offset, row.start, row.doc_tokens) == (filled[row.sequence_id], taken[row.doc_id], len(ids[row.doc_id]))
+        assert (row.offset, row.start) == (filled[row.sequence_id], taken[row.doc_id])
+        assert row.doc_tokens == len(ids[row.doc_id])
         assert row.ids_crc32 == crc32(np.array(ids[row.doc_id][row.start : row.start + row.length], "<u4").tobytes())
         filled[row.sequence_id] += row.length
         taken[row.doc_id] += row.length

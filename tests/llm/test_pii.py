@@ -54,7 +54,7 @@ HARMLESS = [
 
 def plain_spans(text):
     rules = PLAIN_RULES.items()
-    return [(kind, *found.span()) for kind, (form, check) in rules for found in re.finditer(form, text) if check(found[0])]
+    return [(kind, *hit.span()) for kind, (form, check) in rules for hit in re.finditer(form, text) if check(hit[0])]
 
 
 def test_the_sample_equals_the_plain_patterns(spark, sample_dir):
@@ -69,7 +69,7 @@ def test_the_sample_equals_the_plain_patterns(spark, sample_dir):
 
 def test_certain_spans_equal_the_plain_patterns_on_random_text():
     draw = random.Random(0)
-    parts = ["a", "b.c", "@", "@d.e", ".", "1", "0", "25.", "256", ".7", "+", "+4", " ", "-", "_", "(", "\n", "é", "4242"]
+    parts = [*"a@.10+ -_(\né", "b.c", "@d.e", "25.", "256", ".7", "+4", "4242"]
     for _ in range(20_000):
         text = "".join(draw.choices(parts, k=30))
         assert sorted(certain_spans(text)) == sorted(plain_spans(text))
