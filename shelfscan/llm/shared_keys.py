@@ -86,7 +86,8 @@ def shared_keys(docs: DataFrame, keys_of: KeysOf, profiles: DataFrame) -> DataFr
 
     dealt = "bucket int, doc_ids array<long>, keys array<long>"
     posted = map_batches(docs.select("doc_id", "text").where("doc_id IS NOT NULL"), post, dealt)
-    counted = by_bucket(posted, count, f"{dealt}, counts array<int>")
+    # Storing the counts ends the life of the largest shuffle, and spares a lost executor from repeating it.
+    counted = materialize(by_bucket(posted, count, f"{dealt}, counts array<int>"))
     return by_bucket(counted, collect, "doc_id long, keys array<long>, counts array<int>")
 
 
