@@ -23,6 +23,7 @@ from shelfscan.llm.words import Words
 
 BLOCK_DOCUMENTS = 500
 _ANCHOR_WORDS = 5
+_STRETCHES = "block long, doc_id long, start int, n_words int, stretch binary, more_starts array<int>"
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 13, block_documents: int = BLOCK_DOCUMENTS) -> DataFrame:
@@ -100,7 +101,7 @@ def _long_factors(texts: DataFrame, min_words: int, block_documents: int) -> Dat
     )
     marked = texts.join(shared, "doc_id", "left").sortWithinPartitions("doc_id")
     cut = partial(_cut_stretches, min_words=min_words, block_documents=block_documents)
-    stretches = map_batches(marked, cut, "block long, doc_id long, start int, n_words int, stretch binary")
+    stretches = map_batches(marked, cut, _STRETCHES)
     blocks = stretches.repartition("block").sortWithinPartitions("block", "doc_id")
     return map_batches(blocks, partial(_parse_blocks, min_words=min_words), "doc_id long, start int, end int")
 
@@ -117,11 +118,7 @@ def _anchored_windows(words: Words, width: int) -> tuple[np.ndarray, np.ndarray,
 
 
 def _cut_stretches(batches: Iterator[pa.RecordBatch], min_words: int, block_documents: int) -> Iterator[Columns]:
-    """The stretches of documents that come in order of id.
-
-    A stretch that an earlier document of the same piece has is a factor already. It goes on without its text and
-    apart from its block, so a passage in any number of documents sends its block one row per piece.
-    """
+    """The stretches with a shared anchor, of documents that come in order of id."""
     for piece in pieces(batches):
         piece = piece.filter(piece["keys"].is_valid())
         words = Words(piece["text"])
@@ -133,14 +130,34 @@ def _cut_stretches(batches: Iterator[pa.RecordBatch], min_words: int, block_docu
         starts, rows, blocks = starts[counts > 0], arrays.owners(bounds)[counts > 0], blocks[counts > 0]
 
         runs = arrays.run_bounds(blocks, rows, starts - np.arange(len(starts)))
-        starts, rows, blocks = starts[runs[:-1]], rows[runs[:-1]], blocks[runs[:-1]]
-        lengths = np.diff(runs) + min_words - 1
-        spelled = arrays.to_lists(words.spellings.take(arrays.ranges(starts, lengths)), arrays.bounds_of(lengths))
-        stretches = pc.binary_join(spelled, b" ")
-        doc_ids = piece["doc_id"].to_numpy()[rows]
-        settled = rows[arrays.first_places(arrays.dense_codes(stretches))] < rows
-        unsettled = pc.if_else(settled, pa.scalar(None, pa.binary()), stretches)
-        yield np.where(settled, doc_ids + starts, blocks), doc_ids, starts - words.bounds[rows], lengths, unsettled
+        firsts, lengths = runs[:-1], np.diff(runs) + min_words - 1
+        yield from _combine(words, piece["doc_id"].to_numpy(), blocks[firsts], rows[firsts], starts[firsts], lengths)
+
+
+def _combine(
+    words: Words, doc_ids: np.ndarray, blocks: np.ndarray, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+) -> Iterator[Columns]:
+    """Sends each distinct stretch of a piece to its block once, however often the piece holds it.
+
+    Its repeats in the same document go with it, as ``more_starts``. Those in later documents are factors already:
+    they are joined to their neighbours and go on without text, apart from the block.
+    """
+    spelled = arrays.to_lists(words.spellings.take(arrays.ranges(starts, lengths)), arrays.bounds_of(lengths))
+    stretches, offsets = pc.binary_join(spelled, b" "), starts - words.bounds[rows]
+    codes = arrays.dense_codes(stretches)
+    origins = arrays.first_places(codes)
+    is_first, is_settled = origins == np.arange(len(codes)), rows[origins] < rows
+
+    again = np.flatnonzero(~is_first & ~is_settled)
+    n_again = np.bincount(codes[again], minlength=is_first.sum())
+    more = arrays.to_lists(offsets[again[np.argsort(codes[again])]], arrays.bounds_of(n_again))
+    sent = blocks, doc_ids[rows], offsets, lengths
+    yield *(column[is_first] for column in sent), stretches.filter(is_first), pc.if_else(n_again > 0, more, None)
+
+    rows, offsets, ends = rows[is_settled], offsets[is_settled], (offsets + lengths)[is_settled]
+    runs = arrays.run_bounds(rows, np.cumsum(offsets > np.roll(ends, 1)))
+    owners, offsets, nothing = doc_ids[rows[runs[:-1]]], offsets[runs[:-1]], pa.nulls(len(runs) - 1)
+    yield owners, owners, offsets, ends[runs[1:] - 1] - offsets, nothing, nothing
 
 
 def _parse_blocks(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[Columns]:
@@ -150,7 +167,7 @@ def _parse_blocks(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator
     for batch in batches:
         factors = []
         columns = (column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns)
-        for block, doc_id, offset, n_words, stretch in zip(*columns):
+        for block, doc_id, offset, n_words, stretch, more_offsets in zip(*columns):
             if stretch is None:
                 factors.append((doc_id, offset, offset + n_words))
                 continue
@@ -163,6 +180,8 @@ def _parse_blocks(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator
             waiting.append(stretch)
             for start, end in reference.factor(stretch):
                 factors.append((doc_id, offset + start, offset + end))
+                if more_offsets is not None:
+                    factors += [(doc_id, other + start, other + end) for other in more_offsets.tolist()]
         if factors:
             yield list(zip(*factors))
 

@@ -35,6 +35,7 @@ def test_tangled_hot_odd_and_long_texts_equal_brute_force(spark, as_if_large, wi
     made = [random_words(draw, draw.randrange(70), vocabulary=2) for _ in range(150)]
     made += [random_words(draw, 5) + passage[draw.randrange(6) :] + random_words(draw, 5) for _ in range(700)]
     made += [long, long[100:40_000], long[:13], long[:12], ["again"] * 20]
+    made += [["tick", "tock"] * n for n in (5, 9, 40, 90)]
     texts = [*map(" ".join, made), "\n\t".join(passage), *ODD_TEXTS, *ODD_TEXTS]
     texts = dict(zip(draw.sample(range(-(2**61), 2**61), len(texts)), texts))
     cut = remove_repeated_passages(documents(spark, texts.items()), width, block_documents)
