@@ -43,14 +43,24 @@ class Lookup:
         If the table cannot be broadcast, a Bloom filter of its keys drops nearly all others before the shuffle.
         """
         if self.size_in_bytes > _broadcast_limit(rows.sparkSession):
-            rows = self._probably_wanted(rows)
+            rows = self._bloom_join(rows, "left_semi")
         return self.join_to(rows, spread_by, "left_semi")
 
+    def drop_from(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """The rows whose key is not in the table, where these are wide and most of them stay.
+
+        If the table cannot be broadcast, only the rows that a Bloom filter of its keys cannot clear are shuffled.
+        """
+        if self.size_in_bytes <= _broadcast_limit(rows.sparkSession):
+            return self.join_to(rows, spread_by, "left_anti").select(rows.columns)
+        cleared, doubtful = self._bloom_join(rows, "left_anti"), self._bloom_join(rows, "left_semi")
+        return cleared.unionByName(self.join_to(doubtful, spread_by, "left_anti"))
+
     def _key_hash(self, rows: DataFrame) -> Column:
         """Equal numbers of different types hash differently, so both sides hash their keys in the rows' types."""
         return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in self.keys))
 
-    def _probably_wanted(self, rows: DataFrame) -> DataFrame:
+    def _bloom_join(self, rows: DataFrame, how: str) -> DataFrame:
         """Each key sets four bits in one word of the filter. The number of words bounds what is broadcast."""
         key_hash, n_words = self._key_hash(rows), min(self.size_in_bytes // 64 + 1, MAX_FILTER_WORDS)
         bits = (F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52, 58))
@@ -58,7 +68,7 @@ class Lookup:
         mask = reduce(lambda some, one: some.bitwiseOR(one), ones)
         words = self.table.groupBy(F.pmod(key_hash, n_words).alias("_word")).agg(F.bit_or(mask).alias("_bits"))
         is_set = (F.pmod(key_hash, n_words) == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-        return rows.join(F.broadcast(words), is_set, "left_semi")
+        return rows.join(F.broadcast(words), is_set, how)
 
     def _salted_join(self, rows: DataFrame, spread_by: Sequence[str], how: str) -> DataFrame:
         key_hash = self._key_hash(rows)

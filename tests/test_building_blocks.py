@@ -95,10 +95,16 @@ def test_a_salted_join_gives_what_a_plain_one_gives(spark, skewed, as_if_large,
 
 def test_the_bloom_filter_keeps_every_wanted_row_and_few_others(spark, skewed, as_if_large):
     wanted = Lookup(spark.range(0, 20_000, 20).selectExpr("int(id) AS id"), ["id"])
-    assert 1000 <= wanted._probably_wanted(skewed).count() < 1300
+    assert 1000 <= wanted._bloom_join(skewed, "left_semi").count() < 1300
     assert_rows(wanted.pick_from(skewed, ["id"]).select("id"), [(n,) for n in range(0, 20_000, 20)])
 
 
+def test_dropping_by_a_bloom_filter_loses_only_the_listed_keys(spark, as_if_large):
+    rows = spark.range(20_000).selectExpr("id AS place", "nullif(id, 40) AS id")
+    unwanted = Lookup(spark.range(0, 20_000, 20).selectExpr("int(id) AS id"), ["id"])
+    assert_rows(unwanted.drop_from(rows, ["place"]), [(40, None), *((n, n) for n in range(20_000) if n % 20)])
+
+
 def test_a_salted_join_spreads_a_hot_key(spark, skewed, as_if_large):
     names = spark.range(97).selectExpr("id AS key", "string(id) AS name")
     assert largest_partition_share(skewed.join(names, "key")) > 0.5
