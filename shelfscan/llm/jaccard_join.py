@@ -56,7 +56,8 @@ def jaccard_components(
         can_link = F.col("doc_id").isNotNull() & (F.col("size") > 0)
         copies = F.min("doc_id").alias("node"), F.count("*").alias("weight"), F.min("size").alias("size")
         classes = materialize(profiles.where(can_link).groupBy("fingerprint").agg(*copies))
-        sets = materialize(_linkable_sets(shared_keys(docs, shingles, profiles), classes, ratio))
+        firsts = classes.selectExpr("node AS doc_id", "size", "weight")
+        sets = materialize(_linkable_sets(shared_keys(docs, shingles, profiles, firsts), ratio))
         groups = materialize(_build_groups(sets, group_shingles))
         members = profiles.select("doc_id", "size", F.when(can_link, F.col("fingerprint")).alias("fingerprint"))
         labelled = label_members(members, "doc_id", classes, _search(groups, ratio))
@@ -69,7 +70,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     """The rows, with all their columns, that have the smallest id of their component, or no id."""
     docs = one_row_per_id(docs)
     later = jaccard_components(docs, shingle_words, threshold).where("doc_id != component_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti")
+    # Numbered, the other columns cannot clash with those that the lookup works with.
+    numbered = docs.toDF(*(name if name.lower() == "doc_id" else f"c{n}" for n, name in enumerate(docs.columns)))
+    return Lookup(later, ["doc_id"]).drop_from(numbered, ["doc_id"]).toDF(*docs.columns)
 
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -78,7 +81,7 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return words.window_hashes(width)[starts], bounds
 
 
-def _linkable_sets(shared: DataFrame, classes: DataFrame, ratio: Fraction) -> DataFrame:
+def _linkable_sets(shared: DataFrame, ratio: Fraction) -> DataFrame:
     """The distinct sets that share enough shingles to link. Any partner has one of their ``n_probes`` rarest.
 
     Similar sets tend to have one ``signature``: the least and greatest hash of their shingles. Those that are far
@@ -86,14 +89,15 @@ def _linkable_sets(shared: DataFrame, classes: DataFrame, ratio: Fraction) -> Da
     """
     median = F.get("counts", F.shiftright(F.size("counts"), 1)).cast("long")
     typical = F.slice("keys", 1, F.size(F.filter("counts", lambda count: count <= 2 * median)))
-    signed = shared.withColumn("typical", typical).selectExpr(
+    sets = shared.withColumn("typical", typical).selectExpr(
         "doc_id AS node",
+        "size",
+        "weight",
         "keys",
         "size(keys) AS n_keys",
         "xxhash64(array_min(typical), array_max(typical)) AS signature",
     )
     needed = F.expr(f"(size * {ratio.numerator} + {ratio.denominator - 1}) div {ratio.denominator}")
-    sets = signed.join(classes.drop("fingerprint"), "node")
     return sets.withColumn("n_probes", F.col("n_keys") - needed + 1).where("n_probes > 0")
 
 

@@ -6,6 +6,7 @@ follows the number of keys, and keys that many documents have are not gathered,
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -48,11 +49,14 @@ def profile_keys(docs: DataFrame, keys_of: KeysOf) -> DataFrame:
     return materialize(map_batches(docs.select("doc_id", "text"), step, schema))
 
 
-def shared_keys(docs: DataFrame, keys_of: KeysOf, profiles: DataFrame) -> DataFrame:
+def shared_keys(docs: DataFrame, keys_of: KeysOf, profiles: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """``doc_id``, its shared ``keys`` and their ``counts`` of documents, ordered by count and then by key.
 
     A key has the same count in every document. It is exact, but for hot keys, which get ``HOT_COUNT``.
     Ids must be unique. Documents without an id or without a shared key have no row.
+
+    ``wanted``, a table of ``doc_id`` and then other integers, limits the result to its documents and adds its
+    columns. It is dealt to the documents' buckets, which spares the keys the shuffle of a join.
     """
     spark = docs.sparkSession
     hot = spark.sparkContext.broadcast(_hot_keys(profiles))
@@ -75,11 +79,10 @@ def shared_keys(docs: DataFrame, keys_of: KeysOf, profiles: DataFrame) -> DataFr
         shared = counts > 1
         return _deal(doc_ids[shared], n_buckets, doc_ids[shared], keys[shared], counts[shared])
 
-    def collect(bucket: pa.Table) -> Columns:
-        doc_ids, keys, counts = _gather(bucket, "doc_ids", "keys", "counts")
-        order = np.lexsort([keys, counts, doc_ids])
-        bounds = run_bounds(doc_ids[order])
-        return doc_ids[order[bounds[:-1]]], to_lists(keys[order], bounds), to_lists(counts[order], bounds)
+    def post_wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            columns = [column.to_numpy().astype(np.int64) for column in batch.columns]
+            yield _deal(columns[0], n_buckets, *columns)
 
     def by_bucket(rows: DataFrame, step: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
         return map_groups(rows.repartitionById(n_partitions, F.col("bucket")), "bucket", step, schema)
@@ -88,7 +91,26 @@ def shared_keys(docs: DataFrame, keys_of: KeysOf, profiles: DataFrame) -> DataFr
     posted = map_batches(docs.select("doc_id", "text").where("doc_id IS NOT NULL"), post, dealt)
     # Storing the counts ends the life of the largest shuffle, and spares a lost executor from repeating it.
     counted = materialize(by_bucket(posted, count, f"{dealt}, counts array<int>"))
-    return by_bucket(counted, collect, "doc_id long, keys array<long>, counts array<int>")
+    schema = "doc_id long, keys array<long>, counts array<int>"
+    if wanted is None:
+        return by_bucket(counted, _collect, schema)
+    names = wanted.columns
+    listed = map_batches(wanted, post_wanted, ", ".join(["bucket int", *(f"{name} array<long>" for name in names)]))
+    schema = ", ".join([schema, *(f"{name} long" for name in names[1:])])
+    return by_bucket(counted.unionByName(listed, allowMissingColumns=True), partial(_collect_wanted, names), schema)
+
+
+def _collect(bucket: pa.Table) -> Columns:
+    doc_ids, keys, counts = _gather(bucket, "doc_ids", "keys", "counts")
+    order = np.lexsort([keys, counts, doc_ids])
+    bounds = run_bounds(doc_ids[order])
+    return pa.array(doc_ids[order[bounds[:-1]]]), to_lists(keys[order], bounds), to_lists(counts[order], bounds)
+
+
+def _collect_wanted(names: list[str], bucket: pa.Table) -> Columns:
+    collected, (wanted_ids, *added) = _collect(bucket), _gather(bucket, *names)
+    _, rows, places = np.intersect1d(collected[0].to_numpy(), wanted_ids, return_indices=True)
+    return [*(column.take(rows) for column in collected), *(column[places] for column in added)]
 
 
 def _hot_keys(profiles: DataFrame) -> np.ndarray:

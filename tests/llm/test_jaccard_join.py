@@ -51,6 +51,14 @@ def test_one_of_each_group_stays_with_null_and_repeated_ids_and_clashing_columns
     assert kept == {key: (text, "mine") for key, text in [(1, "a  B"), (None, "a b"), (3, None), (4, None), (5, "z")]}
 
 
+def test_the_same_rows_stay_when_the_dropped_ids_cannot_be_broadcast(spark, as_if_large):
+    rows = [*((doc_id, f"text {doc_id % 700}") for doc_id in range(1000)), (None, "text 1")]
+    docs = documents(spark, rows).withColumns(dict.fromkeys(["_word", "_bits", "_slice", "a.b"], F.lit("mine")))
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert Counter(row.doc_id for row in kept.collect()) == Counter([*range(700), None])
+
+
 def test_no_rows(spark):
     assert jaccard_components(documents(spark, [])).collect() == []
 
