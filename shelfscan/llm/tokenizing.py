@@ -1,4 +1,4 @@
-"""Token ids for many texts at once. Each distinct word is encoded once in a task, however often it occurs."""
+"""Token ids for many texts at once. Each distinct word is encoded once in a worker, however often it occurs."""
 
 import json
 import os
@@ -70,29 +70,37 @@ class ByteLevelTokenizer:
         ids = range(tokenizer.get_vocab_size())
         self.spellings = [tokenizer.decode([token], skip_special_tokens=False) for token in ids]
         n_bytes = np.array([len(tokenizer.id_to_token(token)) for token in ids], np.int32)
-        self._shipped = spark.sparkContext.broadcast((definition, n_bytes))
+        self._shipped = spark.sparkContext.broadcast({"definition": definition, "n_bytes": n_bytes})
 
     def starter(self) -> Callable[[], ChunkEncoder]:
-        """A small function that builds the encoder inside a task."""
+        """A small function that gives a task its encoder.
+
+        The encoder is kept with the worker's copy of the broadcast, so the next task finds the common words encoded.
+        """
         shipped = self._shipped
 
         def start() -> ChunkEncoder:
-            definition, n_bytes = shipped.value
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            tokenizer = Tokenizer.from_str(definition)
-            tokenizer.encode_special_tokens = True
+            if "encoder" not in (held := shipped.value):
+                held["encoder"] = _build_encoder(**held)
+            return held["encoder"]
 
-            def encode(chunks: list[str]) -> pa.ListArray:
-                def ids_of(some: tuple[str, ...]) -> list[int]:
-                    return tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids
+        return start
 
-                ids = np.concatenate([np.array(ids_of(some), np.int32) for some in batched(chunks, 256)])
-                _, byte_bounds = from_binaries(pa.array(chunks))
-                return to_lists(ids, np.searchsorted(bounds_of(n_bytes[ids]), byte_bounds))
 
-            return ChunkEncoder(encode)
+def _build_encoder(definition: str, n_bytes: np.ndarray) -> ChunkEncoder:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
 
-        return start
+    def ids_of(some: tuple[str, ...]) -> list[int]:
+        return tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids
+
+    def encode(chunks: list[str]) -> pa.ListArray:
+        ids = np.concatenate([np.array(ids_of(some), np.int32) for some in batched(chunks, 256)])
+        _, byte_bounds = from_binaries(pa.array(chunks))
+        return to_lists(ids, np.searchsorted(bounds_of(n_bytes[ids]), byte_bounds))
+
+    return ChunkEncoder(encode)
 
 
 def end_documents(ids: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
