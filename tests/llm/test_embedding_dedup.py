@@ -35,6 +35,18 @@ def test_clusters_and_copies_equal_brute_force(spark, as_if_large, size, block_v
     assert by_id(found, "component_id", "n_links") == brute_force(vectors)
 
 
+def test_cosines_that_single_precision_cannot_tell_from_the_threshold(spark):
+    axes = np.linalg.qr(np.random.default_rng(0).normal(size=(64, 64)))[0]
+    rows = []
+    for number in range(0, 32, 2):
+        cosine = 0.95 + (1e-11 if number % 4 else -1e-11)
+        turned = cosine * axes[number] + math.sqrt(1 - cosine**2) * axes[number + 1]
+        rows += [(number, axes[number].tolist()), (number + 1, turned.tolist())]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = by_id(embedding_components(vectors, block_values=64), "n_links")
+    assert found == {vec_id: (int(vec_id % 4 >= 2),) for vec_id in range(32)}
+
+
 def test_distant_blocks_are_skipped(spark):
     boxes = spark.range(40).selectExpr("id AS block", "array(0.8D * id) AS low", "array(0.8D * id + 0.1) AS high")
     pairs = embedding_dedup._close_blocks(boxes, 40, 1).collect()
