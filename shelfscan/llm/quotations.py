@@ -1,22 +1,33 @@
-"""Turns threads whose messages quote each other into conversations in reply order, without the quotes."""
+"""Turns threads whose messages quote each other into conversations in reply order, without the quotes.
+
+Quoted passages are hashed and joined to the messages that first wrote them. A conversation that is measured as
+small is brought to one task, which does that join in memory. For larger ones Spark does it, with the same result.
+"""
 
 import re
 import unicodedata
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from itertools import groupby, pairwise
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 from xxhash import xxh3_64_intdigest
 
-from shelfscan.llm.batches import Columns, annotate, keep_only_result
+from shelfscan.llm.batches import PIECE_BYTES, Columns, annotate, keep_only_result, map_batches, pieces
 from shelfscan.llm.reply_order import STEPS_PER_TASK, depth_first_places
-from shelfscan.operators.lookup import Lookup
+from shelfscan.operators.lookup import Lookup, split_by_size
 from shelfscan.operators.numbering import number_rows
 from shelfscan.sources.scratch import materialize
 
 CHAT_TEMPLATE = "<|%s|>\n%s<|end|>\n"
+TASK_BYTES = 2**24
 
+# What a message takes in a task's memory besides its text.
+_MESSAGE_BYTES = 512
 _QUOTE_MARKS = re.compile(r"(?:[ \t]*+>)*+")
 _SENTENCE_BREAK = re.compile(r"[.!?]\s|\n\n")
 _NOT_A_WORD = re.compile(r"\W+")
@@ -26,7 +37,10 @@ _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|schrieb|a écrit|escribió)\b.{0,8
 
 
 def build_conversations(
-    messages: DataFrame, template: str = CHAT_TEMPLATE, steps_per_task: int = STEPS_PER_TASK
+    messages: DataFrame,
+    template: str = CHAT_TEMPLATE,
+    steps_per_task: int = STEPS_PER_TASK,
+    task_bytes: int = TASK_BYTES,
 ) -> DataFrame:
     """One row per message (``conv_id``, ``turn``, ``role``, ``text``), with its place in its conversation.
 
@@ -37,30 +51,22 @@ def build_conversations(
 
     ``position`` counts from 0 through the conversation, each message followed by its replies, and ``depth`` counts
     its ancestors. ``text`` loses the quotes and the lines that introduce them, and ``chat`` is role and text in
-    the template: a conversation is its ``chat`` values in order of position.
+    the template: a conversation is its ``chat`` values in order of position. One of over ``task_bytes`` is
+    spread over many tasks, which does not change the result.
 
     Equal rows count once. Messages go by turn, nulls last, and ties by role and a hash of the text. Rows with a
     null ``conv_id`` form one conversation. A null text is empty, and a null role shows as ``unknown``. Texts and
     conversations of any length are used whole. Other columns are ignored. No rows give no rows.
     """
     given = messages.select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text"))
-    identity = F.to_json(F.struct("conv_id", "turn", "role", F.md5("text")))
-    named = given.withColumn("message_id", F.unhex(F.md5(identity)))
-
-    def arrange() -> DataFrame:
-        added = "passages array<struct<level: int, hash: long, size: int>>"
-        hashed = materialize(annotate(named, lambda: _hash_passages, added).drop("text").dropDuplicates(["message_id"]))
-        numbered = number_rows(hashed, ["conv_id", F.asc_nulls_last("turn"), "role", "message_id"], "node", 0)
-        tree = materialize(_choose_parents(numbered))
-        turns = numbered.selectExpr("node AS parent", "turn AS parent_turn")
-        placed = tree.join(depth_first_places(tree, steps_per_task), "node")
-        replies = Lookup(turns, ["parent"]).join_to(tree.select("node", "parent").dropna(), ["node"]).drop("parent")
-        return placed.join(replies, "node", "left").select("message_id", "position", "depth", "parent_turn", "by_quote")
-
-    places = keep_only_result(messages.sparkSession, arrange)
-    unquoted = annotate(named, lambda: _drop_quotes, "text string, quote_levels int").dropDuplicates(["message_id"])
+    # A hash of the id also measures the conversation without one.
+    keyed = given.withColumn("conv_key", F.xxhash64("conv_id"))
+    small, large = split_by_size(keyed, ["conv_key"], task_bytes, F.sum(F.octet_length("text") + _MESSAGE_BYTES))
+    placed = _arrange_in_tasks(small.select(given.columns))
+    if large is not None:
+        placed = placed.unionByName(_arrange_by_joins(large.select(given.columns), steps_per_task))
     chat = F.format_string(template, F.coalesce("role", F.lit("unknown")), "text").alias("chat")
-    return unquoted.join(places, "message_id").select(
+    return placed.select(
         "conv_id", "position", "turn", "role", "parent_turn", "depth", "by_quote", "quote_levels", "text", chat
     )
 
@@ -77,22 +83,98 @@ def quote_blocks(text: str) -> list[tuple[int, str]]:
     return [(level, "\n".join(line for _, line in run)) for level, run in groupby(kept, key=lambda line: line[0])]
 
 
-def _hash_passages(piece: pa.RecordBatch) -> Columns:
-    def passages(text: str) -> list[tuple[int, int, int]]:
-        found = set()
-        for level, block in quote_blocks(text):
-            for sentence in _SENTENCE_BREAK.split(unicodedata.normalize("NFKC", block.replace("\r", "")).casefold()):
-                if letters := _NOT_A_WORD.sub("", sentence):
-                    found.add((level, xxh3_64_intdigest(letters.encode()) - 2**63, len(letters)))
-        return list(found)
+def _passages(blocks: list[tuple[int, str]]) -> list[tuple[int, int, int]]:
+    """The quote level, hash and size of each distinct sentence, normalised."""
+    found = set()
+    for level, block in blocks:
+        for sentence in _SENTENCE_BREAK.split(unicodedata.normalize("NFKC", block.replace("\r", "")).casefold()):
+            if letters := _NOT_A_WORD.sub("", sentence):
+                found.add((level, xxh3_64_intdigest(letters.encode()) - 2**63, len(letters)))
+    return list(found)
+
+
+def _without_quotes(blocks: list[tuple[int, str]]) -> tuple[str, int]:
+    """What the author wrote, and the deepest level quoted."""
+    own = (block.strip("\r\n") for level, block in blocks if not level and block.strip())
+    return "\n".join(own), max(level for level, _ in blocks)
 
-    return [list(map(passages, piece["text"].to_pylist()))]
+
+def _with_message_ids(messages: DataFrame) -> DataFrame:
+    identity = F.to_json(F.struct("conv_id", "turn", "role", F.md5("text")))
+    return messages.withColumn("message_id", F.unhex(F.md5(identity)))
+
+
+def _message_order() -> list[Column | str]:
+    return ["conv_id", F.asc_nulls_last("turn"), "role", "message_id"]
+
+
+def _arrange_in_tasks(messages: DataFrame) -> DataFrame:
+    """One shuffle, after which a task holds one conversation at a time."""
+
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        rows = (row for piece in pieces(batches) for row in piece.to_pylist())
+        placed, size = [], 0
+        for _, conversation in groupby(rows, key=itemgetter("conv_id")):
+            distinct = list({message["message_id"]: message for message in conversation}.values())
+            placed += _arrange(distinct)
+            size += sum(len(message["text"]) + _MESSAGE_BYTES for message in distinct)
+            if size >= PIECE_BYTES:
+                yield list(zip(*placed))
+                placed, size = [], 0
+        if placed:
+            yield list(zip(*placed))
+
+    added = StructType.fromDDL("quote_levels int, position long, depth long, by_quote boolean")
+    schema = StructType([*messages.schema, *added, StructField("parent_turn", messages.schema["turn"].dataType)])
+    ordered = _with_message_ids(messages.repartition("conv_id")).sortWithinPartitions(*_message_order())
+    return map_batches(ordered, step, schema)
+
+
+def _arrange(messages: list[dict]) -> Iterator[tuple]:
+    """The rows of one conversation, whose messages are given in order of turn."""
+    originals, replies = {}, defaultdict(list)
+    for node, message in enumerate(messages):
+        passages, support = _passages(blocks := quote_blocks(message["text"])), Counter()
+        for level, passage, size in passages:
+            if level and passage in originals:
+                support[level, originals[passage]] += size
+        originals |= {passage: node for level, passage, _ in passages if not level and passage not in originals}
+        *_, parent = max(((-level, size, source) for (level, source), size in support.items()), default=[node - 1])
+        replies[parent].append((node, bool(support), _without_quotes(blocks)))
+
+    waiting = [(replies[-1][0], 0, None)]
+    for position in range(len(messages)):
+        (node, by_quote, own), depth, parent_turn = waiting.pop()
+        conv_id, turn, role = itemgetter("conv_id", "turn", "role")(messages[node])
+        yield conv_id, turn, role, *own, position, depth, by_quote, parent_turn
+        waiting += [(reply, depth + 1, turn) for reply in reversed(replies[node])]
+
+
+def _arrange_by_joins(messages: DataFrame, steps_per_task: int) -> DataFrame:
+    """Nothing is grouped by conversation, so one may hold any share of the messages."""
+    named = _with_message_ids(messages)
+
+    def arrange() -> DataFrame:
+        added = "passages array<struct<level: int, hash: long, size: int>>"
+        hashed = materialize(annotate(named, lambda: _hash_passages, added).drop("text").dropDuplicates(["message_id"]))
+        numbered = number_rows(hashed, _message_order(), "node", 0)
+        tree = materialize(_choose_parents(numbered))
+        turns = numbered.selectExpr("node AS parent", "turn AS parent_turn")
+        placed = tree.join(depth_first_places(tree, steps_per_task), "node")
+        replies = Lookup(turns, ["parent"]).join_to(tree.select("node", "parent").dropna(), ["node"]).drop("parent")
+        return placed.join(replies, "node", "left").select("message_id", "position", "depth", "parent_turn", "by_quote")
+
+    places = keep_only_result(messages.sparkSession, arrange)
+    unquoted = annotate(named, lambda: _drop_quotes, "text string, quote_levels int").dropDuplicates(["message_id"])
+    return unquoted.join(places, "message_id").drop("message_id")
+
+
+def _hash_passages(piece: pa.RecordBatch) -> Columns:
+    return [[_passages(quote_blocks(text)) for text in piece["text"].to_pylist()]]
 
 
 def _drop_quotes(piece: pa.RecordBatch) -> Columns:
-    parsed = list(map(quote_blocks, piece["text"].to_pylist()))
-    own = [[block.strip("\r\n") for level, block in blocks if not level and block.strip()] for blocks in parsed]
-    return ["\n".join(blocks) for blocks in own], [max(level for level, _ in blocks) for blocks in parsed]
+    return list(zip(*(_without_quotes(quote_blocks(text)) for text in piece["text"].to_pylist())))
 
 
 def _choose_parents(numbered: DataFrame) -> DataFrame:

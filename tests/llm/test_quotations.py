@@ -3,10 +3,14 @@
 import random
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
-from shelfscan.llm.quotations import build_conversations, quote_blocks
+from shelfscan.llm.quotations import TASK_BYTES, build_conversations, quote_blocks
 from shelfscan.llm.reply_order import depth_first_places
+from tests.support import assert_rows, final_plan, rows_of
+
+in_tasks_and_by_joins = pytest.mark.parametrize("task_bytes", [TASK_BYTES, 0])
 
 
 def messages(spark, rows):
@@ -18,7 +22,8 @@ def test_quote_levels_and_introductions():
     assert quote_blocks(text) == [(0, ""), (2, "Old.\nOlder."), (1, "New."), (0, "I wrote this:\nMine > yours.")]
 
 
-def test_replies_follow_the_messages_they_quote(spark):
+@in_tasks_and_by_joins
+def test_replies_follow_the_messages_they_quote(spark, task_bytes):
     rows = [
         (1, 0, "user", "Which oven is best for bread? I bake daily."),
         (1, 1, "assistant", "> Which oven is best for bread?\nA stone one holds the heat."),
@@ -27,7 +32,7 @@ def test_replies_follow_the_messages_they_quote(spark):
         (1, 4, "assistant", "> Words that nobody said.\nRather."),
         (2, 0, "user", "> Which oven is best for bread?\nFrom another thread."),
     ]
-    found = build_conversations(messages(spark, rows)).orderBy("conv_id", "position").collect()
+    found = build_conversations(messages(spark, rows), task_bytes=task_bytes).orderBy("conv_id", "position").collect()
     assert [(row.turn, row.parent_turn, row.depth, row.by_quote, row.quote_levels, row.text) for row in found] == [
         (0, None, 0, False, 0, "Which oven is best for bread? I bake daily."),
         (1, 0, 1, True, 1, "A stone one holds the heat."),
@@ -39,11 +44,13 @@ def test_replies_follow_the_messages_they_quote(spark):
     assert found[3].chat == "<|assistant|>\nRather.<|end|>\n"
 
 
-def test_null_repeated_tied_and_long_rows_and_clashing_columns(spark, as_if_large):
+@in_tasks_and_by_joins
+def test_null_repeated_tied_and_long_rows_and_clashing_columns(spark, as_if_large, task_bytes):
     long = "Word after word. " * 50_000 + "The last one."
     rows = [(None, 0, None, None), (None, 0, None, ""), (None, None, "user", "> Only a quote.")]
     rows += [(1, 0, "b", long), (1, 0, "a", "First."), (1, 1, "c", "Aside."), (1, 2, "a", "> the last one\nYes.")] * 2
-    found = build_conversations(messages(spark, rows).withColumn("node", F.lit("mine"))).orderBy("conv_id", "position")
+    given = messages(spark, rows).withColumn("node", F.lit("mine"))
+    found = build_conversations(given, task_bytes=task_bytes).orderBy("conv_id", "position")
     assert found.select("conv_id", "position", "turn", "parent_turn", "chat").collect() == [
         (None, 0, 0, None, "<|unknown|>\n<|end|>\n"),
         (None, 1, None, 0, "<|user|>\n<|end|>\n"),
@@ -54,6 +61,22 @@ def test_null_repeated_tied_and_long_rows_and_clashing_columns(spark, as_if_larg
     ]
 
 
+def test_the_size_of_a_task_does_not_change_the_result(spark):
+    draw = random.Random(0)
+
+    def text():
+        return "\n".join(f"{'> ' * draw.randrange(3)}Remark {draw.randrange(5, 25)}." for _ in range(draw.randrange(6)))
+
+    conv_ids = [None] * 150 + [0] * 200 + [draw.randrange(1, 30) for _ in range(250)]
+    given = messages(spark, [(conv_id, draw.choice([None, *range(60)]), "user", text()) for conv_id in conv_ids])
+    assert_rows(build_conversations(given, task_bytes=5000), rows_of(build_conversations(given)))
+
+
+def test_small_conversations_are_shuffled_once(spark, capsys):
+    given = messages(spark, [(conv_id, 0, "user", "Hello.") for conv_id in range(4)])
+    assert final_plan(build_conversations(given), capsys).count("Exchange") == 1
+
+
 def test_no_rows(spark):
     assert build_conversations(messages(spark, [])).collect() == []
 
