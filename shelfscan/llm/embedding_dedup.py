@@ -3,14 +3,15 @@
 Unit vectors with cosine c lie ``sqrt(2 - 2c)`` apart, and no further along any orthonormal axes. The vectors are
 sorted by their cells in a grid of that width on the leading principal axes. Intervals of this sequence are
 joined recursively, and two intervals whose boxes are further apart than the width are skipped: by Spark down
-to blocks of a few MB, and within a task from there on.
+to blocks of a few MB, and within a task from there on. A block travels once for each block near it, so the blocks
+are as large as memory allows while every partition still gets a pair of them.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +24,17 @@ from shelfscan.llm.components import TALLY_SCHEMA, LinkTally, label_members
 from shelfscan.operators.numbering import number_rows
 from shelfscan.sources.scratch import materialize
 
-BLOCK_VALUES = 2**18
+BLOCK_VALUES = 2**22
+_MIN_BLOCK_VECTORS = 1024
 _GRID_AXES = 16
 _AXIS_COMPONENTS = 1024
 _FAN_OUT = 16
 _LEAF_VECTORS = 256
+_LEAVES_PER_UPDATE = 16
 
 _BLOCKS = (
     "block long, low array<double>, high array<double>, "
-    "nodes array<long>, weights array<long>, lengths array<long>, units binary"
+    "nodes array<long>, weights array<long>, lengths array<long>, values binary, value_type string"
 )
 
 
@@ -57,7 +60,7 @@ def embedding_components(vectors: DataFrame, threshold: float = 0.95, block_valu
     """``vec_id``, ``n_links``, ``component_id`` (the smallest id it reaches) and ``kept`` for each ``embedding``.
 
     Two vectors link if their cosine, in double precision, is ``threshold`` or more; every such pair is found.
-    ``block_values`` is the number of components in a block, and does not change the result.
+    ``block_values`` bounds the number of components in a block, and does not change the result.
 
     A vector that is null, empty or zero, or holds a null or non-finite component, links with nothing, and vectors
     of different lengths do not link. A row without an id links with nothing, has a null component and is kept.
@@ -67,18 +70,21 @@ def embedding_components(vectors: DataFrame, threshold: float = 0.95, block_valu
         raise ValueError("a cosine lies between -1 and 1")
     vectors = one_row_per_id(vectors.select("vec_id", "embedding"), "vec_id", "embedding")
     members = vectors.withColumn("fingerprint", _fingerprint(F.col("embedding")))
+    n_partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def compute() -> DataFrame:
         copies = F.min("vec_id").alias("node"), F.count("*").alias("weight"), F.first("embedding").alias("embedding")
         classes = materialize(members.where("fingerprint IS NOT NULL").groupBy("fingerprint").agg(*copies))
         n_vectors, longest = classes.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
         grid = _Grid(_principal_axes(classes, min(longest, _AXIS_COMPONENTS), n_vectors), threshold)
-        block_vectors = max(block_values // longest, 1)
-        blocks = materialize(_sort_into_blocks(classes.drop("fingerprint"), grid, block_vectors))
-        pairs = _close_blocks(blocks, -(-n_vectors // block_vectors), grid.axes.shape[1] + 1)
-        held = blocks.select("block", F.struct("nodes", "weights", "lengths", "units"))
-        loaded = pairs.join(held.toDF("a", "first"), "a").join(held.toDF("b", "second"), "b")
-        tallies = map_batches(loaded, partial(_join_blocks, grid=grid), TALLY_SCHEMA)
+        even_share = max(n_vectors // math.isqrt(2 * n_partitions) + 1, _MIN_BLOCK_VECTORS)
+        block_vectors = min(even_share, max(block_values // longest, 1))
+        n_blocks = max(-(-n_vectors // block_vectors), 1)
+        blocks = materialize(_sort_into_blocks(classes.drop("fingerprint"), grid, block_vectors, n_blocks))
+        pairs = _close_blocks(blocks, n_blocks, grid.axes.shape[1] + 1)
+        sides = pairs.selectExpr("b * (b + 1) div 2 + a AS pair", "explode(array_distinct(array(a, b))) AS block")
+        loaded = sides.join(blocks.drop("low", "high"), "block").repartition(n_partitions, "pair")
+        tallies = map_groups(loaded, "pair", partial(_join_blocks, grid), TALLY_SCHEMA)
         labelled = label_members(members.drop("embedding"), "vec_id", classes.drop("embedding"), tallies)
         return labelled.selectExpr("vec_id", "n_links", "component_id", "vec_id <=> component_id AS kept")
 
@@ -95,11 +101,15 @@ def _fingerprint(vector: Column) -> Column:
 def _unit_rows(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """The vectors scaled to length 1 and padded with zeros, and how many components each has."""
     values, bounds = arrays.from_lists(vectors)
-    lengths = np.diff(bounds)
+    return _to_units(values, np.diff(bounds)), np.diff(bounds)
+
+
+def _to_units(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     rows = np.zeros((len(lengths), lengths.max()))
     rows[np.arange(rows.shape[1]) < lengths[:, None]] = values
     rows /= np.abs(rows).max(axis=1, keepdims=True)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True), lengths
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    return rows
 
 
 def _principal_axes(vectors: DataFrame, size: int, n_vectors: int) -> np.ndarray:
@@ -120,8 +130,8 @@ def _principal_axes(vectors: DataFrame, size: int, n_vectors: int) -> np.ndarray
     return axes[:, ::-1][:, :_GRID_AXES].copy()
 
 
-def _sort_into_blocks(vectors: DataFrame, grid: _Grid, block_vectors: int) -> DataFrame:
-    """Consecutive vectors in grid order, one row per block, with the box around them."""
+def _sort_into_blocks(vectors: DataFrame, grid: _Grid, block_vectors: int, n_blocks: int) -> DataFrame:
+    """Consecutive vectors in grid order and in their own precision, one row per block, with the box around them."""
 
     def cells(piece: pa.RecordBatch) -> Columns:
         cell = np.floor(grid.coordinates(*_unit_rows(piece["embedding"]))).astype(np.int32)
@@ -129,15 +139,17 @@ def _sort_into_blocks(vectors: DataFrame, grid: _Grid, block_vectors: int) -> Da
 
     def pack(block: pa.Table) -> Columns:
         block = block.sort_by("place")
-        units, lengths = _unit_rows(block["embedding"].combine_chunks())
-        at = grid.coordinates(units, lengths)
-        members = block["node"].to_numpy(), block["weight"].to_numpy(), lengths, units.tobytes()
+        values, bounds = arrays.from_lists(block["embedding"].combine_chunks())
+        values, lengths = values if values.dtype == np.float32 else values.astype(np.float64), np.diff(bounds)
+        at = grid.coordinates(_to_units(values, lengths), lengths)
+        members = block["node"].to_numpy(), block["weight"].to_numpy(), lengths, values.tobytes(), values.dtype.str
         return [[cell] for cell in (block["block"][0].as_py(), at.min(axis=0), at.max(axis=0), *members)]
 
     in_cells = annotate(vectors, lambda: cells, "cell array<int>", by="embedding")
     ordered = number_rows(in_cells, ["cell", "node"], "place", start=0)
-    in_blocks = ordered.drop("cell").withColumn("block", F.expr(f"place div {block_vectors}"))
-    return map_groups(in_blocks, "block", pack, _BLOCKS)
+    in_blocks = ordered.drop("cell").withColumn("block", F.expr(f"int(place div {block_vectors})"))
+    # A task for each block, since a Parquet writer would buffer a hundred of these rows before it looks at their size.
+    return map_groups(in_blocks.repartitionById(n_blocks, F.col("block")), "block", pack, _BLOCKS)
 
 
 def _close_blocks(blocks: DataFrame, n_blocks: int, n_axes: int) -> DataFrame:
@@ -161,16 +173,15 @@ def _close_blocks(blocks: DataFrame, n_blocks: int, n_axes: int) -> DataFrame:
     return pairs
 
 
-def _join_blocks(batches: Iterator[pa.RecordBatch], grid: _Grid) -> Iterator[Columns]:
-    for batch in batches:
-        for row in range(len(batch)):
-            (first,), (second,) = (arrays.records(batch[side].slice(row, 1)) for side in ("first", "second"))
-            blocks = [first] if first.nodes[0] == second.nodes[0] else [first, second]
-            tally = LinkTally(np.hstack([block.nodes for block in blocks]), np.hstack([b.weights for b in blocks]))
-            intervals = [_Interval.of(block, grid, start) for block, start in zip(blocks, (0, len(first.nodes)))]
-            for left, right in _links(intervals[0], intervals[-1], grid.threshold):
-                tally.add(left, right)
-            yield list(tally.rows())
+def _join_blocks(grid: _Grid, pair: pa.Table) -> Columns:
+    """Tallies the links between two blocks, or within one."""
+    blocks = [block for batch in pair.to_batches() for block in arrays.records(batch)]
+    tally = LinkTally(np.hstack([block.nodes for block in blocks]), np.hstack([block.weights for block in blocks]))
+    intervals = [_Interval.of(block, grid, start) for block, start in zip(blocks, (0, len(blocks[0].nodes)))]
+    # Each update of the tally passes over all its nodes, so the links of several leaves go in together.
+    for found in batched(_links(intervals[0], intervals[-1], grid.threshold), _LEAVES_PER_UPDATE):
+        tally.add(*np.hstack(found))
+    return list(tally.rows())
 
 
 class _Interval:
@@ -181,10 +192,11 @@ class _Interval:
         self.low, self.high = coordinates.min(axis=0), coordinates.max(axis=0)
         cuts = (0, len(units) // 2, len(units)) if len(units) > _LEAF_VECTORS else ()
         self.halves = [_Interval(units[a:b], coordinates[a:b], start + a) for a, b in pairwise(cuts)]
+        self.rounded = None if cuts else units.astype(np.float32)
 
     @classmethod
     def of(cls, block, grid: _Grid, start: int) -> "_Interval":
-        units = np.frombuffer(block.units).reshape(len(block.nodes), -1)
+        units = _to_units(np.frombuffer(block.values, block.value_type), block.lengths)
         return cls(units, grid.coordinates(units, block.lengths), start)
 
 
@@ -199,7 +211,10 @@ def _links(first: _Interval, second: _Interval, threshold: float) -> Iterator[tu
                 yield from _links(left, right, threshold)
         return
     used = min(first.units.shape[1], second.units.shape[1])
-    if (close := first.units[:, :used] @ second.units[:, :used].T >= threshold).any():
+    # Single precision is twice as fast, and errs by less than this margin on unit vectors.
+    margin = (used + 4) * 2.0**-23
+    if (first.rounded[:, :used] @ second.rounded[:, :used].T).max() >= threshold - margin:
+        close = first.units[:, :used] @ second.units[:, :used].T >= threshold
         left, right = np.nonzero(close & (first.lengths[:, None] == second.lengths))
         left, right = left + first.start, right + second.start
         yield left[left < right], right[left < right]
