@@ -2,7 +2,7 @@
 
 Spark's own ``median`` holds all distinct values of a group in the memory of one task. Here only a group that
 is counted as small is sorted in one piece. For all others the values are counted, the counts are summed into
-narrow bands, and just the band in the middle is sorted.
+narrow bands, and just the band in the middle is sorted. If even that has many values, it is cut into strips first.
 """
 
 from collections.abc import Sequence
@@ -13,15 +13,23 @@ from pyspark.sql import functions as F
 from shelfscan.operators.lookup import split_by_size
 
 MAX_SORTED_ROWS = 20_000
+MAX_SORTED_VALUES = 2**21
 
-# On a logarithmic scale, so a band spans about 0.025 % of its values and all doubles fit in 6 million bands.
-_BAND = "zeroifnull(floor(4096 * signum(value) * log1p(abs(value))))"
+# Rises with the value, by one for each doubling; the smallest double is 2 ** -1074.
+_SCALE = "signum(value) * (log2(abs(value)) + 1075)"
+# All doubles fit in 9 million bands, a band in 2 million strips, and a strip holds under 2 million doubles.
+_BAND = f"zeroifnull(floor({2**11} * ({_SCALE})))"
+_STRIP = f"zeroifnull(floor({2**32} * ({_SCALE})))"
 # Whether the ``n`` values that end at rank ``up_to`` include one of the middle ranks of ``total``.
 _HOLDS_MIDDLE = "2 * (up_to - n) <= total AND total <= 2 * up_to"
 
 
 def exact_medians(
-    rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), copies: str | None = None
+    rows: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str] = (),
+    copies: str | None = None,
+    max_sorted_values: int = MAX_SORTED_VALUES,
 ) -> DataFrame:
     """The median of each column's non-null values, under the column's name, in one row per group.
 
@@ -35,20 +43,23 @@ def exact_medians(
         .groupBy(*series, "value")
         .agg(F.sum("n").alias("n"), F.expr(_BAND).alias("band"))
     )
-    whole = Window.partitionBy(*series)
+    whole, in_band = Window.partitionBy(*series), [*series, "band"]
     middle_bands = (
-        counted.groupBy(*series, "band")
-        .agg(F.sum("n").alias("n"))
+        counted.groupBy(*in_band)
+        .agg(F.sum("n").alias("n"), (F.count("*") > max_sorted_values).alias("crowded"))
         .withColumns({"total": F.sum("n").over(whole), "up_to": F.sum("n").over(whole.orderBy("band"))})
         .where(_HOLDS_MIDDLE)
-        .selectExpr(*series, "band", "total", "up_to - n AS below_band")
+        .selectExpr(*in_band, "crowded", "total", "up_to - n AS below")
     )
-    in_band = Window.partitionBy(*series, "band").orderBy("value")
-    middle_values = (
-        counted.join(middle_bands, [*series, "band"])
-        .withColumn("up_to", F.col("below_band") + F.sum("n").over(in_band))
-        .where(_HOLDS_MIDDLE)
+    strips = (
+        counted.join(middle_bands.where("crowded"), in_band)
+        .groupBy(*in_band, "crowded", "total", "below", F.expr(_STRIP).alias("strip"))
+        .agg(F.sum("n").alias("n"))
     )
+    middle_strips = _in_the_middle(strips, in_band, "strip").withColumn("below", F.expr("up_to - n")).drop("n", "up_to")
+    to_sort = middle_bands.where("NOT crowded").unionByName(middle_strips, allowMissingColumns=True)
+    candidates = counted.join(to_sort, in_band).where(f"NOT crowded OR strip = {_STRIP}")
+    middle_values = _in_the_middle(candidates, [*in_band, "strip"], "value")
 
     def median(field: int) -> Column:
         value = F.expr(f"if(field = {field}, value, NULL)")
@@ -73,6 +84,12 @@ def medians_of_many_groups(
     return medians if large is None else medians.unionByName(exact_medians(large, columns, by))
 
 
+def _in_the_middle(parts: DataFrame, within: Sequence[str], order: str) -> DataFrame:
+    """The parts that hold a middle rank. Each has ``n`` values, and ``below`` values come before the first."""
+    up_to = F.col("below") + F.sum("n").over(Window.partitionBy(*within).orderBy(order))
+    return parts.withColumn("up_to", up_to).where(_HOLDS_MIDDLE)
+
+
 def _all_present(*names: str) -> str:
     return " AND ".join(f"`{name}` IS NOT NULL" for name in names)
 

@@ -81,6 +81,20 @@ def test_medians_are_exact(spark, rows):
     assert_rows(medians_of_many_groups(frame, ["a", "b"], ["key"], max_sorted_rows=8), expected)
 
 
+def test_a_crowded_middle_band_is_cut_into_strips(spark):
+    groups = {
+        "dense": [20 + 1e-9 * number**2 for number in range(300)],
+        "repeated": [-7 - 1e-8 * (number % 40) for number in range(301)],
+        "two bands": [start + 1e-7 * number for start in (3, 900) for number in range(50)],
+        "tiny": [5e-324 * number for number in range(-20, 61)],
+        "sparse": [0.0, 1.0, 1.0, 5.0],
+    }
+    rows = [(key, value) for key, values in groups.items() for value in values]
+    frame = spark.createDataFrame(rows, "key string, value double")
+    expected = [(key, statistics.median(values)) for key, values in groups.items()]
+    assert_rows(exact_medians(frame, ["value"], ["key"], max_sorted_values=4), expected)
+
+
 def test_the_middle_values_may_lie_in_different_bands(spark):
     values = spark.createDataFrame([(-5.0,), (1.0,), (1000.0,), (float("inf"),)], "value double")
     assert_rows(exact_medians(values, ["value"]), [(500.5,)])
