@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from shelfscan.functions.text import readable, words
 from shelfscan.operators.lookup import Lookup
+from shelfscan.operators.word_weights import WordWeights
 from shelfscan.settings import DEFAULT_RULES, CleaningRules
 from shelfscan.sources.catalogue import Catalogue
-from shelfscan.sources.scratch import materialize, scratch_scope
+from shelfscan.sources.scratch import materialize, scratch_folder, scratch_scope
 
 # Words are hashed to this many weights for each word of the catalogue, so few of them share one at any size.
 WEIGHTS_PER_WORD = 32
+# MLlib holds dozens of copies of its weights in one process. A vocabulary that needs more is fitted as a table.
+MAX_HASHED_WEIGHTS = 2**18
 # Each weight is held back as if this many more books with its word had been average ones.
 PRIOR_BOOKS = 2.0
 # Training ends when the loss or its gradient no longer changes by this share, and at no count of iterations.
@@ -26,13 +29,14 @@ _NO_LIMIT = 2**31 - 1
 class TextRegression:
     """A ridge regression on the words of ``title`` and ``category``, kept within the range that it has seen."""
 
-    model: LinearRegressionModel | None
+    model: LinearRegressionModel | WordWeights | None
     low: float
     high: float
 
     @classmethod
     def fit(cls, books: DataFrame, label: Column, untrained: float) -> "TextRegression":
         """Learns the label. With one label only that is the prediction, and without books ``untrained`` is."""
+        folder = scratch_folder(books.sparkSession)
         with scratch_scope(books.sparkSession):
             texts = materialize(books.select(_words(books).alias("words"), label.cast("double").alias("label")))
             count, low, high = texts.agg(F.count("*"), F.min("label"), F.max("label")).first()
@@ -41,17 +45,25 @@ class TextRegression:
             if low == high:
                 return cls(None, low, high)
             n_words = texts.select(F.explode("words")).distinct().count()
-            examples = _hashing(2 ** (WEIGHTS_PER_WORD * n_words).bit_length()).transform(texts)
+            n_weights = 2 ** (WEIGHTS_PER_WORD * n_words).bit_length()
+            if n_weights > MAX_HASHED_WEIGHTS:
+                # MLlib divides its penalty by the label's deviation, so both ways minimize the same loss.
+                penalty = PRIOR_BOOKS / texts.agg(F.stddev("label")).first()[0]
+                return cls(WordWeights.fit(texts, penalty, TOLERANCE, f"{folder}/weights"), low, high)
+            examples = _hashing(n_weights).transform(texts)
             ridge = LinearRegression(
                 solver="l-bfgs", regParam=PRIOR_BOOKS / count, standardization=False, tol=TOLERANCE, maxIter=_NO_LIMIT
             )
             return cls(ridge.fit(examples), low, high)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Adds the predicted label as ``estimate``, without a shuffle."""
+        """Adds the predicted label as ``estimate``. Only weights that are a table need a shuffle."""
         if self.model is None:
             return rows.withColumn("estimate", F.lit(self.low))
         bounded = F.greatest(F.lit(self.low), F.least(F.lit(self.high), F.col("prediction")))
+        if isinstance(self.model, WordWeights):
+            predicted = self.model.predict(rows, ["title", "category"], _words)
+            return predicted.select(*rows.columns, bounded.alias("estimate"))
         examples = _hashing(self.model.numFeatures).transform(rows.withColumn("words", _words(rows)))
         return self.model.transform(examples).select(*rows.columns, bounded.alias("estimate"))
 
