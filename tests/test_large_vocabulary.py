@@ -50,3 +50,15 @@ def test_a_table_of_weights_is_the_ridge_solution(spark, as_if_large, tmp_path,
     found = model.predict(rows, ["title"], lambda _: F.split(F.concat_ws(" ", "title"), " "))
     expected = features((title or "").split() for title in titles) @ weights
     assert [row[-1] for row in sorted(rows_of(found))] == pytest.approx(expected, abs=1e-4)
+
+
+def test_prices_of_many_words_are_learned_in_few_passes(many_words, monkeypatch):
+    passes, summarize = [], word_weights._summarize
+    monkeypatch.setattr(word_weights, "_summarize", lambda words: passes.append(words) or summarize(words))
+    rows = many_words.books.where("book_id < 10000").withColumn("category", F.lit("Maps"))
+    found = estimation.estimate_prices(many_words, rows)
+    estimate, truth = np.array(rows_of(found.select("estimate", "price_gbp"))).T
+    labels = np.log(truth)
+    kept = 20 / (20 + estimation.PRIOR_BOOKS / labels.std())
+    assert estimate == pytest.approx(np.exp(labels.mean() + kept * (labels - labels.mean())), rel=1e-4)
+    assert 0 < len(passes) <= 5
