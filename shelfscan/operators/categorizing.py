@@ -1,18 +1,26 @@
 """Categories learned from the stored titles, so that a scraped row without one need not be lost.
 
 The model is naive Bayes over the words of a title. It is kept as a table with one row of weights per word and
-applied by a join, so both the vocabulary and the set of categories may grow with the catalogue.
+applied by a join, so both the vocabulary and the set of categories may grow with the catalogue. A common word has a
+weight for nearly every category, so titles are scored in blocks, and a block gets each of its words' weights once.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscan.functions.text import has_text, readable, words
 from shelfscan.operators.lookup import Lookup
 from shelfscan.sources.catalogue import Catalogue
+from shelfscan.sources.scratch import materialize
 
 # Against the counts of one word, the overall shares of the categories weigh as much as this many titles.
 PRIOR_TITLES = 10.0
+# A block holds about this much title text, and adds up this many weights at a time.
+BLOCK_BYTES = 2**21
+WEIGHTS_AT_ONCE = 2**18
 
 
 def suggest_categories(catalogue: Catalogue, rows: DataFrame) -> DataFrame:
@@ -22,18 +30,13 @@ def suggest_categories(catalogue: Catalogue, rows: DataFrame) -> DataFrame:
     """
     books = catalogue.books.where(has_text("title"))
     classes = Lookup(_classes(books, catalogue.categories), ["category_id"])
-    row_bytes = F.octet_length("word") + 48 * F.size("weights") + 64
-    evidence = Lookup(_evidence(books, classes), ["word"], row_bytes=row_bytes)
-
-    titles = rows.where(has_text("title")).select("title").distinct()
-    votes = evidence.join_to(titles.select("title", F.explode_outer(_title_words()).alias("word")), ["title"], "left")
     # Of the categories that have none of a title's words, only the commonest can win.
-    commonest = classes.table.orderBy(F.desc("share"), F.desc("category_id")).limit(1)
-    start = commonest.agg(F.map_from_entries(F.collect_list(F.struct("category_id", "prior")))).scalar()
-    by_title = votes.groupBy("title").agg(F.collect_list("weights").alias("weights")).withColumn("start", start)
-    scores = F.map_entries(F.aggregate("weights", F.col("start").cast("map<bigint, bigint>"), _add_word))
-    best = F.array_max(F.transform(scores, lambda entry: F.struct(entry["value"], entry["key"].alias("category_id"))))
-    suggested = by_title.select("title", best["category_id"].alias("category_id"))
+    commonest = classes.table.orderBy(F.desc("share"), F.desc("category_id")).select("category_id", "prior").first()
+    titles = rows.where(has_text("title")).select("title").distinct()
+    if commonest is None:
+        suggested = titles.withColumn("category_id", F.lit(None).cast("bigint"))
+    else:
+        suggested = _score_in_blocks(materialize(titles), _evidence(books, classes), *commonest)
     return classes.join_to(suggested, ["title"], "left").select("title", "category_id", "category_name")
 
 
@@ -52,13 +55,49 @@ def _evidence(books: DataFrame, classes: Lookup) -> DataFrame:
     return classes.join_to(pairs, ["word"]).groupBy("word").agg(weights.alias("weights"))
 
 
-def _add_word(scores: Column, weights: Column) -> Column:
-    """Adds a word's weights to the scores by category. A category that has no score yet starts at its prior."""
-
-    def add(_: Column, score: Column, word: Column) -> Column:
-        return F.coalesce(score, word["prior"]) + F.coalesce(word["weight"], F.lit(0))
-
-    return F.map_zip_with(scores, weights, add)
+def _score_in_blocks(titles: DataFrame, evidence: DataFrame, commonest: int, prior: int) -> DataFrame:
+    """Each title with its best ``category_id``. No word is joined more often than there are blocks."""
+    n_bytes = titles.agg(F.zeroifnull(F.sum(F.octet_length("title")))).first()[0]
+    n_blocks = max(titles.sparkSession.sparkContext.defaultParallelism, n_bytes // BLOCK_BYTES + 1)
+
+    def in_blocks(*columns: Column | str) -> DataFrame:
+        return titles.select(F.pmod(F.xxhash64("title"), n_blocks).alias("block"), *columns)
+
+    def score(block: pa.Table, known: pa.Table) -> pa.Table:
+        best = _best_categories(block["words"].combine_chunks(), known, commonest, prior)
+        return pa.table({"title": block["title"], "category_id": best})
+
+    wanted = in_blocks(F.explode(_title_words()).alias("word")).distinct()
+    weights = wanted.join(evidence.hint("merge"), "word").repartition(n_blocks, "block")
+    blocks = in_blocks("title").repartition(n_blocks, "block").withColumn("words", _title_words())
+    together = blocks.groupBy("block").cogroup(weights.groupBy("block"))
+    return together.applyInArrow(score, "title string, category_id bigint")
+
+
+def _best_categories(titles: pa.ListArray, evidence: pa.Table, commonest: int, prior: int) -> np.ndarray:
+    """For each list of words, the category with the highest sum of prior and weights; of equal ones the highest id."""
+    best = np.full(len(titles), commonest, np.int64)
+    if evidence.num_rows == 0:
+        return best
+    maps = evidence["weights"].combine_chunks()
+    offsets, weights = maps.offsets.to_numpy().astype(np.int64), maps.items.field("weight").to_numpy()
+    ids, columns = np.unique(np.append(maps.keys.to_numpy(), commonest), return_inverse=True)
+    priors = np.zeros(len(ids))
+    priors[columns] = np.append(maps.items.field("prior").to_numpy(), prior)
+
+    found = pc.index_in(titles.flatten(), evidence["word"]).fill_null(-1).to_numpy()
+    owners = np.repeat(np.arange(len(titles)), titles.value_lengths().to_numpy())[found >= 0]
+    starts, sizes = offsets[found[found >= 0]], np.diff(offsets)[found[found >= 0]]
+    work = np.cumsum(np.bincount(owners, sizes, len(titles)) + len(ids)) // WEIGHTS_AT_ONCE
+    for piece in np.split(np.arange(len(titles)), np.flatnonzero(np.diff(work)) + 1):
+        own = slice(*np.searchsorted(owners, [piece[0], piece[-1] + 1]))
+        n = sizes[own]
+        entries = np.repeat(starts[own] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        cells = np.repeat((owners[own] - piece[0]) * len(ids), n) + columns[entries]
+        sums = np.bincount(cells, weights[entries], len(piece) * len(ids)).reshape(len(piece), len(ids))
+        scores = np.where((sums > 0) | (ids == commonest), sums + priors, -np.inf)
+        best[piece] = ids[::-1][scores[:, ::-1].argmax(axis=1)]
+    return best
 
 
 def _log_score(odds: Column) -> Column:

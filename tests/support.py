@@ -117,3 +117,16 @@ def final_plan(frame, capsys):
     capsys.readouterr()
     frame.explain()
     return capsys.readouterr().out.split("== Initial Plan ==")[0]
+
+
+def bytes_shuffled(spark, action):
+    """How many bytes of shuffle files the action writes."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before
