@@ -33,7 +33,7 @@ class Lookup:
         """Joins ``rows``, as the left side, to the table. ``spread_by`` tells the rows of one key apart."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a lookup cannot be joined as {how!r}")
-        if self.size_in_bytes <= _broadcast_limit(rows.sparkSession):
+        if self.size_in_bytes <= broadcast_limit(rows.sparkSession):
             return rows.join(F.broadcast(self.table), self.keys, how)
         return self._salted_join(rows, spread_by, how)
 
@@ -42,7 +42,7 @@ class Lookup:
 
         If the table cannot be broadcast, a Bloom filter of its keys drops nearly all others before the shuffle.
         """
-        if self.size_in_bytes > _broadcast_limit(rows.sparkSession):
+        if self.size_in_bytes > broadcast_limit(rows.sparkSession):
             rows = self._bloom_join(rows, "left_semi")
         return self.join_to(rows, spread_by, "left_semi")
 
@@ -51,7 +51,7 @@ class Lookup:
 
         If the table cannot be broadcast, only the rows that a Bloom filter of its keys cannot clear are shuffled.
         """
-        if self.size_in_bytes <= _broadcast_limit(rows.sparkSession):
+        if self.size_in_bytes <= broadcast_limit(rows.sparkSession):
             return self.join_to(rows, spread_by, "left_anti").select(rows.columns)
         cleared, doubtful = self._bloom_join(rows, "left_anti"), self._bloom_join(rows, "left_semi")
         return cleared.unionByName(self.join_to(doubtful, spread_by, "left_anti"))
@@ -108,7 +108,8 @@ def _size_in_bytes(table: DataFrame) -> Column:
     return F.sum(F.expr(" + ".join([f"{8 * (len(table.columns) + 1)}L", *texts])))
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast threshold in bytes; negative if broadcasts are turned off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

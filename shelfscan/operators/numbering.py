@@ -6,11 +6,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from shelfscan.operators.lookup import Lookup, split_by_size
+from shelfscan.operators.lookup import Lookup, broadcast_limit, split_by_size
 from shelfscan.sources.scratch import materialize
 
 # monotonically_increasing_id keeps a row's place in its partition in the low bits, the partition above.
 _PLACE_BITS = 33
+# A packed bitmap of ids spares a shuffle some hundred times its size, so it is broadcast up to this bound.
+MAX_BITMAP_BYTES = 2**26
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
@@ -48,10 +50,31 @@ def number_by_ids(rows: DataFrame, ids: Sequence[str], name: str) -> DataFrame:
     in_buckets = rows.withColumn("_bucket", F.shiftright(last, 6))
     bits = F.expr(f"bit_or(shiftleft(1L, {bit}))")
     present = in_buckets.groupBy(*bucket).agg(bits.alias("_bits"), F.count("*").alias("_n"))
-    counted = Lookup(sums_before(present, bucket, "_n", "_before"), bucket, weight="_n").join_to(in_buckets, [last])
+    buckets = Lookup(sums_before(present, bucket, "_n", "_before"), bucket, weight="_n")
+    counted = _join_buckets(in_buckets, buckets, [last])
     return counted.select(F.expr(f"_before + bit_count(shiftleft(_bits, 63 - {bit}))").alias(name), *rows.columns)
 
 
+def _join_buckets(rows: DataFrame, buckets: Lookup, spread_by: Sequence[str]) -> DataFrame:
+    """Adds the ``_bits`` and ``_before`` of each row's bucket.
+
+    Buckets too many to broadcast as rows are packed into pages of 64, which note as bits which of them they hold.
+    The rows are shuffled only if the ids are too sparse or too many even for that, or broadcasts are turned off.
+    """
+    if 0 <= broadcast_limit(rows.sparkSession) < buckets.size_in_bytes <= 3 * MAX_BITMAP_BYTES:
+        page, page_no, slot = [*buckets.keys[:-1], "_page"], F.shiftright("_bucket", 6), "int(_bucket & 63)"
+        held = F.expr(f"bit_or(shiftleft(1L, {slot}))").alias("_held")
+        in_order = F.sort_array(F.collect_list(F.struct("_bucket", "_bits", "_before"))).alias("_buckets")
+        packed = buckets.table.withColumn("_page", page_no).groupBy(*page).agg(held, in_order)
+        packed = packed.select(*page, "_held", "_buckets._bits", "_buckets._before")
+        pages = Lookup(packed, page, row_bytes=16 * F.size("_bits") + 8 * (len(page) + 6))
+        if pages.size_in_bytes <= min(MAX_BITMAP_BYTES, buckets.size_in_bytes // 2):
+            place = F.expr(f"bit_count(shiftleft(_held, 63 - {slot})) - 1")
+            joined = rows.withColumn("_page", page_no).join(F.broadcast(pages.table), page)
+            return joined.withColumns({name: F.get(name, place) for name in ("_bits", "_before")})
+    return buckets.join_to(rows, spread_by)
+
+
 def _store_ranges(rows: DataFrame, range_no: Column, size: Column, start: int) -> tuple[DataFrame, Column]:
     """The stored rows, and ``start`` plus the sizes of all earlier ranges. One number per range is collected."""
     seen = Observation()

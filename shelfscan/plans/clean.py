@@ -25,9 +25,13 @@ class CleanStage:
 
 
 def save_clean_stage(
-    raw: DataFrame, outputs: Outputs, rules: CleaningRules = DEFAULT_RULES, order: Sequence[str] = ("row_id",)
+    raw: DataFrame,
+    outputs: Outputs,
+    rules: CleaningRules = DEFAULT_RULES,
+    order: Sequence[str] = ("row_id",),
+    carry: Sequence[str] = (),
 ) -> CleanStage:
-    """Saves the clean rows with the columns that give their ``order``.
+    """Saves the clean rows with the columns that give their ``order``. Columns to ``carry`` pass through unsaved.
 
     The raw rows are read twice: once for the medians, and once for the write, which also does all the counting.
     """
@@ -35,10 +39,10 @@ def save_clean_stage(
     fills = median_fill_values(parsed, rules)
 
     def clean(rows: DataFrame) -> DataFrame:
-        return clean_parsed(rows, fills, rules).select(*order, *CLEAN_FIELDS)
+        return clean_parsed(rows, fills, rules).select(*order, *CLEAN_FIELDS, *carry)
 
     counting = parsed.observe(observed, F.count("*").alias("n_raw"), *failure_counts())
-    saved = save_stage(clean(counting), outputs.clean_stage)
+    saved = save_stage(clean(counting).select(*order, *CLEAN_FIELDS), outputs.clean_stage)
     failures = dict(observed.get)
     n_raw = failures.pop("n_raw")
     outputs.save_counts(raw.sparkSession, "cleaning_summary", failures)

@@ -1,9 +1,10 @@
 """Loads saved raw rows again under other cleaning rules, and shows what that does to the books."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscan.concurrency import concurrently
+from shelfscan.functions.fields import parse_availability, parse_rating
 from shelfscan.operators.cleaning import clean_items
 from shelfscan.operators.modeling import as_catalogue, build_dimension
 from shelfscan.operators.numbering import number_by_ids
@@ -13,16 +14,27 @@ from shelfscan.settings import CleaningRules
 
 
 def reprocess(raw: DataFrame, outputs: Outputs, old_rules: CleaningRules, new_rules: CleaningRules) -> DataFrame:
-    """Saves the clean stage and both tables under the new rules, and their ``differences`` from an old load."""
+    """Saves the clean stage and both tables under the new rules, and their ``differences`` from an old load.
+
+    All rows count towards each load's medians and keys, but only those that can differ are joined to be compared.
+    """
+    marked = raw.withColumn("can_differ", _can_differ(raw, old_rules, new_rules))
 
     def load_anew() -> DataFrame:
-        clean = save_clean_stage(raw, outputs, new_rules).rows
+        clean = save_clean_stage(marked, outputs, new_rules, carry=["can_differ"]).rows
         keyed = number_by_ids(clean, ["row_id"], "book_id")
         as_catalogue(keyed, build_dimension(clean)).save(outputs.folder)
         return keyed
 
-    old, new = concurrently(lambda: number_by_ids(clean_items(raw, old_rules), ["row_id"], "book_id"), load_anew)
-    return outputs.save_table("differences", load_differences(old, new))
+    old, new = concurrently(lambda: number_by_ids(clean_items(marked, old_rules), ["row_id"], "book_id"), load_anew)
+    return outputs.save_table("differences", load_differences(old.where("can_differ"), new.where("can_differ")))
+
+
+def _can_differ(raw: DataFrame, old_rules: CleaningRules, new_rules: CleaningRules) -> Column:
+    """False if both rules read the same stock and the same rating. A failed rating gets each load's own median."""
+    old_rating, new_rating = (parse_rating(raw["star_rating"], rules) for rules in (old_rules, new_rules))
+    old_stock, new_stock = (parse_availability(raw["availability"], rules) for rules in (old_rules, new_rules))
+    return ~((old_rating == new_rating).eqNullSafe(True) & old_stock.eqNullSafe(new_stock))
 
 
 def load_differences(old: DataFrame, new: DataFrame) -> DataFrame:
