@@ -1,11 +1,13 @@
 """Exact comparison of results: as multisets of rows, and as ordered lists. Null equals null.
 
 The rows of one side get the sign 1 and those of the other -1, so that equal rows cancel in a sum. That sum
-starts before the shuffle, and no group of copies ever meets in one task.
+starts before the shuffle, and no group of copies ever meets in one task. Scrapes have two neighbours each, so
+their copies are counted instead, and one shuffle serves both comparisons.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,10 @@ from shelfscan.operators.history import scrape_calendar
 from shelfscan.operators.lookup import Lookup
 from shelfscan.operators.numbering import number_within
 from shelfscan.schemas import RAW_FIELDS, SCRAPE_KEY
+from shelfscan.sources.scratch import materialize
+
+# A task counts and sorts about this many rows, so that it need not spill.
+ROWS_PER_TASK = 400_000
 
 
 def compare_results(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -31,38 +37,51 @@ def compare_results(left: DataFrame, right: DataFrame) -> DataFrame:
 def compare_consecutive_scrapes(raw: DataFrame) -> DataFrame:
     """Compares the raw rows of each scrape, in ``row_id`` order, with those of the shop's previous scrape.
 
-    Only scrapes of equal length can be identical, so only their rows are numbered and compared by place.
+    Only scrapes that hold the same rows can be identical, so only their rows are numbered and compared by place.
     """
-    in_turn = Window.partitionBy("shop_id").orderBy("scrape_no")
-    lengths = {
-        "as_long_as_previous": F.lag("n_rows").over(in_turn) == F.col("n_rows"),
-        "as_long_as_next": F.lead("n_rows").over(in_turn) == F.col("n_rows"),
-    }
-    calendar = Lookup(scrape_calendar(raw).withColumns(lengths), SCRAPE_KEY, weight="n_rows")
-    rows = calendar.join_to(raw, ["row_id"])
-    placed = number_within(rows.where("as_long_as_previous OR as_long_as_next"), SCRAPE_KEY, ["row_id"], "place")
-
-    by_value = _left_over(_on_both_sides(rows, RAW_FIELDS), SCRAPE_KEY)
-    by_place = _left_over(_on_both_sides(placed, ["place", *RAW_FIELDS]), SCRAPE_KEY)
-    return (
-        calendar.table.join(by_value, list(SCRAPE_KEY))
-        .join(by_place.selectExpr(*SCRAPE_KEY, "only_left AS misplaced"), list(SCRAPE_KEY), "left")
-        .selectExpr(
-            *SCRAPE_KEY,
-            "previous_no",
-            "only_left AS only_previous",
-            "only_right AS only_current",
-            "as_long_as_previous AND misplaced = 0 AS identical",
-        )
+    pair = [*SCRAPE_KEY, "previous_no"]
+    n_previous = F.lag("n_rows").over(Window.partitionBy("shop_id").orderBy("scrape_no"))
+    pairs = scrape_calendar(raw).withColumn("n_previous", n_previous).dropna(subset=pair)
+    by_value = pairs.join(_shared_rows(raw, RAW_FIELDS, raw.count()), pair, "left").selectExpr(
+        *pair,
+        "n_rows",
+        "n_previous - zeroifnull(n_shared) AS only_previous",
+        "n_rows - zeroifnull(n_shared) AS only_current",
+    )
+    by_value = materialize(by_value)
+
+    alike = by_value.where("only_previous = 0 AND only_current = 0")
+    both = alike.select("shop_id", F.explode(F.array("previous_no", "scrape_no")).alias("scrape_no"), "n_rows")
+    scrapes = Lookup(both.distinct(), SCRAPE_KEY, weight="n_rows")
+    placed = number_within(scrapes.pick_from(raw, ["row_id"]), SCRAPE_KEY, ["row_id"], "place")
+    n_placed = scrapes.table.agg(F.zeroifnull(F.sum("n_rows"))).first()[0]
+    return by_value.join(_shared_rows(placed, ["place", *RAW_FIELDS], n_placed), pair, "left").selectExpr(
+        *pair, "only_previous", "only_current", "only_previous = 0 AND n_shared <=> n_rows AS identical"
     )
 
 
-def _on_both_sides(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each row as the left side of the shop's next scrape, and as the right side of its own."""
-    sides = """inline(array(
-        named_struct('scrape_no', next_no, '_sign', 1),
-        named_struct('scrape_no', if(previous_no IS NULL, NULL, scrape_no), '_sign', -1)))"""
-    return rows.selectExpr("shop_id", *columns, sides).where("scrape_no IS NOT NULL")
+def _shared_rows(rows: DataFrame, columns: Sequence[str], n_rows: int) -> DataFrame:
+    """How many rows of a scrape cancel against those of ``previous_no``, the shop's last earlier scrape with them."""
+    keys = [*SCRAPE_KEY, *columns]
+
+    def count_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = pa.table(batch).group_by(keys, use_threads=False).aggregate([([], "count_all")])
+            yield from counts.select([*keys, "count_all"]).rename_columns([*keys, "n"]).to_batches()
+
+    # Most rows of a split differ, so Spark's partial count would spill them all. A count per batch never does.
+    rows = rows.select(*keys)
+    counted = rows.mapInArrow(count_copies, rows.withColumn("n", F.lit(0).cast("bigint")).schema)
+    n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, n_rows // ROWS_PER_TASK + 2)
+    copies = counted.repartition(n_tasks, "shop_id", *columns).groupBy(*keys).agg(F.sum("n").alias("n"))
+    in_turn = Window.partitionBy("shop_id", *columns).orderBy("scrape_no")
+    matched = copies.select(
+        *SCRAPE_KEY,
+        F.lag("scrape_no").over(in_turn).alias("previous_no"),
+        F.least("n", F.lag("n").over(in_turn)).alias("n"),
+    )
+    by_pair = matched.where("previous_no IS NOT NULL").groupBy(*SCRAPE_KEY, "previous_no")
+    return by_pair.agg(F.sum("n").alias("n_shared"))
 
 
 def _left_over(signed: DataFrame, by: Sequence[str]) -> DataFrame:
