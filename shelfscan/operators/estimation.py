@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfscan.functions.text import readable, words
 from shelfscan.operators.lookup import Lookup
-from shelfscan.operators.word_weights import WordWeights
+from shelfscan.operators.word_weights import WordWeights, commonest_words
 from shelfscan.settings import DEFAULT_RULES, CleaningRules
 from shelfscan.sources.catalogue import Catalogue
 from shelfscan.sources.scratch import materialize, scratch_folder, scratch_scope
@@ -39,17 +39,19 @@ class TextRegression:
         folder = scratch_folder(books.sparkSession)
         with scratch_scope(books.sparkSession):
             texts = materialize(books.select(_words(books).alias("words"), label.cast("double").alias("label")))
-            count, low, high = texts.agg(F.count("*"), F.min("label"), F.max("label")).first()
+            labels = texts.agg(F.count("*"), F.min("label"), F.max("label"), F.stddev("label"))
+            count, low, high, deviation = labels.first()
             if count == 0:
                 return cls(None, untrained, untrained)
             if low == high:
                 return cls(None, low, high)
-            n_words = texts.select(F.explode("words")).distinct().count()
-            n_weights = 2 ** (WEIGHTS_PER_WORD * n_words).bit_length()
+            # These are all words, or else enough to show that there are too many for hashing.
+            commonest = commonest_words(texts, MAX_HASHED_WEIGHTS // WEIGHTS_PER_WORD)
+            n_weights = 2 ** (WEIGHTS_PER_WORD * len(commonest)).bit_length()
             if n_weights > MAX_HASHED_WEIGHTS:
                 # MLlib divides its penalty by the label's deviation, so both ways minimize the same loss.
-                penalty = PRIOR_BOOKS / texts.agg(F.stddev("label")).first()[0]
-                return cls(WordWeights.fit(texts, penalty, TOLERANCE, f"{folder}/weights"), low, high)
+                penalty = PRIOR_BOOKS / deviation
+                return cls(WordWeights.fit(texts, penalty, TOLERANCE, f"{folder}/weights", commonest), low, high)
             examples = _hashing(n_weights).transform(texts)
             ridge = LinearRegression(
                 solver="l-bfgs", regParam=PRIOR_BOOKS / count, standardization=False, tol=TOLERANCE, maxIter=_NO_LIMIT

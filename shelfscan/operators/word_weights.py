@@ -2,7 +2,8 @@
 
 It is solved by conjugate gradients. The commonest words tie all texts together, which is what makes plain descent
 take hundreds of passes, so each step is corrected by the inverse of their co-occurrence counts. Only their share of
-each vector is held in memory. Every other word has a row, and all weights are fitted together.
+each vector is held in memory. The other words are dealt into shards, and all weights are fitted together.
+In a pass each shard sends one array to each block of texts that has some of its words, and gets one back.
 Words and texts are known by their 64-bit hashes.
 """
 
@@ -12,18 +13,36 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscan.concurrency import concurrently
 from shelfscan.operators.lookup import Lookup
+from shelfscan.operators.word_blocks import (
+    WORDS_PER_BLOCK,
+    cut,
+    each_row,
+    flat,
+    in_blocks,
+    one_row,
+    sum_by_place,
+    sum_by_text,
+    sum_by_word,
+)
 from shelfscan.sources.scratch import materialize
 from shelfscan.sources.tables import save_table
 
 # More of these cost memory and save passes. They do not change the solution.
 COMMON_WORDS = 1024
-TEXTS_PER_TASK = 500_000
 # The intercept is the weight of a word that every text has, and is not held back.
 _INTERCEPT = 0
+# A shard has a value per ``word`` in each vector. Each of its ``blocks`` uses ``sizes`` many words, at ``places``.
+# The arrays are stored as bytes, which Spark copies at once where it would encode a list value by value.
+_VECTORS = ("scale", "residual", "weight", "step", "effect")
+_SHARD_ARRAYS = {"word": np.int64, "blocks": np.int64, "sizes": np.int32, "places": np.int32}
+_SHARD_ARRAYS |= dict.fromkeys(_VECTORS, np.float64)
+_SHARD = "shard bigint, " + ", ".join(f"{name} binary" for name in _SHARD_ARRAYS)
 
 
 @dataclass(frozen=True)
@@ -35,126 +54,210 @@ class WordWeights:
     rare: DataFrame
 
     @classmethod
-    def fit(cls, texts: DataFrame, penalty: float, tolerance: float, path: str) -> "WordWeights":
+    def fit(
+        cls, texts: DataFrame, penalty: float, tolerance: float, path: str, commonest: Sequence[int] | None = None
+    ) -> "WordWeights":
         """Minimizes the squared errors of ``label`` by ``words``, plus ``penalty`` times the squared weights.
 
         Training ends when a pass gains less than ``tolerance`` of the first loss. The table is saved at ``path``.
+        A caller that has the :func:`commonest_words` already can pass them as ``commonest``.
         """
-        mean, loss = texts.agg(F.avg("label"), F.var_pop("label") * F.count("*")).first()
-        alike = texts.groupBy(_hashes(F.col("words")).alias("words"))
-        totals = alike.agg(F.count("*").alias("n"), F.sum(F.col("label") - mean).alias("residual"))
-        examples = materialize(totals.withColumn("example", F.monotonically_increasing_id()))
-        by_word = examples.select(F.explode("words").alias("word"), "n", "residual").groupBy("word")
-        vocabulary = materialize(by_word.agg(F.sum("n").alias("n"), F.sum("residual").alias("residual")))
-
-        commonest = vocabulary.orderBy(F.col("word") != _INTERCEPT, F.desc("n"), "word").limit(COMMON_WORDS)
-        common, residual = map(np.array, zip(*sorted(commonest.select("word", "residual").collect()), strict=True))
-        examples = _split(examples, common)
+        totals = texts.agg(F.avg("label"), F.var_pop("label") * F.count("*"), F.sum(F.array_size("words")))
+        mean, loss, n_uses = totals.first()
+        n_shards = max(texts.sparkSession.sparkContext.defaultParallelism, n_uses // WORDS_PER_BLOCK + 1)
+        commonest = commonest_words(texts, COMMON_WORDS) if commonest is None else commonest
+        common = np.unique([_INTERCEPT, *commonest][:COMMON_WORDS])
+
+        errors = F.zeroifnull(F.col("label") - mean).alias("residual")
+        blocks = materialize(in_blocks(texts.select(_hashes(F.col("words")).alias("words"), errors), common))
+        (together, residual), rare = concurrently(
+            lambda: _common_totals(blocks, len(common)),
+            lambda: materialize(_shards(blocks, len(common), n_shards, penalty)),
+        )
         penalties = np.where(common == _INTERCEPT, 0.0, penalty)
-        inverse = np.linalg.inv(_co_occurrences(examples, common) + np.diag(penalties))
-        rare = vocabulary.where(f"NOT {_is_common(common)}").withColumn("scale", F.col("n") + penalty).drop("n")
+        inverse = np.linalg.inv(together + np.diag(penalties))
 
-        with _products(examples, common) as multiply:
-            weights, step = np.zeros(len(common)), inverse @ residual
-            rare = rare.withColumns({"weight": F.lit(0.0), "step": F.expr("residual / scale")})
+        with _products(blocks, n_shards, penalty) as multiply:
+            weights, step, length, momentum = np.zeros(len(common)), inverse @ residual, 0.0, 0.0
             while True:
                 # Taking the whole step would lower each word's residual by its ``effect``.
-                rare = multiply(step, rare).join(rare.hint("merge"), "word", "left")
-                rare = materialize(rare.withColumn("effect", F.col("effect") + penalty * F.zeroifnull("step")))
+                rare = materialize(multiply(step, rare, length, momentum))
                 effect, slope, curvature, overlap, square = _summarize(rare)
                 effect += penalties * step
                 gradient = slope + residual @ inverse @ residual
                 length = float(gradient / (curvature + step @ effect)) if gradient > 0 else 0.0
                 weights, residual = weights + length * step, residual - length * effect
-                rare = rare.where("scale IS NOT NULL").withColumn("weight", F.col("weight") + length * F.col("step"))
                 if not length * gradient > tolerance * loss:
                     weights[common == _INTERCEPT] += mean
-                    return cls(common, weights, save_table(rare.select("word", "weight"), path))
+                    return cls(common, weights, save_table(_final_weights(rare, length), path))
                 remaining = slope - 2 * length * overlap + length**2 * square + residual @ inverse @ residual
                 momentum = float(remaining / gradient)
                 step = inverse @ residual + momentum * step
-                rare = rare.withColumn("residual", F.col("residual") - length * F.col("effect")).drop("effect")
-                rare = rare.withColumn("step", F.expr("residual / scale") + momentum * F.col("step"))
 
     def predict(self, rows: DataFrame, text: Sequence[str], words: Callable[[DataFrame], Column]) -> DataFrame:
         """Adds the ``prediction`` for the ``words`` of the ``text`` columns. Each distinct text is scored once."""
-        key = F.xxhash64(*(F.coalesce(name, F.lit("")) for name in text))
+        key, common_weights = F.xxhash64(*(F.coalesce(name, F.lit("")) for name in text)), self.weights
         texts = rows.groupBy(*text).agg(F.count("*").alias("_n"))
-        texts = _split(texts.select(key.alias("_text"), "_n", _hashes(words(texts)).alias("words")), self.common)
-        texts = materialize(texts.withColumn("common", _common_sum(self.common, self.weights)))
-        terms = texts.select("_text", "_n", "common", F.explode_outer("rare").alias("word"))
-        weighed = Lookup(self.rare, ["word"]).join_to(terms, ["_text"], "left").groupBy("_text")
-        prediction = (F.max("common") + F.zeroifnull(F.sum("weight"))).alias("prediction")
-        scores = Lookup(weighed.agg(F.max("_n").alias("_n"), prediction), ["_text"], weight="_n")
-        return scores.join_to(rows.withColumn("_text", key), rows.columns, "left").drop("_text", "_n")
+        texts = texts.select(key.alias("_text"), "_n", _hashes(words(texts)).alias("words"))
+        blocks = materialize(in_blocks(texts, self.common))
+
+        def score(block: pa.Table, known: pa.Table) -> pa.Table:
+            rare_weights = np.zeros(block["n_rare"][0].as_py())
+            rare_weights[known["place"].to_numpy()] = known["weight"].to_numpy()
+            sums = sum_by_text(block, np.concatenate([common_weights, rare_weights]))
+            return pa.table({"_text": flat(block["_text"]), "_n": flat(block["_n"]), "prediction": sums})
+
+        wanted = blocks.select(F.col("block").alias("asker"), F.posexplode("rare").alias("place", "word"))
+        weighed = wanted.join(self.rare.hint("merge"), "word").drop("word").groupBy("asker")
+        together = blocks.withColumn("n_rare", F.size("rare")).drop("rare").groupBy("block").cogroup(weighed)
+        # A null text shares its key with an empty one, and the join must find each key once.
+        by_key = together.applyInArrow(score, "_text bigint, _n bigint, prediction double").groupBy("_text")
+        scores = by_key.agg(F.sum("_n").alias("_n"), F.max("prediction").alias("prediction"))
+        keyed = rows.withColumn("_text", key)
+        return Lookup(scores, ["_text"], weight="_n").join_to(keyed, rows.columns, "left").drop("_text", "_n")
+
+
+def commonest_words(texts: DataFrame, limit: int) -> list[int]:
+    """The hashes of the ``words`` that most texts have, the commonest first; all of them if there are few."""
+    uses = texts.select(F.explode(F.array_distinct("words")).alias("word"))
+    counts = uses.groupBy(F.xxhash64("word").alias("word")).count()
+    return [word for word, _ in counts.orderBy(F.desc("count"), "word").limit(limit).collect()]
 
 
 def _hashes(words: Column) -> Column:
     return F.array_union(F.array(F.lit(_INTERCEPT).cast("bigint")), F.transform(words, lambda word: F.xxhash64(word)))
 
 
-def _is_common(common: np.ndarray) -> str:
-    return f"word IN ({', '.join(f'{word}L' for word in common)})"
+def _shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
+    """Shards are equal ranges of hashes, so sorted words are in order of shard too."""
+    return ((hashes >> 32) + 2**31) * n_shards >> 32
 
 
-def _split(texts: DataFrame, common: np.ndarray) -> DataFrame:
-    """Replaces ``words`` by the ``common`` and the ``rare`` ones."""
-    with_rare = texts.withColumn("rare", F.expr(f"filter(words, word -> NOT {_is_common(common)})"))
-    return with_rare.withColumn("common", F.array_except("words", "rare")).drop("words")
+def _common_totals(blocks: DataFrame, n_common: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each two common words the number of texts that have both, and for each one its texts' ``residual``."""
 
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = np.zeros((n_common + 1) * n_common)
+        for block in each_row(batches):
+            cells[-n_common:] += sum_by_word(block, flat(block["residual"]), n_common)[:n_common]
+            sizes, places = flat(block["sizes"]), flat(block["places"])
+            owners = np.append(np.repeat(np.arange(len(sizes)), sizes)[places < n_common], -1)
+            places = places[places < n_common].astype(np.int64)
+            first, gap = np.arange(len(places)), 0
+            while len(first):
+                one, other = places[first], places[first + gap]
+                np.add.at(cells, np.minimum(one, other) * n_common + np.maximum(one, other), 1.0)
+                gap += 1
+                first = first[owners[first] == owners[first + gap]]
+        yield pa.record_batch({"cell": np.flatnonzero(cells), "total": cells[cells != 0]})
 
-def _common_sum(common: np.ndarray, values: np.ndarray) -> Column:
-    """The sum of the values of a text's ``common`` words."""
+    parts = blocks.select("sizes", "places", "residual").mapInArrow(add_up, "cell bigint, total double")
+    totals = parts.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
+    matrix = np.zeros((n_common + 1, n_common))
+    matrix.flat[totals["cell"].to_numpy()] = totals["total"].to_numpy()
+    return np.maximum(matrix[:-1], matrix[:-1].T), matrix[-1]
 
-    def add_up(lists: pa.Array) -> pa.Array:
-        owners = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-        terms = values[np.searchsorted(common, lists.flatten().to_numpy())]
-        return pa.array(np.bincount(owners, terms, len(lists)), pa.float64())
 
-    return F.arrow_udf(add_up, "double")("common")
+def _shards(blocks: DataFrame, n_common: int, n_shards: int, penalty: float) -> DataFrame:
+    """The rare words before the first pass, a row for each shard."""
 
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in each_row(batches):
+            words = flat(block["rare"])
+            shards, sizes = np.unique(_shard_of(words, n_shards), return_counts=True)
+            n = np.bincount(flat(block["places"]))[n_common:]
+            residual = sum_by_word(block, flat(block["residual"]), n_common + len(words))[n_common:]
+            arrays = {"word": cut(words, sizes), "n": cut(n, sizes), "residual": cut(residual, sizes)}
+            yield pa.record_batch({"shard": shards, "block": block["block"].to_numpy().repeat(len(shards))} | arrays)
 
-def _co_occurrences(examples: DataFrame, common: np.ndarray) -> np.ndarray:
-    """For each two common words, the number of texts that have both."""
-    pairs = examples.withColumn("low", F.explode("common")).withColumn("high", F.explode("common"))
-    counts = pairs.where("low <= high").groupBy("low", "high").agg(F.sum("n").alias("n")).toArrow()
-    low, high = (np.searchsorted(common, counts[name].to_numpy()) for name in ("low", "high"))
-    matrix = np.zeros((len(common), len(common)))
-    matrix[low, high] = matrix[high, low] = counts["n"].to_numpy()
-    return matrix
+    def gather(key: tuple[pa.Scalar], dealt: pa.Table) -> pa.Table:
+        dealt = dealt.sort_by("block")
+        words, places = np.unique(flat(dealt["word"]), return_inverse=True)
+        n, residual = (sum_by_place(places, flat(dealt[name]), len(words)) for name in ("n", "residual"))
+        sizes = pc.list_value_length(dealt["word"]).to_numpy()
+        shard = {"word": words, "blocks": dealt["block"].to_numpy(), "sizes": sizes, "places": places}
+        shard |= dict.fromkeys(_VECTORS, np.zeros(len(words))) | {"scale": n + penalty, "residual": residual}
+        return pa.table(_stored(key, shard))
 
+    schema = "shard bigint, block bigint, word array<bigint>, n array<bigint>, residual array<double>"
+    return blocks.mapInArrow(deal, schema).repartition(n_shards, "shard").groupBy("shard").applyInArrow(gather, _SHARD)
 
-@contextmanager
-def _products(examples: DataFrame, common: np.ndarray) -> Iterator[Callable[[np.ndarray, DataFrame], DataFrame]]:
-    """A function from a step of all weights to its ``effect`` on the summed predictions of each word's texts.
 
-    What stays the same from pass to pass is shuffled and sorted only once.
-    """
-    partitions = max(examples.sparkSession.sparkContext.defaultParallelism, examples.count() // TEXTS_PER_TASK + 1)
+def _stored(key: tuple[pa.Scalar], shard: dict[str, np.ndarray]) -> dict[str, list]:
+    arrays = {name: [shard[name].astype(kind, copy=False).tobytes()] for name, kind in _SHARD_ARRAYS.items()}
+    return {"shard": [key[0].as_py()]} | arrays
+
 
-    def keep(rows: DataFrame, key: str) -> DataFrame:
-        return rows.repartition(partitions, key).sortWithinPartitions(key).persist()
+def _advanced(row: pa.Table | pa.RecordBatch, length: float, momentum: float) -> dict[str, np.ndarray]:
+    """The arrays of a shard that has taken ``length`` of its last step and chosen the next."""
+    shard = {name: np.frombuffer(b"".join(row[name].to_pylist()), kind) for name, kind in _SHARD_ARRAYS.items()}
+    weight, residual = shard["weight"] + length * shard["step"], shard["residual"] - length * shard["effect"]
+    step = residual / shard["scale"] + momentum * shard["step"]
+    return shard | {"residual": residual, "weight": weight, "step": step}
 
-    texts = keep(examples.drop("residual"), "example")
-    uses = keep(examples.select("example", F.explode("rare").alias("word")), "word")
 
-    def multiply(step: np.ndarray, rare: DataFrame) -> DataFrame:
-        steps = uses.join(rare.hint("merge"), "word").groupBy("example").agg(F.sum("step").alias("step"))
-        effect = F.col("n") * (_common_sum(common, step) + F.zeroifnull("step"))
-        moved = texts.join(steps.hint("merge"), "example", "left").withColumn("effect", effect)
-        by_word = moved.select(F.explode(F.concat("common", "rare")).alias("word"), "effect").groupBy("word")
-        return by_word.agg(F.sum("effect").alias("effect"))
+def _final_weights(rare: DataFrame, length: float) -> DataFrame:
+    """A row for each rare word, once ``length`` of the last step is taken."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in each_row(batches):
+            shard = _advanced(row, length, 0.0)
+            yield pa.record_batch({"word": shard["word"], "weight": shard["weight"]})
+
+    return rare.mapInArrow(unpack, "word bigint, weight double")
+
+
+@contextmanager
+def _products(
+    blocks: DataFrame, n_shards: int, penalty: float
+) -> Iterator[Callable[[np.ndarray, DataFrame, float, float], DataFrame]]:
+    """A function that advances the shards and finds the ``effect`` of the next step of all weights.
+
+    The texts stay the same from pass to pass, and are shuffled only once.
+    """
+    texts = blocks.select("block", "sizes", "places").repartition(n_shards, "block").sortWithinPartitions("block")
+    texts.persist()
+
+    def multiply(step: np.ndarray, rare: DataFrame, length: float, momentum: float) -> DataFrame:
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in each_row(batches):
+                shard = _advanced(row, length, momentum)
+                steps = cut(shard["step"][shard["places"]], shard["sizes"])
+                sender = row["shard"].to_numpy().repeat(len(steps))
+                yield pa.record_batch({"shard": sender, "block": shard["blocks"], "rare": steps})
+
+        def answer(block: pa.Table, steps: pa.Table) -> pa.Table:
+            steps, own = steps.sort_by("shard"), block["block"].to_numpy()
+            by_word = np.concatenate([step, flat(steps["rare"])])
+            on_common, on_rare = np.split(sum_by_word(block, sum_by_text(block, by_word), len(by_word)), [len(step)])
+            # One more row takes the effects on the common words to some shard, which adds up those that it gets.
+            shards = np.append(steps["shard"].to_numpy(), _shard_of(own, n_shards))
+            sizes = pc.list_value_length(steps["rare"]).to_numpy()
+            arrays = {"rare": cut(on_rare, [*sizes, 0]), "common": cut(on_common, [0] * len(sizes) + [len(step)])}
+            return pa.table({"shard": shards, "block": own.repeat(len(shards))} | arrays)
+
+        def receive(key: tuple[pa.Scalar], row: pa.Table, effects: pa.Table) -> pa.Table:
+            shard, effects = _advanced(row, length, momentum), effects.sort_by("block")
+            residual, scale = shard["residual"], shard["scale"]
+            effect = sum_by_place(shard["places"], flat(effects["rare"]), len(scale)) + penalty * shard["step"]
+            terms = residual**2 / scale, shard["step"] * effect, residual * effect / scale, effect**2 / scale
+            sums = np.append(flat(effects["common"]).reshape(-1, len(step)).sum(axis=0), np.sum(terms, axis=1))
+            return pa.table(_stored(key, shard | {"effect": effect}) | one_row({"sums": sums}))
+
+        message = "shard bigint, block bigint, rare array<double>"
+        sent = rare.mapInArrow(send, message).repartition(n_shards, "block").groupBy("block")
+        answers = texts.groupBy("block").cogroup(sent).applyInArrow(answer, f"{message}, common array<double>")
+        shards, answered = (rows.repartition(n_shards, "shard").groupBy("shard") for rows in (rare, answers))
+        return shards.cogroup(answered).applyInArrow(receive, f"{_SHARD}, sums array<double>")
 
     try:
         yield multiply
     finally:
         texts.unpersist()
-        uses.unpersist()
 
 
 def _summarize(words: DataFrame) -> tuple[np.ndarray, float, float, float, float]:
     """The effects on the common words, and the rare words' part of the four inner products that a step needs."""
-    effects = F.sort_array(F.collect_list(F.when(F.isnull("scale"), F.struct("word", "effect"))))["effect"]
-    terms = "residual * residual / scale", "step * effect", "residual * effect / scale", "effect * effect / scale"
-    effect, *products = words.agg(effects, *(F.zeroifnull(F.sum(F.expr(term))) for term in terms)).first()
-    return np.array(effect), *products
+    totals = words.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col")).collect()
+    sums = np.array([total for _, total in sorted(totals)])
+    return sums[:-4], *sums[-4:]

@@ -27,7 +27,7 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row's price, with failures filled by a model learned from the stored catalogue."""
-    estimated = estimation.estimate_prices(*_training_and_raw(spark, data_dir, DEFAULT_RULES))
+    estimated = estimation.estimate_prices(*_training_and_raw(spark, data_dir, DEFAULT_RULES, "price_gbp"))
     return estimated.selectExpr(
         "row_id", "price_gbp AS parsed_price", "estimate", "coalesce(price_gbp, estimate) AS price_gbp"
     )
@@ -35,7 +35,7 @@ def estimate_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_ratings(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Every raw row's rating, with failures filled by a model learned from the stored catalogue."""
-    estimated = estimation.estimate_ratings(*_training_and_raw(spark, data_dir, rules), rules)
+    estimated = estimation.estimate_ratings(*_training_and_raw(spark, data_dir, rules, "rating"), rules)
     return estimated.selectExpr("row_id", "rating AS parsed_rating", "estimate", "coalesce(rating, estimate) AS rating")
 
 
@@ -49,6 +49,10 @@ def match_title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return titles.match_title_variants(read_table(spark, data_dir, "raw_items"))
 
 
-def _training_and_raw(spark: SparkSession, data_dir: str, rules: CleaningRules) -> tuple[Catalogue, DataFrame]:
+def _training_and_raw(
+    spark: SparkSession, data_dir: str, rules: CleaningRules, field: str
+) -> tuple[Catalogue, DataFrame]:
+    """The rows of a frequent text are spread by all their columns, so any other field would be read and parsed too."""
     books, raw = (spread(read_table(spark, data_dir, name)) for name in ("books", "raw_items"))
-    return Catalogue(books, read_table(spark, data_dir, "categories")), parse_fields(raw, rules)
+    rows = parse_fields(raw, rules).select("row_id", "title", "category", field)
+    return Catalogue(books, read_table(spark, data_dir, "categories")), rows

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfscan.operators import estimation, word_weights
 from shelfscan.sources.catalogue import Catalogue
-from tests.support import assert_rows, rows_of, table
+from tests.support import assert_rows, bytes_shuffled, rows_of, session_settings, table
 
 
 @pytest.fixture
@@ -62,3 +62,47 @@ def test_prices_of_many_words_are_learned_in_few_passes(many_words, monkeypatch)
     kept = 20 / (20 + estimation.PRIOR_BOOKS / labels.std())
     assert estimate == pytest.approx(np.exp(labels.mean() + kept * (labels - labels.mean())), rel=1e-4)
     assert 0 < len(passes) <= 5
+
+
+def test_a_pass_shuffles_the_words_and_nothing_for_each_text(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(word_weights, "COMMON_WORDS", 4)
+    passes, summarize = [], word_weights._summarize
+    monkeypatch.setattr(word_weights, "_summarize", lambda words: passes.append(words) or summarize(words))
+    n_texts = 200_000
+    texts = spark.range(n_texts, numPartitions=4).selectExpr(
+        "transform(sequence(1, 4), n -> string(pmod(xxhash64(id, n), 200))) AS words", "double(words[0]) AS label"
+    )
+
+    def cost(tolerance):
+        passes.clear()
+        path = str(tmp_path / str(tolerance))
+        return bytes_shuffled(spark, lambda: word_weights.WordWeights.fit(texts, 2.0, tolerance, path)), len(passes)
+
+    more_bytes, more_passes = np.subtract(cost(1e-6), cost(1.0))
+    assert more_passes > 0
+    assert more_bytes / more_passes < n_texts
+
+
+def test_words_that_many_blocks_share_get_the_ridge_solution(spark, as_if_large, tmp_path, monkeypatch):
+    monkeypatch.setattr(word_weights, "COMMON_WORDS", 6)
+    monkeypatch.setattr("shelfscan.operators.word_blocks.WORDS_PER_BLOCK", 20)
+    draw, vocabulary = random.Random(2), list("abcdefghijklmnopqrstuvwxyz")
+    lists = [[]] * 60 + [draw.choices(vocabulary, k=draw.randrange(6)) for _ in range(600)] + [vocabulary]
+    books = [(n, " ".join(words), words, draw.uniform(1, 5)) for n, words in enumerate(lists)]
+    texts = spark.createDataFrame(books, "n int, title string, words array<string>, label double")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        model = word_weights.WordWeights.fit(texts, 2.0, 1e-11, str(tmp_path / "weights"))
+        found = rows_of(model.predict(texts.select("n", "title"), ["title"], lambda _: F.split("title", " ")))
+
+    seen = np.array([[1.0, *(word in words for word in vocabulary)] for words in lists])
+    weights = np.linalg.solve(seen.T @ seen + np.diag([0] + [2] * 26), seen.T @ [book[-1] for book in books])
+    assert [row[-1] for row in sorted(found)] == pytest.approx(seen @ weights, abs=1e-4)
+
+
+def test_a_word_counts_once_where_a_title_has_both_a_null_and_an_empty_category(spark):
+    rare = spark.sql("SELECT xxhash64('atlas') AS word, 2D AS weight")
+    model = word_weights.WordWeights(np.array([0]), np.array([1.0]), rare)
+    rows = [("atlas", None), ("atlas", ""), ("atlas", "Maps")]
+    frame = spark.createDataFrame(rows, "title string, category string")
+    found = model.predict(frame, ["title", "category"], lambda _: F.array("title"))
+    assert_rows(found, [(*row, 3.0) for row in rows])
