Shuffle the rows of scrape_changes once instead of three times

Symptom: scrape_changes wrote 432 MB of shuffle and read 433 MB for 67 MB of input (2.8 M raw rows).
Evidence: Every title crossed three exchanges with different keys: 156 MB to pick first sightings, 123 MB to join the scrape calendar and 150 MB for the window over each listing.
Fix: All three steps share the salted shuffle and the sort of the calendar join, which now has one row per shop. The pass that counts the scrapes also finds heavily repeated listings, and only those are reduced beforehand, so that no shop or title crowds a task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 482 -> 400 s, shuffle 4.60 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 1.10 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 503 -> 235 MB; at 6 GB of input CPU 1874 -> 1405 s, shuffle 28.11 -> 7.93 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 6.58 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 604 -> 269 MB; with hot keys, at 1 GB of input CPU 460 -> 400 s, shuffle 4.55 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 1.12 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 503 -> 235 MB.

@@ -1,12 +1,14 @@
 """How the shops' listings change from scrape to scrape, and what the newest scrapes offer."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscan.functions.text import has_text
 from shelfscan.operators.analytics import LIST_LENGTH, best_first
 from shelfscan.operators.cleaning import clean_each_group, parse_fields
-from shelfscan.operators.lookup import Lookup
+from shelfscan.operators.lookup import Lookup, hot_values
 from shelfscan.operators.numbering import top_n
 from shelfscan.schemas import RAW_FIELDS, SCRAPE_KEY
 from shelfscan.settings import DEFAULT_RULES, CleaningRules
@@ -15,12 +17,17 @@ from shelfscan.sources.scratch import materialize
 LISTING_KEY = ("shop_id", "title")
 
 _PARSED = ("price_gbp", "rating", "in_stock")
+# Enough that a bucket of ordinary listings stays well below the quarter of a partition that makes a key hot.
+_BUCKETS_PER_PARTITION = 16
+
 
+def scrape_calendar(rows: DataFrame, copies: str | None = None) -> DataFrame:
+    """One row per scrape: its ``n_rows``, and the shop's ``previous_no`` and ``next_no``.
 
-def scrape_calendar(rows: DataFrame) -> DataFrame:
-    """One row per scrape: its ``n_rows``, and the shop's ``previous_no`` and ``next_no``."""
+    Rows that are counted already name the column with their number of ``copies``.
+    """
     in_turn = Window.partitionBy("shop_id").orderBy("scrape_no")
-    scrapes = rows.groupBy(*SCRAPE_KEY).agg(F.count("*").alias("n_rows"))
+    scrapes = rows.groupBy(*SCRAPE_KEY).agg((F.sum(copies) if copies else F.count("*")).alias("n_rows"))
     return scrapes.withColumns(
         {"previous_no": F.lag("scrape_no").over(in_turn), "next_no": F.lead("scrape_no").over(in_turn)}
     )
@@ -35,16 +42,33 @@ def newest_scrapes(raw: DataFrame) -> DataFrame:
 def scrape_changes(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The titles ``added``, ``removed`` or ``changed`` in each scrape since the shop's previous one.
 
-    A listing has at most one row per scrape when it reaches the window, however often it was repeated.
+    A first pass counts the scrapes and finds hot listings. The rows are then shuffled and sorted once, to pick each
+    scrape's first row of a listing, to compare it with its neighbours and to join the shop's calendar.
     """
-    calendar = Lookup(scrape_calendar(raw), SCRAPE_KEY, weight="n_rows")
-    sightings = _first_sightings(parse_fields(raw, rules).where(has_text("title")), _PARSED)
-    in_turn = Window.partitionBy(*LISTING_KEY).orderBy("scrape_no")
+    counts = _with_bucket(raw).groupingSets([SCRAPE_KEY, ["_bucket"]], *SCRAPE_KEY, "_bucket")
+    counts = materialize(counts.agg(F.count("*").alias("n_rows")))
+    calendars = _shop_calendars(scrape_calendar(counts.dropna(subset=SCRAPE_KEY), "n_rows"))
+    titled = parse_fields(raw, rules).where(has_text("title"))
+    thinned = _thin_out(titled, _PARSED, _hot_buckets(counts, "n_rows"))
     values = F.struct(*_PARSED)
-    compared = calendar.join_to(sightings, ["title"]).withColumns(
+
+    def with_neighbours(rows: DataFrame, listing: Sequence[str]) -> DataFrame:
+        in_turn = Window.partitionBy(*listing).orderBy("scrape_no")
+        return _first_sightings(rows, _PARSED, listing).withColumns(
+            {
+                "last_seen": F.lag("scrape_no").over(in_turn),
+                "last_values": F.lag(values).over(in_turn),
+                "next_seen": F.lead("scrape_no").over(in_turn),
+            }
+        )
+
+    turn = F.try_element_at("turns", "scrape_no")
+    compared = calendars.join_to(thinned, ["title"], per_group=with_neighbours).withColumns(
         {
-            "before": F.when(F.lag("scrape_no").over(in_turn) == F.col("previous_no"), F.lag(values).over(in_turn)),
-            "stays": F.lead("scrape_no").over(in_turn).eqNullSafe(F.col("next_no")),
+            "previous_no": turn["previous_no"],
+            "next_no": turn["next_no"],
+            "before": F.when(F.col("last_seen") == turn["previous_no"], F.col("last_values")),
+            "stays": F.col("next_seen").eqNullSafe(turn["next_no"]),
         }
     )
 
@@ -132,6 +156,42 @@ def cheapest_offers(offers: DataFrame, book: str = "title") -> DataFrame:
     return per_book.select(book, "best.shop_id", "best.row_id", "best.price_gbp", "n_shops", "max_price_gbp")
 
 
-def _first_sightings(parsed: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """The columns of the row with the lowest ``row_id`` for each title of a scrape."""
-    return parsed.groupBy(*SCRAPE_KEY, "title").agg(*(F.min_by(name, "row_id").alias(name) for name in columns))
+def _shop_calendars(calendar: DataFrame) -> Lookup:
+    """One row per shop, whose ``turns`` map each of its scrape numbers to the ``previous_no`` and ``next_no``."""
+    turns = F.map_from_entries(F.collect_list(F.struct("scrape_no", F.struct("previous_no", "next_no"))))
+    shops = calendar.groupBy("shop_id").agg(F.sum("n_rows").alias("n_rows"), turns.alias("turns"))
+    # Eight words for a shop, and five for each of its scrapes.
+    return Lookup(shops, ["shop_id"], weight="n_rows", row_bytes=8 * (8 + 5 * F.size("turns")))
+
+
+def _with_bucket(rows: DataFrame) -> DataFrame:
+    """Adds the listing's hash ``_bucket``, null without a title. Counting these finds hot listings cheaply."""
+    n_buckets = _BUCKETS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.withColumn("_bucket", F.when(has_text("title"), F.pmod(F.xxhash64(*LISTING_KEY), n_buckets)))
+
+
+def _hot_buckets(bucketed: DataFrame, copies: str | None = None) -> list[int]:
+    return hot_values(bucketed.dropna(subset="_bucket"), F.col("_bucket"), copies)
+
+
+def _thin_out(titled: DataFrame, columns: Sequence[str], hot_buckets: Sequence[int]) -> DataFrame:
+    """The ids and columns of the rows, with the listings of hot buckets cut to their first row in each scrape.
+
+    That cut starts before its shuffle, so no listing crowds a task afterwards, however often it was repeated.
+    """
+    rows = titled.select(*LISTING_KEY, "scrape_no", "row_id", *columns)
+    if not hot_buckets:
+        return rows
+    bucketed, is_hot = _with_bucket(rows), F.col("_bucket").isin(*hot_buckets)
+    firsts = (F.min_by(name, "row_id").alias(name) for name in ("row_id", *columns))
+    thinned = bucketed.where(is_hot).groupBy(*LISTING_KEY, "scrape_no").agg(*firsts)
+    return bucketed.where(~is_hot).drop("_bucket").unionByName(thinned)
+
+
+def _first_sightings(parsed: DataFrame, columns: Sequence[str], listing: Sequence[str] = LISTING_KEY) -> DataFrame:
+    """The columns of the row with the lowest ``row_id`` for each listing of a scrape.
+
+    Spark picks a struct by sorting, so it holds no hash table of the rows and leaves them in order of listing.
+    """
+    first = F.min_by(F.struct(*columns), "row_id").alias("first")
+    return parsed.groupBy(*listing, "scrape_no").agg(first).select(*listing, "scrape_no", "first.*")

@@ -1,7 +1,7 @@
 """Many-to-one joins that stay balanced when one shop, crawl or category holds much of the data."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,6 +11,8 @@ from shelfscan.sources.scratch import materialize
 
 MAX_FILTER_WORDS = 2**22
 
+type GroupStep = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 class Lookup:
     """A table with one row or a few per key, computed once and measured, to be joined to a much larger one.
@@ -29,13 +31,22 @@ class Lookup:
         self.table = materialize(table.observe(measured, size.alias("size")))
         self.size_in_bytes = measured.get["size"] or 0
 
-    def join_to(self, rows: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
-        """Joins ``rows``, as the left side, to the table. ``spread_by`` tells the rows of one key apart."""
+    def join_to(
+        self, rows: DataFrame, spread_by: Sequence[str], how: str = "inner", per_group: GroupStep | None = None
+    ) -> DataFrame:
+        """Joins ``rows``, as the left side, to the table. ``spread_by`` tells the rows of one key apart.
+
+        ``per_group`` first works on the rows that agree in the keys and ``spread_by``. It is given the rows and
+        the columns to group them by, which it must keep. It then shares a single shuffle with the join.
+        """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a lookup cannot be joined as {how!r}")
-        if self.size_in_bytes <= broadcast_limit(rows.sparkSession):
-            return rows.join(F.broadcast(self.table), self.keys, how)
-        return self._salted_join(rows, spread_by, how)
+        if self.size_in_bytes > broadcast_limit(rows.sparkSession):
+            return self._salted_join(rows, spread_by, how, per_group)
+        if per_group:
+            group = [*self.keys, *spread_by]
+            rows = per_group(rows.repartition(*group), group)
+        return rows.join(F.broadcast(self.table), self.keys, how)
 
     def pick_from(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """The rows whose key is in the table, where these are wide and most are not wanted.
@@ -70,10 +81,11 @@ class Lookup:
         is_set = (F.pmod(key_hash, n_words) == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
         return rows.join(F.broadcast(words), is_set, how)
 
-    def _salted_join(self, rows: DataFrame, spread_by: Sequence[str], how: str) -> DataFrame:
-        key_hash = self._key_hash(rows)
-        weighed, weight = (self.table, F.col(self.weight)) if self.weight else (rows, F.lit(1))
-        hot = _hot_keys(weighed.groupBy(key_hash.alias("_hash")).agg(F.sum(weight).alias("n_rows")))
+    def _salted_join(
+        self, rows: DataFrame, spread_by: Sequence[str], how: str, per_group: GroupStep | None
+    ) -> DataFrame:
+        key_hash, sliced_key = self._key_hash(rows), [*self.keys, "_slice"]
+        hot = materialize(_hot_keys(self.table if self.weight else rows, key_hash.alias("_hash"), self.weight))
 
         def with_slice(side: DataFrame, slice_no: Column) -> DataFrame:
             marked = side.join(F.broadcast(hot), key_hash == F.col("_hash"), "left")
@@ -81,8 +93,15 @@ class Lookup:
 
         slices = F.coalesce("_slices", F.lit(1))
         sliced = with_slice(rows, F.pmod(F.xxhash64(*spread_by), slices))
+        if per_group:
+            sliced = per_group(sliced.repartition(*sliced_key), [*sliced_key, *spread_by])
         copied = with_slice(self.table, F.explode(F.sequence(F.lit(0), slices - 1)))
-        return sliced.join(copied.hint("merge"), [*self.keys, "_slice"], how).drop("_slice")
+        return sliced.join(copied.hint("merge"), sliced_key, how).drop("_slice")
+
+
+def hot_values(rows: DataFrame, key: Column, weight: str | None = None) -> list:
+    """The few values of the key whose rows, or their summed ``weight``, exceed a quarter of an even partition."""
+    return [value for value, _ in _hot_keys(rows, key, weight).collect()]
 
 
 def split_by_size(
@@ -115,12 +134,13 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
-def _hot_keys(counts: DataFrame) -> DataFrame:
+def _hot_keys(rows: DataFrame, key: Column, weight: str | None) -> DataFrame:
     """The keys that have to be cut into ``_slices`` for none to exceed a quarter of an even partition.
 
     There can only be four such keys per partition, which bounds both this list, so that it is safe to
     broadcast, and the number of copies that are made of the table's rows.
     """
+    counts = rows.groupBy(key).agg(F.sum(weight or F.lit(1)).alias("n_rows"))
     most_slices = 4 * int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = F.col("n_rows") / counts.agg(F.sum("n_rows")).scalar()
-    return materialize(counts.select("_hash", F.ceil(share * most_slices).alias("_slices")).where("_slices > 1"))
+    return counts.withColumn("_slices", F.ceil(share * most_slices)).where("_slices > 1").drop("n_rows")
