Shuffle the rows of listing_history once instead of twice

Symptom: listing_history wrote and read 322 MB of shuffle for 67 MB of input (2.8 M raw rows).
Evidence: Picking first sightings shuffled 164 MB by shop, scrape and title while removing few rows; the windows then shuffled the same rows again by shop and title, 157 MB.
Fix: One shuffle by listing serves both steps, and the windows sort narrower rows, so a task holds no more than before. A count over shop and title alone finds heavily repeated listings, which are still reduced beforehand so that none crowds a task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 449 -> 370 s, shuffle 3.36 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 1.43 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 503 -> 336 MB; at 6 GB of input CPU 1816 -> 1501 s, shuffle 20.22 -> 8.27 GB, spill 0.00 -> 0.00 GB, read 6.02 -> 8.83 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 604 -> 268 MB; with hot keys, at 1 GB of input CPU 423 -> 426 s, shuffle 3.34 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.53 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 503 -> 336 MB.

@@ -48,8 +48,7 @@ def scrape_changes(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Data
     counts = _with_bucket(raw).groupingSets([SCRAPE_KEY, ["_bucket"]], *SCRAPE_KEY, "_bucket")
     counts = materialize(counts.agg(F.count("*").alias("n_rows")))
     calendars = _shop_calendars(scrape_calendar(counts.dropna(subset=SCRAPE_KEY), "n_rows"))
-    titled = parse_fields(raw, rules).where(has_text("title"))
-    thinned = _thin_out(titled, _PARSED, _hot_buckets(counts, "n_rows"))
+    thinned = _thin_out(parse_fields(raw, rules), has_text("title"), _PARSED, _hot_buckets(counts, "n_rows"))
     values = F.struct(*_PARSED)
 
     def with_neighbours(rows: DataFrame, listing: Sequence[str]) -> DataFrame:
@@ -88,16 +87,25 @@ def scrape_changes(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Data
 
 
 def listing_history(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """The periods in which a listing kept its price and stock, from one sighting per scrape."""
-    known = parse_fields(raw, rules).where(has_text("title")).dropna(subset=["price_gbp", "in_stock"])
-    sightings = _first_sightings(known, ("row_id", "scraped_at", "price_gbp", "in_stock"))
-    listing = Window.partitionBy(*LISTING_KEY)
-    in_time = listing.orderBy("scraped_at", "row_id")
-    state = F.struct("price_gbp", "in_stock")
+    """The periods in which a listing kept its price and stock, from one sighting per scrape.
+
+    A first pass over shops and titles finds hot listings. The rows are then shuffled once, by listing.
+    """
+    is_known = has_text("title") & F.isnotnull("price_gbp") & F.isnotnull("in_stock")
+    observed = ("scraped_at", "price_gbp", "in_stock")
+    thinned = _thin_out(parse_fields(raw, rules), is_known, observed, _hot_buckets(_with_bucket(raw)))
+    sightings = _first_sightings(thinned.repartition(*LISTING_KEY), ("row_id", *observed))
+    in_time = Window.partitionBy(*LISTING_KEY).orderBy("scraped_at", "row_id")
+    listing = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    turn = F.row_number().over(in_time)
+
+    def is_kept(name: str) -> Column:
+        return F.lag(name).over(in_time).eqNullSafe(F.col(name))
+
     starts = sightings.withColumns(
         {
-            "n_remaining": F.count("*").over(listing) - F.row_number().over(in_time) + 1,
-            "is_same": F.lag(state).over(in_time).eqNullSafe(state),
+            "n_remaining": F.count("*").over(listing) - turn + 1,
+            "is_same": (turn > 1) & is_kept("price_gbp") & is_kept("in_stock"),
         }
     ).where("NOT is_same")
     return starts.select(
@@ -174,18 +182,22 @@ def _hot_buckets(bucketed: DataFrame, copies: str | None = None) -> list[int]:
     return hot_values(bucketed.dropna(subset="_bucket"), F.col("_bucket"), copies)
 
 
-def _thin_out(titled: DataFrame, columns: Sequence[str], hot_buckets: Sequence[int]) -> DataFrame:
-    """The ids and columns of the rows, with the listings of hot buckets cut to their first row in each scrape.
+def _thin_out(parsed: DataFrame, wanted: Column, columns: Sequence[str], hot_buckets: Sequence[int]) -> DataFrame:
+    """The ids and columns of the wanted rows, with the listings of hot buckets cut to their first row per scrape.
 
     That cut starts before its shuffle, so no listing crowds a task afterwards, however often it was repeated.
     """
-    rows = titled.select(*LISTING_KEY, "scrape_no", "row_id", *columns)
+
+    def pick(rows: DataFrame) -> DataFrame:
+        return rows.where(wanted).select(*LISTING_KEY, "scrape_no", "row_id", *columns)
+
     if not hot_buckets:
-        return rows
-    bucketed, is_hot = _with_bucket(rows), F.col("_bucket").isin(*hot_buckets)
+        return pick(parsed)
+    # The bucket is tested first, so that each side parses only its own rows.
+    bucketed, is_hot = _with_bucket(parsed), F.col("_bucket").isin(*hot_buckets)
+    hot, others = pick(bucketed.where(is_hot)), pick(bucketed.where(~is_hot))
     firsts = (F.min_by(name, "row_id").alias(name) for name in ("row_id", *columns))
-    thinned = bucketed.where(is_hot).groupBy(*LISTING_KEY, "scrape_no").agg(*firsts)
-    return bucketed.where(~is_hot).drop("_bucket").unionByName(thinned)
+    return others.unionByName(hot.groupBy(*LISTING_KEY, "scrape_no").agg(*firsts))
 
 
 def _first_sightings(parsed: DataFrame, columns: Sequence[str], listing: Sequence[str] = LISTING_KEY) -> DataFrame:

@@ -5,7 +5,7 @@ from contextlib import nullcontext
 import pytest
 from pyspark.sql import functions as F
 
-from shelfscan.operators.history import scrape_changes
+from shelfscan.operators.history import listing_history, scrape_changes
 from tests.support import AS_IF_LARGE, assert_rows, at, bytes_shuffled, session_settings, table
 
 N_ROWS = 40_000
@@ -58,14 +58,14 @@ def odd_cards(request, spark):
     return odd if request.param == "hot" else odd.unionByName(cards(spark, shop_id="99").where("scrape_no = 1"))
 
 
-@pytest.mark.parametrize("operator", [scrape_changes])
+@pytest.mark.parametrize("operator", [scrape_changes, listing_history])
 def test_titles_are_shuffled_once(spark, either_join, operator):
     raw = cards(spark)
     once = bytes_shuffled(spark, lambda: raw.repartition("title").toArrow())
     assert bytes_shuffled(spark, lambda: operator(raw).toArrow()) < 1.3 * once
 
 
-@pytest.mark.parametrize("operator", [scrape_changes])
+@pytest.mark.parametrize("operator", [scrape_changes, listing_history])
 def test_a_hot_shop_is_spread_over_the_tasks(spark, as_if_large, operator):
     result = operator(cards(spark, shop_id="1")).withColumn("task", F.spark_partition_id()).toPandas()
     assert result["task"].value_counts(normalize=True).max() < 0.3
@@ -93,3 +93,29 @@ def test_changes_among_null_keys_repeated_ids_and_untitled_scrapes(odd_cards, ei
             (1, 8, "A", "added", None, 4, 2),
         ],
     )
+
+
+def test_repeats_of_a_hot_listing_are_not_shuffled_to_find_its_history(spark):
+    raw = cards(spark, shop_id="1", title="'A'", price="string(id DIV 15000)")
+
+    def follow():
+        periods = listing_history(raw).select("version_no", "price_gbp", "n_scrapes")
+        assert_rows(periods, [(1, 0, 2), (2, 1, 1), (3, 2, 1)])
+
+    assert bytes_shuffled(spark, follow) < N_ROWS
+
+
+def test_history_among_null_keys_repeated_ids_and_untitled_scrapes(odd_cards):
+    assert_rows(
+        listing_history(odd_cards).where("NOT shop_id <=> 99").drop("in_stock"),
+        [
+            (1, "A", 1, 7, at(0), at(1), 1),
+            (1, "A", 2, 1, at(1), at(3), 1),
+            (1, "A", 3, 4, at(3), None, 2),
+            (1, "B", 1, None, None, at(1), 1),
+            (1, "B", 2, 2, at(1), None, 1),
+            (None, "A", 1, 1, at(1), at(3), 1),
+            (None, "A", 2, 2, at(3), None, 1),
+            (2, "A", 1, 1, at(3), None, 1),
+        ],
+    )
