Read the raw rows four times instead of nine in reprocess_raw_stage

Symptom: reprocess_raw_stage read 25.6 M rows to reload a raw stage of 2.8 M.
Evidence: It made nine full scans: medians, book keys and the rows to compare for each of the two loads, then the categories, the clean stage and the books.
Fix: One grouped count now gives both loads their medians and keys and the new load its categories, and the rows that can differ are picked once. The clean stage and both tables are still written in full. Medians over such counts broadcast their one or two middle bands, which keeps their sorts in separate tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 850 -> 663 s, shuffle 0.33 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 4.51 -> 2.88 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 238 -> 80 MB; at 6 GB of input CPU 2484 -> 2199 s, shuffle 1.98 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 27.03 -> 17.21 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 238 -> 218 MB; with hot keys, at 1 GB of input CPU 661 -> 722 s, shuffle 0.33 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 4.51 -> 2.88 GB, longest task 11 -> 17 s, peak JVM execution memory of a task 238 -> 80 MB.

@@ -64,9 +64,12 @@ def invalid_rows(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFr
     )
 
 
-def median_fill_values(typed: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> FillValues:
-    """The medians of ``price_gbp`` and ``rating`` over parsed rows or stored books."""
-    medians = exact_medians(typed, list(_MEDIAN_OF)).withColumnsRenamed(_MEDIAN_OF)
+def median_fill_values(typed: DataFrame, rules: CleaningRules = DEFAULT_RULES, copies: str | None = None) -> FillValues:
+    """The medians of ``price_gbp`` and ``rating`` over parsed rows or stored books.
+
+    Rows that are counted already name the column with their number of ``copies``.
+    """
+    medians = exact_medians(typed, list(_MEDIAN_OF), copies=copies).withColumnsRenamed(_MEDIAN_OF)
     return FillValues(*medians.select(*_fill_columns(rules)).first())
 
 
@@ -75,10 +78,10 @@ def impute(parsed: DataFrame, fills: FillValues) -> DataFrame:
     return _impute(parsed, F.lit(float(fills.price)), F.lit(fills.rating))
 
 
-def clean_items(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Cleans the raw rows with their own medians."""
+def clean_items(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, fills: FillValues | None = None) -> DataFrame:
+    """Cleans the raw rows with their own medians, unless the ``fills`` are known already."""
     parsed = parse_fields(raw, rules)
-    return clean_parsed(parsed, median_fill_values(parsed, rules), rules)
+    return clean_parsed(parsed, fills or median_fill_values(parsed, rules), rules)
 
 
 def clean_parsed(parsed: DataFrame, fills: FillValues, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

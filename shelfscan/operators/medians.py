@@ -51,14 +51,20 @@ def exact_medians(
         .where(_HOLDS_MIDDLE)
         .selectExpr(*in_band, "crowded", "total", "up_to - n AS below")
     )
+
+    def values_in(parts: DataFrame) -> DataFrame:
+        # Without groups a column has at most two middle parts. Given a small table of counts, Spark would
+        # broadcast the values instead, and then run all the sorts in one task.
+        return counted.join(F.broadcast(parts) if copies and not by else parts, in_band)
+
     strips = (
-        counted.join(middle_bands.where("crowded"), in_band)
+        values_in(middle_bands.where("crowded"))
         .groupBy(*in_band, "crowded", "total", "below", F.expr(_STRIP).alias("strip"))
         .agg(F.sum("n").alias("n"))
     )
     middle_strips = _in_the_middle(strips, in_band, "strip").withColumn("below", F.expr("up_to - n")).drop("n", "up_to")
     to_sort = middle_bands.where("NOT crowded").unionByName(middle_strips, allowMissingColumns=True)
-    candidates = counted.join(to_sort, in_band).where(f"NOT crowded OR strip = {_STRIP}")
+    candidates = values_in(to_sort).where(f"NOT crowded OR strip = {_STRIP}")
     middle_values = _in_the_middle(candidates, [*in_band, "strip"], "value")
 
     def median(field: int) -> Column:

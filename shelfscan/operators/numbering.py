@@ -39,40 +39,71 @@ def sums_before(rows: DataFrame, order: Sequence[str], size: str, name: str) ->
     return ranged.withColumn(name, earlier + in_range).drop("_range")
 
 
-def number_by_ids(rows: DataFrame, ids: Sequence[str], name: str) -> DataFrame:
-    """Like :func:`number_rows`, for rows that can be read twice and are ordered by unique integer ids.
+def id_bucket(id_column: str) -> Column:
+    """The bucket of 64 consecutive ids that a row's id lies in."""
+    return F.shiftright(id_column, 6)
 
-    The rows are neither sorted nor copied. Each bucket of 64 ids notes as bits which of them occur, so a row's
-    number is the count of earlier buckets plus that of the bits up to its own.
-    """
-    *leading, last = ids
-    bucket, bit = [*leading, "_bucket"], f"int(`{last}` & 63)"
-    in_buckets = rows.withColumn("_bucket", F.shiftright(last, 6))
-    bits = F.expr(f"bit_or(shiftleft(1L, {bit}))")
-    present = in_buckets.groupBy(*bucket).agg(bits.alias("_bits"), F.count("*").alias("_n"))
-    buckets = Lookup(sums_before(present, bucket, "_n", "_before"), bucket, weight="_n")
-    counted = _join_buckets(in_buckets, buckets, [last])
-    return counted.select(F.expr(f"_before + bit_count(shiftleft(_bits, 63 - {bit}))").alias(name), *rows.columns)
 
+def bucket_contents(id_column: str, where: Column) -> list[Column]:
+    """Aggregates over the rows of a bucket that meet the condition: their ids as ``_bits``, and their number ``_n``."""
+    bit = F.expr(f"shiftleft(1L, {_slot(id_column)})")
+    return [F.bit_or(F.when(where, bit)).alias("_bits"), F.count_if(where).alias("_n")]
 
-def _join_buckets(rows: DataFrame, buckets: Lookup, spread_by: Sequence[str]) -> DataFrame:
-    """Adds the ``_bits`` and ``_before`` of each row's bucket.
+
+class IdBitmap:
+    """The ids of a table, from one row for each :func:`id_bucket`, as ``_bucket``, with its :func:`bucket_contents`.
 
     Buckets too many to broadcast as rows are packed into pages of 64, which note as bits which of them they hold.
-    The rows are shuffled only if the ids are too sparse or too many even for that, or broadcasts are turned off.
     """
-    if 0 <= broadcast_limit(rows.sparkSession) < buckets.size_in_bytes <= 3 * MAX_BITMAP_BYTES:
-        page, page_no, slot = [*buckets.keys[:-1], "_page"], F.shiftright("_bucket", 6), "int(_bucket & 63)"
-        held = F.expr(f"bit_or(shiftleft(1L, {slot}))").alias("_held")
-        in_order = F.sort_array(F.collect_list(F.struct("_bucket", "_bits", "_before"))).alias("_buckets")
-        packed = buckets.table.withColumn("_page", page_no).groupBy(*page).agg(held, in_order)
-        packed = packed.select(*page, "_held", "_buckets._bits", "_buckets._before")
-        pages = Lookup(packed, page, row_bytes=16 * F.size("_bits") + 8 * (len(page) + 6))
-        if pages.size_in_bytes <= min(MAX_BITMAP_BYTES, buckets.size_in_bytes // 2):
-            place = F.expr(f"bit_count(shiftleft(_held, 63 - {slot})) - 1")
-            joined = rows.withColumn("_page", page_no).join(F.broadcast(pages.table), page)
-            return joined.withColumns({name: F.get(name, place) for name in ("_bits", "_before")})
-    return buckets.join_to(rows, spread_by)
+
+    def __init__(self, present: DataFrame, leading_ids: Sequence[str] = ()):
+        bucket = [*leading_ids, "_bucket"]
+        self.buckets = Lookup(sums_before(present, bucket, "_n", "_before"), bucket, weight="_n")
+        self.pages = _pack_for_broadcast(self.buckets)
+
+    def join_to(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Adds the ``_bits`` and ``_before`` of each row's bucket.
+
+        The rows are shuffled only if the ids are too sparse or too many even for pages, or broadcasts are turned off.
+        """
+        if self.pages is None:
+            return self.buckets.join_to(rows, spread_by)
+        joined = rows.withColumn("_page", id_bucket("_bucket")).join(F.broadcast(self.pages.table), self.pages.keys)
+        place = F.expr(f"bit_count(shiftleft(_held, 63 - {_slot('_bucket')})) - 1")
+        return joined.withColumns({name: F.get(name, place) for name in ("_bits", "_before")})
+
+
+def number_by_ids(rows: DataFrame, ids: Sequence[str], name: str, among: IdBitmap | None = None) -> DataFrame:
+    """Like :func:`number_rows`, for rows that can be read twice and are ordered by unique integer ids.
+
+    The rows are neither sorted nor copied. Each bucket of 64 ids notes as bits which of them occur, so a row's
+    number is the count of earlier buckets plus that of the bits up to its own. Rows that are ``among`` the ids of
+    a known bitmap are read only once, and get the numbers that they have in that whole table.
+    """
+    *leading, last = ids
+    in_buckets = rows.withColumn("_bucket", id_bucket(last))
+    if among is None:
+        among = IdBitmap(in_buckets.groupBy(*leading, "_bucket").agg(*bucket_contents(last, F.lit(True))), leading)
+    number = F.expr(f"_before + bit_count(shiftleft(_bits, 63 - {_slot(last)}))")
+    return among.join_to(in_buckets, [last]).select(number.alias(name), *rows.columns)
+
+
+def _pack_for_broadcast(buckets: Lookup) -> Lookup | None:
+    """The buckets in pages, or None if they need no packing or it would not make them small enough."""
+    if not 0 <= broadcast_limit(buckets.table.sparkSession) < buckets.size_in_bytes <= 3 * MAX_BITMAP_BYTES:
+        return None
+    page = [*buckets.keys[:-1], "_page"]
+    held = F.expr(f"bit_or(shiftleft(1L, {_slot('_bucket')}))").alias("_held")
+    in_order = F.sort_array(F.collect_list(F.struct("_bucket", "_bits", "_before"))).alias("_buckets")
+    packed = buckets.table.withColumn("_page", id_bucket("_bucket")).groupBy(*page).agg(held, in_order)
+    packed = packed.select(*page, "_held", "_buckets._bits", "_buckets._before")
+    pages = Lookup(packed, page, row_bytes=16 * F.size("_bits") + 8 * (len(page) + 6))
+    return pages if pages.size_in_bytes <= min(MAX_BITMAP_BYTES, buckets.size_in_bytes // 2) else None
+
+
+def _slot(id_column: str) -> str:
+    """The place of an id within its bucket."""
+    return f"int(`{id_column}` & 63)"
 
 
 def _store_ranges(rows: DataFrame, range_no: Column, size: Column, start: int) -> tuple[DataFrame, Column]:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from shelfscan.operators.cleaning import clean_parsed, median_fill_values, parse_fields
+from shelfscan.operators.cleaning import FillValues, clean_parsed, median_fill_values, parse_fields
 from shelfscan.operators.quality import failure_counts
 from shelfscan.plans.outputs import Outputs
 from shelfscan.schemas import CLEAN_FIELDS
@@ -29,20 +29,21 @@ def save_clean_stage(
     outputs: Outputs,
     rules: CleaningRules = DEFAULT_RULES,
     order: Sequence[str] = ("row_id",),
-    carry: Sequence[str] = (),
+    fills: FillValues | None = None,
 ) -> CleanStage:
-    """Saves the clean rows with the columns that give their ``order``. Columns to ``carry`` pass through unsaved.
+    """Saves the clean rows with the columns that give their ``order``.
 
-    The raw rows are read twice: once for the medians, and once for the write, which also does all the counting.
+    The raw rows are read once for the medians, unless the ``fills`` are known already, and once for the write,
+    which also does all the counting.
     """
     parsed, observed = parse_fields(raw, rules), Observation()
-    fills = median_fill_values(parsed, rules)
+    fills = fills or median_fill_values(parsed, rules)
 
     def clean(rows: DataFrame) -> DataFrame:
-        return clean_parsed(rows, fills, rules).select(*order, *CLEAN_FIELDS, *carry)
+        return clean_parsed(rows, fills, rules).select(*order, *CLEAN_FIELDS)
 
     counting = parsed.observe(observed, F.count("*").alias("n_raw"), *failure_counts())
-    saved = save_stage(clean(counting).select(*order, *CLEAN_FIELDS), outputs.clean_stage)
+    saved = save_stage(clean(counting), outputs.clean_stage)
     failures = dict(observed.get)
     n_raw = failures.pop("n_raw")
     outputs.save_counts(raw.sparkSession, "cleaning_summary", failures)

@@ -1,33 +1,69 @@
 """Loads saved raw rows again under other cleaning rules, and shows what that does to the books."""
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscan.concurrency import concurrently
 from shelfscan.functions.fields import parse_availability, parse_rating
-from shelfscan.operators.cleaning import clean_items
+from shelfscan.operators.cleaning import FillValues, clean_items, is_usable, median_fill_values, parse_fields
 from shelfscan.operators.modeling import as_catalogue, build_dimension
-from shelfscan.operators.numbering import number_by_ids
+from shelfscan.operators.numbering import IdBitmap, bucket_contents, id_bucket, number_by_ids
 from shelfscan.plans.clean import save_clean_stage
 from shelfscan.plans.outputs import Outputs
+from shelfscan.schemas import RAW_FIELDS
 from shelfscan.settings import CleaningRules
+from shelfscan.sources.scratch import materialize
 
 
 def reprocess(raw: DataFrame, outputs: Outputs, old_rules: CleaningRules, new_rules: CleaningRules) -> DataFrame:
     """Saves the clean stage and both tables under the new rules, and their ``differences`` from an old load.
 
     All rows count towards each load's medians and keys, but only those that can differ are joined to be compared.
+    The raw rows are read four times: to count them, to pick those that can differ, and for each of two full outputs.
+    """
+    tally, doubtful = concurrently(
+        lambda: materialize(_tally(raw, {"old": old_rules, "new": new_rules})),
+        lambda: materialize(raw.where(_can_differ(raw, old_rules, new_rules)).select("row_id", *RAW_FIELDS)),
+    )
+    old_fills, new_fills, old_ids, new_ids, dimension = concurrently(
+        lambda: _fill_values(tally, "old", old_rules),
+        lambda: _fill_values(tally, "new", new_rules),
+        lambda: _kept_ids(tally, "old"),
+        lambda: _kept_ids(tally, "new"),
+        lambda: build_dimension(tally.where("category IS NOT NULL AND new._n > 0")),
+    )
+    clean = save_clean_stage(raw, outputs, new_rules, fills=new_fills).rows
+    as_catalogue(number_by_ids(clean, ["row_id"], "book_id", new_ids), dimension).save(outputs.folder)
+    old = number_by_ids(clean_items(doubtful, old_rules, old_fills), ["row_id"], "book_id", old_ids)
+    new = number_by_ids(clean_items(doubtful, new_rules, new_fills), ["row_id"], "book_id", new_ids)
+    return outputs.save_table("differences", load_differences(old, new))
+
+
+def _tally(raw: DataFrame, loads: dict[str, CleaningRules]) -> DataFrame:
+    """One row for each price, each pairing of the loads' ratings, each category and each bucket of ids.
+
+    A row's other keys are null. ``n_rows`` counts all its raw rows, and the column named after a load has the
+    ``bucket_contents`` of those that the load keeps. Prices parse alike under any rules.
     """
-    marked = raw.withColumn("can_differ", _can_differ(raw, old_rules, new_rules))
+    rows = raw.withColumn("_bucket", id_bucket("row_id"))
+    for load, rules in loads.items():
+        rows = parse_fields(rows, rules).withColumns({f"{load}_rating": F.col("rating"), f"in_{load}": is_usable()})
+    keys = [["price_gbp"], [f"{load}_rating" for load in loads], ["category"], ["_bucket"]]
+    return rows.groupingSets(keys, *chain(*keys)).agg(
+        (F.grouping("_bucket") == 0).alias("is_bucket"),
+        F.count("*").alias("n_rows"),
+        *(F.struct(*bucket_contents("row_id", F.col(f"in_{load}"))).alias(load) for load in loads),
+    )
+
+
+def _fill_values(tally: DataFrame, load: str, rules: CleaningRules) -> FillValues:
+    return median_fill_values(tally.withColumnRenamed(f"{load}_rating", "rating"), rules, copies="n_rows")
 
-    def load_anew() -> DataFrame:
-        clean = save_clean_stage(marked, outputs, new_rules, carry=["can_differ"]).rows
-        keyed = number_by_ids(clean, ["row_id"], "book_id")
-        as_catalogue(keyed, build_dimension(clean)).save(outputs.folder)
-        return keyed
 
-    old, new = concurrently(lambda: number_by_ids(clean_items(marked, old_rules), ["row_id"], "book_id"), load_anew)
-    return outputs.save_table("differences", load_differences(old.where("can_differ"), new.where("can_differ")))
+def _kept_ids(tally: DataFrame, load: str) -> IdBitmap:
+    return IdBitmap(tally.where("is_bucket").select("_bucket", f"{load}.*").where("_n > 0"))
 
 
 def _can_differ(raw: DataFrame, old_rules: CleaningRules, new_rules: CleaningRules) -> Column:

@@ -95,6 +95,14 @@ def test_a_crowded_middle_band_is_cut_into_strips(spark):
     assert_rows(exact_medians(frame, ["value"], ["key"], max_sorted_values=4), expected)
 
 
+@pytest.mark.parametrize("max_sorted_values", [4, 1000])
+def test_counted_values_have_the_median_of_all_their_copies(spark, max_sorted_values):
+    counts = [(20 + 1e-9 * number**2, 1 + number // 7) for number in range(300)]
+    frame = spark.createDataFrame(counts, "value double, n bigint")
+    expected = statistics.median(value for value, n in counts for _ in range(n))
+    assert_rows(exact_medians(frame, ["value"], copies="n", max_sorted_values=max_sorted_values), [(expected,)])
+
+
 def test_the_middle_values_may_lie_in_different_bands(spark):
     values = spark.createDataFrame([(-5.0,), (1.0,), (1000.0,), (float("inf"),)], "value double")
     assert_rows(exact_medians(values, ["value"]), [(500.5,)])

@@ -6,7 +6,8 @@ from shelfscan import CleaningRules
 from shelfscan.operators.numbering import number_by_ids
 from shelfscan.plans.outputs import Outputs
 from shelfscan.plans.reprocess import reprocess
-from tests.support import assert_rows, bytes_shuffled, final_plan, rows_of, session_settings, table
+from shelfscan.sources.catalogue import Catalogue
+from tests.support import AS_IF_LARGE, assert_rows, at, bytes_shuffled, final_plan, rows_of, session_settings, table
 
 FEW_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "1k"}
 MORE_WORDS = CleaningRules(more_rating_words=("one",), more_out_of_stock_phrases=("sold out",))
@@ -38,6 +39,58 @@ def test_a_rating_that_fails_in_both_loads_changes_with_the_median(spark, tmp_pa
     assert_rows(differences.select("row_id", "old_rating", "new_rating"), [(1, 5, 1), (2, 5, 1), (3, 5, 1)])
 
 
+def test_the_raw_rows_are_read_four_times(spark, tmp_path):
+    book = {"title": "A", "price": "1", "star_rating": "one", "availability": "In stock", "category": "Maps"}
+    raw = table(spark, "raw_items", [book | {"row_id": n} for n in range(200)])
+    n_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    differences = reprocess(raw.mapInArrow(count_rows, raw.schema), Outputs(str(tmp_path)), CleaningRules(), MORE_WORDS)
+    assert differences.count() == 200
+    assert n_read.value == 4 * 200
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
+def test_each_load_has_its_own_keys_among_nulls_and_repeated_ids(spark, tmp_path, settings):
+    cards = [
+        (None, "No id", "1", "Two", "In stock", "Atlases"),
+        (1, "Lost", "2", "Two", "On hand", "Globes"),
+        (2, "Gained", None, "Two", "Sold out", "Zines"),
+        (3, None, "30", "Five", "Sold out", "Charts"),
+        (4, "No category", "40", "Five", "In stock", ""),
+        (5, None, None, None, None, None),
+        (70, "Twice", "5", "one", "In stock", "Maps"),
+        (70, "Twice", "5", "one", "In stock", "Maps"),
+        (130, "Lost alone", "6", None, "On hand", "Maps"),
+        (200, "Kept", "7", "Two", "In stock", "Maps"),
+        (201, "Last", "8", "one", "In stock", "Maps"),
+    ]
+    raw = table(spark, "raw_items", [(row_id, 1, 1, at(0), *fields) for row_id, *fields in cards])
+    old_rules = CleaningRules(more_in_stock_phrases=("on hand",))
+    with session_settings(spark, settings):
+        differences = reprocess(raw, Outputs(str(tmp_path)), old_rules, MORE_WORDS)
+    assert_rows(
+        differences.select("row_id", "change_type", "price_gbp", "old_book_id", "new_book_id", "old_rating"),
+        [
+            (1, "lost", 2, 2, None, 2),
+            (2, "gained", 6, None, 2, None),
+            *[(70, "changed", 5, 3, 3, 2)] * 4,
+            (130, "lost", 6, 5, None, 2),
+            (201, "changed", 8, 7, 6, 2),
+        ],
+    )
+    stored = Catalogue.read(spark, str(tmp_path))
+    assert_rows(stored.categories, [(1, "Atlases"), (2, "Maps"), (3, "Zines")])
+    assert_rows(
+        stored.books.select("book_id", "title", "category_id"),
+        [(2, "Gained", 3), (3, "Twice", 2), (3, "Twice", 2), (5, "Kept", 2), (6, "Last", 2)],
+    )
+
+
 @pytest.mark.parametrize("ids", [["id"], ["key", "id"]])
 def test_ids_beyond_the_broadcast_threshold_are_numbered_in_place(spark, capsys, ids):
     rows = spark.range(-20_000, 20_000).where("id % 7 != 0 AND id % 1000 < 700").selectExpr("id % 2 AS key", "id")
